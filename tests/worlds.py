@@ -81,6 +81,24 @@ def game(season: int, day: int, winner: int, loser: int, **details) -> dict:
     return {"season": season, "day_num": day, "w_team_id": winner, "l_team_id": loser, **details}
 
 
+def update(update_id: int, kind: str, row: dict) -> dict:
+    """An update of a game; larger ids are issued later."""
+    issued_at = datetime(2018, 3, 1, tzinfo=UTC) + timedelta(hours=update_id)
+    return row | {"update_id": update_id, "kind": kind, "issued_at": issued_at, "received_at": issued_at}
+
+
+def unusable_update_ids(world: World) -> list[int]:
+    """The updates of a world that have a wrong kind or do not name a game."""
+    key = ("season", "day_num", "w_team_id", "l_team_id")
+    return sorted(
+        {
+            row["update_id"]
+            for row in world["result_updates"]
+            if row["kind"] not in ("put", "void") or any(row[name] is None for name in key)
+        }
+    )
+
+
 def micro_world() -> World:
     """Five teams, few enough to work every feature out by hand.
 
