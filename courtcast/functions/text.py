@@ -22,7 +22,7 @@ def matchup_id(season: str, first: str, second: str) -> str:
 def matchup_id_parts(text: str) -> dict[str, str]:
     """The season and the two teams of a match-up id; meaningful only where `is_matchup_id` holds."""
     return {
-        name: f"try_cast(split_part({text}, '_', {position}) AS {kind})"
+        name: f"try_cast(substring_index(substring_index({text}, '_', {position}), '_', -1) AS {kind})"
         for position, (name, kind) in enumerate(MATCHUP_ID_PARTS.items(), start=1)
     }
 

@@ -8,7 +8,7 @@ from courtcast.operators.coach_reports import rate_comparison
 from courtcast.operators.coaches import coach_records
 from courtcast.operators.entrants import prior_entries, rank_entries, summarize_entries
 from courtcast.operators.games import in_seasons
-from courtcast.schemas import COACH_RATES, TEAM_KEY
+from courtcast.schemas import BY_TEAM, COACH_RATES
 from courtcast.session import concurrently
 from courtcast.settings import TARGET_SEASON
 from courtcast.sources.files import replace_table
@@ -32,4 +32,4 @@ def explore_field(spark: SparkSession, input_dir: str, output_dir: str, season:
     comparison = rate_comparison(coach_records(in_seasons(entrants, [season]), *careers))
     write_rates = partial(replace_table, comparison, f"{output_dir}/coach_rates")
     ranking, rates = concurrently(spark, [write_appearances, write_rates])
-    return ranking.join(rates, TEAM_KEY, "left").select("team_id", "entry", "position", *COACH_RATES)
+    return ranking.join(rates, BY_TEAM, "left").select("team_id", "entry", "position", *COACH_RATES)

@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.operators.coaches import career_totals, credit_seasons, distinct_stints, regular_rates
+from courtcast.operators.coaches import career_totals, credit_seasons, regular_rates
 from courtcast.operators.features import FeatureRules, team_features
 from courtcast.operators.games import in_seasons, seasons_of, team_records
 from courtcast.operators.updates import (
@@ -104,4 +104,4 @@ def stored_coach_rates(spark: SparkSession, store_dir: str) -> SeasonTable:
 
 def _rates_from(spark: SparkSession, input_dir: str, records: DataFrame) -> DataFrame:
     entrants, stints = read_tables(spark, input_dir, "entrants", "coach_stints")
-    return regular_rates(career_totals(entrants, stints, credit_seasons(distinct_stints(stints), records, "reg")))
+    return regular_rates(career_totals(entrants, stints, credit_seasons(stints, reg=records)))

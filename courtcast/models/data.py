@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators.features import FeatureRules, team_profiles
-from courtcast.operators.training import count_and_scales, training_games, with_folds
+from courtcast.operators.training import FOLDS, count_and_scales, fold_sizes, training_games, with_folds
 from courtcast.schemas import GAME_KEY, PREDICTORS
 from courtcast.settings import TRAINING_SEASONS
 from courtcast.sources.inputs import History
 from courtcast.sources.scratch import pin
 
 # A task on fewer games costs more to schedule than to run; a task on more holds too much in its cache.
-MIN_PARTITION_GAMES = 25_000
+MIN_PARTITION_GAMES = 50_000
 MAX_PARTITION_GAMES = 500_000
 
 
@@ -39,9 +39,7 @@ class TrainingData:
         spread = games.selectExpr(*GAME_KEY, "fold", *PREDICTORS).repartition(
             _partition_count(games.sparkSession, count), *GAME_KEY
         )
-        games = pin(spread.sortWithinPartitions(*GAME_KEY))
-        sizes = sorted(games.groupBy("fold").count().collect()) if folds else [(0, count)]
-        return cls(games, {fold: size for fold, size in sizes if size}, scales)
+        return cls(pin(spread.sortWithinPartitions(*GAME_KEY)), fold_sizes(count, FOLDS if folds else 1), scales)
 
     @classmethod
     def from_history(

@@ -1,7 +1,6 @@
 """Judging the models and their blend on games that they were not fitted on."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from courtcast.models.ensemble import CHANCES, MODELS, Ensemble, EnsembleSetting
 from courtcast.operators.games import distinct_games, with_ordered_teams
 from courtcast.operators.training import mirror
 from courtcast.schemas import GAME_KEY
-from courtcast.session import small_frame
+from courtcast.session import small_frame, union_all
 
 CLIP_PERCENTS = (1, 2, 5, 10, 15, 20)
 
@@ -39,7 +38,7 @@ def score_held_out(data: TrainingData, ensembles: Mapping[int, Ensemble]) -> Dat
     scored = (
         ensemble.score(mirror(data.games.where(f"fold = {fold}"), "fold")) for fold, ensemble in ensembles.items()
     )
-    return reduce(DataFrame.unionByName, scored).selectExpr(*GAME_KEY, "result", "fold", *CHANCES, "blend", "pred")
+    return union_all(scored).selectExpr(*GAME_KEY, "result", "fold", *CHANCES, "blend", "pred")
 
 
 def member_losses(scored: DataFrame, *by: str) -> DataFrame:

@@ -10,7 +10,7 @@ They are solved by conjugate gradients, preconditioned with the diagonal. A seas
 one task is solved there. Larger seasons are solved together, with one join per iteration.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from courtcast.functions.probability import double
 from courtcast.operators.games import between_two_teams, meetings, series
-from courtcast.operators.skew import SALT, HotKeys, oversized_groups
-from courtcast.schemas import TEAM_KEY
+from courtcast.operators.skew import HotKeys, oversized_groups
+from courtcast.schemas import BY_TEAM, TEAM_KEY
 from courtcast.sources.scratch import Scratch, materialize
 
 RIDGE = 2
@@ -77,13 +77,12 @@ def _solve_season(games: pa.Table) -> pa.Table:
 
 def _solve_across_tasks(games: DataFrame) -> DataFrame:
     """The same iteration on a table with one row per team. Only a few sums per season leave the cluster."""
-    spark = games.sparkSession
     totals = materialize(
         games.selectExpr(
             "season",
             "stack(2, w_team_id, w_score, l_score, l_team_id, l_score, w_score) AS (team_id, attack, defence)",
         )
-        .groupBy(*TEAM_KEY)
+        .groupBy(*BY_TEAM)
         .agg(F.expr("count(*) AS games"), *map(F.expr, _for_both("sum({0}) AS {0}_points")))
     )
     mean = _by_season(dict(totals.groupBy("season").agg(F.expr("sum(attack_points) / sum(games)")).collect()))
@@ -94,18 +93,12 @@ def _solve_across_tasks(games: DataFrame) -> DataFrame:
         *_for_both(f"{{0}}_points - games * {mean} AS {{0}}_residual"),
     ).selectExpr("*", *_for_both(f"{{0}}_residual / (games + {RIDGE}) AS {{0}}_direction"))
 
-    # The meetings are salted and partitioned once; each iteration shuffles only the directions to them.
     edges = meetings(materialize(series(games))).selectExpr(*TEAM_KEY, "opponent_id", "wins + losses AS met")
-    hot = HotKeys.find(edges, TEAM_KEY)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = hot.scatter(edges, TEAM_KEY).repartition(partitions, *TEAM_KEY, SALT)
-    edges = edges.sortWithinPartitions(*TEAM_KEY, SALT).persist()
-
     superseded = None
-    try:
+    with HotKeys.find(edges, BY_TEAM).arranged(edges, BY_TEAM) as with_meetings:
         for _ in range(MAX_ITERATIONS):
-            scratch = Scratch(spark, "adjusted-scoring")
-            state = scratch.write(_with_products(state, edges, hot))
+            scratch = Scratch(games.sparkSession, "adjusted-scoring")
+            state = scratch.write(_with_products(state, with_meetings))
             if superseded:
                 superseded.remove()
             superseded = scratch
@@ -115,20 +108,17 @@ def _solve_across_tasks(games: DataFrame) -> DataFrame:
                     *TEAM_KEY, "games", f"{mean} + attack AS points_for", f"{mean} + defence AS points_against"
                 )
             state = _advance(state, _by_season(steps), _by_season(turns))
-    finally:
-        edges.unpersist()
     raise ArithmeticError("adjusted scoring did not converge")
 
 
-def _with_products(state: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
+def _with_products(state: DataFrame, with_meetings: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add the left-hand sides of the normal equations, evaluated at the search direction."""
-    directions = hot.replicate(state.select(*TEAM_KEY, *_for_both("{0}_direction")), TEAM_KEY)
     from_opponents = (
-        edges.join(directions, [*TEAM_KEY, SALT])
-        .groupBy("season", F.expr("opponent_id AS team_id"))
+        with_meetings(state.select(*TEAM_KEY, *_for_both("{0}_direction")))
+        .groupBy(F.expr("opponent_id AS team_id"), "season")
         .agg(*map(F.expr, _for_both("sum(met * {1}_direction) AS {0}_faced")))
     )
-    return state.join(from_opponents, TEAM_KEY).selectExpr(
+    return state.join(from_opponents, BY_TEAM).selectExpr(
         *state.columns, *_for_both(f"(games + {RIDGE}) * {{0}}_direction + {{0}}_faced AS {{0}}_product")
     )
 

@@ -1,8 +1,7 @@
 """Career records and win rates of the coaches who lead each entrant.
 
 A coach is identified by the exact name; a null name is nobody. All seasons are built in one plan: games
-shrink to team seasons before they meet the stints, and to coach seasons before the running totals, so a
-career window never holds more rows than there are seasons.
+shrink to team seasons before they meet the stints, and to coach seasons before the running totals.
 """
 
 from typing import Literal
@@ -12,9 +11,10 @@ from pyspark.sql import functions as F
 
 from courtcast.functions.probability import or_even, win_share
 from courtcast.operators.entrants import field
-from courtcast.operators.games import distinct_games, team_records
-from courtcast.operators.skew import skew_join
-from courtcast.schemas import TEAM_KEY
+from courtcast.operators.games import distinct_games, sides, team_records
+from courtcast.operators.skew import SALT, HotKeys, skew_join
+from courtcast.schemas import BY_TEAM, TEAM_KEY
+from courtcast.session import union_all
 from courtcast.settings import LAST_DAY
 
 Attribution = Literal["season", "stint"]
@@ -31,8 +31,9 @@ def distinct_stints(coach_stints: DataFrame) -> DataFrame:
 
 def entrant_coaches(entrants: DataFrame, coach_stints: DataFrame, last_day: int = LAST_DAY) -> DataFrame:
     """The coach whose stint ends on the season's last day, for each entrant that has one."""
-    closing = coach_stints.where(f"last_day_num = {int(last_day)}").select(*TEAM_KEY, "coach_name")
-    return closing.distinct().join(field(entrants), TEAM_KEY)
+    closing = coach_stints.where(f"last_day_num = {int(last_day)}")
+    coaches = closing.groupBy(*BY_TEAM).agg(F.expr("max(coach_name) AS coach_name"))
+    return coaches.join(field(entrants), BY_TEAM, "left_semi").select(*TEAM_KEY, "coach_name")
 
 
 def coach_records(
@@ -51,63 +52,63 @@ def coach_records(
     """
     if attribution not in ("season", "stint"):
         raise ValueError(f"attribution must be 'season' or 'stint', not {attribution!r}")
-    credited = distinct_stints(coach_stints)
+    records, credits = {}, []
     if regular_games is not None and attribution == "stint":
-        credited = _credit_days(credited, team_records(regular_games, "day_num"))
+        credits.append(_credit_days(coach_stints, regular_games))
     elif regular_games is not None:
-        credited = credit_seasons(credited, team_records(regular_games), "reg")
+        records["reg"] = team_records(regular_games)
     if tourney_games is not None:
-        credited = credit_seasons(credited, team_records(distinct_games(tourney_games)), "tour")
-    return career_totals(entrants, coach_stints, credited)
+        records["tour"] = team_records(distinct_games(tourney_games))
+    if records:
+        credits.append(credit_seasons(coach_stints, **records))
+    return career_totals(entrants, coach_stints, union_all(credits))
 
 
-def credit_seasons(stints: DataFrame, records: DataFrame, kind: str) -> DataFrame:
-    """Give each stint its team's whole season record, as `<kind>_wins` and `<kind>_losses`."""
-    named = records.selectExpr(*TEAM_KEY, f"wins AS {kind}_wins", f"losses AS {kind}_losses")
-    return stints.join(named, TEAM_KEY, "left")
+def credit_seasons(coach_stints: DataFrame, **records: DataFrame) -> DataFrame:
+    """Give each stint its team's whole season from `team_records`, passed as `reg`, `tour` or both."""
+    credits = distinct_stints(coach_stints)
+    for kind, table in records.items():
+        named = table.selectExpr(*TEAM_KEY, f"wins AS {kind}_wins", f"losses AS {kind}_losses")
+        credits = credits.join(named, BY_TEAM, "left")
+    return credits
 
 
-def _credit_days(stints: DataFrame, daily_records: DataFrame) -> DataFrame:
-    """Give each stint the days after the previous stint's last day, up to and including its own."""
-    spans = stints.selectExpr(
-        "*", "lag(last_day_num) OVER (PARTITION BY season, team_id ORDER BY last_day_num) AS handover"
+def _credit_days(coach_stints: DataFrame, regular_games: DataFrame) -> DataFrame:
+    """Give each stint the games after the previous stint's last day, up to and including its own."""
+    spans = distinct_stints(coach_stints).selectExpr(
+        "*", "lag(last_day_num) OVER (PARTITION BY team_id, season ORDER BY last_day_num) AS handover"
     )
-    covers = F.expr(
-        """span.season = day.season AND span.team_id = day.team_id
-           AND day_num <= last_day_num AND (handover IS NULL OR day_num > handover)"""
-    )
-    credited = spans.alias("span").join(daily_records.alias("day"), covers, "left")
-    return credited.groupBy("span.season", "span.team_id", "last_day_num", "coach_name").agg(
-        F.expr("sum(wins) AS reg_wins"), F.expr("sum(losses) AS reg_losses")
+    return (
+        skew_join(sides(regular_games, "day_num"), spans, BY_TEAM)
+        .where("day_num <= last_day_num AND (handover IS NULL OR day_num > handover)")
+        .selectExpr("coach_name", "season", "bigint(won) AS reg_wins", "bigint(NOT won) AS reg_losses")
     )
 
 
-def career_totals(entrants: DataFrame, coach_stints: DataFrame, credited: DataFrame) -> DataFrame:
-    """Accumulate the counts of `credited` stints over each career, and look them up for each entrant.
+def career_totals(entrants: DataFrame, coach_stints: DataFrame, credits: DataFrame) -> DataFrame:
+    """Give each entrant's coach the running totals of the `credits` that bear their name.
 
-    Stints without games are among the credited ones, so every entrant's coach has a row for its season.
+    The entrants join the coach's season totals as further rows of one window, so no join is needed. A
+    name that leads very many entrants is salted, with a copy of its season totals in every piece.
     """
     counted_up_to = {
         count: last_season
         for kind, last_season in _COUNTED_UP_TO.items()
         for count in (f"{kind}_wins", f"{kind}_losses")
-        if count in credited.columns
+        if count in credits.columns
     }
-    career = "PARTITION BY coach_name ORDER BY season ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    careers = (
-        credited.where("coach_name IS NOT NULL")
+    season_totals = (
+        credits.where("coach_name IS NOT NULL")
         .groupBy("coach_name", "season")
         .agg(*[F.expr(f"sum({count}) AS {count}") for count in counted_up_to])
-        .selectExpr(
-            "coach_name",
-            "season",
-            *[f"sum({count}) OVER ({career} {last}) AS {count}" for count, last in counted_up_to.items()],
-        )
-    )
-    coaches = entrant_coaches(entrants, coach_stints)
-    return skew_join(coaches, careers, ["coach_name", "season"], "left", like=coach_stints).selectExpr(
-        *TEAM_KEY, "coach_name", *[f"coalesce({count}, 0) AS {count}" for count in counted_up_to]
     )
+    name = ["coach_name"]
+    hot = HotKeys.find(coach_stints, name)
+    careers = union_all([hot.replicate(season_totals, name), hot.scatter(entrant_coaches(entrants, coach_stints), name)])
+
+    career = f"PARTITION BY coach_name, {SALT} ORDER BY season RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    totals = [f"coalesce(sum({count}) OVER ({career} {last}), 0) AS {count}" for count, last in counted_up_to.items()]
+    return careers.selectExpr(*TEAM_KEY, "coach_name", *totals).where("team_id IS NOT NULL")
 
 
 def with_win_rates(records: DataFrame, require_both: bool = True) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courtcast.operators.games import between_two_teams, sides
 from courtcast.operators.pairs import WINNER_AND_LOSER, hot_teams, with_both_teams
 from courtcast.operators.skew import oversized_groups
-from courtcast.schemas import TEAM_KEY
+from courtcast.schemas import BY_TEAM
 from courtcast.session import small_frame
 from courtcast.sources import files
 from courtcast.sources.scratch import Scratch
@@ -86,7 +86,7 @@ def _advance_daily(games: DataFrame) -> DataFrame:
     for day in days:
         today = f"day_num = {day}"
         rated_games = with_both_teams(games.where(today), ratings_for(day), WINNER_AND_LOSER, hot)
-        moved = _after_day(rated_games).join(calendar.where(today).drop("day_num"), TEAM_KEY)
+        moved = _after_day(rated_games).join(calendar.where(today).drop("day_num"), BY_TEAM)
         moved.hint("rebalance", "next_day").write.parquet(waiting, mode="append", partitionBy="next_day")
     return ratings_for(season_over)
 
@@ -102,6 +102,6 @@ def _after_day(rated_games: DataFrame) -> DataFrame:
             """stack(2, w_team_id, t1_games, t1_rating, worth,
                         l_team_id, t2_games, t2_rating, -worth) AS (team_id, games, rating, change)""",
         )
-        .groupBy(*TEAM_KEY)
+        .groupBy(*BY_TEAM)
         .agg(F.expr("max(games) + count(*) AS games"), F.expr("max(rating) + avg(change) AS rating"))
     )

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from courtcast.functions.text import seed_number
 from courtcast.operators.ordering import with_position
-from courtcast.schemas import TEAM_KEY
+from courtcast.schemas import BY_TEAM, TEAM_KEY
 
 
 def field(entrants: DataFrame) -> DataFrame:
     """Each entrant once: `season` and `team_id`."""
-    return entrants.select(*TEAM_KEY).distinct()
+    return entrants.select(*BY_TEAM).distinct()
 
 
 def seeded_field(entrants: DataFrame) -> DataFrame:
     """Each entrant once, with `league_id` and `seed_int`, partitioned for joins on season and team."""
-    return entrants.groupBy(*TEAM_KEY).agg(
+    return entrants.groupBy(*BY_TEAM).agg(
         F.expr("min(league_id) AS league_id"), F.expr(f"min({seed_number('seed_code')}) AS seed_int")
     )
 
@@ -29,7 +29,7 @@ def seed_numbers(entrants: DataFrame) -> DataFrame:
 def prior_entries(entrants: DataFrame) -> DataFrame:
     """Each entrant with `entry`, the number of earlier seasons in which it took part."""
     return field(entrants).selectExpr(
-        "*", "bigint(row_number() OVER (PARTITION BY team_id ORDER BY season) - 1) AS entry"
+        *TEAM_KEY, "bigint(row_number() OVER (PARTITION BY team_id ORDER BY season) - 1) AS entry"
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from courtcast.operators.coaches import Attribution, coach_records, with_win_rates
 from courtcast.operators.games import in_seasons
 from courtcast.operators.team_stats import STAT_COLUMNS, LossRule, box_totals, entrant_stats
-from courtcast.schemas import COACH_RATES, RATES, TEAM_KEY
+from courtcast.schemas import BY_TEAM, COACH_RATES, RATES, TEAM_KEY
 from courtcast.sources.inputs import History
 from courtcast.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def profiles_from(totals: DataFrame, records: DataFrame, rules: FeatureRules) ->
 
 def _combine(totals: DataFrame, records: DataFrame, rules: FeatureRules) -> DataFrame:
     rates = with_win_rates(records, rules.require_both)
-    return entrant_stats(totals, rules.losses).join(rates, TEAM_KEY, "left")
+    return entrant_stats(totals, rules.losses).join(rates, BY_TEAM, "left")
 
 
 def _ingredients(

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.schemas import GAME_KEY, TEAM_KEY
+from courtcast.schemas import BY_TEAM, GAME_KEY
 
 
 def in_seasons(rows: DataFrame, seasons: Iterable[int] | None) -> DataFrame:
@@ -33,11 +33,11 @@ def sides(games: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def team_records(games: DataFrame, *by: str) -> DataFrame:
-    """`wins` and `losses` of every team, per season and the further game columns `by`."""
+def team_records(games: DataFrame) -> DataFrame:
+    """`wins` and `losses` of every team in every season."""
     return (
-        sides(games, *by)
-        .groupBy(*TEAM_KEY, *by)
+        sides(games)
+        .groupBy(*BY_TEAM)
         .agg(F.expr("count_if(won) AS wins"), F.expr("count_if(NOT won) AS losses"))
     )
 

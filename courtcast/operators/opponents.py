@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.operators.games import meetings, series
+from courtcast.operators.games import between_two_teams, meetings, series, team_records
 from courtcast.operators.pairs import FIRST_AND_SECOND, hot_teams, with_both_teams
 from courtcast.operators.requests import decode_requests
 from courtcast.operators.skew import SALT, HotKeys, skew_join
-from courtcast.schemas import TEAM_KEY
+from courtcast.schemas import BY_TEAM, TEAM_KEY
+from courtcast.session import union_all
 from courtcast.sources.scratch import materialize
 
 _PAIR = ["season", "t1", "t2"]
@@ -33,26 +34,27 @@ def schedule_strength(regular_games: DataFrame) -> DataFrame:
     edges = meetings(materialize(series(regular_games))).selectExpr(
         *TEAM_KEY, "opponent_id", "wins AS won", "wins + losses AS met"
     )
-    hot = HotKeys.find(edges, TEAM_KEY)
-
-    def mean_over_opponents(teams: DataFrame, figure: str, name: str) -> DataFrame:
-        return (
-            hot.join(edges, teams, TEAM_KEY)
-            .selectExpr("season", "opponent_id AS team_id", "met", f"{figure} AS figure")
-            .groupBy(*TEAM_KEY)
-            .agg(F.expr(f"sum(met * figure) / sum(if(figure IS NULL, NULL, met)) AS {name}"))
-        )
-
-    records = edges.groupBy(*TEAM_KEY).agg(F.expr("sum(met) AS games"), F.expr("sum(won) AS wins"))
-    opponents = mean_over_opponents(records, "try_divide(wins - won, games - met)", "opp_win_rate")
-    their_opponents = mean_over_opponents(opponents, "opp_win_rate", "opp_opp_win_rate")
+    hot = HotKeys.find(edges, BY_TEAM)
+    records = team_records(between_two_teams(regular_games)).selectExpr(*TEAM_KEY, "wins", "wins + losses AS games")
+    elsewhere = "try_divide(wins - won, games - met)"
+    opponents = _mean_at_other_end(hot.join(edges, records, BY_TEAM), elsewhere, "opp_win_rate")
+    their_opponents = _mean_at_other_end(hot.join(edges, opponents, BY_TEAM), "opp_win_rate", "opp_opp_win_rate")
     return (
-        records.join(opponents, TEAM_KEY)
-        .join(their_opponents, TEAM_KEY)
+        records.join(opponents, BY_TEAM)
+        .join(their_opponents, BY_TEAM)
         .selectExpr(*TEAM_KEY, "games", "wins / games AS win_rate", "opp_win_rate", "opp_opp_win_rate")
     )
 
 
+def _mean_at_other_end(edges: DataFrame, figure: str, name: str) -> DataFrame:
+    """For each team, the mean over its games of a figure of its opponents, skipping nulls."""
+    return (
+        edges.selectExpr("season", "opponent_id AS team_id", "met", f"{figure} AS figure")
+        .groupBy(*BY_TEAM)
+        .agg(F.expr(f"sum(met * figure) / sum(if(figure IS NULL, NULL, met)) AS {name}"))
+    )
+
+
 def matchup_history(requests: DataFrame, regular_games: DataFrame) -> DataFrame:
     """For each valid request of two different teams, their records against each other and in common.
 
@@ -64,9 +66,7 @@ def matchup_history(requests: DataFrame, regular_games: DataFrame) -> DataFrame:
     season_series = materialize(series(regular_games.where(F.col("season") <= last)))
     edges = meetings(season_series.where(F.col("season") >= first))
 
-    counts = _head_to_head(asked, season_series).unionByName(
-        _against_common_opponents(asked, edges), allowMissingColumns=True
-    )
+    counts = union_all([_head_to_head(asked, season_series), _against_common_opponents(asked, edges)])
     return counts.groupBy("id").agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _HISTORY_COUNTS])
 
 
@@ -88,7 +88,7 @@ def _against_common_opponents(asked: DataFrame, edges: DataFrame) -> DataFrame:
     Only the opponents of the team that has fewer are listed; each is then probed among the other team's
     meetings. A team that met everybody therefore costs no more than the team it is paired with.
     """
-    degrees = edges.groupBy(*TEAM_KEY).agg(F.expr("count(*) AS opponents"))
+    degrees = edges.groupBy(*BY_TEAM).agg(F.expr("count(*) AS opponents"))
     often_asked = hot_teams(asked, FIRST_AND_SECOND)
     oriented = (
         with_both_teams(asked, degrees, FIRST_AND_SECOND, often_asked)
@@ -98,14 +98,14 @@ def _against_common_opponents(asked: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
     # A team can be hot on either side of this join: asked about often, or with many opponents.
-    dealt = often_asked.scatter(oriented, TEAM_KEY).withColumnRenamed(SALT, "piece")
-    offered = often_asked.replicate(edges, TEAM_KEY).withColumnRenamed(SALT, "piece")
-    listed = skew_join(offered, dealt, [*TEAM_KEY, "piece"])
+    dealt = often_asked.scatter(oriented, BY_TEAM).withColumnRenamed(SALT, "piece")
+    offered = often_asked.replicate(edges, BY_TEAM).withColumnRenamed(SALT, "piece")
+    listed = skew_join(offered, dealt, [*BY_TEAM, "piece"])
 
     rival_edges = edges.selectExpr(
         "season", "team_id AS rival_id", "opponent_id", "wins AS rival_wins", "losses AS rival_losses"
     )
-    rival = ["season", "rival_id"]
+    rival = ["rival_id", "season"]
     shared = often_asked.scatter(listed, rival).join(
         often_asked.replicate(rival_edges, rival), [*rival, "opponent_id", SALT]
     )

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from courtcast.operators.skew import HotKeys, is_small
-from courtcast.schemas import DIFFERENCES, PREDICTORS, TEAM_KEY
+from courtcast.schemas import BY_TEAM, DIFFERENCES, PREDICTORS, TEAM_KEY
 
 WINNER_AND_LOSER = ("w_team_id", "l_team_id")
 FIRST_AND_SECOND = ("t1", "t2")
@@ -16,7 +16,7 @@ ALL_PREDICTORS_KNOWN = " AND ".join(f"{name} IS NOT NULL" for name in PREDICTORS
 def hot_teams(pairs: DataFrame, team_columns: tuple[str, str]) -> HotKeys:
     """The team seasons that take part in a large share of `pairs`, on either side."""
     teams = pairs.selectExpr("season", f"stack(2, {', '.join(team_columns)}) AS team_id")
-    return HotKeys.find(teams, TEAM_KEY)
+    return HotKeys.find(teams, BY_TEAM)
 
 
 def with_both_teams(
@@ -33,7 +33,7 @@ def with_both_teams(
         side = teams.selectExpr(
             "season", f"team_id AS {column}", *[f"{name} AS {prefix}_{name}" for name in values]
         )
-        pairs = hot.join(pairs, side, ["season", column], "left")
+        pairs = hot.join(pairs, side, [column, "season"], "left")
     return pairs
 
 

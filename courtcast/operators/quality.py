@@ -1,7 +1,6 @@
 """Checks on the inputs: broken assumptions, disagreeing tables and control totals."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from courtcast.functions.text import is_matchup_id, seed_number
 from courtcast.operators.entrants import field
 from courtcast.operators.pairs import WINNER_AND_LOSER, with_both_teams
-from courtcast.schemas import SHOOTING_RATIOS, STATS, TEAM_KEY
+from courtcast.schemas import BY_TEAM, SHOOTING_RATIOS, STATS
+from courtcast.session import union_all
 from courtcast.settings import LAST_DAY
 
 _COUNTS = [f"{side}_{stat}" for side in "wl" for stat in STATS]
@@ -38,7 +38,7 @@ ASSUMPTIONS = {
 
 def failing_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each distinct row that fails a check: `table_name`, `row` as JSON, `copies` and `failed_checks`."""
-    return reduce(DataFrame.unionByName, (_failing_rows_of(name, tables) for name in ASSUMPTIONS))
+    return union_all(_failing_rows_of(name, tables) for name in ASSUMPTIONS)
 
 
 def _failing_rows_of(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,7 +46,7 @@ def _failing_rows_of(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     rows = tables[name].groupBy(*columns).agg(F.expr("count(*) AS copies"))
     if name == "entrants":
         closing = field(tables["coach_stints"].where(f"last_day_num = {LAST_DAY}"))
-        rows = rows.join(closing.selectExpr("*", "true AS has_coach"), TEAM_KEY, "left")
+        rows = rows.join(closing.selectExpr("*", "true AS has_coach"), BY_TEAM, "left")
     elif name == "tourney_games":
         entered = field(tables["entrants"]).selectExpr("*", "true AS entered")
         rows = with_both_teams(rows, entered, WINNER_AND_LOSER)
@@ -64,14 +64,11 @@ def _failing_rows_of(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def check_summary(tables: Mapping[str, DataFrame], failing: DataFrame) -> DataFrame:
     """For every check, its table's `row_count` and the `bad_rows` among `failing_rows`, copies included."""
-    every_check = reduce(
-        DataFrame.unionByName,
-        (
-            tables[name]
-            .selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-            .withColumn("check_name", F.explode(F.lit(list(checks))))
-            for name, checks in ASSUMPTIONS.items()
-        ),
+    every_check = union_all(
+        tables[name]
+        .selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        .withColumn("check_name", F.explode(F.lit(list(checks))))
+        for name, checks in ASSUMPTIONS.items()
     )
     failures = failing.selectExpr("table_name", "explode(failed_checks) AS check_name", "copies")
     return (
@@ -114,7 +111,7 @@ def reconcile_results(regular_games: DataFrame, box_scores: DataFrame) -> DataFr
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: rows, nulls, distinct values, and the sum of its integers or text lengths."""
-    return reduce(DataFrame.unionByName, (_control_totals_of(name, table) for name, table in tables.items()))
+    return union_all(_control_totals_of(name, table) for name, table in tables.items())
 
 
 def _control_totals_of(table_name: str, table: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ _UNSEEDABLE = "WHEN NOT is_valid THEN 'bad_id' WHEN seed_diff IS NULL THEN 'unse
 
 def decode_requests(requests: DataFrame) -> DataFrame:
     """Each distinct `id` with `is_valid`, `season`, `t1` and `t2`. A malformed id has three nulls."""
-    checked = requests.select("id").distinct().selectExpr("id", f"{is_matchup_id('id')} AS is_valid")
+    # As the output of a generator, the check is not copied into every later filter and join key.
+    checked = requests.select("id").distinct().selectExpr("id", f"stack(1, {is_matchup_id('id')}) AS is_valid")
     return checked.selectExpr(
         "*", *[f"if(is_valid, {part}, NULL) AS {name}" for name, part in matchup_id_parts("id").items()]
     )
@@ -90,7 +91,7 @@ def possible_matchups(entrants: DataFrame, requests: DataFrame) -> DataFrame:
             f"explode(sequence(0L, blocks - 1)) AS {other}_block",
         )
         # A fixed partition count stops Spark from merging tiles, which are small only before the join.
-        return side.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *tile)
+        return side.repartition(settings.shuffle_partitions(spark), *tile)
 
     pairings = (
         as_side("t1", "t2")

@@ -16,19 +16,21 @@ SKETCH_PRECISION = 15
 def shooting_quantiles(box_scores: DataFrame) -> DataFrame:
     """Per season, approximate quantiles of each single-game shooting ratio, over both sides of a game."""
     values = [
-        f"'{ratio}', if({side}_{attempted} > 0, {side}_{made} / {side}_{attempted}, NULL)"
-        for ratio, (made, attempted) in SHOOTING_RATIOS.items()
+        f"if({side}_{attempted} > 0, {side}_{made} / {side}_{attempted}, NULL)"
         for side in "wl"
+        for made, attempted in SHOOTING_RATIOS.values()
     ]
     fractions = ", ".join(f"{percent / 100}D" for percent in PERCENTS)
+    summaries = [
+        f"""struct('{ratio}' AS ratio, count({ratio}) AS n,
+                   percentile_approx({ratio}, array({fractions}), {QUANTILE_ACCURACY}) AS quantiles)"""
+        for ratio in SHOOTING_RATIOS
+    ]
     return (
-        box_scores.selectExpr("season", f"stack({len(values)}, {', '.join(values)}) AS (ratio, value)")
-        .where("value IS NOT NULL")
-        .groupBy("season", "ratio")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"percentile_approx(value, array({fractions}), {QUANTILE_ACCURACY}) AS quantiles"),
-        )
+        box_scores.selectExpr("season", f"stack(2, {', '.join(values)}) AS ({', '.join(SHOOTING_RATIOS)})")
+        .groupBy("season")
+        .agg(F.expr(f"array({', '.join(summaries)}) AS summaries"))
+        .selectExpr("season", "inline(summaries)")
         .selectExpr("*", f"explode(map_from_arrays(array{PERCENTS}, quantiles)) AS (percent, quantile)")
         .select("season", "ratio", "percent", "n", "quantile")
     )

@@ -1,23 +1,29 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows.
+"""Joins and windows that stay balanced when a few keys hold a large share of the rows.
 
 The stand-in for all outside opponents, a placeholder coach name or one huge delivered file can each hold
 a third of a table. Adaptive execution cannot split such a key when the other side of the join is an
 aggregate on the same key, which is the usual case here, so hot keys are found and salted explicitly.
-Salting changes where rows are joined, never which rows come out.
+Salting changes where rows meet, never which rows come out.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from courtcast import settings
 from courtcast.session import small_frame
 
 SALT = "_salt"
-# Bounds the broadcast list. A key that misses the list holds under 1/10,000 of the rows.
-MAX_HOT_KEYS = 10_000
+# A hot key is cut into pieces of which this many make up an average shuffle partition.
+PIECES_PER_PARTITION = 4
+# Keys are counted in hash buckets, so many that an ordinary bucket is a small fraction of a piece.
+BUCKETS_PER_PARTITION = 64
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -34,8 +40,14 @@ def oversized_groups(rows: DataFrame, key: str) -> list:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent join keys of a table, each with the number of pieces to split it into."""
+    """The overfull hash buckets of a table's keys, each with the number of pieces to split it into.
 
+    Counting buckets rather than keys takes one scan and next to no shuffle. A listed bucket holds more
+    than a piece, so `pieces`, which is broadcast, has at most `PIECES_PER_PARTITION` rows for each
+    shuffle partition. Key columns may differ in name from table to table, but not in order.
+    """
+
+    buckets: int = 1
     pieces: DataFrame | None = None
 
     @classmethod
@@ -44,21 +56,12 @@ class HotKeys:
         if is_small(rows):
             return cls()
         spark = rows.sparkSession
-        limit = settings.hot_key_rows(spark)
-        most_pieces = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        hottest = (
-            rows.groupBy(*keys)
-            .count()
-            .where(f"count > {limit}")
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
-            .selectExpr(
-                *[f"{key} AS _hot_{index}" for index, key in enumerate(keys)],
-                f"int(least(ceil(count / {limit}), {most_pieces})) AS _pieces",
-            )
-        )
-        found = hottest.collect()
-        return cls(small_frame(spark, found, hottest.schema) if found else None)
+        partitions = settings.shuffle_partitions(spark)
+        buckets = BUCKETS_PER_PARTITION * partitions
+        counts = dict(rows.groupBy(F.expr(_bucket(rows, keys, buckets))).count().collect())
+        piece_rows = max(settings.hot_key_rows(spark), sum(counts.values()) / (PIECES_PER_PARTITION * partitions))
+        hot = [(bucket, math.ceil(count / piece_rows)) for bucket, count in counts.items() if count > piece_rows]
+        return cls(buckets, small_frame(spark, hot, "_bucket bigint, _pieces int")) if hot else cls()
 
     def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add a salt that deals the rows of each hot key out over its pieces.
@@ -79,10 +82,27 @@ class HotKeys:
             return rows.join(other, list(keys), how)
         return self.scatter(rows, keys).join(self.replicate(other, keys), [*keys, SALT], how).drop(SALT)
 
+    @contextmanager
+    def arranged(self, rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Salt, partition, sort and cache `rows` once, and yield a function that joins them with a table.
+
+        Each such inner join moves only the other table. Results must be stored before the block ends.
+        """
+        if self.pieces is None:
+            join_keys, prepare = list(keys), lambda other: other
+        else:
+            rows, join_keys, prepare = self.scatter(rows, keys), [*keys, SALT], partial(self.replicate, keys=keys)
+        placed = rows.repartition(settings.shuffle_partitions(rows.sparkSession), *join_keys)
+        cached = placed.sortWithinPartitions(*join_keys).persist()
+        try:
+            yield lambda other: cached.join(prepare(other), join_keys)
+        finally:
+            cached.unpersist()
+
     def _salted(self, rows: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
         if self.pieces is None:
             return rows.selectExpr("*", f"0 AS {SALT}")
-        is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{index}" for index, key in enumerate(keys)))
+        is_hot = F.expr(f"{_bucket(rows, keys, self.buckets)} = _bucket")
         marked = rows.join(F.broadcast(self.pieces), is_hot, "left")
         return marked.selectExpr(*rows.columns, f"{salt} AS {SALT}")
 
@@ -97,3 +117,9 @@ def skew_join(
     counted = rows if like is None else like
     hot = HotKeys() if is_small(counted) or is_small(other) else HotKeys.find(counted, keys)
     return hot.join(rows, other, keys, how)
+
+
+def _bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> str:
+    """SQL for a key's bucket. Integers are widened, so that keys which join also hash alike."""
+    widened = [f"bigint({key})" if isinstance(rows.schema[key].dataType, IntegralType) else key for key in keys]
+    return f"pmod(xxhash64({', '.join(widened)}), {buckets})"

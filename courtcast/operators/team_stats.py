@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtcast.operators.entrants import field, seeded_field
 from courtcast.operators.skew import skew_join
-from courtcast.schemas import PER_GAME_RATES, SHOOTING_RATIOS, STATS, TEAM_KEY, TOTALS
+from courtcast.schemas import BY_TEAM, PER_GAME_RATES, SHOOTING_RATIOS, STATS, TEAM_KEY, TOTALS
 
 LossRule = Literal["vs_field", "all"]
 
@@ -33,20 +33,20 @@ def box_totals(entrants: DataFrame, box_scores: DataFrame) -> DataFrame:
     """
     pairings = box_scores.selectExpr("season", "w_team_id AS team_id", "l_team_id")
     losses_to_field = (
-        skew_join(pairings, field(entrants), TEAM_KEY, "left_semi")
-        .groupBy("season", F.expr("l_team_id AS team_id"))
+        skew_join(pairings, field(entrants), BY_TEAM, "left_semi")
+        .groupBy(F.expr("l_team_id AS team_id"), "season")
         .agg(F.expr("count(*) AS field_losses"))
     )
     return (
         seeded_field(entrants)
-        .join(_side_totals(box_scores, "w"), TEAM_KEY, "left")
-        .join(_side_totals(box_scores, "l"), TEAM_KEY, "left")
-        .join(losses_to_field, TEAM_KEY, "left")
+        .join(losses_to_field, BY_TEAM, "left")
+        .join(_side_totals(box_scores, "w"), BY_TEAM, "left")
+        .join(_side_totals(box_scores, "l"), BY_TEAM, "left")
     )
 
 
 def _side_totals(box_scores: DataFrame, side: str) -> DataFrame:
-    return box_scores.groupBy("season", F.expr(f"{side}_team_id AS team_id")).agg(
+    return box_scores.groupBy(F.expr(f"{side}_team_id AS team_id"), "season").agg(
         F.expr(f"count(*) AS {side}_games"),
         *[F.expr(f"sum({side}_{stat}) AS {side}_{stat}") for stat in STATS],
     )

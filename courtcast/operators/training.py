@@ -73,6 +73,11 @@ def standardize(games: DataFrame, scales: Sequence[float]) -> DataFrame:
     )
 
 
+def fold_sizes(games: int, folds: int = FOLDS) -> dict[int, int]:
+    """How many of `games` games `with_folds` puts into each fold that is not empty."""
+    return {fold: games // folds + (fold < games % folds) for fold in range(min(folds, games))}
+
+
 def with_folds(games: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add `fold`: contiguous blocks of the games in playing order, the first blocks one game longer.
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from courtcast.operators.games import seasons_of, with_ordered_teams
 from courtcast.operators.skew import skew_join
-from courtcast.schemas import GAME_COLUMNS, TEAM_KEY
+from courtcast.schemas import BY_TEAM, GAME_COLUMNS, TEAM_KEY
 
 # A game is identified by its day and its two teams in either order, since an update may swap the winner.
 FIXTURE_KEY = ["season", "day_num", "low_team_id", "high_team_id"]
+_BY_FIXTURE = ["high_team_id", "low_team_id", "season", "day_num"]
 
 _FAULT = """CASE
     WHEN kind IS NULL OR kind NOT IN ('put', 'void') THEN 'bad_kind'
@@ -33,7 +34,7 @@ def latest_updates(usable: DataFrame) -> DataFrame:
     aggregate rather than a window, so it combines before the shuffle and works on a stream as well.
     """
     details = [name for name in GAME_COLUMNS if name not in FIXTURE_KEY]
-    latest = usable.groupBy(*FIXTURE_KEY).agg(
+    latest = usable.groupBy(*_BY_FIXTURE).agg(
         F.expr(f"max(struct(issued_at, update_id, kind, {', '.join(details)})) AS latest"),
         F.expr("count(*) AS versions"),
     )
@@ -51,7 +52,7 @@ def apply_updates(games: DataFrame, latest: DataFrame) -> DataFrame:
     columns = [*GAME_COLUMNS, "update_id"]
     touched = F.col("season").isin(seasons_of(latest))
     standing = skew_join(
-        with_ordered_teams(games.where(touched)), latest.select(*FIXTURE_KEY), FIXTURE_KEY, "left_anti"
+        with_ordered_teams(games.where(touched)), latest.select(*FIXTURE_KEY), _BY_FIXTURE, "left_anti"
     )
     return (
         games.where(~touched)
@@ -76,7 +77,7 @@ def rate_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     END"""
     return (
         named(old, "old")
-        .join(named(new, "new"), TEAM_KEY, "full")
+        .join(named(new, "new"), BY_TEAM, "full")
         .selectExpr(*TEAM_KEY, f"{change} AS change", "* EXCEPT (season, team_id)")
         .where("change IS NOT NULL")
     )
@@ -87,4 +88,4 @@ def apply_rate_changes(rates: DataFrame, changes: DataFrame) -> DataFrame:
     upserts = changes.where("change <> 'delete'").selectExpr(
         *TEAM_KEY, "new_wins AS wins", "new_losses AS losses", "new_rate AS coach_reg_win_rate"
     )
-    return rates.join(changes, TEAM_KEY, "left_anti").unionByName(upserts)
+    return rates.join(changes, BY_TEAM, "left_anti").unionByName(upserts)

@@ -19,6 +19,8 @@ DIFFERENCES = {"seed_diff": "seed_int", **{f"{rate}_diff": rate for rate in RATE
 PREDICTORS = tuple(name for name in DIFFERENCES if name != "ftr_diff")
 
 TEAM_KEY = ["season", "team_id"]
+# The same key for grouping and joining. Spark sorts fastest when the first column tells most rows apart.
+BY_TEAM = ["team_id", "season"]
 GAME_KEY = ["season", "w_team_id", "l_team_id"]
 
 GAME_COLUMNS = {

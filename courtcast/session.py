@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join partitions of a measured, moderate size by hashing instead of sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -36,6 +39,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack DataFrames by column name; a column that one of them lacks is null in its rows."""
+    return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]], width: int = 8) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

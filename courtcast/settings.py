@@ -12,9 +12,14 @@ HOT_KEY_ROWS = "spark.courtcast.hotKeyRows"
 MAX_GROUP_ROWS = "spark.courtcast.maxGroupRows"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
-    """Rows of one join key beyond which the key is spread over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
+    """Rows of one key that are never worth spreading over several tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "10000"))
 
 
 def max_group_rows(spark: SparkSession) -> int:

@@ -33,7 +33,7 @@ def read_csv(
 
     Headers are matched without regard to order, case or punctuation, so `WTeamID` fills `w_team_id`.
     Other fields are dropped. A column that the header lacks takes its SQL expression in `defaults`;
-    without one it is an error, as is a value that does not fit its type.
+    without one it is an error, as is, in Spark's default ANSI mode, a value that does not fit its type.
     """
     text = spark.read.options(
         **_DIALECT,
@@ -50,29 +50,23 @@ def read_csv(
     for header, field in zip(text.columns, fields):
         by_header.setdefault(_plain(header), field)
 
-    selected, missing = [], []
-    for name, kind in columns.items():
-        field = by_header.get(_plain(name)) or by_header.get(_HEADER_ALIASES.get(name))
-        if field:
-            selected.append(f"{_typed(field, name, kind)} AS {name}")
-        elif defaults and name in defaults:
-            selected.append(f"CAST({defaults[name]} AS {kind}) AS {name}")
-        else:
-            missing.append(name)
-    if missing:
+    bound = dict(defaults or {})
+    for name in columns:
+        if field := by_header.get(_plain(name)) or by_header.get(_HEADER_ALIASES.get(name)):
+            bound[name] = field
+    if missing := [name for name in columns if name not in bound]:
         raise ValueError(f"{path} lacks required columns {missing}; its header is {text.columns}")
-    return text.toDF(*fields).selectExpr(*selected)
+    named = text.toDF(*fields).selectExpr(*[f"string({bound[name]}) AS {name}" for name in columns])
+    return named.selectExpr(*[f"{_typed(name, kind)} AS {name}" for name, kind in columns.items()])
 
 
 def _plain(header: str) -> str:
     return re.sub("[^a-z0-9]", "", header.lower())
 
 
-def _typed(field: str, name: str, kind: str) -> str:
-    if kind == "string":
-        return field
-    complaint = f"raise_error(concat('column {name} needs {kind} values but holds: ', {field}))"
-    return f"coalesce(try_cast({field} AS {kind}), if(trim({field}) <> '', {complaint}, NULL))"
+def _typed(name: str, kind: str) -> str:
+    """Cast here rather than in the CSV reader, which rejects padded numbers and quoted blanks."""
+    return name if kind == "string" else f"CAST(nullif({name}, '') AS {kind})"
 
 
 def _may_span_lines(spark: SparkSession, path: str) -> bool:

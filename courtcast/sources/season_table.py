@@ -2,11 +2,12 @@
 
 import re
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from courtcast.session import small_frame
+from courtcast.session import concurrently, small_frame
 from courtcast.sources import files
 from courtcast.sources.scratch import pin
 
@@ -34,11 +35,14 @@ class SeasonTable:
         written = {row.season for row in rows.select("season").distinct().collect()}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("season").parquet(self.path)
-        for season in written | set(seasons):
+
+        def finish(season: int) -> None:
             if season not in written:
                 files.replace_table(self._empty().drop("season"), self._folder(season))
             files.write_text(self.spark, f"{self._folder(season)}/_SUCCESS")
 
+        concurrently(self.spark, [partial(finish, season) for season in written | set(seasons)])
+
     def read(self) -> DataFrame:
         """The rows of all finished seasons."""
         folders = [self._folder(season) for season in sorted(self.finished())]

@@ -7,7 +7,7 @@ from courtcast.functions.probability import win_share
 from courtcast.operators.coaches import distinct_stints
 from courtcast.operators.games import sides, team_records
 from courtcast.operators.team_stats import shooting_ratios
-from courtcast.schemas import STATS, TEAM_KEY
+from courtcast.schemas import BY_TEAM, STATS, TEAM_KEY
 from courtcast.streaming.runner import Follower, follow_aggregate, start_query
 from courtcast.streaming.upsert_table import UpsertTable
 
@@ -42,7 +42,7 @@ def follow_coach_records(
     stints = distinct_stints(coach_stints).where("coach_name IS NOT NULL")
 
     def add_batch(games: DataFrame, batch_id: int) -> None:
-        credits = team_records(games).join(stints, TEAM_KEY)
+        credits = team_records(games).join(stints, BY_TEAM)
         added = credits.selectExpr("coach_name", "wins", "losses", "season AS last_season", "true AS is_new")
         standing = table.read(before=batch_id).selectExpr("* EXCEPT (win_rate)", "false AS is_new")
         records = (

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from courtcast import settings
+from courtcast.operators import skew
 from courtcast.session import build_session
 from tests import worlds
 from tests.support import session_conf
@@ -44,7 +45,8 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark):
+def as_if_huge(spark, monkeypatch):
     """Make small tables take the paths meant for huge ones: no broadcasts, and nearly every key hot."""
+    monkeypatch.setattr(skew, "PIECES_PER_PARTITION", 1_000_000)
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", settings.HOT_KEY_ROWS: "4"}):
         yield

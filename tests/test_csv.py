@@ -62,7 +62,7 @@ def test_faulty_files_fail_with_a_clear_message(spark, tmp_path):
     with pytest.raises(ValueError, match=r"lacks required columns \['team_id'\]"):
         read_csv_table(spark, str(tmp_path), "entrants")
     (tmp_path / "entrants.csv").write_text("Season,Seed,TeamID\n2018,W01,eleven\n")
-    with pytest.raises(Exception, match="column team_id needs bigint values but holds: eleven"):
+    with pytest.raises(Exception, match="(?s)'eleven'.* cannot be cast to .BIGINT.*team_id"):
         read_csv_table(spark, str(tmp_path), "entrants").collect()
 
 
