@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast import settings
 from courtcast.jobs import exploration, ingestion, maintenance, prediction, training
+from courtcast.models.ensemble import MODELS
 from courtcast.operators.features import FeatureRules
 from courtcast.plans import datasets, evaluation, features, models, reports, streams, workflows
 from courtcast.session import build_session
@@ -40,6 +41,7 @@ _ARGUMENTS = {
     "input": {"help": "folder of input tables, Parquet or CSV"},
     "output": {"help": "where to write the result"},
     "models": {"help": "folder of saved model versions"},
+    "model": {"choices": MODELS},
     "requests": {"help": "CSV file of match-up ids"},
     "arrivals": {"help": "folder in which Parquet files arrive"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
@@ -99,6 +101,12 @@ def _train(spark, args):
     return training.train_models(spark, args.input, args.models, seasons=args.train_on, rules=_rules(args))
 
 
+@_command(f"search model input models --train-on {_RULES}")
+def _search(spark, args):
+    """search one model's settings in stages, and save the refitted winner"""
+    return training.search_model(spark, args.input, args.models, args.model, seasons=args.train_on, rules=_rules(args))
+
+
 @_command(f"tune input models --train-on {_RULES}")
 def _tune(spark, args):
     """search and fine-tune the models' settings, and save the winners"""

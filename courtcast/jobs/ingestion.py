@@ -4,10 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtcast.frames import small_frame
 from courtcast.operators.quality import check_summary, control_totals, failing_rows
 from courtcast.operators.result_lines import LINE_KEY, parse_result_lines
 from courtcast.schemas import GAME_COLUMNS, RUN_INPUTS, ddl
-from courtcast.session import concurrently, small_frame
+from courtcast.session import concurrently
 from courtcast.sources import files
 from courtcast.sources.inputs import check_columns, parquet_path, read_csv_table, read_table
 from courtcast.sources.scratch import materialize

@@ -40,17 +40,20 @@ def backfill_team_features(
     seasons: Collection[int] = BOX_SCORE_SEASONS,
     *,
     redo: bool = False,
+    seasons_per_step: int = 8,
     rules: FeatureRules = FeatureRules(),
 ) -> DataFrame:
     """Store the team features of those `seasons` that are not finished yet, and return the whole table.
 
     With `redo`, the given seasons are rebuilt even if finished. Other seasons are never touched. The
-    pending seasons are built in one plan, because they share the pass over the coaches' careers.
+    seasons of one step share a pass over the coaches' careers; a stop loses at most the current step.
     """
     table = SeasonTable(spark, table_path, ddl(_FEATURES))
-    pending = set(seasons) if redo else set(seasons) - table.finished()
-    if pending:
-        table.replace(team_features(read_history(spark, input_dir), pending, rules), pending)
+    history = read_history(spark, input_dir)
+    pending = sorted(set(seasons) if redo else set(seasons) - table.finished())
+    for start in range(0, len(pending), seasons_per_step):
+        step = pending[start : start + seasons_per_step]
+        table.replace(team_features(history, step, rules), step)
     return table.read()
 
 

@@ -13,8 +13,8 @@ from courtcast.models.data import TrainingData
 from courtcast.models.ensemble import ANSWER_SCHEMA, Ensemble, EnsembleSettings, fit_ensemble, scored_or_prior
 from courtcast.models.registry import latest_version, load_models
 from courtcast.operators.features import FeatureRules, team_profiles
-from courtcast.operators.games import in_seasons
-from courtcast.operators.requests import request_predictors, requested_seasons, seed_gaps
+from courtcast.operators.games import in_seasons, seasons_of
+from courtcast.operators.requests import decode_requests, request_predictors, requested_seasons, seed_gaps
 from courtcast.operators.seed_baseline import baseline_predictions
 from courtcast.operators.training import seeded_games, training_games
 from courtcast.session import concurrently
@@ -115,12 +115,15 @@ def predict_past_seasons(
 ) -> DataFrame:
     """Answer the folder's `past_matchups`, each season with models that saw only earlier tournaments.
 
-    Each season's answers are kept in `<output_dir>/seasons` as soon as they are ready, and a restart fits
-    only the missing ones. The prediction file is `<output_dir>/predictions`.
+    Each season's answers are kept in `<output_dir>/seasons` as soon as they are ready. A restart fits only
+    the seasons that are missing or have new requests. The prediction file is `<output_dir>/predictions`.
     """
     requests = read_table(spark, input_dir, "past_matchups")
     table = SeasonTable(spark, f"{output_dir}/seasons", ANSWER_SCHEMA)
-    pending = sorted(set(seasons) - table.finished())
+    pending = set(seasons) - table.finished()
+    if pending != set(seasons):
+        unanswered = in_seasons(decode_requests(requests), seasons).join(table.read(), "id", "left_anti")
+        pending.update(seasons_of(unanswered))
     if pending:
         history = read_history(spark, input_dir)
         earlier = range(TRAINING_SEASONS.start, max(pending))
@@ -129,10 +132,13 @@ def predict_past_seasons(
         predictors = materialize(request_predictors(requests, profiles))
 
         def predict(season: int) -> None:
-            ensemble = fit_ensemble(TrainingData.prepare(games.where(f"season < {season}")), settings)
-            table.replace(ensemble.answer(in_seasons(predictors, [season])), [season])
+            data = TrainingData.prepare(games.where(f"season < {season}"))
+            asked = in_seasons(predictors, [season])
+            if data.row_count() == 0:
+                asked = asked.replace("scored", "no_training_rows", "status")
+            table.replace(fit_ensemble(data, settings).answer(asked), [season])
 
-        concurrently(spark, [partial(predict, season) for season in pending], width=4)
+        concurrently(spark, [partial(predict, season) for season in sorted(pending)], width=4)
 
     answers = requests.select("id").distinct().join(in_seasons(table.read(), seasons), "id", "left")
     answers = scored_or_prior(answers.fillna({"pred": EVEN_CHANCE}))

@@ -32,7 +32,7 @@ class TrainingData:
     scales: tuple[float, ...]
 
     @classmethod
-    def prepare(cls, games: DataFrame, folds: bool = False) -> "TrainingData":
+    def prepare(cls, games: DataFrame, *, folds: bool = False) -> "TrainingData":
         """Lay out the output of `training_games`; `folds` asks for the folds of cross-validation."""
         games = with_folds(games) if folds else games.selectExpr("*", "0 AS fold")
         count, scales = count_and_scales(games)
@@ -45,13 +45,14 @@ class TrainingData:
     def from_history(
         cls,
         history: History,
-        folds: bool = False,
         seasons: Collection[int] = TRAINING_SEASONS,
         rules: FeatureRules = FeatureRules(),
+        *,
+        folds: bool = False,
     ) -> "TrainingData":
         """Build the features of `seasons` and prepare their tournament games."""
         profiles = team_profiles(history, seasons, rules)
-        return cls.prepare(training_games(history.tourney_games, profiles, seasons), folds)
+        return cls.prepare(training_games(history.tourney_games, profiles, seasons), folds=folds)
 
     @property
     def spark(self) -> SparkSession:

@@ -8,15 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.frames import small_frame
 from courtcast.functions.probability import double
 from courtcast.models.data import TrainingData
-from courtcast.models.logistic import LogisticSettings, fold_losses
+from courtcast.models.logistic import LogisticSettings, fit_together, fold_losses, held_out_losses
 from courtcast.models.validation import mean_loss
 from courtcast.operators.features import FeatureRules, career_records, history_for, profiles_from
 from courtcast.operators.team_stats import box_totals
 from courtcast.operators.training import training_games
 from courtcast.schemas import PREDICTORS
-from courtcast.session import concurrently, small_frame
+from courtcast.session import concurrently
 from courtcast.settings import TRAINING_SEASONS
 from courtcast.sources.inputs import History
 from courtcast.sources.scratch import materialize
@@ -41,6 +42,18 @@ def predictor_ablation(data: TrainingData) -> DataFrame:
     return small_frame(data.spark, rows, "left_out string, mean_log_loss double")
 
 
+def unscaled_scoring_loss(data: TrainingData) -> DataFrame:
+    """Each fold's held-out log loss of the logistic model, with and without scaling the predictors to score.
+
+    Fitting on standardised predictors but scoring raw ones is an easy slip that raises no error.
+    """
+    folds = list(data.fold_games)
+    models = fit_together(data, [(LogisticSettings(), fold) for fold in folds])
+    scaled = held_out_losses(data, list(zip(models, folds)))
+    unscaled = held_out_losses(data, [(model.without_scaling(), fold) for model, fold in zip(models, folds)])
+    return small_frame(data.spark, zip(folds, scaled, unscaled), "fold int, log_loss double, unscaled_log_loss double")
+
+
 def compare_feature_rules(history: History, variants: Mapping[str, FeatureRules] = FEATURE_VARIANTS) -> DataFrame:
     """The cross-validated log loss of the logistic model under each named set of feature rules.
 

@@ -10,12 +10,17 @@ from courtcast.functions.probability import clip, or_even
 from courtcast.models.data import TrainingData
 from courtcast.models.logistic import LogisticModel, LogisticSettings, fit_together
 from courtcast.models.trees import BoostedSettings, ForestSettings, TreeModel, fit_trees
-from courtcast.schemas import PREDICTORS
+from courtcast.schemas import PREDICTORS, ddl
 from courtcast.session import concurrently
 
 MODELS = ("logistic", "forest", "boosted")
 CHANCES = tuple(f"p_{name}" for name in MODELS)
-ANSWER_SCHEMA = f"id string, season int, status string, {' double, '.join(CHANCES)} double, blend double, pred double"
+ANSWER_SCHEMA = ddl(
+    {"id": "string", "season": "int", "status": "string"} | dict.fromkeys([*CHANCES, "blend", "pred"], "double")
+)
+
+Model = LogisticModel | TreeModel
+Settings = LogisticSettings | ForestSettings | BoostedSettings
 
 
 @dataclass(frozen=True)

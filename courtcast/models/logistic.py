@@ -74,16 +74,17 @@ def fit_together(data: TrainingData, fits: Sequence[tuple[LogisticSettings, int
     return [LogisticModel(tuple(row), data.scales) for row in weights.tolist()]
 
 
+def held_out_losses(data: TrainingData, trials: Sequence[tuple[LogisticModel, int]]) -> list[float]:
+    """The log loss of each model on the fold that it is paired with, all in one pass over the games."""
+    models_of = {fold: [index for index, (_, own) in enumerate(trials) if own == fold] for fold in data.fold_games}
+    weights = np.array([np.divide(model.weights, model.scales) for model, _ in trials]).reshape(-1, newton.WIDTH)
+    sums = newton.distributed_sums(data.games, "fold", models_of, weights, max_loss=-math.log(CHANCE_FLOOR))
+    return [loss / data.fold_games[fold] for loss, (_, fold) in zip(sums[:, 0].tolist(), trials)]
+
+
 def fold_losses(data: TrainingData, candidates: Sequence[LogisticSettings]) -> list[dict[int, float]]:
     """For each candidate, the log loss on each fold of the model that was fitted on the other folds."""
     fits = [(settings, fold) for settings in candidates for fold in data.fold_games]
-    weights = np.array([model.weights for model in fit_together(data, fits)]).reshape(-1, newton.WIDTH)
-    judged_on = {
-        fold: [index for index, (_, held_out) in enumerate(fits) if held_out == fold] for fold in data.fold_games
-    }
-    sums = newton.distributed_sums(data.games, "fold", judged_on, weights / data.scales, -math.log(CHANCE_FLOOR))
-    loss_of = dict(zip(fits, sums[:, 0].tolist()))
-    return [
-        {fold: loss_of[settings, fold] / games for fold, games in data.fold_games.items()}
-        for settings in candidates
-    ]
+    trials = [(model, fold) for model, (_, fold) in zip(fit_together(data, fits), fits)]
+    loss_of = dict(zip(fits, held_out_losses(data, trials)))
+    return [{fold: loss_of[settings, fold] for fold in data.fold_games} for settings in candidates]

@@ -6,6 +6,7 @@ model, and earlier versions stay available.
 
 import json
 import uuid
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -13,7 +14,7 @@ from functools import partial
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
-from courtcast.models.ensemble import Ensemble, EnsembleSettings
+from courtcast.models.ensemble import MODELS, Ensemble, Model, Settings
 from courtcast.models.logistic import LogisticModel
 from courtcast.models.trees import TreeModel
 from courtcast.operators.features import FeatureRules
@@ -26,30 +27,42 @@ _TREE_CLASSES = {"forest": RandomForestClassificationModel, "boosted": GBTClassi
 
 @dataclass(frozen=True)
 class SavedModels:
-    """A loaded version: the models, and the feature rules that their predictors must be built with."""
+    """A loaded version: its models by name, and the rules that their predictors must be built with."""
 
-    ensemble: Ensemble
+    models: dict[str, Model]
     rules: FeatureRules
 
+    @property
+    def ensemble(self) -> Ensemble:
+        """The three models together."""
+        if set(self.models) != set(MODELS):
+            raise ValueError(f"blending needs the models {MODELS}, but this version holds {list(self.models)}")
+        return Ensemble(**self.models)
+
 
 def save_models(
     spark: SparkSession,
-    ensemble: Ensemble,
     model_dir: str,
-    settings: EnsembleSettings = EnsembleSettings(),
-    rules: FeatureRules = FeatureRules(),
+    models: Mapping[str, Model],
+    settings: Mapping[str, Settings],
+    rules: FeatureRules,
 ) -> str:
-    """Save the models as a new version under `model_dir` and return that version's path."""
+    """Save the named models as a new version under `model_dir` and return that version's path."""
     version = f"{model_dir}/v{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    trees = {name: getattr(ensemble, name).fitted for name in _TREE_CLASSES}
-    trees = {name: fitted for name, fitted in trees.items() if fitted is not None}
-    concurrently(spark, [partial(fitted.save, f"{version}/{name}") for name, fitted in trees.items()])
+
+    def save(name: str, model: Model) -> dict:
+        if isinstance(model, LogisticModel):
+            return asdict(model)
+        if model.fitted is not None:
+            model.fitted.save(f"{version}/{name}")
+        return {"has_trees": model.fitted is not None}
+
+    entries = concurrently(spark, [partial(save, name, model) for name, model in models.items()])
     manifest = {
         "predictors": PREDICTORS,
-        "logistic": asdict(ensemble.logistic),
-        "trees": list(trees),
-        "settings": asdict(settings),
         "feature_rules": asdict(rules),
+        "settings": {name: asdict(settings[name]) for name in models},
+        "models": dict(zip(models, entries)),
     }
     files.write_text(spark, f"{version}/manifest.json", json.dumps(manifest, indent=2))
     files.write_text(spark, f"{version}/_SUCCESS")
@@ -70,9 +83,10 @@ def load_models(spark: SparkSession, version: str) -> SavedModels:
     if tuple(manifest["predictors"]) != PREDICTORS:
         raise ValueError(f"{version} was trained on other predictors: {manifest['predictors']}")
 
-    def load_trees(name: str) -> TreeModel:
-        return TreeModel(_TREE_CLASSES[name].load(f"{version}/{name}") if name in manifest["trees"] else None)
+    def load(name: str, entry: dict) -> Model:
+        if name not in _TREE_CLASSES:
+            return LogisticModel(tuple(entry["weights"]), tuple(entry["scales"]))
+        return TreeModel(_TREE_CLASSES[name].load(f"{version}/{name}") if entry["has_trees"] else None)
 
-    forest, boosted = concurrently(spark, [partial(load_trees, name) for name in _TREE_CLASSES])
-    logistic = LogisticModel(**{name: tuple(values) for name, values in manifest["logistic"].items()})
-    return SavedModels(Ensemble(logistic, forest, boosted), FeatureRules(**manifest["feature_rules"]))
+    models = concurrently(spark, [partial(load, name, entry) for name, entry in manifest["models"].items()])
+    return SavedModels(dict(zip(manifest["models"], models)), FeatureRules(**manifest["feature_rules"]))

@@ -6,6 +6,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.frames import small_frame, union_all
 from courtcast.functions.probability import clip, log_loss
 from courtcast.functions.text import matchup_id
 from courtcast.models.data import TrainingData
@@ -13,7 +14,6 @@ from courtcast.models.ensemble import CHANCES, MODELS, Ensemble, EnsembleSetting
 from courtcast.operators.games import distinct_games, with_ordered_teams
 from courtcast.operators.training import mirror
 from courtcast.schemas import GAME_KEY
-from courtcast.session import small_frame, union_all
 
 CLIP_PERCENTS = (1, 2, 5, 10, 15, 20)
 

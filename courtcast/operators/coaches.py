@@ -9,12 +9,12 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.frames import union_all
 from courtcast.functions.probability import or_even, win_share
 from courtcast.operators.entrants import field
 from courtcast.operators.games import distinct_games, sides, team_records
 from courtcast.operators.skew import SALT, HotKeys, skew_join
 from courtcast.schemas import BY_TEAM, TEAM_KEY
-from courtcast.session import union_all
 from courtcast.settings import LAST_DAY
 
 Attribution = Literal["season", "stint"]
@@ -104,7 +104,8 @@ def career_totals(entrants: DataFrame, coach_stints: DataFrame, credits: DataFra
     )
     name = ["coach_name"]
     hot = HotKeys.find(coach_stints, name)
-    careers = union_all([hot.replicate(season_totals, name), hot.scatter(entrant_coaches(entrants, coach_stints), name)])
+    coaches = entrant_coaches(entrants, coach_stints)
+    careers = union_all([hot.replicate(season_totals, name), hot.scatter(coaches, name)])
 
     career = f"PARTITION BY coach_name, {SALT} ORDER BY season RANGE BETWEEN UNBOUNDED PRECEDING AND"
     totals = [f"coalesce(sum({count}) OVER ({career} {last}), 0) AS {count}" for count, last in counted_up_to.items()]

@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.frames import small_frame
 from courtcast.operators.games import between_two_teams, sides
 from courtcast.operators.pairs import WINNER_AND_LOSER, hot_teams, with_both_teams
 from courtcast.operators.skew import oversized_groups
 from courtcast.schemas import BY_TEAM
-from courtcast.session import small_frame
 from courtcast.sources import files
 from courtcast.sources.scratch import Scratch
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.frames import union_all
 from courtcast.operators.games import between_two_teams, meetings, series, team_records
-from courtcast.operators.pairs import FIRST_AND_SECOND, hot_teams, with_both_teams
+from courtcast.operators.pairs import FIRST_AND_SECOND, with_both_teams
 from courtcast.operators.requests import decode_requests
-from courtcast.operators.skew import SALT, HotKeys, skew_join
+from courtcast.operators.skew import HotKeys, many_to_many_join, skew_join
 from courtcast.schemas import BY_TEAM, TEAM_KEY
-from courtcast.session import union_all
 from courtcast.sources.scratch import materialize
 
 _PAIR = ["season", "t1", "t2"]
@@ -89,26 +89,23 @@ def _against_common_opponents(asked: DataFrame, edges: DataFrame) -> DataFrame:
     meetings. A team that met everybody therefore costs no more than the team it is paired with.
     """
     degrees = edges.groupBy(*BY_TEAM).agg(F.expr("count(*) AS opponents"))
-    often_asked = hot_teams(asked, FIRST_AND_SECOND)
-    oriented = (
-        with_both_teams(asked, degrees, FIRST_AND_SECOND, often_asked)
+    oriented = materialize(
+        with_both_teams(asked, degrees, FIRST_AND_SECOND)
         .selectExpr("*", "t1_opponents <= t2_opponents AS from_t1")
         .where("from_t1 IS NOT NULL")
         .selectExpr("id", "season", "from_t1", "if(from_t1, t1, t2) AS team_id", "if(from_t1, t2, t1) AS rival_id")
     )
+    listed = many_to_many_join(oriented, edges, BY_TEAM)
 
-    # A team can be hot on either side of this join: asked about often, or with many opponents.
-    dealt = often_asked.scatter(oriented, BY_TEAM).withColumnRenamed(SALT, "piece")
-    offered = often_asked.replicate(edges, BY_TEAM).withColumnRenamed(SALT, "piece")
-    listed = skew_join(offered, dealt, [*BY_TEAM, "piece"])
-
+    probe = ["opponent_id", "rival_id", "season"]
     rival_edges = edges.selectExpr(
         "season", "team_id AS rival_id", "opponent_id", "wins AS rival_wins", "losses AS rival_losses"
     )
-    rival = ["rival_id", "season"]
-    shared = often_asked.scatter(listed, rival).join(
-        often_asked.replicate(rival_edges, rival), [*rival, "opponent_id", SALT]
-    )
+    # A request probes each key at most once, so a key can be hot only if its rival is asked about often.
+    if HotKeys.find(oriented, ["rival_id", "season"]).pieces is None:
+        shared = listed.join(rival_edges, probe)
+    else:
+        shared = skew_join(materialize(listed), rival_edges, probe)
     return shared.selectExpr(
         "id",
         "1L AS common_opponents",

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.session import small_frame
+from courtcast.frames import small_frame
 from courtcast.sources.scratch import pin
 
 

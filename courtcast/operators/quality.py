@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.frames import small_frame, union_all
 from courtcast.functions.text import is_matchup_id, seed_number
 from courtcast.operators.entrants import field
 from courtcast.operators.pairs import WINNER_AND_LOSER, with_both_teams
 from courtcast.schemas import BY_TEAM, SHOOTING_RATIOS, STATS
-from courtcast.session import union_all
 from courtcast.settings import LAST_DAY
 
 _COUNTS = [f"{side}_{stat}" for side in "wl" for stat in STATS]
@@ -116,27 +116,38 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _control_totals_of(table_name: str, table: DataFrame) -> DataFrame:
     """All columns in one scan: cells are counted by value, and the statistics follow from those counts."""
-    cells = []
-    for index, (name, kind) in enumerate(table.dtypes):
-        if kind in ("int", "bigint"):
-            cells.append(f"{index}, bigint({name}), string(NULL)")
-        else:
-            cells.append(f"{index}, bigint(length({name})), string({name})")
-    names = ", ".join(f"'{name}'" for name in table.columns)
-    has_total = ", ".join(str(kind != "double") for _, kind in table.dtypes)
-    total = "CAST(coalesce(sum(CAST(amount AS decimal(19, 0)) * count), 0) AS decimal(38, 0))"
-    return (
-        table.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_index, amount, text)")
+    cells = ", ".join(f"{index}, {_amount_and_text(*column)}" for index, column in enumerate(table.dtypes))
+    counts = (
+        table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (column_index, amount, text)")
         .groupBy("column_index", "amount", "text")
         .count()
+    )
+    every_column = small_frame(
+        table.sparkSession,
+        [(index, name, kind != "double", 0) for index, (name, kind) in enumerate(table.dtypes)],
+        "column_index int, column_name string, has_total boolean, count bigint",
+    )
+    total = "CAST(coalesce(sum(CAST(amount AS decimal(19, 0)) * count), 0) AS decimal(38, 0))"
+    return (
+        union_all([counts, every_column])
         .groupBy("column_index")
         .agg(
-            F.expr(f"'{table_name}' AS table_name"),
-            F.expr(f"array({names})[column_index] AS column_name"),
+            F.lit(table_name).alias("table_name"),
+            F.expr("max(column_name) AS column_name"),
             F.expr("sum(count) AS row_count"),
             F.expr("sum(if(amount IS NULL, count, 0)) AS null_count"),
             F.expr("count(amount) AS distinct_count"),
-            F.expr(f"if(array({has_total})[column_index], {total}, NULL) AS total"),
+            F.expr(f"if(max(has_total), {total}, NULL) AS total"),
         )
         .drop("column_index")
     )
+
+
+def _amount_and_text(name: str, kind: str) -> str:
+    """SQL for what a cell adds to its column's total, and for any text needed to tell it from other values."""
+    if kind == "string":
+        return f"bigint(length({name})), {name}"
+    if kind == "double":
+        # Adding zero turns a negative zero into the zero that it equals.
+        return f"nvl2({name}, 0L, NULL), string({name} + 0D)"
+    return f"bigint({name}), string(NULL)"

@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from courtcast import settings
-from courtcast.session import small_frame
+from courtcast.frames import small_frame
 
 SALT = "_salt"
 # A hot key is cut into pieces of which this many make up an average shuffle partition.
 PIECES_PER_PARTITION = 4
+# However many partitions there are, a table is worth at most this many pieces.
+MAX_PIECES = 8192
 # Keys are counted in hash buckets, so many that an ordinary bucket is a small fraction of a piece.
-BUCKETS_PER_PARTITION = 64
+BUCKETS_PER_PIECE = 16
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -43,8 +45,8 @@ class HotKeys:
     """The overfull hash buckets of a table's keys, each with the number of pieces to split it into.
 
     Counting buckets rather than keys takes one scan and next to no shuffle. A listed bucket holds more
-    than a piece, so `pieces`, which is broadcast, has at most `PIECES_PER_PARTITION` rows for each
-    shuffle partition. Key columns may differ in name from table to table, but not in order.
+    than a piece, so `pieces`, which is broadcast, has fewer than `MAX_PIECES` rows. Key columns may differ
+    in name from table to table, but not in order.
     """
 
     buckets: int = 1
@@ -56,10 +58,10 @@ class HotKeys:
         if is_small(rows):
             return cls()
         spark = rows.sparkSession
-        partitions = settings.shuffle_partitions(spark)
-        buckets = BUCKETS_PER_PARTITION * partitions
+        most_pieces = min(PIECES_PER_PARTITION * settings.shuffle_partitions(spark), MAX_PIECES)
+        buckets = BUCKETS_PER_PIECE * most_pieces
         counts = dict(rows.groupBy(F.expr(_bucket(rows, keys, buckets))).count().collect())
-        piece_rows = max(settings.hot_key_rows(spark), sum(counts.values()) / (PIECES_PER_PARTITION * partitions))
+        piece_rows = max(settings.hot_key_rows(spark), sum(counts.values()) / most_pieces)
         hot = [(bucket, math.ceil(count / piece_rows)) for bucket, count in counts.items() if count > piece_rows]
         return cls(buckets, small_frame(spark, hot, "_bucket bigint, _pieces int")) if hot else cls()
 
@@ -119,6 +121,17 @@ def skew_join(
     return hot.join(rows, other, keys, how)
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join of two tables that may both have hot keys; a key that is hot in both becomes a grid."""
+    hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
+    if hot_left.pieces is None:
+        return hot_right.join(right, left, keys)
+    left = hot_left.scatter(left, keys).withColumnRenamed(SALT, "_row")
+    right = hot_left.replicate(right, keys).withColumnRenamed(SALT, "_row")
+    joined = hot_right.scatter(right, keys).join(hot_right.replicate(left, keys), [*keys, "_row", SALT])
+    return joined.drop("_row", SALT)
+
+
 def _bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> str:
     """SQL for a key's bucket. Integers are widened, so that keys which join also hash alike."""
     widened = [f"bigint({key})" if isinstance(rows.schema[key].dataType, IntegralType) else key for key in keys]

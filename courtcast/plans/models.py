@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtcast.frames import small_frame
 from courtcast.models import diagnostics
 from courtcast.models.data import TrainingData
 from courtcast.models.leagues import league_models
@@ -14,7 +15,7 @@ from courtcast.operators.features import team_profiles
 from courtcast.operators.games import in_seasons
 from courtcast.operators.requests import request_predictors, requested_seasons, scoring_features
 from courtcast.operators.training import training_games
-from courtcast.session import concurrently, small_frame
+from courtcast.session import concurrently
 from courtcast.settings import TARGET_SEASON, TRAINING_SEASONS
 from courtcast.sources.inputs import read_history, read_table
 

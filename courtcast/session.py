@@ -1,24 +1,23 @@
-"""Starting a Spark session, and small conveniences for working with one."""
+"""Starting a Spark session, and keeping it busy with several actions at once."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# No result depends on these settings; the library also runs in a session that was started elsewhere.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Join partitions of a measured, moderate size by hashing instead of sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The feature plan alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -32,18 +31,6 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """Turn a few rows, such as model metrics, into a local relation that needs no Python worker."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames by column name; a column that one of them lacks is null in its rows."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
-
-
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]], width: int = 8) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -7,7 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from courtcast.session import concurrently, small_frame
+from courtcast.frames import small_frame
+from courtcast.session import concurrently
 from courtcast.sources import files
 from courtcast.sources.scratch import pin
 

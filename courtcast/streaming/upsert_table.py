@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courtcast.session import small_frame
+from courtcast.frames import small_frame
 from courtcast.sources import files
 
 

@@ -151,7 +151,7 @@ def result_lines(lines: list[dict]) -> list[tuple]:
     names = ["Season", "DayNum", "WTeamID", "WScore", "LTeamID", "LScore", "WLoc", "NumOT"]
     keys = ["Season", "WTeamID", "LTeamID"]
     texts = {
-        (line["file_id"], line["line_no"]): (line["line_text"] or "").removeprefix("﻿").removesuffix("\r")
+        (line["file_id"], line["line_no"]): (line["line_text"] or "").removeprefix("\ufeff").removesuffix("\r")
         for line in lines
     }
 

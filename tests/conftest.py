@@ -47,6 +47,6 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """Make small tables take the paths meant for huge ones: no broadcasts, and nearly every key hot."""
-    monkeypatch.setattr(skew, "PIECES_PER_PARTITION", 1_000_000)
+    monkeypatch.setattr(skew, "PIECES_PER_PARTITION", skew.MAX_PIECES)
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", settings.HOT_KEY_ROWS: "4"}):
         yield

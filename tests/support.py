@@ -7,10 +7,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from courtcast.frames import small_frame
 from courtcast.models.ensemble import EnsembleSettings
 from courtcast.models.trees import BoostedSettings, ForestSettings
 from courtcast.schemas import TABLES, ddl
-from courtcast.session import small_frame
 
 # For tests of what happens around the models; the default settings are judged by held-out accuracy.
 SHORT_FITS = EnsembleSettings(forest=ForestSettings(trees=4, max_depth=3), boosted=BoostedSettings(rounds=2))

@@ -12,7 +12,7 @@ from courtcast.sources.predictions import check_complete, read_predictions, writ
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, session_conf, table_frame
 
-AWKWARD = ['"', ",", "\n", "\r", " ", "\\", "a", "#", "\t", "é", "﻿", "\x00", "🏀"]
+AWKWARD = ['"', ",", "\n", "\r", " ", "\\", "a", "#", "\t", "é", "\ufeff", "\x00", "🏀"]
 STRINGS = ["", "NA", "null", "ID", "x" * 70_000] + [
     "".join(characters) for size in (1, 2, 3) for characters in itertools.product(AWKWARD, repeat=size)
 ]

@@ -7,7 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from courtcast.frames import small_frame
 from courtcast.jobs.ingestion import ingest_result_files, load_csv_inputs, validate_inputs
+from courtcast.operators.quality import control_totals
 from courtcast.plans import workflows
 from courtcast.schemas import RUN_INPUTS
 from courtcast.sources.inputs import read_table
@@ -27,7 +29,7 @@ def ingest(spark, lines: list[dict], folder):
 
 def test_each_status(spark, tmp_path):
     statuses = {
-        '﻿2018, 7 ,"1101",NA,001102,,"H, ""x""",0\r': "ok",
+        '\ufeff2018, 7 ,"1101",NA,001102,,"H, ""x""",0\r': "ok",
         '2018,7,1101,70,1102,60,H,"0': "bad_shape",
         '2018,7,1101,70,1102,60,H"x",0': "bad_shape",
         "2018,7,1101,70,1102,60,H": "bad_shape",
@@ -52,8 +54,8 @@ def test_the_sample_deliveries(spark, sample_dir):
 def test_random_corruptions(spark, tmp_path, as_if_huge):
     rng = random.Random(5)
     odd = ["", " ", "NA", '"NA"', '""', '"', '"""', '"a"b', ' "1"', '" 1 "', '"1,2"', "1\n", "\t1", "-1", "1.0", "١"]
-    odd += ["\r", "﻿1", "9" * 19, str(2**63 - 1), "0" * 30 + "7", '"' + 'x""' * 40_000 + '"', "," * 50_000]
-    headers = [HEADER, '"LTeamID",Season,Season,WTeamID\r', "﻿WTeamID,WLoc,LTeamID,Venue,Season"]
+    odd += ["\r", "\ufeff1", "9" * 19, str(2**63 - 1), "0" * 30 + "7", '"' + 'x""' * 40_000 + '"', "," * 50_000]
+    headers = [HEADER, '"LTeamID",Season,Season,WTeamID\r', "\ufeffWTeamID,WLoc,LTeamID,Venue,Season"]
     lines = []
     for file_id, header in enumerate([*headers, ' Season,WTeamID,LTeamID', '"' + HEADER, "", None]):
         width = (header or "").count(",") + 1
@@ -85,6 +87,23 @@ def test_csv_inputs_load_into_the_same_tables(spark, micro_dir, tmp_path):
     assert by_column["matchups", "pred"] == (6, 6, 0, None)
 
 
+def test_control_totals_of_extreme_and_empty_tables(spark):
+    schema = "id bigint, name string, pred double"
+    tables = {
+        "full": small_frame(spark, [(2**63 - 1, "é🏀", 0.0), (2**63 - 1, "", -0.0), (None, None, None)], schema),
+        "empty": small_frame(spark, [], schema),
+    }
+    totals = {row[:2]: row[2:] for row in rows_of(control_totals(tables))}
+    assert totals == {
+        ("full", "id"): (3, 1, 1, 2**64 - 2),
+        ("full", "name"): (3, 1, 2, 2),
+        ("full", "pred"): (3, 1, 1, None),
+        ("empty", "id"): (0, 0, 0, 0),
+        ("empty", "name"): (0, 0, 0, 0),
+        ("empty", "pred"): (0, 0, 0, None),
+    }
+
+
 def test_failing_rows_are_written_with_their_checks(spark, tmp_path):
     faulty = worlds.game(2017, 140, 7, 7, w_score=70, l_score=60, w_loc="N", num_ot=None)
     folder = worlds.write_tables(tmp_path / "in", {"tourney_games": [faulty] * 3})

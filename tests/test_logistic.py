@@ -69,6 +69,15 @@ def test_fold_losses(spark, odd_dir, rows):
     assert_same_rows(evaluation.logistic_fold_losses(spark, odd_dir), expected, TOLERANCE)
 
 
+def test_cost_of_scoring_unscaled(spark, odd_dir, rows):
+    scales, expected = brute_force.scales(rows), []
+    for fold, own in rows.groupby("fold"):
+        weights = brute_force.logistic_weights(rows.drop(own.index), scales)
+        margins = own.loc[own["result"] == 1, list(PREDICTORS)].to_numpy() @ np.stack([weights / scales, weights]).T
+        expected.append((int(fold), *np.minimum(np.logaddexp(0, -margins), -np.log(1e-15)).mean(axis=0)))
+    assert_same_rows(evaluation.unscaled_scoring_loss(spark, odd_dir), expected, TOLERANCE)
+
+
 def test_grid_search(spark, sample_dir, sample_rows):
     losses = {
         (penalty, c): np.mean(brute_force.fold_losses(sample_rows, penalty=penalty, c=c))

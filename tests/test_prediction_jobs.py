@@ -63,7 +63,7 @@ def test_training_report_and_manifest(trained, rows):
 
     (manifest,) = (json.loads(path.read_text()) for path in Path(model_dir).glob("v*/manifest.json"))
     assert manifest["predictors"] == list(PREDICTORS)
-    assert manifest["logistic"]["scales"] == pytest.approx(scales)
+    assert manifest["models"]["logistic"]["scales"] == pytest.approx(scales)
 
 
 def test_the_whole_run_equals_training_and_scoring_apart(spark, odd_dir, trained, rows, tmp_path):
@@ -149,6 +149,18 @@ def test_a_restart_keeps_finished_seasons_which_later_results_never_informed(
     assert_file_holds(tmp_path / "out" / "predictions", resumed)
 
 
+def test_a_season_without_earlier_training_rows_is_not_scored_but_new_requests_are(spark, tmp_path):
+    def statuses(*ids: str) -> dict[str, str]:
+        world = worlds.micro_world() | {"past_matchups": [{"id": text} for text in ids]}
+        folder = worlds.write_tables(tmp_path / f"in{len(ids)}", world)
+        answers = predict_past_seasons(spark, folder, str(tmp_path / "out"), seasons=[2017, 2018], settings=SHORT_FITS)
+        return dict(rows_of(answers.select("id", "status")))
+
+    first = {"2017_1101_1102": "prior", "2018_1101_1102": "scored"}
+    assert statuses(*first) == first
+    assert statuses(*first, "2018_1101_1103") == first | {"2018_1101_1103": "scored"}
+
+
 def test_backtest_judges_the_games_that_were_played(spark, odd_dir, past):
     played = run_sql(
         odd_dir,

@@ -6,13 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from courtcast import settings
+from courtcast.frames import small_frame
 from courtcast.operators.adjusted_scoring import adjusted_scoring
 from courtcast.operators.bracket import bracket_odds
 from courtcast.operators.elo import elo_ratings
 from courtcast.plans import models, reports
 from courtcast.plans.features_sql import SEED_NUMBERS_SQL, TEAM_FEATURES_SQL
 from courtcast.schemas import DIFFERENCES, PREDICTORS
-from courtcast.session import small_frame
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql, session_conf, table_frame
 from tests.worlds import game

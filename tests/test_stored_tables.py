@@ -3,13 +3,15 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from courtcast.frames import small_frame
 from courtcast.jobs import maintenance
 from courtcast.jobs.exploration import explore_field
 from courtcast.operators.updates import apply_updates, latest_updates, usable_updates
 from courtcast.plans import features_sql, reports_sql, workflows_sql
-from courtcast.session import small_frame
 from courtcast.sources.inputs import read_table
+from courtcast.sources.scratch import pin
 from courtcast.sources.season_table import SeasonTable
 from tests import worlds
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
@@ -38,6 +40,15 @@ def test_backfill_resumes_and_redoes_single_seasons(spark, odd_dir, tmp_path):
     assert_matches_sql(table, odd_dir, f"FROM ({features_sql.TEAM_FEATURES_SQL}) WHERE season BETWEEN 2011 AND 2015")
 
 
+def test_a_failed_backfill_keeps_the_steps_before_the_failure(spark, micro_dir, tmp_path, monkeypatch):
+    build = maintenance.team_features
+    failing = "if(season = 2018, raise_error('made-up failure'), true)"
+    monkeypatch.setattr(maintenance, "team_features", lambda *arguments: pin(build(*arguments)).where(failing))
+    with pytest.raises(Exception, match="made-up failure"):
+        maintenance.backfill_team_features(spark, micro_dir, str(tmp_path), [2017, 2018], seasons_per_step=1)
+    assert SeasonTable(spark, str(tmp_path), "season int").finished() == {2017}
+
+
 def test_a_season_that_has_lost_its_rows_is_emptied(spark, tmp_path):
     table = SeasonTable(spark, str(tmp_path), "season int, value int")
     table.replace(small_frame(spark, [(1, 10), (2, 20), (3, 30)], table.schema))

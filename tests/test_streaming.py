@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from courtcast.frames import small_frame
 from courtcast.jobs.prediction import score_requests
 from courtcast.jobs.training import refit_models
 from courtcast.plans import streams_sql
-from courtcast.session import small_frame
 from courtcast.sources.inputs import read_history, read_table
 from courtcast.streaming.feed import follow_daily_updates, follow_game_states
 from courtcast.streaming.results import follow_coach_records, follow_team_totals

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from courtcast.frames import small_frame
 from courtcast.models import trees, validation
 from courtcast.models.data import TrainingData
 from courtcast.models.ensemble import CHANCES, Ensemble, fit_ensemble
@@ -15,7 +16,6 @@ from courtcast.models.trees import BoostedSettings, ForestSettings
 from courtcast.operators.training import mirror
 from courtcast.plans import models
 from courtcast.schemas import GAME_KEY
-from courtcast.session import small_frame
 from courtcast.sources.inputs import read_history
 from courtcast.sources.scratch import materialize
 from tests import brute_force

@@ -28,7 +28,7 @@ WINNER_BOX = dict(zip(STATS, (30, 60, 8, 20, 12, 16, 10, 25, 15, 11, 7, 4, 17)))
 LOSER_BOX = dict(zip(STATS, (24, 58, 5, 18, 9, 14, 8, 21, 10, 14, 5, 2, 20)))
 
 ODD_SEEDS = [None, "", "TBD", "W1a2", " x-07 ", "W99999999999", "Z٣", "W00", "Y17"]
-ODD_NAMES = [None, "", "Ada", "ada ", "zoë", "zoë", 'o"neil, jr.', "two\nlines", *["unknown"] * 8]
+ODD_NAMES = [None, "", "Ada", "ada ", "zoë", "zoe\u0308", 'o"neil, jr.', "two\nlines", *["unknown"] * 8]
 ODD_IDS = [
     "",
     "2018_1101",
@@ -197,8 +197,8 @@ def _add_regular_season(world: World, rng: random.Random, season: int, strength:
         box = {}
         for side, usual in (("w", WINNER_BOX), ("l", LOSER_BOX)):
             for stat in STATS:
-                faulty = rng.random() < 0.01
-                box[f"{side}_{stat}"] = rng.choice([None, None, -1, 999]) if faulty else usual[stat] + rng.randint(-2, 2)
+                count = usual[stat] + rng.randint(-2, 2)
+                box[f"{side}_{stat}"] = rng.choice([None, None, -1, 999]) if rng.random() < 0.01 else count
             if row[f"{side}_team_id"] == without_threes:
                 box[f"{side}_fga3"] = 0
         if rng.random() > 0.03 and without_box_scores not in (row["w_team_id"], row["l_team_id"]):
