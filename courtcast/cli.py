@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast import settings
 from courtcast.jobs import exploration, ingestion, maintenance, prediction, training
-from courtcast.models.ensemble import MODELS
+from courtcast.models.ensemble import MODELS, Blend
 from courtcast.operators.features import FeatureRules
 from courtcast.plans import datasets, evaluation, features, models, reports, streams, workflows
 from courtcast.session import build_session
@@ -57,9 +57,11 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "fail on a request that cannot be scored"},
     "--unscaled-logistic": {"action": "store_true", "help": "score the logistic model on raw predictors"},
     "--single-file": {"action": "store_true", "help": "write one sorted CSV part"},
+    "--weights": {"type": float, "nargs": 3, "default": Blend.weights, "metavar": MODELS, "help": "in the blend"},
+    "--clip": {"type": float, "default": Blend.bound, "help": "how far predictions stay from 0 and 1"},
 }
 _RULES = "--all-losses --by-stint --one-sided"
-_SCORING = "--strict --unscaled-logistic --single-file"
+_SCORING = "--strict --unscaled-logistic --single-file --weights --clip"
 
 _COMMANDS: dict[str, tuple[Handler, list[str]]] = {}
 
@@ -84,7 +86,12 @@ def _rules(args: argparse.Namespace) -> FeatureRules:
 
 
 def _scoring(args: argparse.Namespace) -> prediction.ScoringOptions:
-    return prediction.ScoringOptions(args.strict, not args.unscaled_logistic, args.single_file)
+    return prediction.ScoringOptions(
+        strict=args.strict,
+        scale_logistic=not args.unscaled_logistic,
+        single_file=args.single_file,
+        blend=Blend(tuple(args.weights), args.clip),
+    )
 
 
 @_command(f"predict input output --train-on {_RULES} {_SCORING}")
@@ -242,7 +249,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand and show the first rows of its result."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("courtcast").setLevel(logging.INFO)
-    args.handler(build_session(args.master), args).show(args.rows, truncate=False)
+    try:
+        args.handler(build_session(args.master), args).show(args.rows, truncate=False)
+    except (FileNotFoundError, FileExistsError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")

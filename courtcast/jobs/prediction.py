@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtcast.functions.probability import EVEN_CHANCE
 from courtcast.jobs.training import validate_and_refit
 from courtcast.models.data import TrainingData
-from courtcast.models.ensemble import ANSWER_SCHEMA, Ensemble, EnsembleSettings, fit_ensemble, scored_or_prior
+from courtcast.models.ensemble import ANSWER_SCHEMA, Blend, Ensemble, EnsembleSettings, fit_ensemble, scored_or_prior
 from courtcast.models.registry import latest_version, load_models
 from courtcast.operators.features import FeatureRules, team_profiles
 from courtcast.operators.games import in_seasons, seasons_of
@@ -38,6 +38,7 @@ class ScoringOptions:
     strict: bool = False
     scale_logistic: bool = True
     single_file: bool = False
+    blend: Blend = Blend()
 
 
 class Forecast(NamedTuple):
@@ -93,7 +94,7 @@ def _answer(
 ) -> DataFrame:
     if not options.scale_logistic:
         ensemble = replace(ensemble, logistic=ensemble.logistic.without_scaling())
-    answers = materialize(ensemble.answer(request_predictors(requests, profiles)))
+    answers = materialize(ensemble.answer(request_predictors(requests, profiles), options.blend))
     if options.strict and (examples := _unscored(answers).take(5)):
         raise ValueError(f"some requests cannot be scored, for example {dict(examples)}")
     write_predictions(answers, output_path, options.single_file)

@@ -61,13 +61,13 @@ def compare_feature_rules(history: History, variants: Mapping[str, FeatureRules]
     """
     spark = history.entrants.sparkSession
     history = history_for(history, TRAINING_SEASONS)
-    attributions = sorted({rules.attribution for rules in variants.values()})
-    shared = [box_totals(history.entrants, history.box_scores)]
-    shared += [career_records(history, attribution) for attribution in attributions]
+    careers = sorted({(rules.attribution, rules.last_day) for rules in variants.values()})
+    shared = [box_totals(history.entrants, history.box_scores), *[career_records(history, *kind) for kind in careers]]
     totals, *records = concurrently(spark, [partial(materialize, table) for table in shared])
+    records_by = dict(zip(careers, records))
 
     def judge(name: str, rules: FeatureRules) -> tuple:
-        profiles = profiles_from(totals, records[attributions.index(rules.attribution)], rules)
+        profiles = profiles_from(totals, records_by[rules.attribution, rules.last_day], rules)
         data = TrainingData.prepare(training_games(history.tourney_games, profiles), folds=True)
         return name, data.row_count(), mean_loss(fold_losses(data, [LogisticSettings()])[0])
 

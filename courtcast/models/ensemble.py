@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from courtcast.functions.probability import clip, or_even
+from courtcast.functions.probability import CLIP_BOUND, clip, double, or_even
 from courtcast.models.data import TrainingData
 from courtcast.models.logistic import LogisticModel, LogisticSettings, fit_together
 from courtcast.models.trees import BoostedSettings, ForestSettings, TreeModel, fit_trees
@@ -32,6 +32,24 @@ class EnsembleSettings:
     boosted: BoostedSettings = BoostedSettings()
 
 
+@dataclass(frozen=True)
+class Blend:
+    """The relative `weights` of the `MODELS`, and how far from 0 and 1 their mean is then kept."""
+
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
+    bound: float = CLIP_BOUND
+
+    def __post_init__(self):
+        if min(self.weights) < 0 or sum(self.weights) == 0 or not 0 <= self.bound <= 0.5:
+            raise ValueError(f"need weights that are not negative or all zero, and a bound up to 0.5: {self}")
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add `blend`, the weighted mean of the `CHANCES`, and `pred`, which is clipped after blending."""
+        terms = [f"{double(weight)} * {chance}" for weight, chance in zip(self.weights, CHANCES, strict=True)]
+        blended = rows.selectExpr("*", f"({' + '.join(terms)}) / {double(sum(self.weights))} AS blend")
+        return blended.selectExpr("*", f"{clip('blend', self.bound)} AS pred")
+
+
 @dataclass(frozen=True)
 class Ensemble:
     """Three models that were fitted on the same rows."""
@@ -40,14 +58,13 @@ class Ensemble:
     forest: TreeModel
     boosted: TreeModel
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add each member's chance, their mean `blend`, and `pred`, which is clipped after blending."""
+    def score(self, rows: DataFrame, blend: Blend = Blend()) -> DataFrame:
+        """Add each member's chance that the first team wins, their `blend` and the clipped `pred`."""
         for name, output in zip(MODELS, CHANCES):
             rows = getattr(self, name).score(rows, output)
-        blended = rows.selectExpr("*", f"({' + '.join(CHANCES)}) / {len(CHANCES)} AS blend")
-        return blended.selectExpr("*", f"{clip('blend')} AS pred")
+        return blend.apply(rows)
 
-    def answer(self, requests: DataFrame) -> DataFrame:
+    def answer(self, requests: DataFrame, blend: Blend = Blend()) -> DataFrame:
         """Score the rows of `request_predictors`. Those that cannot be scored get `pred` 0.5 and nulls.
 
         All rows go through the models, incomplete ones on stand-in zeros whose scores are discarded. That
@@ -58,7 +75,7 @@ class Ensemble:
         )
         kept = {name: f"if(status = 'scored', {name}, NULL)" for name in (*CHANCES, "blend", "pred")}
         kept["pred"] = or_even(kept["pred"])
-        return self.score(complete).selectExpr(
+        return self.score(complete, blend).selectExpr(
             "id", "season", "status", *[f"{value} AS {name}" for name, value in kept.items()]
         )
 

@@ -1,7 +1,7 @@
 """One logistic model for each league.
 
 The number of leagues grows with the data, so their models never leave the cluster: a league whose counted
-games fit one task is fitted there. The few larger ones share distributed passes instead.
+games are within one task's share is fitted in that task. The few larger ones share distributed passes.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast import settings
 from courtcast.models import newton
 from courtcast.models.logistic import LogisticSettings
 from courtcast.operators.skew import oversized_groups
@@ -25,7 +26,9 @@ _SCHEMA = "league_id bigint, predictor string, train_rows bigint, scale double,
 def league_models(games: DataFrame, c: float = LogisticSettings.c) -> DataFrame:
     """Per league of `training_games` and predictor: the league's rows, the scale and the odds ratio."""
     games = materialize(games.selectExpr("league_id", *PREDICTORS))
-    large = oversized_groups(games, "league_id")
+    spark = games.sparkSession
+    fair_share = games.count() // settings.shuffle_partitions(spark)
+    large = oversized_groups(games, "league_id", max(fair_share, settings.hot_key_rows(spark)))
     is_large = F.col("league_id").isin(large)
 
     def fit_league(league: pa.Table) -> pa.Table:
@@ -47,7 +50,9 @@ def _fit_across_tasks(games: DataFrame, c: float) -> DataFrame:
     return games.sparkSession.createDataFrame(_fit(leagues, sizes, np.array(scales), sums_at, c), _SCHEMA)
 
 
-def _fit(leagues: Sequence[int], sizes: Sequence[int], scales: np.ndarray, sums_at, c: float) -> pa.Table:
+def _fit(
+    leagues: Sequence[int], sizes: Sequence[int], scales: np.ndarray, sums_at: newton.SumsAt, c: float
+) -> pa.Table:
     count = len(leagues)
     weights = newton.minimize(sums_at, 1 / scales, np.full(count, c), is_l1=np.zeros(count, dtype=bool))
     return pa.table(

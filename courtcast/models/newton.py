@@ -20,10 +20,13 @@ WIDTH = len(PREDICTORS)
 _UPPER = np.triu_indices(WIDTH)
 # A model's sums: its loss, its gradient, and the upper triangle of its curvature.
 SUMS = 1 + WIDTH + len(_UPPER[0])
+SumsAt = Callable[[np.ndarray], np.ndarray]
 
 # Convergence is quadratic, so after a step this small the weights are exact to about its square.
 _LAST_STEP = 1e-6
 _MAX_PASSES = 200
+# Games are taken in chunks, so that their pairwise products stay small enough for the processor's cache.
+_CHUNK_GAMES = 1024
 
 
 def predictor_matrix(games: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -33,12 +36,16 @@ def predictor_matrix(games: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 def local_sums(predictors: np.ndarray, weights: np.ndarray, max_loss: float = np.inf) -> np.ndarray:
     """The sums over some games for each row of `weights`."""
-    margins = weights @ predictors.T
-    losses = np.logaddexp(0.0, -margins)
-    miss = np.exp(-margins - losses)
-    products = predictors[:, _UPPER[0]] * predictors[:, _UPPER[1]]
-    loss = np.minimum(losses, max_loss).sum(axis=1, keepdims=True)
-    return np.hstack([loss, -miss @ predictors, (miss * (1 - miss)) @ products])
+    sums = np.zeros((len(weights), SUMS))
+    for start in range(0, len(predictors), _CHUNK_GAMES):
+        chunk = predictors[start : start + _CHUNK_GAMES]
+        margins = weights @ chunk.T
+        losses = np.logaddexp(0.0, -margins)
+        miss = np.exp(-margins - losses)
+        sums[:, 0] += np.minimum(losses, max_loss).sum(axis=1)
+        sums[:, 1 : 1 + WIDTH] -= miss @ chunk
+        sums[:, 1 + WIDTH :] += (miss * (1 - miss)) @ (chunk[:, _UPPER[0]] * chunk[:, _UPPER[1]])
+    return sums
 
 
 def distributed_sums(
@@ -67,9 +74,7 @@ def distributed_sums(
     return totals.reshape(-1, SUMS)
 
 
-def minimize(
-    sums_at: Callable[[np.ndarray], np.ndarray], factors: np.ndarray, c: np.ndarray, is_l1: np.ndarray
-) -> np.ndarray:
+def minimize(sums_at: SumsAt, factors: np.ndarray, c: np.ndarray, is_l1: np.ndarray) -> np.ndarray:
     """For each model, the weights that minimise its penalty plus `c` times its loss over mirrored rows.
 
     A model sees each predictor multiplied by its row of `factors`: the inverse scale, or 0 to leave the

@@ -42,6 +42,7 @@ def coach_records(
     regular_games: DataFrame | None = None,
     tourney_games: DataFrame | None = None,
     attribution: Attribution = "season",
+    last_day: int = LAST_DAY,
 ) -> DataFrame:
     """Each entrant's coach with their career record over all the teams they led.
 
@@ -61,7 +62,7 @@ def coach_records(
         records["tour"] = team_records(distinct_games(tourney_games))
     if records:
         credits.append(credit_seasons(coach_stints, **records))
-    return career_totals(entrants, coach_stints, union_all(credits))
+    return career_totals(entrants, coach_stints, union_all(credits), last_day)
 
 
 def credit_seasons(coach_stints: DataFrame, **records: DataFrame) -> DataFrame:
@@ -85,7 +86,9 @@ def _credit_days(coach_stints: DataFrame, regular_games: DataFrame) -> DataFrame
     )
 
 
-def career_totals(entrants: DataFrame, coach_stints: DataFrame, credits: DataFrame) -> DataFrame:
+def career_totals(
+    entrants: DataFrame, coach_stints: DataFrame, credits: DataFrame, last_day: int = LAST_DAY
+) -> DataFrame:
     """Give each entrant's coach the running totals of the `credits` that bear their name.
 
     The entrants join the coach's season totals as further rows of one window, so no join is needed. A
@@ -104,7 +107,7 @@ def career_totals(entrants: DataFrame, coach_stints: DataFrame, credits: DataFra
     )
     name = ["coach_name"]
     hot = HotKeys.find(coach_stints, name)
-    coaches = entrant_coaches(entrants, coach_stints)
+    coaches = entrant_coaches(entrants, coach_stints, last_day)
     careers = union_all([hot.replicate(season_totals, name), hot.scatter(coaches, name)])
 
     career = f"PARTITION BY coach_name, {SALT} ORDER BY season RANGE BETWEEN UNBOUNDED PRECEDING AND"

@@ -9,6 +9,7 @@ from courtcast.operators.coaches import Attribution, coach_records, with_win_rat
 from courtcast.operators.games import in_seasons
 from courtcast.operators.team_stats import STAT_COLUMNS, LossRule, box_totals, entrant_stats
 from courtcast.schemas import BY_TEAM, COACH_RATES, RATES, TEAM_KEY
+from courtcast.settings import LAST_DAY
 from courtcast.sources.inputs import History
 from courtcast.sources.scratch import materialize
 
@@ -22,6 +23,7 @@ class FeatureRules:
     losses: LossRule = "vs_field"
     attribution: Attribution = "season"
     require_both: bool = True
+    last_day: int = LAST_DAY
 
 
 def team_features(
@@ -65,13 +67,13 @@ def _ingredients(
     history: History, seasons: Collection[int] | None, rules: FeatureRules
 ) -> tuple[DataFrame, DataFrame]:
     needed = history_for(history, seasons)
-    return box_totals(needed.entrants, needed.box_scores), career_records(needed, rules.attribution)
+    return box_totals(needed.entrants, needed.box_scores), career_records(needed, rules.attribution, rules.last_day)
 
 
-def career_records(history: History, attribution: Attribution = "season") -> DataFrame:
+def career_records(history: History, attribution: Attribution, last_day: int) -> DataFrame:
     """`coach_records` over both the regular and the tournament games of `history`."""
     return coach_records(
-        history.entrants, history.coach_stints, history.regular_games, history.tourney_games, attribution
+        history.entrants, history.coach_stints, history.regular_games, history.tourney_games, attribution, last_day
     )
 
 

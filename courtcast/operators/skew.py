@@ -34,9 +34,9 @@ def is_small(rows: DataFrame) -> bool:
     return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def oversized_groups(rows: DataFrame, key: str) -> list:
-    """The values of `key` with more rows than one task may hold, found by an exact count."""
-    limit = settings.max_group_rows(rows.sparkSession)
+def oversized_groups(rows: DataFrame, key: str, limit: float = math.inf) -> list:
+    """The values of `key` with more rows than `limit` or than one task may hold, found by an exact count."""
+    limit = min(limit, settings.max_group_rows(rows.sparkSession))
     return sorted(row[key] for row in rows.groupBy(key).count().where(f"count > {limit}").collect())
 
 

@@ -53,11 +53,10 @@ def training_games(tourney_games: DataFrame, profiles: DataFrame, seasons: Seaso
 def mirror(games: DataFrame, *carried: str) -> DataFrame:
     """Two rows per game: `result` 1 with its predictors, and `result` 0 with them negated.
 
-    Subtracting from zero, unlike negating, never gives a negative zero.
+    Adding to and subtracting from zero, unlike negating, never gives a negative zero.
     """
-    return games.selectExpr("*", "explode(array(1, 0)) AS result").selectExpr(
-        *GAME_KEY, "result", *carried, *[f"if(result = 1, {name}, 0 - {name}) AS {name}" for name in PREDICTORS]
-    )
+    signed = [f"if(result = 1, 0 + {name}, 0 - {name}) AS {name}" for name in PREDICTORS]
+    return games.selectExpr("*", "explode(array(1, 0)) AS result").selectExpr(*GAME_KEY, "result", *carried, *signed)
 
 
 def count_and_scales(games: DataFrame) -> tuple[int, tuple[float, ...]]:

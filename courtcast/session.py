@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from courtcast.settings import SHUFFLE_PARTITIONS
+
 T = TypeVar("T")
 
 # No result depends on these settings; the library also runs in a session that was started elsewhere.
@@ -26,9 +28,20 @@ SESSION_CONF = {
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to `spark-submit` applies."""
+    """Start or reuse a session. Without `master`, the one given to `spark-submit` applies.
+
+    A local session that names no number of shuffle partitions gets one for each core.
+    """
     builder = SparkSession.builder.appName("courtcast").config(map=SESSION_CONF | (conf or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]], width: int = 8) -> list[T]:

@@ -8,13 +8,14 @@ BOX_SCORE_SEASONS = range(2003, TARGET_SEASON + 1)
 BACKTEST_SEASONS = range(2014, TARGET_SEASON)
 LAST_DAY = 154
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 HOT_KEY_ROWS = "spark.courtcast.hotKeyRows"
 MAX_GROUP_ROWS = "spark.courtcast.maxGroupRows"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

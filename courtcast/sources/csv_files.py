@@ -72,10 +72,10 @@ def _typed(name: str, kind: str) -> str:
 def _may_span_lines(spark: SparkSession, path: str) -> bool:
     """Whether records must be parsed across line breaks, which stops Spark from splitting a file.
 
-    Input of more than one split is worth a scan of its raw lines: a quoted line break leaves an odd
+    Input that is large enough to split is worth a scan of its raw lines: a quoted line break leaves an odd
     number of quotes on the line where it starts.
     """
-    if files.total_bytes(spark, path) <= spark._jconf.filesMaxPartitionBytes():
+    if files.total_bytes(spark, path) <= spark._jconf.filesOpenCostInBytes():
         return True
     unbalanced = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
     return not spark.read.text(path).where(unbalanced).isEmpty()

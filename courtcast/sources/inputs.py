@@ -63,7 +63,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     path = parquet_path(folder, name)
     if files.exists(spark, path):
         return spark.read.schema(ddl(TABLES[name])).parquet(path)
-    return read_csv_table(spark, folder, name)
+    try:
+        return read_csv_table(spark, folder, name)
+    except FileNotFoundError as missing:
+        raise FileNotFoundError(f"{missing}, {name}.parquet") from None
 
 
 def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,7 +78,7 @@ def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
             raise ValueError(f"several files could be the table {name}: {matches}")
         if matches:
             return read_csv(spark, matches[0], TABLES[name], CSV_DEFAULTS)
-    raise FileNotFoundError(f"{folder} has no table {name}; looked for {' and '.join(patterns)}")
+    raise FileNotFoundError(f"{folder} has no table {name}; looked for {', '.join(patterns)}")
 
 
 def parquet_path(folder: str, name: str) -> str:

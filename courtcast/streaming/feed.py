@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.operators.updates import FIXTURE_KEY, latest_updates, unusable_updates, usable_updates
-from courtcast.streaming.runner import Follower, follow_aggregate
+from courtcast.streaming.runner import Follower, follow_by_key
 
 LATE_AFTER_SECONDS = 3600
 
@@ -21,8 +21,8 @@ def follow_game_states(updates: DataFrame, folder: str, interval: str | None = N
     states = latest_updates(usable_updates(updates).dropDuplicates(["update_id"])).select(
         *FIXTURE_KEY, "update_id", "kind", "w_team_id", "w_score", "l_score", "versions"
     )
-    games = follow_aggregate(states, FIXTURE_KEY, folder, interval)
-    quarantine = follow_aggregate(unusable_updates(updates), ["update_id"], f"{folder}/quarantine", interval)
+    games = follow_by_key(states, FIXTURE_KEY, folder, interval)
+    quarantine = follow_by_key(unusable_updates(updates), ["update_id"], f"{folder}/quarantine", interval)
     return Follower(games.queries + quarantine.queries, games.table)
 
 
@@ -41,7 +41,7 @@ def follow_daily_updates(updates: DataFrame, folder: str, interval: str | None =
             F.expr("max(delay) AS max_delay_seconds"),
         )
     )
-    return follow_aggregate(daily, ["issued_on"], folder, interval)
+    return follow_by_key(daily, ["issued_on"], folder, interval)
 
 
 def _floor_division(value: str, divisor: int) -> str:

@@ -8,7 +8,7 @@ from courtcast.operators.coaches import distinct_stints
 from courtcast.operators.games import sides, team_records
 from courtcast.operators.team_stats import shooting_ratios
 from courtcast.schemas import BY_TEAM, STATS, TEAM_KEY
-from courtcast.streaming.runner import Follower, follow_aggregate, start_query
+from courtcast.streaming.runner import Follower, follow_by_key, start_query
 from courtcast.streaming.upsert_table import UpsertTable
 
 _COACH_RECORD = "coach_name string, wins bigint, losses bigint, win_rate double, last_season int"
@@ -26,7 +26,7 @@ def follow_team_totals(box_scores: DataFrame, folder: str, interval: str | None
             *[F.expr(f"sum(coalesce(if(won, w_{stat}, l_{stat}), 0)) AS total_{stat}") for stat in STATS],
         )
     )
-    return follow_aggregate(totals.selectExpr("*", *shooting_ratios()), TEAM_KEY, folder, interval)
+    return follow_by_key(totals.selectExpr("*", *shooting_ratios()), TEAM_KEY, folder, interval)
 
 
 def follow_coach_records(

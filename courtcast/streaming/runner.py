@@ -73,7 +73,7 @@ class Follower:
             query.stop()
 
 
-def follow_aggregate(rows: DataFrame, key: list[str], folder: str, interval: str | None) -> Follower:
-    """Keep `<folder>/table` equal to a streaming aggregate with one row per `key`."""
+def follow_by_key(rows: DataFrame, key: list[str], folder: str, interval: str | None) -> Follower:
+    """Keep `<folder>/table` equal to a streaming result that has one row per `key`, such as an aggregate."""
     table = UpsertTable(rows.sparkSession, f"{folder}/table", key, ddl(dict(rows.dtypes)))
     return Follower([start_query(rows, table.upsert, f"{folder}/checkpoint", interval)], table)

@@ -1,5 +1,6 @@
 """A keyed Parquet table that a stream upserts into."""
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,16 @@ class UpsertTable:
         self.snapshot_every = snapshot_every
         self._columns = StructType.fromDDL(schema).names
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "UpsertTable":
+        """Open the table that some stream keeps at `path`, to read it from any application."""
+        return cls(spark, path, **json.loads(files.read_text(spark, f"{path}/table.json")))
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store the new rows of the keys that a micro-batch changed, one row per key."""
+        if batch_id == 0:
+            description = json.dumps({"key": self.key, "schema": self.schema})
+            files.write_text(self.spark, f"{self.path}/table.json", description)
         files.replace_table(rows.selectExpr(*self._columns), f"{self.path}/changes/batch={batch_id}")
         if (batch_id + 1) % self.snapshot_every == 0:
             current = self._merge(last_snapshot=batch_id - 1, last_change=batch_id)

@@ -4,7 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from courtcast import cli
+from courtcast.jobs.training import refit_models
 from tests import brute_force
+from tests.support import SHORT_FITS
 
 
 def test_season_lists():
@@ -28,6 +30,20 @@ def test_the_baseline_answers_every_request(spark, micro_dir, tmp_path):
     assert len(brute_force.read_csv_parts(tmp_path / "out")[1]) == 6
 
 
+def test_scoring_flags_reach_the_job(spark, micro_dir, tmp_path):
+    refit_models(spark, micro_dir, str(tmp_path / "models"), settings=SHORT_FITS)
+    (tmp_path / "asked.csv").write_text("ID\n2018_1103_1101\n2018_1101_1103\n")
+    paths = [str(tmp_path / "asked.csv"), micro_dir, str(tmp_path / "models"), str(tmp_path / "out")]
+    cli.main(["score", *paths, "--single-file", "--weights", "1", "0", "0", "--clip", "0.49"])
+    assert brute_force.read_csv_parts(tmp_path / "out")[1] == [("2018_1101_1103", "0.51"), ("2018_1103_1101", "0.49")]
+
+
+def test_a_missing_table_is_reported_in_one_line(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "seed_numbers", str(tmp_path)])
+    assert "has no table entrants" in capsys.readouterr().err
+
+
 def test_an_unknown_query_is_refused(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "no_such_query", "folder"])

@@ -47,7 +47,8 @@ def troubled_run(spark, odd_dir, tmp_path, monkeypatch):
             patch.setattr(UpsertTable, "upsert", store_then_crash)
             catch_up()
         assert not spark.streams.active
-        return catch_up()
+        catch_up()
+        return UpsertTable.open(spark, str(tmp_path / "job" / "table")).read()
 
     return run
 

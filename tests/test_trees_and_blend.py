@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from courtcast.frames import small_frame
 from courtcast.models import trees, validation
 from courtcast.models.data import TrainingData
-from courtcast.models.ensemble import CHANCES, Ensemble, fit_ensemble
+from courtcast.models.ensemble import CHANCES, Blend, fit_ensemble
 from courtcast.models.trees import BoostedSettings, ForestSettings
 from courtcast.operators.training import mirror
 from courtcast.plans import models
@@ -42,21 +42,15 @@ def scored(held_out):
     return held_out.toPandas()
 
 
-class Given:
-    """A member whose chances are already in a column."""
-
-    def __init__(self, column: str):
-        self.column = column
-
-    def score(self, rows, output):
-        return rows.withColumn(output, F.col(self.column))
-
-
-def test_clipping_follows_blending(spark):
+@pytest.mark.parametrize(
+    ("blend", "expected"),
+    [(Blend(), [0.95, 0.05, 0.7]), (Blend(weights=(1, 3, 0), bound=0.1), [0.9, 0.1, 0.625])],
+)
+def test_clipping_follows_blending(spark, blend, expected):
     members = [(0.99, 0.98, 0.97), (0.01, 0.02, 0.03), (1.0, 0.5, 0.6), (None, 0.5, 0.5)]
-    rows = small_frame(spark, members, "a double, b double, c double")
-    blended = Ensemble(Given("a"), Given("b"), Given("c")).score(rows)
-    assert [row.pred for row in blended.collect()] == [0.95, 0.05, pytest.approx(0.7), None]
+    rows = small_frame(spark, members, "p_logistic double, p_forest double, p_boosted double")
+    *known, unknown = [row.pred for row in blend.apply(rows).collect()]
+    assert known == pytest.approx(expected, rel=1e-15, abs=0) and unknown is None
 
 
 def test_held_out_logistic_chances(sample_dir, scored):
