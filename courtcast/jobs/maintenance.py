@@ -64,7 +64,7 @@ def merge_result_updates(spark: SparkSession, input_dir: str, output_dir: str) -
     from the unchanged inputs alone, so a stopped merge can be run again.
     """
     games, updates = read_tables(spark, input_dir, "regular_games", "result_updates")
-    replace_table(unusable_updates(updates), f"{output_dir}/quarantine")
+    replace_table(unusable_updates(updates).distinct(), f"{output_dir}/quarantine")
     latest = materialize(latest_updates(usable_updates(updates)))
     return replace_table(apply_updates(games, latest), f"{output_dir}/games")
 

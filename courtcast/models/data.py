@@ -34,7 +34,7 @@ class TrainingData:
     @classmethod
     def prepare(cls, games: DataFrame, *, folds: bool = False) -> "TrainingData":
         """Lay out the output of `training_games`; `folds` asks for the folds of cross-validation."""
-        games = with_folds(games) if folds else games.selectExpr("*", "0 AS fold")
+        games = with_folds(games) if folds else pin(games).selectExpr("*", "0 AS fold")
         count, scales = count_and_scales(games)
         spread = games.selectExpr(*GAME_KEY, "fold", *PREDICTORS).repartition(
             _partition_count(games.sparkSession, count), *GAME_KEY

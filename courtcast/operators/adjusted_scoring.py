@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.probability import double
@@ -29,8 +29,6 @@ MAX_RESIDUAL = 1e-8
 MAX_ITERATIONS = 10_000
 
 _SCHEMA = "season int, team_id bigint, games bigint, points_for double, points_against double"
-# Each unknown of a team, with the unknown of its opponents that shares its equation.
-_OPPOSITE = {"attack": "defence", "defence": "attack"}
 
 
 def adjusted_scoring(regular_games: DataFrame) -> DataFrame:
@@ -77,22 +75,7 @@ def _solve_season(games: pa.Table) -> pa.Table:
 
 def _solve_across_tasks(games: DataFrame) -> DataFrame:
     """The same iteration on a table with one row per team. Only a few sums per season leave the cluster."""
-    totals = materialize(
-        games.selectExpr(
-            "season",
-            "stack(2, w_team_id, w_score, l_score, l_team_id, l_score, w_score) AS (team_id, attack, defence)",
-        )
-        .groupBy(*BY_TEAM)
-        .agg(F.expr("count(*) AS games"), *map(F.expr, _for_both("sum({0}) AS {0}_points")))
-    )
-    mean = _by_season(dict(totals.groupBy("season").agg(F.expr("sum(attack_points) / sum(games)")).collect()))
-    state = totals.selectExpr(
-        *TEAM_KEY,
-        "games",
-        *_for_both("0D AS {0}"),
-        *_for_both(f"{{0}}_points - games * {mean} AS {{0}}_residual"),
-    ).selectExpr("*", *_for_both(f"{{0}}_residual / (games + {RIDGE}) AS {{0}}_direction"))
-
+    state, mean = _starting_state(games)
     edges = meetings(materialize(series(games))).selectExpr(*TEAM_KEY, "opponent_id", "wins + losses AS met")
     superseded = None
     with HotKeys.find(edges, BY_TEAM).arranged(edges, BY_TEAM) as with_meetings:
@@ -104,23 +87,40 @@ def _solve_across_tasks(games: DataFrame) -> DataFrame:
             superseded = scratch
             steps, turns = _step_lengths(state)
             if not steps:
-                return state.selectExpr(
-                    *TEAM_KEY, "games", f"{mean} + attack AS points_for", f"{mean} + defence AS points_against"
-                )
+                points = {"points_for": mean + F.col("attack"), "points_against": mean + F.col("defence")}
+                return state.withColumns(points).select(*TEAM_KEY, "games", *points)
             state = _advance(state, _by_season(steps), _by_season(turns))
     raise ArithmeticError("adjusted scoring did not converge")
 
 
+def _starting_state(games: DataFrame) -> tuple[DataFrame, Column]:
+    """Each team's unknowns at zero, with their residuals and search directions; and the season's mean score."""
+    scores = "stack(2, w_team_id, w_score, l_score, l_team_id, l_score, w_score) AS (team_id, scored, allowed)"
+    totals = materialize(
+        games.selectExpr("season", scores)
+        .groupBy(*BY_TEAM)
+        .agg(F.expr("count(*) AS games"), F.expr("sum(scored) AS scored"), F.expr("sum(allowed) AS allowed"))
+    )
+    mean = _by_season(dict(totals.groupBy("season").agg(F.expr("sum(scored) / sum(games)")).collect()))
+    columns = {}
+    for side, points in (("attack", "scored"), ("defence", "allowed")):
+        residual = F.col(points) - F.col("games") * mean
+        columns |= {side: F.lit(0.0), f"{side}_residual": residual, f"{side}_direction": residual / _diagonal()}
+    return totals.withColumns(columns).drop("scored", "allowed"), mean
+
+
 def _with_products(state: DataFrame, with_meetings: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add the left-hand sides of the normal equations, evaluated at the search direction."""
-    from_opponents = (
-        with_meetings(state.select(*TEAM_KEY, *_for_both("{0}_direction")))
+    faced = (
+        with_meetings(state.select(*TEAM_KEY, "attack_direction", "defence_direction"))
         .groupBy(F.expr("opponent_id AS team_id"), "season")
-        .agg(*map(F.expr, _for_both("sum(met * {1}_direction) AS {0}_faced")))
-    )
-    return state.join(from_opponents, BY_TEAM).selectExpr(
-        *state.columns, *_for_both(f"(games + {RIDGE}) * {{0}}_direction + {{0}}_faced AS {{0}}_product")
+        .agg(F.expr("sum(met * attack_direction) AS attacks"), F.expr("sum(met * defence_direction) AS defences"))
     )
+    products = {
+        "attack_product": _diagonal() * F.col("attack_direction") + F.col("defences"),
+        "defence_product": _diagonal() * F.col("defence_direction") + F.col("attacks"),
+    }
+    return state.join(faced, BY_TEAM).withColumns(products).drop("attacks", "defences")
 
 
 def _step_lengths(state: DataFrame) -> tuple[dict[int, float], dict[int, float]]:
@@ -129,16 +129,15 @@ def _step_lengths(state: DataFrame) -> tuple[dict[int, float], dict[int, float]]
     The next residual's norm is expanded in terms of this one's, so that one aggregation gives both.
     """
 
-    def dot(left: str, right: str, divisor: str = f"games + {RIDGE}"):
-        terms = " + ".join(_for_both(f"{{0}}_{left} * {{0}}_{right}"))
-        return F.expr(f"sum(({terms}) / ({divisor}))")
+    def times(left: str, right: str) -> Column:
+        return F.expr(f"attack_{left} * attack_{right} + defence_{left} * defence_{right}")
 
     sums = state.groupBy("season").agg(
         F.expr("max(greatest(abs(attack_residual), abs(defence_residual)))"),
-        dot("residual", "residual"),
-        dot("residual", "product"),
-        dot("product", "product"),
-        dot("direction", "product", divisor="1"),
+        F.sum(times("residual", "residual") / _diagonal()),
+        F.sum(times("residual", "product") / _diagonal()),
+        F.sum(times("product", "product") / _diagonal()),
+        F.sum(times("direction", "product")),
     )
     steps, turns = {}, {}
     for season, worst, norm, cross, product_norm, curvature in sums.collect():
@@ -148,28 +147,22 @@ def _step_lengths(state: DataFrame) -> tuple[dict[int, float], dict[int, float]]
     return steps, turns
 
 
-def _advance(state: DataFrame, step: str, turn: str) -> DataFrame:
-    kept = [*TEAM_KEY, "games"]
-    moved = state.selectExpr(
-        *kept,
-        *_for_both(f"{{0}} + {step} * {{0}}_direction AS {{0}}"),
-        *_for_both(f"{{0}}_residual - {step} * {{0}}_product AS {{0}}_residual"),
-        *_for_both("{0}_direction"),
-    )
-    return moved.selectExpr(
-        *kept,
-        *_for_both("{0}"),
-        *_for_both("{0}_residual"),
-        *_for_both(f"{{0}}_residual / (games + {RIDGE}) + {turn} * {{0}}_direction AS {{0}}_direction"),
-    )
+def _advance(state: DataFrame, step: Column, turn: Column) -> DataFrame:
+    columns = {}
+    for side in ("attack", "defence"):
+        direction = F.col(f"{side}_direction")
+        residual = F.col(f"{side}_residual") - step * F.col(f"{side}_product")
+        columns[side] = F.col(side) + step * direction
+        columns[f"{side}_residual"] = residual
+        columns[f"{side}_direction"] = residual / _diagonal() + turn * direction
+    return state.withColumns(columns)
 
 
-def _for_both(template: str) -> list[str]:
-    """The SQL template once for attack and once for defence, as `{0}`, with the opposite as `{1}`."""
-    return [template.format(*pair) for pair in _OPPOSITE.items()]
+def _diagonal() -> Column:
+    return F.col("games") + RIDGE
 
 
-def _by_season(values: Mapping[int, float]) -> str:
-    """SQL for the value of the row's season, or 0."""
+def _by_season(values: Mapping[int, float]) -> Column:
+    """The value of the row's season, or 0."""
     cases = " ".join(f"WHEN {season} THEN {double(value)}" for season, value in values.items())
-    return f"(CASE season {cases} ELSE 0D END)"
+    return F.expr(f"CASE season {cases} ELSE 0D END")

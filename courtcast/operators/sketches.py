@@ -11,6 +11,8 @@ PERCENTS = (1, 25, 50, 75, 99)
 QUANTILE_ACCURACY = 4000
 # 2^15 registers give distinct counts a standard error of 0.6%.
 SKETCH_PRECISION = 15
+# A season's sketches are first merged in this many tasks, so that none receives one from every input split.
+MERGE_LANES = 256
 
 
 def shooting_quantiles(box_scores: DataFrame) -> DataFrame:
@@ -44,13 +46,14 @@ def season_counts(regular_games: DataFrame) -> DataFrame:
     """
     pairing = "if(low_team_id <> high_team_id, xxhash64(low_team_id, high_team_id), NULL)"
     sketched = {"winners": "w_team_id", "losers": "l_team_id", "pairs": pairing}
+    sketch = [f"hll_sketch_agg({value}, {SKETCH_PRECISION}) AS {name}" for name, value in sketched.items()]
     sketches = (
         with_ordered_teams(regular_games)
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("season", "lane")
+        .agg(F.expr("count(*) AS games"), *map(F.expr, sketch))
         .groupBy("season")
-        .agg(
-            F.expr("count(*) AS games"),
-            *[F.expr(f"hll_sketch_agg({value}, {SKETCH_PRECISION}) AS {name}") for name, value in sketched.items()],
-        )
+        .agg(F.expr("sum(games) AS games"), *[F.expr(f"hll_union_agg({name}) AS {name}") for name in sketched])
     )
     return sketches.selectExpr(
         "season",

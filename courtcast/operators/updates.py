@@ -18,8 +18,8 @@ END"""
 
 
 def unusable_updates(updates: DataFrame) -> DataFrame:
-    """Each update that cannot be applied, once, with its `fault`: 'bad_kind' or 'no_key'."""
-    return updates.selectExpr("*", f"{_FAULT} AS fault").where("fault IS NOT NULL").dropDuplicates(["update_id"])
+    """The updates that cannot be applied, with their `fault`: 'bad_kind' or 'no_key'."""
+    return updates.selectExpr("*", f"{_FAULT} AS fault").where("fault IS NOT NULL")
 
 
 def usable_updates(updates: DataFrame) -> DataFrame:

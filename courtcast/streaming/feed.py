@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.operators.updates import FIXTURE_KEY, latest_updates, unusable_updates, usable_updates
-from courtcast.streaming.runner import Follower, follow_by_key
+from courtcast.streaming.runner import Follower, first_arrivals, follow_by_key
 
 LATE_AFTER_SECONDS = 3600
 
@@ -18,11 +18,12 @@ def follow_game_states(updates: DataFrame, folder: str, interval: str | None = N
     A voided game keeps its row, so an older 'put' cannot revive it. Unusable updates are kept, once each
     and with their fault, under `<folder>/quarantine`.
     """
-    states = latest_updates(usable_updates(updates).dropDuplicates(["update_id"])).select(
+    states = latest_updates(first_arrivals(usable_updates(updates), "update_id")).select(
         *FIXTURE_KEY, "update_id", "kind", "w_team_id", "w_score", "l_score", "versions"
     )
+    unusable = first_arrivals(unusable_updates(updates), "update_id")
     games = follow_by_key(states, FIXTURE_KEY, folder, interval)
-    quarantine = follow_by_key(unusable_updates(updates), ["update_id"], f"{folder}/quarantine", interval)
+    quarantine = follow_by_key(unusable, ["update_id"], f"{folder}/quarantine", interval)
     return Follower(games.queries + quarantine.queries, games.table)
 
 
@@ -30,9 +31,11 @@ def follow_daily_updates(updates: DataFrame, folder: str, interval: str | None =
     """Keep counts of updates and their delays current for each UTC day of issue."""
     day = _floor_division("unix_micros(issued_at)", _MICROS_PER_DAY)
     delay = _floor_division("unix_micros(received_at) - unix_micros(issued_at)", _MICROS_PER_SECOND)
+    timed = updates.selectExpr(
+        "update_id", "kind", f"date_from_unix_date(int({day})) AS issued_on", f"{delay} AS delay"
+    )
     daily = (
-        updates.selectExpr("update_id", "kind", f"date_from_unix_date(int({day})) AS issued_on", f"{delay} AS delay")
-        .dropDuplicates(["update_id"])
+        first_arrivals(timed, "update_id")
         .groupBy("issued_on")
         .agg(
             F.expr("count(*) AS updates"),

@@ -1,8 +1,10 @@
 """Reading arriving files, and starting the queries that follow them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +32,20 @@ def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: i
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row that ever arrives for each value of `key`.
+
+    Streaming deduplication does not combine before its shuffle, so a flood of copies would all go to one
+    task. Copies within each batch of a partition are therefore dropped where they are read.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+
+
 def start_query(
     rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:

@@ -9,7 +9,7 @@ from courtcast.operators.requests import request_predictors
 from courtcast.sources import files
 from courtcast.sources.inputs import History
 from courtcast.sources.scratch import Scratch
-from courtcast.streaming.runner import Follower, start_query
+from courtcast.streaming.runner import Follower, first_arrivals, start_query
 from courtcast.streaming.upsert_table import UpsertTable
 
 
@@ -42,5 +42,5 @@ def follow_requests(
         finally:
             scratch.remove()
 
-    first_seen = requests.select("id").dropDuplicates(["id"])
+    first_seen = first_arrivals(requests.select("id"), "id")
     return Follower([start_query(first_seen, answer_batch, f"{folder}/checkpoint", interval)], table)
