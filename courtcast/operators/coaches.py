@@ -110,7 +110,7 @@ def career_totals(
     coaches = entrant_coaches(entrants, coach_stints, last_day)
     careers = union_all([hot.replicate(season_totals, name), hot.scatter(coaches, name)])
 
-    career = f"PARTITION BY coach_name, {SALT} ORDER BY season RANGE BETWEEN UNBOUNDED PRECEDING AND"
+    career = f"PARTITION BY coach_name, {SALT} ORDER BY bigint(season) RANGE BETWEEN UNBOUNDED PRECEDING AND"
     totals = [f"coalesce(sum({count}) OVER ({career} {last}), 0) AS {count}" for count, last in counted_up_to.items()]
     return careers.selectExpr(*TEAM_KEY, "coach_name", *totals).where("team_id IS NOT NULL")
 
