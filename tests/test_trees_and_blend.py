@@ -13,6 +13,7 @@ from courtcast.models import trees, validation
 from courtcast.models.data import TrainingData
 from courtcast.models.ensemble import CHANCES, Blend, fit_ensemble
 from courtcast.models.trees import BoostedSettings, ForestSettings
+from courtcast.models.tuning import Search
 from courtcast.operators.training import mirror
 from courtcast.plans import models
 from courtcast.schemas import GAME_KEY
@@ -68,6 +69,13 @@ def test_held_out_losses_beat_a_coin_and_rival_the_logistic_model(scored, chance
     assert loss == pytest.approx(brute_force.log_loss(scored["p_logistic"], scored["result"]), abs=0.04)
 
 
+@pytest.mark.parametrize(("settings", "chance"), [(ForestSettings(), "p_forest"), (BoostedSettings(), "p_boosted")])
+def test_a_search_judges_a_candidate_by_its_held_out_chances(data, scored, settings, chance):
+    expected = np.mean([brute_force.log_loss(fold[chance], fold["result"]) for _, fold in scored.groupby("fold")])
+    (trial,) = Search(data, settings).run_stages([{"max_depth": [settings.max_depth]}]).trials
+    assert trial.mean_log_loss == pytest.approx(expected, rel=1e-9)
+
+
 def test_tree_scores_agree_with_logistic_scores(spark, sample_dir):
     logistic = models.logistic_scores(spark, sample_dir).toPandas().set_index("id")["p"]
     for query in (models.forest_scores, models.boosted_scores):
