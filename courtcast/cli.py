@@ -14,7 +14,7 @@ from courtcast.operators.features import FeatureRules
 from courtcast.plans import datasets, evaluation, features, models, reports, streams, workflows
 from courtcast.session import build_session
 from courtcast.sources.files import replace_table
-from courtcast.sources.inputs import read_history, read_table
+from courtcast.sources.inputs import read_checked_history, read_table
 from courtcast.sources.predictions import read_predictions
 from courtcast.streaming.feed import follow_daily_updates, follow_game_states
 from courtcast.streaming.results import follow_coach_records, follow_team_totals
@@ -222,7 +222,7 @@ def _follow_delays(spark, args):
 @_command("follow-requests arrivals input models output --interval")
 def _follow_requests(spark, args):
     """answer match-up requests as they arrive"""
-    requests, history = read_arrivals(spark, args.arrivals, "matchups"), read_history(spark, args.input)
+    requests, history = read_arrivals(spark, args.arrivals, "matchups"), read_checked_history(spark, args.input)
     return follow_requests(requests, history, args.models, args.output, args.interval).wait()
 
 

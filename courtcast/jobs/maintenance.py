@@ -18,7 +18,7 @@ from courtcast.operators.updates import (
 from courtcast.schemas import COACH_RATES, PER_GAME_RATES, SHOOTING_RATIOS, TOTALS, ddl
 from courtcast.settings import BOX_SCORE_SEASONS
 from courtcast.sources.files import replace_table
-from courtcast.sources.inputs import read_history, read_table, read_tables
+from courtcast.sources.inputs import read_checked_history, read_table, read_tables
 from courtcast.sources.scratch import materialize
 from courtcast.sources.season_table import SeasonTable
 
@@ -49,7 +49,7 @@ def backfill_team_features(
     seasons of one step share a pass over the coaches' careers; a stop loses at most the current step.
     """
     table = SeasonTable(spark, table_path, ddl(_FEATURES))
-    history = read_history(spark, input_dir)
+    history = read_checked_history(spark, input_dir)
     pending = sorted(set(seasons) if redo else set(seasons) - table.finished())
     for start in range(0, len(pending), seasons_per_step):
         step = pending[start : start + seasons_per_step]

@@ -20,7 +20,7 @@ from courtcast.operators.training import seeded_games, training_games
 from courtcast.session import concurrently
 from courtcast.settings import BACKTEST_SEASONS, TRAINING_SEASONS
 from courtcast.sources.csv_files import write_csv
-from courtcast.sources.inputs import read_history, read_table, read_tables
+from courtcast.sources.inputs import read_checked_history, read_table, read_tables
 from courtcast.sources.predictions import check_complete, read_predictions, write_predictions
 from courtcast.sources.scratch import materialize
 from courtcast.sources.season_table import SeasonTable
@@ -59,7 +59,7 @@ def predict_tournament(
     options: ScoringOptions = ScoringOptions(),
 ) -> Forecast:
     """The whole run: build features, train on `seasons`, and answer the folder's `matchups`."""
-    history = read_history(spark, input_dir)
+    history = read_checked_history(spark, input_dir)
     requests = read_table(spark, input_dir, "matchups")
     profiles = team_profiles(history, {*seasons, *requested_seasons(requests, history.entrants)}, rules)
     data = TrainingData.prepare(training_games(history.tourney_games, profiles, seasons), folds=True)
@@ -82,7 +82,7 @@ def score_requests(
     """
     spark = requests.sparkSession
     saved = load_models(spark, latest_version(spark, model_dir))
-    history = read_history(spark, input_dir)
+    history = read_checked_history(spark, input_dir)
     profiles = team_profiles(history, requested_seasons(requests, history.entrants), saved.rules)
     answers = _answer(saved.ensemble, requests, profiles, output_path, options)
     write_csv(_unscored(answers), f"{output_path.rstrip('/')}_unscored")
@@ -126,7 +126,7 @@ def predict_past_seasons(
         unanswered = in_seasons(decode_requests(requests), seasons).join(table.read(), "id", "left_anti")
         pending.update(seasons_of(unanswered))
     if pending:
-        history = read_history(spark, input_dir)
+        history = read_checked_history(spark, input_dir)
         earlier = range(TRAINING_SEASONS.start, max(pending))
         profiles = team_profiles(history, {*earlier, *pending}, rules)
         games = materialize(training_games(history.tourney_games, profiles, earlier))

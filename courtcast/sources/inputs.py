@@ -1,10 +1,12 @@
 """Finding the input tables in a folder, as Parquet or as CSV."""
 
 from dataclasses import dataclass, fields
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.schemas import TABLES, ddl
+from courtcast.session import concurrently
 from courtcast.sources import files
 from courtcast.sources.csv_files import read_csv
 
@@ -48,6 +50,21 @@ def read_history(spark: SparkSession, folder: str) -> History:
     return History(*(read_table(spark, folder, field.name) for field in fields(History)))
 
 
+def read_checked_history(spark: SparkSession, folder: str) -> History:
+    """`read_history` for jobs whose output is kept: a Parquet table must have all its declared columns.
+
+    Spark would read a missing column as nulls, which the features tolerate and would silently get wrong.
+    """
+
+    def check(name: str) -> None:
+        path = parquet_path(folder, name)
+        if files.exists(spark, path) and (missing := TABLES[name].keys() - set(spark.read.parquet(path).columns)):
+            raise ValueError(f"{path} lacks required columns {sorted(missing)}")
+
+    concurrently(spark, [partial(check, field.name) for field in fields(History)])
+    return read_history(spark, folder)
+
+
 def read_all_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The current and the past requests of `folder` as one table."""
     return read_table(spark, folder, "matchups").unionByName(read_table(spark, folder, "past_matchups"))

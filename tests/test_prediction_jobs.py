@@ -5,6 +5,7 @@ import math
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from courtcast.jobs import prediction
@@ -114,6 +115,15 @@ def test_a_half_saved_version_is_never_loaded(spark, tmp_path):
     assert latest_version(spark, str(tmp_path)).endswith("/v1")
 
 
+def test_a_missing_column_stops_the_run_before_anything_is_written(spark, tmp_path):
+    folder = worlds.write_tables(tmp_path / "in", worlds.micro_world())
+    box_scores = f"{folder}/box_scores.parquet"
+    pq.write_table(pq.read_table(box_scores).drop_columns("w_ast"), box_scores)
+    with pytest.raises(ValueError, match=r"lacks required columns \['w_ast'\]"):
+        predict_tournament(spark, folder, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
 def test_csv_inputs_give_the_same_predictions(spark, micro_dir, tmp_path):
     csv_dir = worlds.write_customary_csv(tmp_path / "csv", worlds.micro_world())
     from_csv, from_parquet = (
