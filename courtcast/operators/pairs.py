@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from courtcast.operators.skew import HotKeys, is_small
+from courtcast.operators.skew import HotKeys, will_broadcast
 from courtcast.schemas import BY_TEAM, DIFFERENCES, PREDICTORS, TEAM_KEY
 
 WINNER_AND_LOSER = ("w_team_id", "l_team_id")
@@ -27,7 +27,7 @@ def with_both_teams(
     They are prefixed with `t1_` and `t2_`, and null for a team that `teams` lacks.
     """
     if hot is None:
-        hot = HotKeys() if is_small(teams) else hot_teams(pairs, team_columns)
+        hot = HotKeys() if will_broadcast(teams) else hot_teams(pairs, team_columns)
     values = [name for name in teams.columns if name not in TEAM_KEY]
     for prefix, column in zip(FIRST_AND_SECOND, team_columns):
         side = teams.selectExpr(

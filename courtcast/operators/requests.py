@@ -10,7 +10,7 @@ from courtcast.functions.text import MATCHUP_ID_PARTS, is_matchup_id, matchup_id
 from courtcast.operators.entrants import seeded_field
 from courtcast.operators.games import in_seasons
 from courtcast.operators.pairs import ALL_PREDICTORS_KNOWN, FIRST_AND_SECOND, differences, with_both_teams
-from courtcast.operators.skew import is_small, skew_join
+from courtcast.operators.skew import skew_join, will_broadcast
 from courtcast.schemas import PREDICTORS
 
 _UNSEEDABLE = "WHEN NOT is_valid THEN 'bad_id' WHEN seed_diff IS NULL THEN 'unseeded'"
@@ -35,7 +35,7 @@ def requested_seasons(requests: DataFrame, entrants: DataFrame) -> list[int]:
 
 def seed_gaps(requests: DataFrame, entrants: DataFrame) -> DataFrame:
     """Both seeds of each distinct request, with `status` 'bad_id', 'unseeded' or 'ok'."""
-    if not is_small(entrants):
+    if not will_broadcast(entrants):
         entrants = in_seasons(entrants, requested_seasons(requests, entrants))
     pairs = with_both_teams(decode_requests(requests), seeded_field(entrants), FIRST_AND_SECOND)
     return pairs.selectExpr("*", *differences(["seed_diff"])).selectExpr(

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from courtcast import settings
-from courtcast.frames import small_frame
 
 SALT = "_salt"
 # A hot key is cut into pieces of which this many make up an average shuffle partition.
@@ -28,8 +27,8 @@ MAX_PIECES = 8192
 BUCKETS_PER_PIECE = 16
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of `rows` is within the session's own broadcast threshold."""
+def will_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark itself would broadcast `rows` in a join, which then has no shuffle to be skewed."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
@@ -54,16 +53,16 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Count the keys of `rows`. A table small enough to broadcast cannot overload a task."""
-        if is_small(rows):
-            return cls()
+        """Count the keys of `rows`. Their size in bytes would be no guide, as a hot key compresses best."""
         spark = rows.sparkSession
         most_pieces = min(PIECES_PER_PARTITION * settings.shuffle_partitions(spark), MAX_PIECES)
         buckets = BUCKETS_PER_PIECE * most_pieces
         counts = dict(rows.groupBy(F.expr(_bucket(rows, keys, buckets))).count().collect())
         piece_rows = max(settings.hot_key_rows(spark), sum(counts.values()) / most_pieces)
         hot = [(bucket, math.ceil(count / piece_rows)) for bucket, count in counts.items() if count > piece_rows]
-        return cls(buckets, small_frame(spark, hot, "_bucket bigint, _pieces int")) if hot else cls()
+        if not hot:
+            return cls()
+        return cls(buckets, spark.sql(f"VALUES {', '.join(map(str, hot))} AS hot (_bucket, _pieces)"))
 
     def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add a salt that deals the rows of each hot key out over its pieces.
@@ -116,8 +115,7 @@ def skew_join(
 
     `like` names a table that is cheaper to count than `rows` and has the same hot keys.
     """
-    counted = rows if like is None else like
-    hot = HotKeys() if is_small(counted) or is_small(other) else HotKeys.find(counted, keys)
+    hot = HotKeys() if will_broadcast(other) else HotKeys.find(rows if like is None else like, keys)
     return hot.join(rows, other, keys, how)
 
 

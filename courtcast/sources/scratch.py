@@ -6,6 +6,9 @@ the stage that was running.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,9 @@ from courtcast.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The folders that were made inside the innermost `scratch_scope`.
+_MADE_IN_SCOPE: ContextVar[list["Scratch"]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local master may fall back on a temporary one."""
@@ -27,13 +33,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new, uniquely named folder that lasts until `remove` is called or the application ends."""
+    """A new, uniquely named folder that lasts until `remove` is called, or its scope or the application ends."""
 
     def __init__(self, spark: SparkSession, label: str):
         self._path = f"{shared_folder(spark)}/courtcast-{label}-{uuid.uuid4().hex}"
         self._system, self._location = files.resolve(spark, self._path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
+        _MADE_IN_SCOPE.get([]).append(self)
 
     def path(self, name: str) -> str:
         """The path of an entry in this folder."""
@@ -51,6 +58,22 @@ class Scratch:
         self._system.cancelDeleteOnExit(self._location)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders that a block or a decorated function makes as soon as it ends.
+
+    The block is handed a `materialize` for the results that must outlive it.
+    """
+    outside, made = copy_context(), []
+    token = _MADE_IN_SCOPE.set(made)
+    try:
+        yield lambda rows: outside.copy().run(materialize, rows)
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        for scratch in made:
+            scratch.remove()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path for output that is needed only while the application runs."""
     return Scratch(spark, label).path(label)

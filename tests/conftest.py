@@ -7,9 +7,8 @@ import pytest
 
 from courtcast import settings
 from courtcast.operators import skew
-from courtcast.session import build_session
+from courtcast.session import build_session, session_conf
 from tests import worlds
-from tests.support import session_conf
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,6 @@
 """Helpers for building small DataFrames and comparing results."""
 
 import math
-from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +10,8 @@ from courtcast.frames import small_frame
 from courtcast.models.ensemble import EnsembleSettings
 from courtcast.models.trees import BoostedSettings, ForestSettings
 from courtcast.schemas import TABLES, ddl
+from courtcast.sources import files
+from courtcast.sources.scratch import shared_folder
 
 # For tests of what happens around the models; the default settings are judged by held-out accuracy.
 SHORT_FITS = EnsembleSettings(forest=ForestSettings(trees=4, max_depth=3), boosted=BoostedSettings(rounds=2))
@@ -60,17 +61,6 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(actual, expected)
 
 
-@contextmanager
-def session_conf(spark: SparkSession, conf: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in conf}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def scratch_folders(spark: SparkSession) -> set[str]:
+    """The scratch folders that exist just now."""
+    return set(files.glob(spark, f"{shared_folder(spark)}/courtcast-*"))

@@ -6,11 +6,12 @@ import itertools
 import pytest
 
 from courtcast import settings
+from courtcast.session import session_conf
 from courtcast.sources.csv_files import read_csv, write_csv
 from courtcast.sources.inputs import read_csv_table
 from courtcast.sources.predictions import check_complete, read_predictions, write_predictions
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, session_conf, table_frame
+from tests.support import assert_same_rows, rows_of, table_frame
 
 AWKWARD = ['"', ",", "\n", "\r", " ", "\\", "a", "#", "\t", "é", "\ufeff", "\x00", "🏀"]
 STRINGS = ["", "NA", "null", "ID", "x" * 70_000] + [

@@ -12,9 +12,10 @@ from courtcast.models.trees import with_vector
 from courtcast.operators.training import mirror, standardize
 from courtcast.plans import datasets_sql, evaluation, features_sql, models
 from courtcast.schemas import PREDICTORS
+from courtcast.session import session_conf
 from courtcast.sources.inputs import read_history
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql, session_conf
+from tests.support import assert_same_rows, run_sql
 
 TOLERANCE = 1e-7
 

@@ -6,8 +6,8 @@ import pytest
 
 from courtcast.operators.features import team_features
 from courtcast.plans import datasets, features, reports
+from courtcast.session import session_conf
 from courtcast.sources.inputs import read_history
-from tests.support import session_conf
 
 LAZY_QUERIES = [
     features.team_features,

@@ -13,8 +13,9 @@ from courtcast.operators.elo import elo_ratings
 from courtcast.plans import models, reports
 from courtcast.plans.features_sql import SEED_NUMBERS_SQL, TEAM_FEATURES_SQL
 from courtcast.schemas import DIFFERENCES, PREDICTORS
+from courtcast.session import session_conf
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of, run_sql, session_conf, table_frame
+from tests.support import assert_same_rows, rows_of, run_sql, table_frame
 from tests.worlds import game
 
 RATINGS = [(reports.elo_ratings, brute_force.elo), (reports.adjusted_scoring, brute_force.adjusted_scoring)]

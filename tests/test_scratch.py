@@ -5,7 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from courtcast.sources.scratch import Scratch, materialize, shared_folder
+from courtcast.session import concurrently
+from courtcast.sources.scratch import Scratch, materialize, scratch_scope, shared_folder
+from tests.support import scratch_folders
 
 
 def session_without_checkpoints(master: str, configured: str | None) -> Mock:
@@ -33,3 +35,22 @@ def test_removing_scratch_space_leaves_its_neighbours(spark):
     scratch.remove()
     assert not own_folder.exists()
     assert kept.count() == 3
+
+
+def test_a_scope_releases_all_but_the_kept_tables_even_of_other_threads(spark):
+    before = scratch_folders(spark)
+    with scratch_scope() as keep:
+        parts = concurrently(spark, [lambda: materialize(spark.range(2))] * 2)
+        result = keep(parts[0].union(parts[1]))
+        assert len(scratch_folders(spark) - before) == 3
+    assert len(scratch_folders(spark) - before) == 1
+    assert result.count() == 4
+
+
+def test_a_failing_scope_releases_what_inner_scopes_kept(spark):
+    before = scratch_folders(spark)
+    with pytest.raises(KeyError), scratch_scope():
+        with scratch_scope() as keep:
+            keep(spark.range(1))
+        raise KeyError
+    assert scratch_folders(spark) == before

@@ -10,6 +10,7 @@ from courtcast.frames import small_frame
 from courtcast.jobs.prediction import score_requests
 from courtcast.jobs.training import refit_models
 from courtcast.plans import streams_sql
+from courtcast.session import session_conf
 from courtcast.sources.inputs import read_history, read_table
 from courtcast.streaming.feed import follow_daily_updates, follow_game_states
 from courtcast.streaming.results import follow_coach_records, follow_team_totals
@@ -17,7 +18,7 @@ from courtcast.streaming.runner import STATE_STORE_CONF, read_arrivals
 from courtcast.streaming.scoring import follow_requests
 from courtcast.streaming.upsert_table import UpsertTable
 from tests import worlds
-from tests.support import SHORT_FITS, assert_matches_sql, assert_same_rows, rows_of, session_conf
+from tests.support import SHORT_FITS, assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture
