@@ -36,7 +36,7 @@ def exact_groups(docs: DataFrame, keep: Keep = "smallest", fan_in: int = FAN_IN)
     entries = _entries(docs)
     with workspace(docs.sparkSession) as lasting:
         keepers = lasting(_merge_runs(entries, keep, fan_in))
-        _compare_texts(docs, keepers, entries)
+        _compare_texts(docs, keepers)
     return skew_join(entries, keepers, list(SIGNATURE)).selectExpr(
         "doc_id",
         "best.doc_id AS keep_id",
@@ -49,9 +49,8 @@ def exact_groups(docs: DataFrame, keep: Keep = "smallest", fan_in: int = FAN_IN)
 def drop_exact_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = FAN_IN) -> DataFrame:
     """Exactly one row, with all its columns, for each distinct text: the one that `exact_groups` keeps."""
     with workspace(docs.sparkSession) as lasting:
-        entries = _entries(docs)
-        keepers = lasting(_merge_runs(entries, keep, fan_in))
-        _compare_texts(docs, keepers, entries)
+        keepers = lasting(_merge_runs(_entries(docs), keep, fan_in))
+        _compare_texts(docs, keepers)
     return take_documents(docs, keepers.select("best.*").selectExpr(*IDENTITY, "1 AS copies"))
 
 
@@ -80,9 +79,12 @@ def _merge_runs(entries: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
     return runs.drop("run")
 
 
-def _compare_texts(docs: DataFrame, keepers: DataFrame, entries: DataFrame) -> None:
-    """Raise rather than lose a document, should two different texts agree in their whole signature."""
-    groups = keepers.where("group_size > 1").select(*SIGNATURE)
-    copies = skew_join(_signed(docs).select(*SIGNATURE, "content"), groups, list(SIGNATURE), "left_semi", like=entries)
-    if collisions := copies.distinct().groupBy(*SIGNATURE).count().where("count > 1").count():
+def _compare_texts(docs: DataFrame, keepers: DataFrame) -> None:
+    """Raise rather than lose a document, should two different texts agree in their whole signature.
+
+    Copies within a partition are compared and folded there, so a hot text is shuffled once per partition.
+    """
+    texts = _signed(docs).select(*SIGNATURE, "content").distinct()
+    variants = texts.join(keepers.where("group_size > 1"), list(SIGNATURE), "left_semi")
+    if collisions := variants.groupBy(*SIGNATURE).count().where("count > 1").count():
         raise ArithmeticError(f"{collisions} signatures are each shared by different texts")
