@@ -38,7 +38,7 @@ def read_turns(formatted: str) -> Iterator[tuple[str, str]]:
 
 @dataclass(frozen=True)
 class TokenCosts:
-    """How many tokens a placeholder expands to. An unknown size counts as one side, second or page."""
+    """How many tokens a placeholder expands to. A missing or absurd size counts as `default_side`, 1 s or 1 page."""
 
     patch_pixels: int = 28
     default_side: int = 448
@@ -167,4 +167,4 @@ class Flattener:
 
 
 def _known(size: float | None, default: int) -> float:
-    return size if size is not None and 0 < size < math.inf else default
+    return size if size is not None and 0 < size < 2**31 else default
