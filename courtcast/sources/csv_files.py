@@ -1,10 +1,16 @@
-"""CSV files with a header, read by column name and written so that every value survives."""
+"""CSV files with a header, read by column name and written so that every value survives.
 
+Spark's own reader has two modes that disagree on blank records and on line endings, and only the one without
+quoted line breaks can split a file. So files are read as lines here, by one rule at every size: a record ends
+at a line feed outside quotes, a carriage return before that is dropped, and only empty lines are skipped.
+"""
+
+import csv
 import re
-import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtcast.sources import files
 
@@ -16,6 +22,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The next field and its comma. A field is quoted, bare or empty.
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+|),'
 
 # Header spellings that differ from the column name by more than case and punctuation.
 _HEADER_ALIASES = {"seed_code": "seed"}
@@ -27,55 +35,105 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], defaults: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    defaults: Mapping[str, str] | None = None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Read a CSV file, or a folder of parts with equal headers, into the declared `columns`.
 
     Headers are matched without regard to order, case or punctuation, so `WTeamID` fills `w_team_id`.
-    Other fields are dropped. A column that the header lacks takes its SQL expression in `defaults`;
-    without one it is an error, as is, in Spark's default ANSI mode, a value that does not fit its type.
+    Other fields are dropped. A column that the header lacks takes its SQL expression in `defaults`, or is
+    left out if `optional`; otherwise it is an error. So are a record with unclosed quotes or another number
+    of fields and, in Spark's default ANSI mode, a value that does not fit its type.
     """
-    text = spark.read.options(
-        **_DIALECT,
-        multiLine=_may_span_lines(spark, path),
-        # Spark reads `""` as null unless the null marker is some other text, here one that no file holds.
-        nullValue=uuid.uuid4().hex,
-        # Where there are several parts, Spark checks each header against the first.
-        enforceSchema=files.is_file(spark, path),
-        mode="FAILFAST",
-    ).csv(path)
-
-    fields = [f"field_{index}" for index in range(len(text.columns))]
-    by_header = {}
-    for header, field in zip(text.columns, fields):
-        by_header.setdefault(_plain(header), field)
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value", f"{_chomp('value')} AS record"
+    )
+    first = lines.where("split = 0 AND record <> ''").first()
+    header = next(csv.reader(first.record.splitlines())) if first else []
 
+    by_header = {}
+    for index, spelling in enumerate(header):
+        by_header.setdefault(_plain(spelling), _unquoted(f"fields[{index}]"))
     bound = dict(defaults or {})
     for name in columns:
         if field := by_header.get(_plain(name)) or by_header.get(_HEADER_ALIASES.get(name)):
             bound[name] = field
-    if missing := [name for name in columns if name not in bound]:
-        raise ValueError(f"{path} lacks required columns {missing}; its header is {text.columns}")
-    named = text.toDF(*fields).selectExpr(*[f"string({bound[name]}) AS {name}" for name in columns])
+    columns = {name: kind for name, kind in columns.items() if name in bound or name not in optional}
+    if missing := [name for name in columns if name not in bound or not header]:
+        raise ValueError(f"{path} lacks required columns {missing}; its header is {header}")
+
+    split = _split_fields(_records(lines, first.record, path), len(header), path)
+    named = split.selectExpr(*[f"string({bound[name]}) AS {name}" for name in columns])
     return named.selectExpr(*[f"{_typed(name, kind)} AS {name}" for name, kind in columns.items()])
 
 
+def _records(lines: DataFrame, header: str, path: str) -> DataFrame:
+    """All records but the headers. Lines need to be put in order only if a scan shows that it matters."""
+    if "\r" in header:
+        raise ValueError(f"{path} must end its lines with line feeds, not with carriage returns alone")
+    is_odd = F.expr("""(length(value) - length(replace(value, '"'))) % 2""")
+    lines = lines.withColumns({"odd": is_odd, "like_header": F.col("record") == header})
+    numbered = lines.withColumn("serial", F.monotonically_increasing_id())
+    per_file = numbered.where("record <> ''").groupBy("file").agg(
+        F.expr("min_by(like_header, if(split = 0, serial, NULL)) AS has_header"),
+        F.expr("sum(odd) = 0 AND count_if(like_header) = 1 AS is_plain"),
+    )
+    same_headers, all_plain = per_file.selectExpr("every(has_header)", "every(is_plain)").first()
+    if not same_headers:
+        raise ValueError(f"the parts of {path} have different headers")
+    records = lines.where("NOT like_header") if all_plain else _join_quoted_lines(numbered)
+    return records.select("record").where("record <> ''")
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Drop each file's first record, and join the lines from one with an odd number of quotes to the next such.
+
+    Each split counts its own odd lines and is told those of the splits before it, so a file is still shared
+    among tasks.
+    """
+    in_split = "OVER (PARTITION BY file, split ORDER BY serial)"
+    splits = lines.groupBy("file", "split").agg(F.expr("sum(odd) AS total"))
+    splits = splits.selectExpr("file", "split", "sum(total) OVER (PARTITION BY file ORDER BY split) - total AS carried")
+    counted = lines.join(splits, ["file", "split"]).selectExpr(
+        "*",
+        f"carried + sum(odd) {in_split} - odd AS odd_before",
+        f"split = 0 AND like_header AND count_if(like_header) {in_split} = 1 AS is_header",
+    )
+    return (
+        counted.where("NOT is_header")
+        .groupBy("file", F.expr("if(odd = 1 OR odd_before % 2 = 1, -1 - odd_before DIV 2, serial)"))
+        .agg(F.expr(r"array_join(sort_array(collect_list(struct(split, serial, value))).value, '\n') AS value"))
+        .selectExpr(f"{_chomp('value')} AS record")
+    )
+
+
+def _split_fields(records: DataFrame, count: int, path: str) -> DataFrame:
+    record = F.col("record")
+    is_simple = ~record.contains('"') & ~record.contains("\r")
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
+    split = records.withColumn("fields", F.when(is_simple, F.split(record, ",")).otherwise(matched))
+    is_sound = (F.size("fields") == count) & (is_simple | (F.array_join("fields", ",") == record))
+    problem = F.concat(F.lit(f"{path} has a record that is not {count} well-formed fields: "), record.substr(1, 200))
+    # As the output of a generator, the splitting is not copied into every later filter.
+    checked = F.when(is_sound, F.col("fields")).otherwise(F.raise_error(problem))
+    return split.select(F.stack(F.lit(1), checked).alias("fields"))
+
+
+def _chomp(line: str) -> str:
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
+def _unquoted(field: str) -> str:
+    inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"'), {inside}, nullif({field}, ''))"""
+
+
 def _plain(header: str) -> str:
     return re.sub("[^a-z0-9]", "", header.lower())
 
 
 def _typed(name: str, kind: str) -> str:
-    """Cast here rather than in the CSV reader, which rejects padded numbers and quoted blanks."""
     return name if kind == "string" else f"CAST(nullif({name}, '') AS {kind})"
-
-
-def _may_span_lines(spark: SparkSession, path: str) -> bool:
-    """Whether records must be parsed across line breaks, which stops Spark from splitting a file.
-
-    Input that is large enough to split is worth a scan of its raw lines: a quoted line break leaves an odd
-    number of quotes on the line where it starts.
-    """
-    if files.total_bytes(spark, path) <= spark._jconf.filesOpenCostInBytes():
-        return True
-    unbalanced = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
-    return not spark.read.text(path).where(unbalanced).isEmpty()
