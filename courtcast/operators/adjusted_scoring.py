@@ -6,90 +6,44 @@ ridge regression. With `n` a team's games, its two normal equations are
     (n + RIDGE) * attack  + sum of its opponents' defence = points scored  - n * mean
     (n + RIDGE) * defence + sum of its opponents' attack  = points allowed - n * mean
 
-They are solved by conjugate gradients, preconditioned with the diagonal. A season whose counted rows fit
-one task is solved there. Larger seasons are solved together, with one join per iteration.
+They are solved by conjugate gradients, preconditioned with the diagonal, for all seasons together. The
+meetings are salted, partitioned and cached once and never move again. An iteration joins them with one row per
+team, and only a few sums per season leave the cluster.
 """
 
 from collections.abc import Callable, Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.probability import double
 from courtcast.operators.games import between_two_teams, meetings, series
-from courtcast.operators.skew import HotKeys, oversized_groups
+from courtcast.operators.skew import HotKeys
 from courtcast.schemas import BY_TEAM, TEAM_KEY
-from courtcast.sources.scratch import Scratch, materialize
+from courtcast.sources.scratch import materialize, pin, scratch_scope
 
 RIDGE = 2
 # The diagonal exceeds the rest of its row by RIDGE, so no value is off by more than this over RIDGE.
 MAX_RESIDUAL = 1e-8
 MAX_ITERATIONS = 10_000
 
-_SCHEMA = "season int, team_id bigint, games bigint, points_for double, points_against double"
+_SIDES = ("attack", "defence")
 
 
 def adjusted_scoring(regular_games: DataFrame) -> DataFrame:
     """`games`, `points_for` and `points_against` of every team in every season, from fully scored games."""
     games = between_two_teams(regular_games).where("w_score IS NOT NULL AND l_score IS NOT NULL")
-    games = games.select("season", "w_team_id", "l_team_id", "w_score", "l_score")
-    large = oversized_groups(games, "season")
-    is_large = F.col("season").isin(large)
-    solved = games.where(~is_large).groupBy("season").applyInArrow(_solve_season, _SCHEMA)
-    return solved.unionByName(_solve_across_tasks(games.where(is_large))) if large else solved
-
-
-def _solve_season(games: pa.Table) -> pa.Table:
-    ids = np.concatenate([games["w_team_id"].to_numpy(), games["l_team_id"].to_numpy()])
-    scores = np.concatenate([games["w_score"].to_numpy(), games["l_score"].to_numpy()])
-    teams, scorer, played = np.unique(ids, return_inverse=True, return_counts=True)
-    opponent = np.roll(scorer, len(games))
-    mean = scores.mean()
-
-    def per_team(values: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(scorer, values), np.bincount(opponent, values)])
-
-    diagonal = played + RIDGE
-    residual = per_team(scores - mean)
-    solution, direction = np.zeros_like(residual), residual / diagonal
-    for _ in range(MAX_ITERATIONS):
-        if np.abs(residual).max() <= MAX_RESIDUAL:
-            break
-        product = per_team(direction[0, scorer] + direction[1, opponent]) + RIDGE * direction
-        norm = np.sum(residual**2 / diagonal)
-        step = norm / np.sum(direction * product)
-        solution += step * direction
-        residual -= step * product
-        direction = residual / diagonal + np.sum(residual**2 / diagonal) / norm * direction
-    else:
-        raise ArithmeticError("adjusted scoring did not converge")
-
-    season = pa.repeat(games["season"][0], len(teams))
-    return pa.table(
-        [season, teams, played, *(mean + solution)],
-        names=["season", "team_id", "games", "points_for", "points_against"],
-    )
-
-
-def _solve_across_tasks(games: DataFrame) -> DataFrame:
-    """The same iteration on a table with one row per team. Only a few sums per season leave the cluster."""
-    state, mean = _starting_state(games)
-    edges = meetings(materialize(series(games))).selectExpr(*TEAM_KEY, "opponent_id", "wins + losses AS met")
-    superseded = None
-    with HotKeys.find(edges, BY_TEAM).arranged(edges, BY_TEAM) as with_meetings:
-        for _ in range(MAX_ITERATIONS):
-            scratch = Scratch(games.sparkSession, "adjusted-scoring")
-            state = scratch.write(_with_products(state, with_meetings))
-            if superseded:
-                superseded.remove()
-            superseded = scratch
-            steps, turns = _step_lengths(state)
-            if not steps:
-                points = {"points_for": mean + F.col("attack"), "points_against": mean + F.col("defence")}
-                return state.withColumns(points).select(*TEAM_KEY, "games", *points)
-            state = _advance(state, _by_season(steps), _by_season(turns))
+    with scratch_scope() as keep:
+        state, mean = _starting_state(games)
+        edges = meetings(materialize(series(games))).selectExpr(*TEAM_KEY, "opponent_id", "wins + losses AS met")
+        with HotKeys.find(edges, BY_TEAM).arranged(edges, BY_TEAM) as with_meetings:
+            for _ in range(MAX_ITERATIONS):
+                state = pin(_with_products(state, with_meetings), eager=False)
+                steps, turns = _step_lengths(state)
+                if not steps:
+                    points = {"points_for": mean + F.col("attack"), "points_against": mean + F.col("defence")}
+                    return keep(state.withColumns(points).select(*TEAM_KEY, "games", *points))
+                state = _advance(state, _by_season(steps), _by_season(turns))
     raise ArithmeticError("adjusted scoring did not converge")
 
 
@@ -111,16 +65,16 @@ def _starting_state(games: DataFrame) -> tuple[DataFrame, Column]:
 
 def _with_products(state: DataFrame, with_meetings: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add the left-hand sides of the normal equations, evaluated at the search direction."""
-    faced = (
-        with_meetings(state.select(*TEAM_KEY, "attack_direction", "defence_direction"))
-        .groupBy(F.expr("opponent_id AS team_id"), "season")
-        .agg(F.expr("sum(met * attack_direction) AS attacks"), F.expr("sum(met * defence_direction) AS defences"))
+    faced = with_meetings(state.select(*TEAM_KEY, "attack_direction", "defence_direction").hint("shuffle_hash"))
+    theirs = faced.selectExpr(
+        "season",
+        "opponent_id AS team_id",
+        "met * defence_direction AS attack_product",
+        "met * attack_direction AS defence_product",
     )
-    products = {
-        "attack_product": _diagonal() * F.col("attack_direction") + F.col("defences"),
-        "defence_product": _diagonal() * F.col("defence_direction") + F.col("attacks"),
-    }
-    return state.join(faced, BY_TEAM).withColumns(products).drop("attacks", "defences")
+    own = state.withColumns({f"{side}_product": _diagonal() * F.col(f"{side}_direction") for side in _SIDES})
+    sums = [F.expr(f"sum({name}) AS {name}") for name in own.columns if name not in BY_TEAM]
+    return own.unionByName(theirs, allowMissingColumns=True).groupBy(*BY_TEAM).agg(*sums)
 
 
 def _step_lengths(state: DataFrame) -> tuple[dict[int, float], dict[int, float]]:
@@ -149,7 +103,7 @@ def _step_lengths(state: DataFrame) -> tuple[dict[int, float], dict[int, float]]
 
 def _advance(state: DataFrame, step: Column, turn: Column) -> DataFrame:
     columns = {}
-    for side in ("attack", "defence"):
+    for side in _SIDES:
         direction = F.col(f"{side}_direction")
         residual = F.col(f"{side}_residual") - step * F.col(f"{side}_product")
         columns[side] = F.col(side) + step * direction
@@ -163,6 +117,6 @@ def _diagonal() -> Column:
 
 
 def _by_season(values: Mapping[int, float]) -> Column:
-    """The value of the row's season, or 0."""
-    cases = " ".join(f"WHEN {season} THEN {double(value)}" for season, value in values.items())
-    return F.expr(f"CASE season {cases} ELSE 0D END")
+    """The value of the row's season, or 0. A map is data to Spark, so new values need no new generated code."""
+    entries = ", ".join(f"{season}, {double(value)}" for season, value in values.items())
+    return F.expr(f"coalesce(CAST(map({entries}) AS map<int, double>)[season], 0D)")

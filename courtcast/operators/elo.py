@@ -1,28 +1,40 @@
 """Elo ratings at the end of each regular season.
 
-Days must be taken in order, but seasons are independent and so are the games of one day. A season whose
-counted rows fit one task is replayed there. Larger seasons advance together, one Spark job per day.
+Days must be taken in order, but one Spark job per day would spend its time on scheduling. Instead the games
+are cut into bounded blocks by season and team, whatever the size of the input, and every block replays all
+days on its own. A team with games in several blocks is shared. On each day, a block moves it by the mean of
+its own games, plus whatever the mean over all blocks differed from that in the previous pass.
+
+Each pass makes at least one more day exact, so the passes end at the day-by-day result. Ratings react so
+weakly to each other that about ten are enough. Only the daily sums of shared teams are exchanged, which also
+spreads a team with a third of all games.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.frames import small_frame
-from courtcast.operators.games import between_two_teams, sides
-from courtcast.operators.pairs import WINNER_AND_LOSER, hot_teams, with_both_teams
-from courtcast.operators.skew import oversized_groups
-from courtcast.schemas import BY_TEAM
-from courtcast.sources import files
-from courtcast.sources.scratch import Scratch
+from courtcast import settings
+from courtcast.frames import union_all
+from courtcast.functions.probability import double
+from courtcast.operators.games import between_two_teams, in_seasons, seasons_of, sides
+from courtcast.operators.pairs import WINNER_AND_LOSER
+from courtcast.schemas import BY_TEAM, TEAM_KEY
+from courtcast.sources.scratch import materialize, scratch_scope
 
 INITIAL_RATING = 1500.0
 K_FACTOR = 20.0
 # A lead of this many points means odds of ten to one.
 TENFOLD_LEAD = 400.0
+# A season is settled once no shared team's daily mean differs by more than this from the pass before.
+MAX_DRIFT = 1e-9
+MAX_BLOCK_GAMES = 1_000_000
 
-_SCHEMA = "season int, team_id bigint, games bigint, rating double"
+_BLOCK = ["season", "block"]
+_MOVES = "season int, block int, team_id bigint, day_num int, games bigint, mean double, drift double"
 
 
 def elo_ratings(regular_games: DataFrame) -> DataFrame:
@@ -31,77 +43,93 @@ def elo_ratings(regular_games: DataFrame) -> DataFrame:
     All games of a day use the ratings from before that day, and a team moves by the mean of what its games
     of the day were worth, so that a team with many games a day stays stable.
     """
-    games = between_two_teams(regular_games).select("season", "day_num", *WINNER_AND_LOSER)
-    large = oversized_groups(games, "season")
-    is_large = F.col("season").isin(large)
-    ratings = games.where(~is_large).groupBy("season").applyInArrow(_replay_season, _SCHEMA)
-    return ratings.unionByName(_advance_daily(games.where(is_large))) if large else ratings
-
-
-def _worth(winner_rating, loser_rating):
-    """What a game is worth to its winner; works on NumPy arrays and Spark columns alike."""
-    return K_FACTOR / (1 + 10.0 ** ((winner_rating - loser_rating) / TENFOLD_LEAD))
-
-
-def _replay_season(games: pa.Table) -> pa.Table:
-    games = games.sort_by("day_num")
-    pairs = np.column_stack([games[name].to_numpy() for name in WINNER_AND_LOSER])
-    teams, pairs, played = np.unique(pairs, return_inverse=True, return_counts=True)
-    day_starts = np.flatnonzero(np.diff(games["day_num"].to_numpy())) + 1
-
-    ratings = np.full(len(teams), INITIAL_RATING)
-    for day in np.split(pairs.reshape(-1, 2), day_starts):
-        worth = _worth(ratings[day[:, 0]], ratings[day[:, 1]])
-        playing, slots = np.unique(day.ravel(), return_inverse=True)
-        ratings[playing] += np.bincount(slots, np.outer(worth, [1, -1]).ravel()) / np.bincount(slots)
-
-    season = pa.repeat(games["season"][0], len(teams))
-    return pa.table({"season": season, "team_id": teams, "games": played, "rating": ratings})
+    with scratch_scope() as keep:
+        blocks, count = _cut_into_blocks(between_two_teams(regular_games))
+        shared = materialize(_shared_teams(blocks))
+        games = blocks.repartition(count, *_BLOCK).sortWithinPartitions(*_BLOCK).persist()
+        try:
+            moves = _settle(games, shared)
+        finally:
+            games.unpersist()
+        rating = F.expr(f"{double(INITIAL_RATING)} + sum(mean) AS rating")
+        return keep(_daily_means(moves).groupBy(*TEAM_KEY).agg(F.expr("sum(games) AS games"), rating))
+
+
+def _cut_into_blocks(games: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct games with their `copies` and `block`, and the number of blocks."""
+    count = max(settings.shuffle_partitions(games.sparkSession), math.ceil(games.count() / MAX_BLOCK_GAMES))
+    counted = games.groupBy("season", "day_num", *WINNER_AND_LOSER).agg(F.expr("count(*) AS copies"))
+    ranged = counted.repartitionByRange(count, "season", F.greatest(*WINNER_AND_LOSER), F.least(*WINNER_AND_LOSER))
+    return materialize(ranged.withColumn("block", F.spark_partition_id())), count
+
+
+def _shared_teams(blocks: DataFrame) -> DataFrame:
+    """One row for each block of each team that plays in several."""
+    places = sides(blocks, "block").select(*_BLOCK, "team_id").distinct()
+    counted = places.selectExpr("*", "count(*) OVER (PARTITION BY team_id, season) AS places")
+    return counted.where("places > 1").drop("places")
+
+
+def _settle(games: DataFrame, shared: DataFrame) -> DataFrame:
+    """Replay the blocks of each season until they agree, and return the moves of its last pass."""
+    news = shared.selectExpr("*", "0 AS day_num", "0D AS overall", "0D AS own")
+    settled = []
+    while True:
+        moves = materialize(games.groupBy(*_BLOCK).cogroup(news.groupBy(*_BLOCK)).applyInArrow(_replay, _MOVES))
+        open_seasons = seasons_of(moves.where(F.col("drift") > MAX_DRIFT))
+        settled.append(moves.where(~F.col("season").isin(open_seasons)))
+        if not open_seasons:
+            return union_all(settled)
+        games, moves = in_seasons(games, open_seasons), in_seasons(moves, open_seasons).where("day_num IS NOT NULL")
+        key = [*_BLOCK, "team_id", "day_num"]
+        overall = shared.join(_daily_means(moves), BY_TEAM).selectExpr(*key, "mean AS overall", "0D AS own")
+        news = overall.unionByName(moves.selectExpr(*key, "0D AS overall", "mean AS own"))
+
+
+def _daily_means(moves: DataFrame) -> DataFrame:
+    return moves.groupBy(*BY_TEAM, "day_num").agg(
+        F.expr("sum(games) AS games"), F.expr("sum(games * mean) / sum(games) AS mean")
+    )
 
 
-def _advance_daily(games: DataFrame) -> DataFrame:
-    """Rate seasons of any size with total work in proportion to their games.
+def _replay(games: pa.Table, news: pa.Table) -> pa.Table:
+    """Replay one block. `news` has the last pass's `overall` and `own` daily means of its shared teams.
 
-    After each day, a team's rating is filed under the next day on which it plays. A day therefore reads
-    only its own games and the ratings that wait for it, and idle teams are never rewritten.
+    Returns each shared team's mean for every day on which it plays here, and for any other team one row
+    without a day, which holds its whole change.
     """
-    spark = games.sparkSession
-    scratch = Scratch(spark, "elo")
-    waiting = scratch.path("ratings")
-
-    games = scratch.write(games, "games", partition_by="day_num")
-    days = sorted(row.day_num for row in games.select("day_num").distinct().collect())
-    season_over = days[-1] + 1
-    next_day = f"lead(bigint(day_num), 1, {season_over}) OVER (PARTITION BY season, team_id ORDER BY day_num)"
-    playing_days = sides(games, "day_num").drop("won").distinct().selectExpr("*", f"{next_day} AS next_day")
-    calendar = scratch.write(playing_days, "calendar", partition_by="day_num")
-    hot = hot_teams(games, WINNER_AND_LOSER)
-
-    def ratings_for(day: int) -> DataFrame:
-        folder = f"{waiting}/next_day={day}"
-        if files.exists(spark, folder):
-            return spark.read.schema(_SCHEMA).parquet(folder)
-        return small_frame(spark, [], _SCHEMA)
-
-    for day in days:
-        today = f"day_num = {day}"
-        rated_games = with_both_teams(games.where(today), ratings_for(day), WINNER_AND_LOSER, hot)
-        moved = _after_day(rated_games).join(calendar.where(today).drop("day_num"), BY_TEAM)
-        moved.hint("rebalance", "next_day").write.parquet(waiting, mode="append", partitionBy="next_day")
-    return ratings_for(season_over)
-
-
-def _after_day(rated_games: DataFrame) -> DataFrame:
-    """The new rating and game count of each team that plays in one day's games."""
-    newcomer = {"t1_rating": INITIAL_RATING, "t2_rating": INITIAL_RATING, "t1_games": 0, "t2_games": 0}
-    return (
-        rated_games.fillna(newcomer)
-        .withColumn("worth", _worth(F.col("t1_rating"), F.col("t2_rating")))
-        .selectExpr(
-            "season",
-            """stack(2, w_team_id, t1_games, t1_rating, worth,
-                        l_team_id, t2_games, t2_rating, -worth) AS (team_id, games, rating, change)""",
-        )
-        .groupBy(*BY_TEAM)
-        .agg(F.expr("max(games) + count(*) AS games"), F.expr("max(rating) + avg(change) AS rating"))
+    # A visit is a team on a day. Visits are numbered by day, so those of one day are consecutive.
+    teams, team_of = np.unique(np.concatenate([*games.select(WINNER_AND_LOSER), news["team_id"]]), return_inverse=True)
+    days, day_of = np.unique(np.concatenate([games["day_num"]] * 2 + [news["day_num"]]), return_inverse=True)
+    visits, visit_of = np.unique(day_of * len(teams) + team_of, return_inverse=True)
+    visit_day, visitor = np.divmod(visits, len(teams))
+    played_at, told_at = visit_of[: 2 * len(games)].reshape(2, -1), visit_of[2 * len(games) :]
+    copies = games["copies"].to_numpy()
+    played = np.bincount(played_at.ravel(), np.tile(copies, 2), len(visits))
+    overall, own = (np.bincount(told_at, news[name].to_numpy(), len(visits)) for name in ("overall", "own"))
+
+    changes, means = np.zeros(len(teams)), np.zeros(len(visits))
+    by_day, day_starts = np.argsort(played_at[0]), np.searchsorted(visit_day, np.arange(1, len(days)))
+    daily_games = np.split(by_day, np.searchsorted(played_at[0, by_day], day_starts))
+    for rows, today in zip(daily_games, np.split(np.arange(len(visits)), day_starts)):
+        winners, losers = played_at[:, rows]
+        lead = changes[visitor[winners]] - changes[visitor[losers]]
+        worth = copies[rows] * K_FACTOR / (1 + 10.0 ** (lead / TENFOLD_LEAD))
+        np.add.at(means, winners, worth / played[winners])
+        np.subtract.at(means, losers, worth / played[losers])
+        changes[visitor[today]] += means[today] + (overall[today] - own[today])
+
+    def report(members: np.ndarray, day_num, count: np.ndarray, mean: np.ndarray, drift: np.ndarray) -> pa.Table:
+        block = {name: pa.repeat(games[name][0], len(members)) for name in _BLOCK}
+        moves = {"day_num": day_num, "games": count.astype(np.int64), "mean": mean, "drift": drift}
+        return pa.table(block | {"team_id": teams[members]} | moves)
+
+    is_shared = np.isin(teams, news["team_id"])
+    daily, alone = is_shared[visitor] & (played > 0), np.flatnonzero(~is_shared)
+    totals = np.bincount(visitor, played)[alone], changes[alone], np.zeros(len(alone))
+    return pa.concat_tables(
+        [
+            report(visitor[daily], days[visit_day[daily]], played[daily], means[daily], np.abs(means - own)[daily]),
+            report(alone, pa.nulls(len(alone), pa.int32()), *totals),
+        ]
     )

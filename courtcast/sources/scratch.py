@@ -36,7 +36,8 @@ class Scratch:
     """A new, uniquely named folder that lasts until `remove` is called, or its scope or the application ends."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._path = f"{shared_folder(spark)}/courtcast-{label}-{uuid.uuid4().hex}"
+        application = spark.sparkContext.applicationId
+        self._path = f"{shared_folder(spark)}/courtcast-{application}-{label}-{uuid.uuid4().hex}"
         self._system, self._location = files.resolve(spark, self._path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
@@ -84,7 +85,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession, "table").write(rows)
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a reliable checkpoint, which keeps their partitions and order."""
+def pin(rows: DataFrame, eager: bool = True) -> DataFrame:
+    """Compute `rows` once into a reliable checkpoint, which keeps their partitions and order.
+
+    Unless `eager`, they are stored by the next action that uses them, which saves a job.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return rows.checkpoint(eager)

@@ -1,6 +1,7 @@
 """Helpers for building small DataFrames and comparing results."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -25,8 +26,9 @@ def table_frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -63,4 +65,4 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
 
 def scratch_folders(spark: SparkSession) -> set[str]:
     """The scratch folders that exist just now."""
-    return set(files.glob(spark, f"{shared_folder(spark)}/courtcast-*"))
+    return set(files.glob(spark, f"{shared_folder(spark)}/courtcast-{spark.sparkContext.applicationId}-*"))

@@ -5,15 +5,14 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from courtcast import settings
 from courtcast.frames import small_frame
+from courtcast.operators import elo
 from courtcast.operators.adjusted_scoring import adjusted_scoring
 from courtcast.operators.bracket import bracket_odds
 from courtcast.operators.elo import elo_ratings
 from courtcast.plans import models, reports
 from courtcast.plans.features_sql import SEED_NUMBERS_SQL, TEAM_FEATURES_SQL
 from courtcast.schemas import DIFFERENCES, PREDICTORS
-from courtcast.session import session_conf
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql, table_frame
 from tests.worlds import game
@@ -26,15 +25,13 @@ def games_in(folder: str) -> list[dict]:
 
 
 @pytest.mark.parametrize(("query", "direct"), RATINGS)
-def test_seasons_that_fit_a_task(spark, sample_dir, odd_dir, query, direct):
-    for folder in (sample_dir, odd_dir):
-        assert_same_rows(query(spark, folder), direct(games_in(folder)))
+def test_the_sample_seasons(spark, sample_dir, query, direct):
+    assert_same_rows(query(spark, sample_dir), direct(games_in(sample_dir)))
 
 
 @pytest.mark.parametrize(("query", "direct"), RATINGS)
-def test_seasons_spread_over_tasks(spark, odd_dir, as_if_huge, query, direct):
-    with session_conf(spark, {settings.MAX_GROUP_ROWS: "1"}):
-        assert_same_rows(query(spark, odd_dir), direct(games_in(odd_dir)))
+def test_odd_seasons_with_hot_teams(spark, odd_dir, as_if_huge, query, direct):
+    assert_same_rows(query(spark, odd_dir), direct(games_in(odd_dir)))
 
 
 @pytest.mark.parametrize(
@@ -45,8 +42,14 @@ def test_one_huge_season_of_copies_beside_a_small_one(spark, operator, direct):
         game(2017, 2**31 - 1, 2, 3, w_score=70, l_score=69),
         game(2018, 5, 1, 2, w_score=60, l_score=60),
     ]
-    with session_conf(spark, {settings.MAX_GROUP_ROWS: "100"}):
-        assert_same_rows(operator(table_frame(spark, "regular_games", games)), direct(games))
+    assert_same_rows(operator(table_frame(spark, "regular_games", games)), direct(games))
+
+
+def test_elo_spreads_a_team_that_plays_every_game(spark, monkeypatch):
+    monkeypatch.setattr(elo, "MAX_BLOCK_GAMES", 100)
+    games = table_frame(spark, "regular_games", [game(2018, rival % 5, rival, 1) for rival in range(2, 2002)])
+    blocks, count = elo._cut_into_blocks(games)
+    assert count == 20 and max(size for _, size in rows_of(blocks.groupBy("block").count())) < 200
 
 
 def test_elo_averages_the_games_of_one_day(spark):
