@@ -2,12 +2,16 @@
 
 import math
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
+from threading import Lock
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtcast.operators.features import FeatureRules, team_profiles
-from courtcast.operators.training import FOLDS, count_and_scales, fold_sizes, training_games, with_folds
+from courtcast.operators.training import FOLDS, count_and_scales, fold_sizes, mirror, training_games, with_folds
 from courtcast.schemas import GAME_KEY, PREDICTORS
 from courtcast.settings import TRAINING_SEASONS
 from courtcast.sources.inputs import History
@@ -16,6 +20,12 @@ from courtcast.sources.scratch import pin
 # A task on fewer games costs more to schedule than to run; a task on more holds too much in its cache.
 MIN_PARTITION_GAMES = 50_000
 MAX_PARTITION_GAMES = 500_000
+# Partitions grow beyond the least size only once there are this many.
+SMALL_PARTITIONS = 64
+
+# Declaring the vector's length and the two classes saves MLlib the passes that would count them.
+_VECTOR_METADATA = {"ml_attr": {"num_attrs": len(PREDICTORS)}}
+_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
@@ -30,15 +40,14 @@ class TrainingData:
     games: DataFrame
     fold_games: dict[int, int]
     scales: tuple[float, ...]
+    _lock: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     @classmethod
     def prepare(cls, games: DataFrame, *, folds: bool = False) -> "TrainingData":
         """Lay out the output of `training_games`; `folds` asks for the folds of cross-validation."""
         games = with_folds(games) if folds else pin(games).selectExpr("*", "0 AS fold")
         count, scales = count_and_scales(games)
-        spread = games.selectExpr(*GAME_KEY, "fold", *PREDICTORS).repartition(
-            _partition_count(games.sparkSession, count), *GAME_KEY
-        )
+        spread = games.selectExpr(*GAME_KEY, "fold", *PREDICTORS).repartition(_partition_count(count), *GAME_KEY)
         return cls(pin(spread.sortWithinPartitions(*GAME_KEY)), fold_sizes(count, FOLDS if folds else 1), scales)
 
     @classmethod
@@ -62,14 +71,30 @@ class TrainingData:
     @property
     def parallel_fits(self) -> int:
         """How many fits to run at once: enough to fill the cluster, as each caches a copy of the rows."""
-        partitions = _partition_count(self.spark, self.row_count() // 2)
+        partitions = _partition_count(self.row_count() // 2)
         return max(2, min(16, 2 * self.spark.sparkContext.defaultParallelism // partitions))
 
+    def labelled(self) -> DataFrame:
+        """The mirrored rows as `fold`, `features` and `result`, which the first tree fit builds for all others."""
+        with self._lock:
+            return self._labelled
+
+    @cached_property
+    def _labelled(self) -> DataFrame:
+        rows = with_vector(mirror(self.games, "fold")).withMetadata("result", _LABEL_METADATA)
+        return pin(rows.select("fold", "features", "result"))
+
     def row_count(self, held_out: int | None = None) -> int:
         """The number of mirrored rows outside the fold `held_out`."""
         return 2 * sum(size for fold, size in self.fold_games.items() if fold != held_out)
 
 
-def _partition_count(spark: SparkSession, games: int) -> int:
-    useful = min(games // MIN_PARTITION_GAMES, spark.sparkContext.defaultParallelism)
-    return max(1, useful, math.ceil(games / MAX_PARTITION_GAMES))
+def with_vector(rows: DataFrame) -> DataFrame:
+    """Add `features`: the predictors, in order, as the vector that MLlib expects."""
+    vector = array_to_vector(F.expr(f"array({', '.join(PREDICTORS)})"))
+    return rows.select("*", vector.alias("features", metadata=_VECTOR_METADATA))
+
+
+def _partition_count(games: int) -> int:
+    """This depends on the games alone, so that a seed gives the same trees on every cluster."""
+    return max(1, min(games // MIN_PARTITION_GAMES, SMALL_PARTITIONS), math.ceil(games / MAX_PARTITION_GAMES))

@@ -12,22 +12,20 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.probability import EVEN_CHANCE, log_loss
-from courtcast.models.data import TrainingData
-from courtcast.operators.training import mirror
+from courtcast.models.data import TrainingData, with_vector
 from courtcast.schemas import PREDICTORS
-from courtcast.session import concurrently
+from courtcast.session import Throttle, concurrently
 
 RANDOM_SEED = 888
 
 _LOG = logging.getLogger(__name__)
-# Declaring the vector's length and the two classes saves MLlib the passes that would count them.
-_VECTOR_METADATA = {"ml_attr": {"num_attrs": len(PREDICTORS)}}
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+# Every running fit caches a copy of its rows, so nested searches and backtests share this one limit.
+_RUNNING_FITS = Throttle()
 
 
 @dataclass(frozen=True)
@@ -89,10 +87,13 @@ class TreeModel:
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the chance that the first team wins, as column `output`. No predictor may be null."""
+        return self.score_vectors(with_vector(rows), output).selectExpr(*rows.columns, output)
+
+    def score_vectors(self, rows: DataFrame, output: str) -> DataFrame:
+        """`score` for rows that have their `features` already."""
         if self.fitted is None:
             return rows.withColumn(output, F.lit(EVEN_CHANCE))
-        scored = self.fitted.transform(with_vector(rows))
-        return scored.withColumn(output, vector_to_array("probability")[1]).selectExpr(*rows.columns, output)
+        return self.fitted.transform(rows).withColumn(output, vector_to_array("probability")[1])
 
     def importances(self) -> dict[str, float]:
         """Each predictor's share of the improvement that the splits achieve on the training rows."""
@@ -101,23 +102,14 @@ class TreeModel:
         return dict(zip(PREDICTORS, self.fitted.featureImportances.toArray().tolist(), strict=True))
 
 
-def with_vector(rows: DataFrame) -> DataFrame:
-    """Add `features`: the predictors, in order, as the vector that MLlib expects."""
-    vector = array_to_vector(F.expr(f"array({', '.join(PREDICTORS)})"))
-    return rows.select("*", vector.alias("features", metadata=_VECTOR_METADATA))
-
-
-def _labelled(games: DataFrame) -> DataFrame:
-    return with_vector(mirror(games)).withMetadata("result", _LABEL_METADATA)
-
-
 def fit_trees(data: TrainingData, settings: TreeSettings, held_out: int | None = None) -> TreeModel:
     """Fit on the mirrored rows of all games outside the fold `held_out`."""
     if data.row_count(held_out) == 0:
         _LOG.warning("No training rows for %s; it will predict even chances.", settings)
         return TreeModel(None)
-    games = data.games if held_out is None else data.games.where(f"fold <> {held_out}")
-    fitted = settings.estimator().fit(_labelled(games))
+    rows = data.labelled() if held_out is None else data.labelled().where(f"fold <> {held_out}")
+    with _RUNNING_FITS.below(data.parallel_fits):
+        fitted = settings.estimator().fit(rows)
     if isinstance(fitted, RandomForestClassificationModel):
         # The training summary refers to the session and would travel with every scoring task, which
         # fails once anything in the session has used an `Observation`.
@@ -136,13 +128,13 @@ def fold_losses(data: TrainingData, candidates: Sequence[TreeSettings]) -> list[
 
     def judge(settings: TreeSettings, fold: int) -> dict[tuple[TreeSettings, int], float]:
         model = fit_trees(data, settings, fold)
-        games = data.games.where(f"fold = {fold}")
+        rows = data.labelled().where(f"fold = {fold}")
         served = served_by[settings]
         if model.fitted is not None and any(candidate != settings for candidate in served):
             # MLlib's boosting loss is the deviance, which is twice the log loss.
-            deviances = model.fitted.evaluateEachIteration(_labelled(games))
+            deviances = model.fitted.evaluateEachIteration(rows)
             return {(candidate, fold): deviances[candidate.rounds - 1] / 2 for candidate in served}
-        loss = model.score(mirror(games), "p").selectExpr(f"avg({log_loss('p')})").collect()[0][0]
+        loss = model.score_vectors(rows, "p").selectExpr(f"avg({log_loss('p')})").collect()[0][0]
         return {(candidate, fold): loss for candidate in served}
 
     fits = [partial(judge, settings, fold) for settings in served_by for fold in data.fold_games]
