@@ -13,7 +13,7 @@ from courtcast.frames import union_all
 from courtcast.functions.probability import or_even, win_share
 from courtcast.operators.entrants import field
 from courtcast.operators.games import distinct_games, sides, team_records
-from courtcast.operators.skew import SALT, HotKeys, skew_join
+from courtcast.operators.skew import SALT, HotKeys
 from courtcast.schemas import BY_TEAM, TEAM_KEY
 from courtcast.settings import LAST_DAY
 
@@ -25,8 +25,13 @@ _COUNTED_UP_TO = {"reg": "CURRENT ROW", "tour": "1 PRECEDING"}
 
 
 def distinct_stints(coach_stints: DataFrame) -> DataFrame:
-    """Each stint once: `season`, `team_id`, `last_day_num` and `coach_name`."""
-    return coach_stints.select(*TEAM_KEY, "last_day_num", "coach_name").distinct()
+    """Each stint once: `season`, `team_id`, `last_day_num` and `coach_name`.
+
+    A team's season has at most one stint per day. Gathering those leaves the result partitioned by team and
+    season, so the join or window that follows needs no shuffle of its own.
+    """
+    stints = F.expr("collect_set(struct(last_day_num, coach_name)) AS stints")
+    return coach_stints.groupBy(*BY_TEAM).agg(stints).selectExpr(*TEAM_KEY, "inline(stints)")
 
 
 def entrant_coaches(entrants: DataFrame, coach_stints: DataFrame, last_day: int = LAST_DAY) -> DataFrame:
@@ -79,10 +84,15 @@ def _credit_days(coach_stints: DataFrame, regular_games: DataFrame) -> DataFrame
     spans = distinct_stints(coach_stints).selectExpr(
         "*", "lag(last_day_num) OVER (PARTITION BY team_id, season ORDER BY last_day_num) AS handover"
     )
+    team_days = (
+        sides(regular_games, "day_num")
+        .groupBy(*BY_TEAM, "day_num")
+        .agg(F.expr("count_if(won) AS reg_wins"), F.expr("count_if(NOT won) AS reg_losses"))
+    )
     return (
-        skew_join(sides(regular_games, "day_num"), spans, BY_TEAM)
+        team_days.join(spans, BY_TEAM)
         .where("day_num <= last_day_num AND (handover IS NULL OR day_num > handover)")
-        .selectExpr("coach_name", "season", "bigint(won) AS reg_wins", "bigint(NOT won) AS reg_losses")
+        .select("coach_name", "season", "reg_wins", "reg_losses")
     )
 
 

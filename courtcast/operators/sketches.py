@@ -7,8 +7,8 @@ from courtcast.operators.games import with_ordered_teams
 from courtcast.schemas import SHOOTING_RATIOS
 
 PERCENTS = (1, 25, 50, 75, 99)
-# A quantile's rank is off by at most one in this many values.
-QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size misses a rank by 0.036% at 99% confidence, so 0.1% is seven standard errors away.
+QUANTILE_SKETCH_SIZE = 8192
 # 2^15 registers give distinct counts a standard error of 0.6%.
 SKETCH_PRECISION = 15
 # A season's sketches are first merged in this many tasks, so that none receives one from every input split.
@@ -23,16 +23,28 @@ def shooting_quantiles(box_scores: DataFrame) -> DataFrame:
         for made, attempted in SHOOTING_RATIOS.values()
     ]
     fractions = ", ".join(f"{percent / 100}D" for percent in PERCENTS)
+    sketches = [
+        aggregate
+        for ratio in SHOOTING_RATIOS
+        for aggregate in (
+            f"count({ratio}) AS {ratio}_n",
+            f"kll_sketch_agg_double({ratio}, {QUANTILE_SKETCH_SIZE}) AS {ratio}_sketch",
+        )
+    ]
     summaries = [
-        f"""struct('{ratio}' AS ratio, count({ratio}) AS n,
-                   percentile_approx({ratio}, array({fractions}), {QUANTILE_ACCURACY}) AS quantiles)"""
+        f"""struct('{ratio}' AS ratio, sum({ratio}_n) AS n,
+                   kll_merge_agg_double({ratio}_sketch, {QUANTILE_SKETCH_SIZE}) AS sketch)"""
         for ratio in SHOOTING_RATIOS
     ]
     return (
         box_scores.selectExpr("season", f"stack(2, {', '.join(values)}) AS ({', '.join(SHOOTING_RATIOS)})")
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("season", "lane")
+        .agg(*map(F.expr, sketches))
         .groupBy("season")
         .agg(F.expr(f"array({', '.join(summaries)}) AS summaries"))
         .selectExpr("season", "inline(summaries)")
+        .selectExpr("*", f"if(n > 0, kll_sketch_get_quantile_double(sketch, array({fractions})), NULL) AS quantiles")
         .selectExpr("*", f"explode(map_from_arrays(array{PERCENTS}, quantiles)) AS (percent, quantile)")
         .select("season", "ratio", "percent", "n", "quantile")
     )

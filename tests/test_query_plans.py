@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from courtcast.operators.coaches import credit_seasons
 from courtcast.operators.features import team_features
+from courtcast.operators.games import team_records
 from courtcast.plans import datasets, features, reports
 from courtcast.session import session_conf
 from courtcast.sources.inputs import read_history
@@ -61,5 +63,11 @@ def test_each_box_score_count_is_read_once(spark, small_dir, plan_of):
         assert [sum(column in scan for scan in found) for column in ("w_fgm", "l_fgm", "w_loc")] == [1, 1, 0]
 
 
+def test_the_stints_are_shuffled_once_on_their_way_to_the_records(spark, small_dir, as_if_huge, plan_of):
+    history = read_history(spark, small_dir)
+    plan = plan_of(credit_seasons(history.coach_stints, reg=team_records(history.regular_games)))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_the_top_ten_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(reports.coach_underperformers(spark, small_dir)))
