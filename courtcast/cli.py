@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -9,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast import settings
 from courtcast.jobs import exploration, ingestion, maintenance, prediction, training
-from courtcast.models.ensemble import MODELS, Blend
+from courtcast.models.ensemble import MODELS, Blend, EnsembleSettings
+from courtcast.models.registry import saved_settings
 from courtcast.operators.features import FeatureRules
 from courtcast.plans import datasets, evaluation, features, models, reports, streams, workflows
 from courtcast.session import build_session
 from courtcast.sources.files import replace_table
-from courtcast.sources.inputs import read_checked_history, read_table
+from courtcast.sources.inputs import read_history, read_table
 from courtcast.sources.predictions import read_predictions
 from courtcast.streaming.feed import follow_daily_updates, follow_game_states
 from courtcast.streaming.results import follow_coach_records, follow_team_totals
-from courtcast.streaming.runner import read_arrivals
+from courtcast.streaming.runner import BATCH_BYTES, read_arrivals
 from courtcast.streaming.scoring import follow_requests
 
 Handler = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -39,7 +41,7 @@ def season_list(text: str) -> list[int]:
 
 _ARGUMENTS = {
     "input": {"help": "folder of input tables, Parquet or CSV"},
-    "output": {"help": "where to write the result"},
+    "output": {"help": "where to write the result; predictions become one file if this ends in .csv"},
     "models": {"help": "folder of saved model versions"},
     "model": {"choices": MODELS},
     "requests": {"help": "CSV file of match-up ids"},
@@ -51,6 +53,12 @@ _ARGUMENTS = {
     "--train-on": {"type": season_list, "default": settings.TRAINING_SEASONS, "metavar": "SEASONS"},
     "--redo": {"action": "store_true", "help": "rebuild the seasons even if they are finished"},
     "--interval": {"help": "keep running with a batch every so often, for example '5 minutes'"},
+    "--batch-files": {"type": int, "help": "most files in a micro-batch, in place of --batch-bytes"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "about the most bytes in a micro-batch"},
+    "--tuned": {"metavar": "MODELS", "help": "take the settings of a saved version, or of a folder's newest"},
+    "--settings": {"type": json.loads, "default": {}, "help": 'changes, for example {"forest": {"trees": 52}}'},
+    "--grids": {"type": json.loads, "help": 'stages to search, for example {"forest": [{"trees": [26, 52]}]}'},
+    "--file": {"default": "predictions", "help": "name of the predictions in the output folder, such as past.csv"},
     "--all-losses": {"action": "store_true", "help": "count losses to non-entrants as games"},
     "--by-stint": {"action": "store_true", "help": "credit a game only to the coach of its day"},
     "--one-sided": {"action": "store_true", "help": "keep unbeaten and winless coach records"},
@@ -62,6 +70,8 @@ _ARGUMENTS = {
 }
 _RULES = "--all-losses --by-stint --one-sided"
 _SCORING = "--strict --unscaled-logistic --single-file --weights --clip"
+_SETTINGS = "--tuned --settings"
+_FOLLOWING = "--interval --batch-files --batch-bytes"
 
 _COMMANDS: dict[str, tuple[Handler, list[str]]] = {}
 
@@ -94,30 +104,43 @@ def _scoring(args: argparse.Namespace) -> prediction.ScoringOptions:
     )
 
 
-@_command(f"predict input output --train-on {_RULES} {_SCORING}")
+def _fitting(spark: SparkSession, args: argparse.Namespace) -> dict:
+    base = saved_settings(spark, args.tuned) if args.tuned else EnsembleSettings()
+    return {"settings": base.changed(args.settings), "rules": _rules(args)}
+
+
+def _searching(args: argparse.Namespace) -> dict:
+    return {"seasons": args.train_on, "grids": args.grids, "rules": _rules(args)}
+
+
+def _arrivals(spark: SparkSession, args: argparse.Namespace, table: str) -> DataFrame:
+    return read_arrivals(spark, args.arrivals, table, args.batch_files, args.batch_bytes)
+
+
+@_command(f"predict input output --train-on {_SETTINGS} {_RULES} {_SCORING}")
 def _predict(spark, args):
     """train the models and write the prediction file for the folder's match-ups"""
     return prediction.predict_tournament(
-        spark, args.input, args.output, seasons=args.train_on, rules=_rules(args), options=_scoring(args)
+        spark, args.input, args.output, seasons=args.train_on, options=_scoring(args), **_fitting(spark, args)
     ).report
 
 
-@_command(f"train input models --train-on {_RULES}")
+@_command(f"train input models --train-on {_SETTINGS} {_RULES}")
 def _train(spark, args):
     """cross-validate, refit and save the three models"""
-    return training.train_models(spark, args.input, args.models, seasons=args.train_on, rules=_rules(args))
+    return training.train_models(spark, args.input, args.models, seasons=args.train_on, **_fitting(spark, args))
 
 
-@_command(f"search model input models --train-on {_RULES}")
+@_command(f"search model input models --train-on --grids {_RULES}")
 def _search(spark, args):
     """search one model's settings in stages, and save the refitted winner"""
-    return training.search_model(spark, args.input, args.models, args.model, seasons=args.train_on, rules=_rules(args))
+    return training.search_model(spark, args.input, args.models, args.model, **_searching(args))
 
 
-@_command(f"tune input models --train-on {_RULES}")
+@_command(f"tune input models --train-on --grids {_RULES}")
 def _tune(spark, args):
     """search and fine-tune the models' settings, and save the winners"""
-    return training.tune_models(spark, args.input, args.models, seasons=args.train_on, rules=_rules(args))
+    return training.tune_models(spark, args.input, args.models, **_searching(args))
 
 
 @_command(f"score requests input models output {_SCORING}")
@@ -127,11 +150,11 @@ def _score(spark, args):
     return prediction.score_requests(requests, args.input, args.models, args.output, options=_scoring(args))
 
 
-@_command(f"predict-past input output --seasons {_RULES}")
+@_command(f"predict-past input output --seasons --file {_SETTINGS} {_RULES}")
 def _predict_past(spark, args):
     """answer past requests, each season with models that saw only earlier ones"""
     return prediction.predict_past_seasons(
-        spark, args.input, args.output, seasons=args.seasons, rules=_rules(args)
+        spark, args.input, args.output, seasons=args.seasons, file_name=args.file, **_fitting(spark, args)
     )
 
 
@@ -191,38 +214,38 @@ def _refresh_rates(spark, args):
     return maintenance.refresh_coach_rates(spark, args.input, args.output)
 
 
-@_command("follow-totals arrivals output --interval")
+@_command(f"follow-totals arrivals output {_FOLLOWING}")
 def _follow_totals(spark, args):
     """keep team totals current as box scores arrive"""
-    return follow_team_totals(read_arrivals(spark, args.arrivals, "box_scores"), args.output, args.interval).wait()
+    return follow_team_totals(_arrivals(spark, args, "box_scores"), args.output, args.interval).wait()
 
 
-@_command("follow-coaches arrivals input output --interval")
+@_command(f"follow-coaches arrivals input output {_FOLLOWING}")
 def _follow_coaches(spark, args):
     """keep coach records current as regular games arrive"""
-    games = read_arrivals(spark, args.arrivals, "regular_games")
+    games = _arrivals(spark, args, "regular_games")
     stints = read_table(spark, args.input, "coach_stints")
     return follow_coach_records(games, stints, args.output, args.interval).wait()
 
 
-@_command("follow-updates arrivals output --interval")
+@_command(f"follow-updates arrivals output {_FOLLOWING}")
 def _follow_updates(spark, args):
     """keep each game's latest state as result updates arrive"""
-    updates = read_arrivals(spark, args.arrivals, "result_updates")
+    updates = _arrivals(spark, args, "result_updates")
     return follow_game_states(updates, args.output, args.interval).wait()
 
 
-@_command("follow-delays arrivals output --interval")
+@_command(f"follow-delays arrivals output {_FOLLOWING}")
 def _follow_delays(spark, args):
     """count result updates and their delays per day as they arrive"""
-    updates = read_arrivals(spark, args.arrivals, "result_updates")
+    updates = _arrivals(spark, args, "result_updates")
     return follow_daily_updates(updates, args.output, args.interval).wait()
 
 
-@_command("follow-requests arrivals input models output --interval")
+@_command(f"follow-requests arrivals input models output {_FOLLOWING}")
 def _follow_requests(spark, args):
     """answer match-up requests as they arrive"""
-    requests, history = read_arrivals(spark, args.arrivals, "matchups"), read_checked_history(spark, args.input)
+    requests, history = _arrivals(spark, args, "matchups"), read_history(spark, args.input)
     return follow_requests(requests, history, args.models, args.output, args.interval).wait()
 
 
@@ -255,5 +278,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("courtcast").setLevel(logging.INFO)
     try:
         args.handler(build_session(args.master), args).show(args.rows, truncate=False)
-    except (FileNotFoundError, FileExistsError) as problem:
+    except (FileNotFoundError, FileExistsError, ValueError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")

@@ -10,8 +10,8 @@ from courtcast.operators.result_lines import LINE_KEY, parse_result_lines
 from courtcast.schemas import GAME_COLUMNS, RUN_INPUTS, ddl
 from courtcast.session import concurrently
 from courtcast.sources import files
-from courtcast.sources.inputs import check_columns, parquet_path, read_csv_table, read_table
-from courtcast.sources.scratch import materialize
+from courtcast.sources.inputs import check_columns, parquet_path, read_csv_table, read_tables
+from courtcast.sources.scratch import materialize, scratch_scope
 
 _ACCEPTED = {"file_id": "bigint", "line_no": "int", **GAME_COLUMNS}
 _QUARANTINED = {"file_id": "bigint", "line_no": "int", "status": "string", "line_text": "string"}
@@ -21,14 +21,16 @@ def load_csv_inputs(spark: SparkSession, csv_dir: str, output_dir: str) -> DataF
     """Convert the six CSV inputs into Parquet tables, replacing earlier ones, and return control totals.
 
     All six files and headers are checked before anything is written. The totals describe the tables as
-    stored, and `output_dir` can serve as the input folder of any other job.
+    stored, and `output_dir` can serve as the input folder of any other job. A detail that a file lacks is not
+    stored as nulls, so a later job that needs it still stops.
     """
     tables = concurrently(spark, [partial(read_csv_table, spark, csv_dir, name) for name in RUN_INPUTS])
     writes = [
         partial(files.replace_table, table, parquet_path(output_dir, name))
         for name, table in zip(RUN_INPUTS, tables)
     ]
-    return control_totals(dict(zip(RUN_INPUTS, concurrently(spark, writes))))
+    concurrently(spark, writes)
+    return control_totals(dict(zip(RUN_INPUTS, read_tables(spark, output_dir, *RUN_INPUTS))))
 
 
 def validate_inputs(spark: SparkSession, input_dir: str, output_path: str) -> DataFrame:
@@ -37,10 +39,11 @@ def validate_inputs(spark: SparkSession, input_dir: str, output_path: str) -> Da
     A missing column or a wrong type raises, since no feature could be built.
     """
     concurrently(spark, [partial(check_columns, spark, input_dir, name) for name in RUN_INPUTS])
-    tables = {name: read_table(spark, input_dir, name) for name in RUN_INPUTS}
+    tables = dict(zip(RUN_INPUTS, read_tables(spark, input_dir, *RUN_INPUTS)))
     return check_summary(tables, files.replace_table(failing_rows(tables), output_path))
 
 
+@scratch_scope()
 def ingest_result_files(lines: DataFrame, output_dir: str) -> DataFrame:
     """Add delivered lines to `<output_dir>/games` or, if they cannot be read, to `<output_dir>/quarantine`.
 

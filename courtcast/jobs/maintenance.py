@@ -1,6 +1,7 @@
 """Jobs that build stored tables and keep them up to date."""
 
 from collections.abc import Collection
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,11 @@ from courtcast.operators.updates import (
     unusable_updates,
     usable_updates,
 )
-from courtcast.schemas import COACH_RATES, PER_GAME_RATES, SHOOTING_RATIOS, TOTALS, ddl
+from courtcast.schemas import COACH_RATES, GAME_COLUMNS, PER_GAME_RATES, SHOOTING_RATIOS, TOTALS, ddl
 from courtcast.settings import BOX_SCORE_SEASONS
 from courtcast.sources.files import replace_table
-from courtcast.sources.inputs import read_checked_history, read_table, read_tables
-from courtcast.sources.scratch import materialize
+from courtcast.sources.inputs import read_history, read_tables
+from courtcast.sources.scratch import materialize, scratch_scope
 from courtcast.sources.season_table import SeasonTable
 
 _TEAM = {"season": "int", "team_id": "bigint"}
@@ -33,6 +34,7 @@ _FEATURES = (
 )
 
 
+@scratch_scope()
 def backfill_team_features(
     spark: SparkSession,
     input_dir: str,
@@ -47,9 +49,13 @@ def backfill_team_features(
 
     With `redo`, the given seasons are rebuilt even if finished. Other seasons are never touched. The
     seasons of one step share a pass over the coaches' careers; a stop loses at most the current step.
+
+    One table has one definition: the job refuses to run beside seasons of other `rules`, unless it redoes them.
     """
-    table = SeasonTable(spark, table_path, ddl(_FEATURES))
-    history = read_checked_history(spark, input_dir)
+    table = SeasonTable(spark, table_path, ddl(_FEATURES), asdict(rules))
+    if conflicting := table.outdated() - set(seasons if redo else ()):
+        raise ValueError(f"seasons {sorted(conflicting)} of {table_path} were built by other rules; redo them too")
+    history = read_history(spark, input_dir)
     pending = sorted(set(seasons) if redo else set(seasons) - table.finished())
     for start in range(0, len(pending), seasons_per_step):
         step = pending[start : start + seasons_per_step]
@@ -57,13 +63,14 @@ def backfill_team_features(
     return table.read()
 
 
+@scratch_scope()
 def merge_result_updates(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Write the folder's regular games with its `result_updates` applied, and return the merged table.
 
     The table is `<output_dir>/games` and unusable updates go to `<output_dir>/quarantine`. Both follow
     from the unchanged inputs alone, so a stopped merge can be run again.
     """
-    games, updates = read_tables(spark, input_dir, "regular_games", "result_updates")
+    games, updates = read_tables(spark, input_dir, "regular_games", "result_updates", needs=GAME_COLUMNS)
     replace_table(unusable_updates(updates).distinct(), f"{output_dir}/quarantine")
     latest = materialize(latest_updates(usable_updates(updates)))
     return replace_table(apply_updates(games, latest), f"{output_dir}/games")
@@ -71,10 +78,10 @@ def merge_result_updates(spark: SparkSession, input_dir: str, output_dir: str) -
 
 def store_coach_rates(spark: SparkSession, input_dir: str, store_dir: str) -> DataFrame:
     """Store the coaches' regular-season rates before any update, and the team records that they rest on."""
-    games = read_table(spark, input_dir, "regular_games")
+    games, entrants, stints = read_tables(spark, input_dir, "regular_games", "entrants", "coach_stints")
     records = replace_table(team_records(games), f"{store_dir}/team_records")
     table = stored_coach_rates(spark, store_dir)
-    table.replace(_rates_from(spark, input_dir, records), table.finished())
+    table.replace(_rates_from(records, entrants, stints), table.finished())
     return table.read()
 
 
@@ -84,17 +91,18 @@ def refresh_coach_rates(spark: SparkSession, input_dir: str, store_dir: str) ->
     Only the games of updated seasons are read again; the other seasons come from the stored team records.
     Only seasons with a change are rewritten, so a second refresh finds and writes nothing.
     """
-    games, updates = read_tables(spark, input_dir, "regular_games", "result_updates")
-    latest = materialize(latest_updates(usable_updates(updates)))
-    touched = seasons_of(latest)
+    tables = "regular_games", "result_updates", "entrants", "coach_stints"
+    games, updates, entrants, stints = read_tables(spark, input_dir, *tables)
     stored_records = spark.read.schema(ddl(_RECORD)).parquet(f"{store_dir}/team_records")
-    records = stored_records.where(~stored_records.season.isin(touched)).unionByName(
-        team_records(apply_updates(in_seasons(games, touched), latest))
-    )
-
     table = stored_coach_rates(spark, store_dir)
     old = table.read()
-    changes = materialize(rate_changes(old, _rates_from(spark, input_dir, records)))
+    with scratch_scope() as keep:
+        latest = materialize(latest_updates(usable_updates(updates)))
+        touched = seasons_of(latest)
+        records = stored_records.where(~stored_records.season.isin(touched)).unionByName(
+            team_records(apply_updates(in_seasons(games, touched), latest))
+        )
+        changes = keep(rate_changes(old, _rates_from(records, entrants, stints)))
     if changed := seasons_of(changes):
         table.replace(apply_rate_changes(in_seasons(old, changed), changes), changed)
     return changes
@@ -105,6 +113,5 @@ def stored_coach_rates(spark: SparkSession, store_dir: str) -> SeasonTable:
     return SeasonTable(spark, f"{store_dir}/rates", ddl(_COACH_RATE))
 
 
-def _rates_from(spark: SparkSession, input_dir: str, records: DataFrame) -> DataFrame:
-    entrants, stints = read_tables(spark, input_dir, "entrants", "coach_stints")
+def _rates_from(records: DataFrame, entrants: DataFrame, stints: DataFrame) -> DataFrame:
     return regular_rates(career_totals(entrants, stints, credit_seasons(stints, reg=records)))

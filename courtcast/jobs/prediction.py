@@ -1,7 +1,7 @@
 """Jobs that write a prediction file."""
 
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -20,9 +20,9 @@ from courtcast.operators.training import seeded_games, training_games
 from courtcast.session import concurrently
 from courtcast.settings import BACKTEST_SEASONS, TRAINING_SEASONS
 from courtcast.sources.csv_files import write_csv
-from courtcast.sources.inputs import read_checked_history, read_table, read_tables
-from courtcast.sources.predictions import check_complete, read_predictions, write_predictions
-from courtcast.sources.scratch import materialize
+from courtcast.sources.inputs import read_history, read_table, read_tables
+from courtcast.sources.predictions import beside, check_complete, read_predictions, write_predictions
+from courtcast.sources.scratch import materialize, scratch_scope
 from courtcast.sources.season_table import SeasonTable
 
 
@@ -58,13 +58,20 @@ def predict_tournament(
     rules: FeatureRules = FeatureRules(),
     options: ScoringOptions = ScoringOptions(),
 ) -> Forecast:
-    """The whole run: build features, train on `seasons`, and answer the folder's `matchups`."""
-    history = read_checked_history(spark, input_dir)
+    """The whole run: build features, train on `seasons`, and answer the folder's `matchups`.
+
+    The report is kept beside the predictions, as CSV in `<output_path>_report`.
+    """
+    history = read_history(spark, input_dir)
     requests = read_table(spark, input_dir, "matchups")
-    profiles = team_profiles(history, {*seasons, *requested_seasons(requests, history.entrants)}, rules)
-    data = TrainingData.prepare(training_games(history.tourney_games, profiles, seasons), folds=True)
-    ensemble, report = validate_and_refit(data, settings)
-    return Forecast(_answer(ensemble, requests, profiles, output_path, options), report)
+    with scratch_scope() as keep:
+        profiles = team_profiles(history, {*seasons, *requested_seasons(requests, history.entrants)}, rules)
+        data = TrainingData.prepare(training_games(history.tourney_games, profiles, seasons), folds=True)
+        ensemble, report = validate_and_refit(data, settings)
+        answers = keep(_answer(ensemble, requests, profiles, options))
+    _publish(answers, output_path, options)
+    write_csv(report.coalesce(1), beside(output_path, "report"))
+    return Forecast(answers, report)
 
 
 def score_requests(
@@ -82,29 +89,32 @@ def score_requests(
     """
     spark = requests.sparkSession
     saved = load_models(spark, latest_version(spark, model_dir))
-    history = read_checked_history(spark, input_dir)
-    profiles = team_profiles(history, requested_seasons(requests, history.entrants), saved.rules)
-    answers = _answer(saved.ensemble, requests, profiles, output_path, options)
-    write_csv(_unscored(answers), f"{output_path.rstrip('/')}_unscored")
+    history = read_history(spark, input_dir)
+    with scratch_scope() as keep:
+        profiles = team_profiles(history, requested_seasons(requests, history.entrants), saved.rules)
+        answers = keep(_answer(saved.ensemble, requests, profiles, options))
+    _publish(answers, output_path, options)
+    write_csv(_unscored(answers), beside(output_path, "unscored"))
     return answers
 
 
-def _answer(
-    ensemble: Ensemble, requests: DataFrame, profiles: DataFrame, output_path: str, options: ScoringOptions
-) -> DataFrame:
+def _answer(ensemble: Ensemble, requests: DataFrame, profiles: DataFrame, options: ScoringOptions) -> DataFrame:
     if not options.scale_logistic:
         ensemble = replace(ensemble, logistic=ensemble.logistic.without_scaling())
-    answers = materialize(ensemble.answer(request_predictors(requests, profiles), options.blend))
+    return ensemble.answer(request_predictors(requests, profiles), options.blend)
+
+
+def _publish(answers: DataFrame, output_path: str, options: ScoringOptions) -> None:
     if options.strict and (examples := _unscored(answers).take(5)):
         raise ValueError(f"some requests cannot be scored, for example {dict(examples)}")
     write_predictions(answers, output_path, options.single_file)
-    return answers
 
 
 def _unscored(answers: DataFrame) -> DataFrame:
     return answers.where("status <> 'scored'").select("id", "status")
 
 
+@scratch_scope()
 def predict_past_seasons(
     spark: SparkSession,
     input_dir: str,
@@ -113,20 +123,22 @@ def predict_past_seasons(
     seasons: Collection[int] = BACKTEST_SEASONS,
     settings: EnsembleSettings = EnsembleSettings(),
     rules: FeatureRules = FeatureRules(),
+    file_name: str = "predictions",
 ) -> DataFrame:
     """Answer the folder's `past_matchups`, each season with models that saw only earlier tournaments.
 
     Each season's answers are kept in `<output_dir>/seasons` as soon as they are ready. A restart fits only
-    the seasons that are missing or have new requests. The prediction file is `<output_dir>/predictions`.
+    the seasons that are missing, have new requests, or were answered with other `settings` or `rules`. The
+    predictions are written to `<output_dir>/<file_name>`.
     """
     requests = read_table(spark, input_dir, "past_matchups")
-    table = SeasonTable(spark, f"{output_dir}/seasons", ANSWER_SCHEMA)
-    pending = set(seasons) - table.finished()
+    table = SeasonTable(spark, f"{output_dir}/seasons", ANSWER_SCHEMA, asdict(settings) | asdict(rules))
+    pending = set(seasons) - (table.finished() - table.outdated())
     if pending != set(seasons):
         unanswered = in_seasons(decode_requests(requests), seasons).join(table.read(), "id", "left_anti")
         pending.update(seasons_of(unanswered))
     if pending:
-        history = read_checked_history(spark, input_dir)
+        history = read_history(spark, input_dir)
         earlier = range(TRAINING_SEASONS.start, max(pending))
         profiles = team_profiles(history, {*earlier, *pending}, rules)
         games = materialize(training_games(history.tourney_games, profiles, earlier))

@@ -1,7 +1,7 @@
 """The three models together, and their blended, clipped prediction."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,6 +31,13 @@ class EnsembleSettings:
     forest: ForestSettings = ForestSettings()
     boosted: BoostedSettings = BoostedSettings()
 
+    def changed(self, changes: Mapping[str, Mapping]) -> "EnsembleSettings":
+        """These settings with some replaced, as in `{"forest": {"trees": 52}}`."""
+        try:
+            return replace(self, **{name: replace(getattr(self, name), **own) for name, own in changes.items()})
+        except (AttributeError, TypeError) as problem:
+            raise ValueError(f"unknown model or setting in {changes}") from problem
+
 
 @dataclass(frozen=True)
 class Blend:

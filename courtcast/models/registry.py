@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
-from courtcast.models.ensemble import MODELS, Ensemble, Model, Settings
+from courtcast.models.ensemble import MODELS, Ensemble, EnsembleSettings, Model, Settings
 from courtcast.models.logistic import LogisticModel
 from courtcast.models.trees import TreeModel
 from courtcast.operators.features import FeatureRules
@@ -77,6 +77,12 @@ def latest_version(spark: SparkSession, model_dir: str) -> str:
     return markers[-1].removesuffix("/_SUCCESS")
 
 
+def saved_settings(spark: SparkSession, path: str) -> EnsembleSettings:
+    """The settings of a version, or of the newest one in a model folder. Models that it lacks keep their defaults."""
+    version = path if files.exists(spark, f"{path}/manifest.json") else latest_version(spark, path)
+    return EnsembleSettings().changed(json.loads(files.read_text(spark, f"{version}/manifest.json"))["settings"])
+
+
 def load_models(spark: SparkSession, version: str) -> SavedModels:
     """Load the version at a path that `save_models` or `latest_version` returned."""
     manifest = json.loads(files.read_text(spark, f"{version}/manifest.json"))

@@ -9,7 +9,7 @@ from courtcast.operators.entrants import prior_entries, rank_entries, summarize_
 from courtcast.operators.games import in_seasons
 from courtcast.operators.training import seeded_games
 from courtcast.settings import BOX_SCORE_SEASONS
-from courtcast.sources.inputs import read_table, read_tables
+from courtcast.sources.inputs import SCORES, read_table, read_tables
 
 
 def _coach_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,12 +71,12 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that each team would score and allow against an average opponent."""
-    return adjustment.adjusted_scoring(read_table(spark, data_dir, "regular_games"))
+    return adjustment.adjusted_scoring(read_table(spark, data_dir, "regular_games", needs=SCORES))
 
 
 def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games on which the compact results and the box scores disagree."""
-    tables = read_tables(spark, data_dir, "regular_games", "box_scores")
+    tables = read_tables(spark, data_dir, "regular_games", "box_scores", needs=SCORES)
     return quality.reconcile_results(*[in_seasons(table, BOX_SCORE_SEASONS) for table in tables])
 
 

@@ -11,6 +11,7 @@ LAST_DAY = 154
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 HOT_KEY_ROWS = "spark.courtcast.hotKeyRows"
 MAX_GROUP_ROWS = "spark.courtcast.maxGroupRows"
+MAX_FILE_ROWS = "spark.courtcast.maxFileRows"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -24,5 +25,10 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """Rows of one season or league that a single task may hold; larger groups are solved across tasks."""
+    """Games of one league that a single task may hold; larger leagues are fitted across tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "4000000"))
+
+
+def max_file_rows(spark: SparkSession) -> int:
+    """Predictions that may be asked for as a single file, which one task has to sort and write."""
+    return int(spark.conf.get(MAX_FILE_ROWS, "50000000"))

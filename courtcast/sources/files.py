@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-# Name prefixes of what Spark's file writer leaves in an output folder, finished or not.
-_WRITTEN_BY_SPARK = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+# Name prefixes of what a job leaves in an output folder, finished or not.
+_JOB_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_DEFINITION", "._DEFINITION", "_temporary")
 
 
 def resolve(spark: SparkSession, path: str):
@@ -30,18 +30,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Size of a file, or of all files below a folder."""
-    system, location = resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Stream one file to `target`, in place of any file there."""
+    arguments = *resolve(spark, source), *resolve(spark, target), False, spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*arguments)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file, such as a manifest."""
+def read_text(spark: SparkSession, path: str, max_bytes: int = 2**31 - 1) -> str:
+    """Read a small text file, such as a manifest, or the start of a large one."""
     system, location = resolve(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(max_bytes)).decode(errors="replace")
     finally:
         stream.close()
 
@@ -65,7 +65,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     system, location = resolve(rows.sparkSession, path)
     entries = system.listStatus(location) if system.exists(location) else []
     names = [entry.getPath().getName() for entry in entries]
-    if system.isFile(location) or not all(name.startswith(_WRITTEN_BY_SPARK) for name in names):
+    if system.isFile(location) or not all(name.startswith(_JOB_OUTPUT) for name in names):
         raise FileExistsError(f"{path} holds something other than earlier output; choose another path")
     return rows.write.mode("overwrite")
 

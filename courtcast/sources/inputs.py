@@ -1,5 +1,6 @@
 """Finding the input tables in a folder, as Parquet or as CSV."""
 
+from collections.abc import Collection
 from dataclasses import dataclass, fields
 from functools import partial
 
@@ -21,17 +22,11 @@ CSV_FILE_ENDINGS = {
     "past_matchups": "SampleSubmissionStage1.csv",
 }
 
-# Columns that a CSV file may leave out, with their values. Files without leagues describe just one.
-CSV_DEFAULTS = {
-    "league_id": "1",
-    "first_day_num": "NULL",
-    "w_score": "NULL",
-    "l_score": "NULL",
-    "w_loc": "NULL",
-    "num_ot": "NULL",
-    "pred": "NULL",
-    "remark": "NULL",
-}
+SCORES = ("w_score", "l_score")
+# Details that no feature rests on. A table may lack them, unless its reader says that it `needs` them.
+DETAILS = (*SCORES, "w_loc", "num_ot", "first_day_num", "pred", "remark")
+# CSV files without leagues describe just one.
+CSV_DEFAULTS = {"league_id": "1"}
 
 
 @dataclass(frozen=True)
@@ -47,22 +42,7 @@ class History:
 
 def read_history(spark: SparkSession, folder: str) -> History:
     """Open the five tables of record in `folder`."""
-    return History(*(read_table(spark, folder, field.name) for field in fields(History)))
-
-
-def read_checked_history(spark: SparkSession, folder: str) -> History:
-    """`read_history` for jobs whose output is kept: a Parquet table must have all its declared columns.
-
-    Spark would read a missing column as nulls, which the features tolerate and would silently get wrong.
-    """
-
-    def check(name: str) -> None:
-        path = parquet_path(folder, name)
-        if files.exists(spark, path) and (missing := TABLES[name].keys() - set(spark.read.parquet(path).columns)):
-            raise ValueError(f"{path} lacks required columns {sorted(missing)}")
-
-    concurrently(spark, [partial(check, field.name) for field in fields(History)])
-    return read_history(spark, folder)
+    return History(*read_tables(spark, folder, *[field.name for field in fields(History)]))
 
 
 def read_all_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,31 +50,43 @@ def read_all_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "matchups").unionByName(read_table(spark, folder, "past_matchups"))
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, folder: str, *names: str, needs: Collection[str] = ()) -> list[DataFrame]:
     """Open several tables of `folder`, in the order named."""
-    return [read_table(spark, folder, name) for name in names]
+    return concurrently(spark, [partial(read_table, spark, folder, name, needs) for name in names])
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open `<name>.parquet` in `folder` with its declared schema, or else the table's CSV file."""
+def read_table(spark: SparkSession, folder: str, name: str, needs: Collection[str] = ()) -> DataFrame:
+    """Open `<name>.parquet` in `folder` with its declared schema, or else the table's CSV file.
+
+    Raises if the table lacks a column, unless that is one of the `DETAILS` and not among the caller's `needs`.
+    """
     path = parquet_path(folder, name)
     if files.exists(spark, path):
+        require_columns(spark, path, name, needs)
         return spark.read.schema(ddl(TABLES[name])).parquet(path)
     try:
-        return read_csv_table(spark, folder, name)
+        stored = read_csv_table(spark, folder, name, needs)
     except FileNotFoundError as missing:
         raise FileNotFoundError(f"{missing}, {name}.parquet") from None
+    nulls = {column: f"CAST(NULL AS {kind}) AS {column}" for column, kind in TABLES[name].items()}
+    return stored.selectExpr(*[column if column in stored.columns else null for column, null in nulls.items()])
+
 
+def require_columns(spark: SparkSession, path: str, name: str, needs: Collection[str] = ()) -> None:
+    """Check the columns of a Parquet table, since Spark would silently read a missing one as nulls."""
+    if missing := TABLES[name].keys() - _dispensable(needs) - set(spark.read.parquet(path).columns):
+        raise ValueError(f"{path} lacks required columns {sorted(missing)}")
 
-def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open the table's CSV file in `folder`, with columns bound by header name."""
+
+def read_csv_table(spark: SparkSession, folder: str, name: str, needs: Collection[str] = ()) -> DataFrame:
+    """Open the table's CSV file in `folder`, with columns bound by header name. Absent `DETAILS` stay absent."""
     patterns = [f"{name}.csv"] + ([f"*{CSV_FILE_ENDINGS[name]}"] if name in CSV_FILE_ENDINGS else [])
     for pattern in patterns:
         matches = files.glob(spark, f"{folder}/{pattern}")
         if len(matches) > 1:
             raise ValueError(f"several files could be the table {name}: {matches}")
         if matches:
-            return read_csv(spark, matches[0], TABLES[name], CSV_DEFAULTS)
+            return read_csv(spark, matches[0], TABLES[name], CSV_DEFAULTS, _dispensable(needs))
     raise FileNotFoundError(f"{folder} has no table {name}; looked for {', '.join(patterns)}")
 
 
@@ -115,3 +107,7 @@ def check_columns(spark: SparkSession, folder: str, name: str) -> None:
     ]
     if problems:
         raise ValueError(f"table {name} in {folder}: {'; '.join(problems)}")
+
+
+def _dispensable(needs: Collection[str]) -> set[str]:
+    return set(DETAILS) - set(needs)

@@ -1,7 +1,8 @@
 """A Parquet table partitioned by season, whose seasons are replaced and finished independently."""
 
+import json
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,19 +18,30 @@ class SeasonTable:
     """Season folders under `path`. A season counts only once its folder holds a `_SUCCESS` marker.
 
     The marker is written after the data and disappears when the folder is replaced, so a run that stops
-    at any moment leaves each season either whole or unfinished.
+    at any moment leaves each season either whole or unfinished. Each season also records the `definition`, such
+    as rules and settings, by which it was built.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, definition: Mapping | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self.definition = json.dumps(definition, sort_keys=True)
 
     def finished(self) -> set[int]:
         """The seasons that were written completely."""
         markers = files.glob(self.spark, f"{self.path}/season=*/_SUCCESS")
         return {int(re.search(r"season=(-?\d+)/_SUCCESS$", marker).group(1)) for marker in markers}
 
+    def outdated(self) -> set[int]:
+        """The finished seasons that were built by another definition, or by an unknown one."""
+
+        def is_current(season: int) -> bool:
+            path = f"{self._folder(season)}/_DEFINITION"
+            return files.exists(self.spark, path) and files.read_text(self.spark, path) == self.definition
+
+        return {season for season in self.finished() if not is_current(season)}
+
     def replace(self, rows: DataFrame, seasons: Collection[int] = ()) -> None:
         """Replace the seasons that occur in `rows`, and empty those of `seasons` that do not."""
         rows = pin(rows.selectExpr(*self.schema.names).hint("rebalance", "season"))
@@ -40,6 +52,7 @@ class SeasonTable:
         def finish(season: int) -> None:
             if season not in written:
                 files.replace_table(self._empty().drop("season"), self._folder(season))
+            files.write_text(self.spark, f"{self._folder(season)}/_DEFINITION", self.definition)
             files.write_text(self.spark, f"{self._folder(season)}/_SUCCESS")
 
         concurrently(self.spark, [partial(finish, season) for season in written | set(seasons)])

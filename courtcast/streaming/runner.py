@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from courtcast.schemas import TABLES, ddl
 from courtcast.sources import files
+from courtcast.sources.inputs import SCORES, require_columns
 from courtcast.streaming.upsert_table import UpsertTable
 
 # No row may be dropped for lateness, so there is no watermark and state grows with the keys. Unless the
@@ -21,15 +22,26 @@ STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A backlog is worked off in micro-batches of about this size, so that a failure repeats no more than that.
+BATCH_BYTES = 2**36
 
-def read_arrivals(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that arrive in the folder `path`, with the declared schema of `table`."""
+
+def read_arrivals(
+    spark: SparkSession, path: str, table: str, files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream the Parquet files that arrive in the folder `path`, with the declared schema of `table`.
+
+    A micro-batch takes `files_per_batch` files if that is given, or else about `bytes_per_batch`. If files
+    have arrived already, their columns are checked.
+    """
+    if files.is_file(spark, path) or files.glob(spark, f"{path}/*.parquet"):
+        require_columns(spark, path, table, needs=SCORES if table == "result_updates" else ())
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a lone file is spelled as a pattern.
         folder, name = path.rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(ddl(TABLES[table]))
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
+    return spark.readStream.schema(ddl(TABLES[table])).options(**limit).parquet(path)
 
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:

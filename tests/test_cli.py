@@ -1,11 +1,15 @@
 """The command line passes its arguments on to the jobs."""
 
+import json
+from dataclasses import asdict
+
 import pyarrow.parquet as pq
 import pytest
 
 from courtcast import cli
 from courtcast.jobs.training import refit_models
-from tests import brute_force
+from courtcast.models.registry import saved_settings
+from tests import brute_force, worlds
 from tests.support import SHORT_FITS
 
 
@@ -30,6 +34,36 @@ def test_the_baseline_answers_every_request(spark, micro_dir, tmp_path):
     assert len(brute_force.read_csv_parts(tmp_path / "out")[1]) == 6
 
 
+def test_saved_settings_reach_the_jobs_that_write_named_files(spark, tmp_path):
+    folder = worlds.write_tables(tmp_path / "in", worlds.micro_world() | {"past_matchups": [{"id": "2018_1101_1102"}]})
+    models = str(tmp_path / "models")
+    cli.main(["train", folder, models, "--settings", json.dumps(asdict(SHORT_FITS))])
+    assert saved_settings(spark, models) == SHORT_FITS
+
+    cli.main(["predict", folder, str(tmp_path / "blend.csv"), "--tuned", models, "--settings", '{"logistic": {"c": 2}}'])
+    report = {model: json.loads(params) for model, params, *_ in brute_force.read_csv_parts(tmp_path / "blend_report")[1]}
+    assert report["forest"] == asdict(SHORT_FITS.forest) and report["logistic"]["c"] == 2
+
+    cli.main(["predict-past", folder, str(tmp_path), "--seasons", "2018", "--tuned", models, "--file", "past.csv"])
+    assert json.loads((tmp_path / "seasons/season=2018/_DEFINITION").read_text())["boosted"] == asdict(SHORT_FITS.boosted)
+
+    cli.main(["baseline", folder, str(tmp_path / "seeds.csv")])
+    lines = {name: (tmp_path / f"{name}.csv").read_text().splitlines() for name in ("blend", "past", "seeds")}
+    assert [(own[0], len(own)) for own in lines.values()] == [("ID,Pred", 7), ("ID,Pred", 2), ("ID,Pred", 7)]
+
+
+def test_grids_reach_the_search(spark, micro_dir, tmp_path):
+    cli.main(["search", "logistic", micro_dir, str(tmp_path), "--grids", '{"logistic": [{"c": [0.7]}]}'])
+    assert saved_settings(spark, str(tmp_path / "logistic")).logistic.c == 0.7
+
+
+def test_a_backlog_is_worked_off_in_limited_batches(spark, micro_dir, tmp_path):
+    for day in range(2):
+        worlds.write_rows(tmp_path / "in" / f"{day}.parquet", "regular_games", [worlds.game(2018, day, 1101, 1102)])
+    cli.main(["follow-coaches", str(tmp_path / "in"), micro_dir, str(tmp_path / "job"), "--batch-bytes", "1"])
+    assert len(list(tmp_path.glob("job/table/changes/batch=*"))) == 2
+
+
 def test_scoring_flags_reach_the_job(spark, micro_dir, tmp_path):
     refit_models(spark, micro_dir, str(tmp_path / "models"), settings=SHORT_FITS)
     (tmp_path / "asked.csv").write_text("ID\n2018_1103_1101\n2018_1101_1103\n")

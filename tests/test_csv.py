@@ -48,6 +48,34 @@ def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path):
         assert_same_rows(loaded, [(n, 'a, "b"') for n in range(1000)])
 
 
+@pytest.mark.parametrize("filler", [0, 5000], ids=["tiny", "5 MB"])
+@pytest.mark.parametrize(
+    ("header", "body", "expected"),
+    [
+        ("a\n", "   \n\nx\n", [("   ",), ("x",)]),
+        ("a\n", "a\nx", [("a",), ("x",)]),
+        ("a,b\n", "1,ada\r\n2,ada\n", [("1", "ada"), ("2", "ada")]),
+        ("a,b\r\n", "1,ada\r\n\r\n2,\n", [("1", "ada"), ("2", None)]),
+        ("a,b\n", '1,"x\r\n\na,b\n"\r\n2,Al "Red" Bo\n', [("1", "x\r\n\na,b\n"), ("2", 'Al "Red" Bo')]),
+        ("a,b\n", "1,ada\n   \n", None),
+        ("a,b\n", '1,"open\n2,ada\n', None),
+    ],
+    ids=["spaces", "like the header", "one CRLF", "LF after CRLF", "quoted breaks", "short", "unclosed"],
+)
+def test_records_mean_the_same_in_small_and_large_files(spark, tmp_path, header, body, expected, filler):
+    names = header.strip().split(",")
+    padding = ",".join(["#" * (1000 // len(names))] * len(names)) + header.lstrip("a,b")
+    (tmp_path / "in.csv").write_bytes((header + padding * filler + body).encode())
+    loaded = read_csv(spark, str(tmp_path / "in.csv"), dict.fromkeys(names, "string"))
+    if expected is None:
+        with pytest.raises(Exception, match="not 2 well-formed fields"):
+            rows_of(loaded)
+    else:
+        rows = rows_of(loaded)
+        assert len(rows) == filler + len(expected)
+        assert_same_rows([row for row in rows if not row[0].startswith("#")], expected)
+
+
 def test_columns_are_bound_by_header_in_a_spreadsheet_export(spark, tmp_path):
     with (tmp_path / "LeagueTourneySeeds.csv").open("w", newline="", encoding="utf-8-sig") as handle:
         rows = [["TeamID", "", "Seed", "Season"], [" 1101", "0", "W01", "2018"], [2**40, "1", "", ""]]
@@ -70,7 +98,7 @@ def test_faulty_files_fail_with_a_clear_message(spark, tmp_path):
 def test_parts_with_different_headers_are_never_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="different headers"):
         read_csv(spark, str(tmp_path), {"x": "int", "y": "int"}).collect()
 
 
@@ -80,10 +108,19 @@ def test_a_single_sorted_file_replaces_earlier_output(spark, tmp_path):
     write_predictions(requests(spark, ["c", "a", "b"]), path, single_file=True)
     assert len(list((tmp_path / "out").glob("part-*"))) == 1
     assert [text for text, _ in brute_force.read_csv_parts(tmp_path / "out")[1]] == ["a", "b", "c"]
-    with session_conf(spark, {settings.MAX_GROUP_ROWS: "2"}), pytest.raises(ValueError, match="too many"):
+    with session_conf(spark, {settings.MAX_FILE_ROWS: "2"}), pytest.raises(ValueError, match="too many"):
         write_predictions(requests(spark, ["c", "a", "b"]), path, single_file=True)
 
 
+def test_a_named_file_replaces_only_earlier_predictions(spark, tmp_path):
+    for ids in (["old"], ["b", "a"]):
+        write_predictions(requests(spark, ids), str(tmp_path / "out.csv"))
+    assert (tmp_path / "out.csv").read_text() == f"ID,Pred\na,{1 / 3}\nb,{1 / 3}\n"
+    (tmp_path / "games.csv").write_text("Season\n2018\n")
+    with pytest.raises(FileExistsError):
+        write_predictions(requests(spark, ["a"]), str(tmp_path / "games.csv"))
+
+
 def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (tmp_path, tmp_path / "notes.txt"):

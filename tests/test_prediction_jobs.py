@@ -159,6 +159,18 @@ def test_a_restart_keeps_finished_seasons_which_later_results_never_informed(
     assert_file_holds(tmp_path / "out" / "predictions", resumed)
 
 
+def test_a_rerun_with_other_rules_or_settings_answers_anew(spark, tmp_path):
+    folder = worlds.write_tables(tmp_path / "in", worlds.micro_world() | {"past_matchups": [{"id": "2018_1101_1104"}]})
+
+    def answer(settings, rules):
+        return predict_past_seasons(spark, folder, str(tmp_path), seasons=[2018], settings=settings, rules=rules).first()
+
+    one_sided, looser = FeatureRules(require_both=False), SHORT_FITS.changed({"logistic": {"c": 1.0}})
+    assert answer(SHORT_FITS, FeatureRules()).status == "prior"
+    scored = answer(SHORT_FITS, one_sided)
+    assert scored.status == "scored" and scored.p_logistic != answer(looser, one_sided).p_logistic
+
+
 def test_a_season_without_earlier_training_rows_is_not_scored_but_new_requests_are(spark, tmp_path):
     def statuses(*ids: str) -> dict[str, str]:
         world = worlds.micro_world() | {"past_matchups": [{"id": text} for text in ids]}

@@ -1,5 +1,6 @@
 """Stored tables survive stops, repeats and redos."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,13 +9,14 @@ import pytest
 from courtcast.frames import small_frame
 from courtcast.jobs import maintenance
 from courtcast.jobs.exploration import explore_field
+from courtcast.operators.features import FeatureRules
 from courtcast.operators.updates import apply_updates, latest_updates, usable_updates
 from courtcast.plans import features_sql, reports_sql, workflows_sql
 from courtcast.sources.inputs import read_table
 from courtcast.sources.scratch import pin
 from courtcast.sources.season_table import SeasonTable
 from tests import worlds
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, scratch_folders
 
 
 def data_files(folder: Path) -> set[Path]:
@@ -40,6 +42,20 @@ def test_backfill_resumes_and_redoes_single_seasons(spark, odd_dir, tmp_path):
     assert_matches_sql(table, odd_dir, f"FROM ({features_sql.TEAM_FEATURES_SQL}) WHERE season BETWEEN 2011 AND 2015")
 
 
+def test_backfill_never_mixes_two_definitions(spark, micro_dir, tmp_path):
+    backfill = partial(maintenance.backfill_team_features, spark, micro_dir, str(tmp_path))
+    corrected, before = FeatureRules(losses="all"), scratch_folders(spark)
+    backfill([2017])
+    assert scratch_folders(spark) == before
+    stored = data_files(tmp_path)
+    for seasons, redo in (([2017, 2018], False), ([2018], True)):
+        with pytest.raises(ValueError, match=r"seasons \[2017\] .* other rules"):
+            backfill(seasons, redo=redo, rules=corrected)
+    assert data_files(tmp_path) == stored
+    backfill([2017, 2018], redo=True, rules=corrected)
+    assert not data_files(tmp_path) & stored and not backfill([2017], rules=corrected).isEmpty()
+
+
 def test_a_failed_backfill_keeps_the_steps_before_the_failure(spark, micro_dir, tmp_path, monkeypatch):
     build = maintenance.team_features
     failing = "if(season = 2018, raise_error('made-up failure'), true)"
