@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from courtcast.functions.probability import win_share
 from courtcast.operators.coaches import distinct_stints
-from courtcast.operators.games import sides, team_records
+from courtcast.operators.games import in_seasons, seasons_of, sides, team_records
 from courtcast.operators.team_stats import shooting_ratios
 from courtcast.schemas import BY_TEAM, STATS, TEAM_KEY
+from courtcast.sources.scratch import Scratch, materialize, scratch_scope
 from courtcast.streaming.runner import Follower, follow_by_key, start_query
 from courtcast.streaming.upsert_table import UpsertTable
 
@@ -35,27 +36,28 @@ def follow_coach_records(
     """Keep every coach's career record current from a stream of games and the stints at rest.
 
     A micro-batch shrinks to team records before it meets the stints, so a team with a third of the games
-    is one row of that join. The credits are added to the table as it stood before the batch, which makes
-    a replay harmless.
+    is one row of that join. The stints are stored by season at the start, and a batch reads only its own
+    seasons. Its credits are added to the rows of the credited coaches as they stood before the batch, which
+    makes a replay harmless and leaves all other coaches out of the shuffle.
     """
-    table = UpsertTable(regular_games.sparkSession, f"{folder}/table", ["coach_name"], _COACH_RECORD)
-    stints = distinct_stints(coach_stints).where("coach_name IS NOT NULL")
+    spark = regular_games.sparkSession
+    table = UpsertTable(spark, f"{folder}/table", ["coach_name"], _COACH_RECORD)
+    named = distinct_stints(coach_stints).where("coach_name IS NOT NULL")
+    stints = Scratch(spark, "stints").write(named, partition_by="season")
+
+    def per_coach(records: DataFrame) -> DataFrame:
+        return records.groupBy("coach_name").agg(
+            F.expr("sum(wins) AS wins"), F.expr("sum(losses) AS losses"), F.expr("max(last_season) AS last_season")
+        )
 
+    @scratch_scope()
     def add_batch(games: DataFrame, batch_id: int) -> None:
-        credits = team_records(games).join(stints, BY_TEAM)
-        added = credits.selectExpr("coach_name", "wins", "losses", "season AS last_season", "true AS is_new")
-        standing = table.read(before=batch_id).selectExpr("* EXCEPT (win_rate)", "false AS is_new")
-        records = (
-            added.unionByName(standing)
-            .groupBy("coach_name")
-            .agg(
-                F.expr("sum(wins) AS wins"),
-                F.expr("sum(losses) AS losses"),
-                F.expr("max(last_season) AS last_season"),
-                F.expr("bool_or(is_new) AS changed"),
-            )
-        )
-        table.upsert(records.where("changed").withColumn("win_rate", F.expr(win_share("wins", "losses"))), batch_id)
+        records = materialize(team_records(games))
+        credits = records.join(in_seasons(stints, seasons_of(records)), BY_TEAM)
+        added = materialize(per_coach(credits.withColumnRenamed("season", "last_season")))
+        standing = table.read(before=batch_id, keys=added).drop("win_rate")
+        careers = per_coach(added.unionByName(standing))
+        table.upsert(careers.withColumn("win_rate", F.expr(win_share("wins", "losses"))), batch_id)
 
     games = regular_games.select("season", "w_team_id", "l_team_id")
     return Follower([start_query(games, add_batch, f"{folder}/checkpoint", interval)], table)

@@ -8,7 +8,7 @@ from courtcast.operators.features import team_profiles
 from courtcast.operators.requests import request_predictors
 from courtcast.sources import files
 from courtcast.sources.inputs import History
-from courtcast.sources.scratch import Scratch
+from courtcast.sources.scratch import materialize, scratch_scope
 from courtcast.streaming.runner import Follower, first_arrivals, start_query
 from courtcast.streaming.upsert_table import UpsertTable
 
@@ -29,18 +29,16 @@ def follow_requests(
     else:
         version = latest_version(spark, model_dir)
         saved = load_models(spark, version)
-        files.replace_table(team_profiles(history, rules=saved.rules), features)
+        with scratch_scope():
+            files.replace_table(team_profiles(history, rules=saved.rules), features)
         files.write_text(spark, pinned, version)
     profiles = spark.read.parquet(features)
     table = UpsertTable(spark, f"{folder}/table", ["id"], ANSWER_SCHEMA)
 
+    @scratch_scope()
     def answer_batch(new_ids: DataFrame, batch_id: int) -> None:
         # Looking for hot teams reads the ids a second time, which must not run the deduplication again.
-        scratch = Scratch(spark, "requests")
-        try:
-            table.upsert(saved.ensemble.answer(request_predictors(scratch.write(new_ids), profiles)), batch_id)
-        finally:
-            scratch.remove()
+        table.upsert(saved.ensemble.answer(request_predictors(materialize(new_ids), profiles)), batch_id)
 
     first_seen = first_arrivals(requests.select("id"), "id")
     return Follower([start_query(first_seen, answer_batch, f"{folder}/checkpoint", interval)], table)

@@ -17,7 +17,8 @@ class UpsertTable:
     A batch thus costs what it changes, not the size of the table, and replaying it rewrites only its own
     folder. Every `snapshot_every` batches the current rows are written to `snapshots/batch=N`, so a reader
     never merges more than that many versions of a key. Folders older than the two newest snapshots are no
-    longer read, and may be expired by the storage's retention policy.
+    longer read. A running stream removes those that it made itself; what earlier runs left behind is listed by
+    `superseded`, for the storage's retention policy.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], schema: str, snapshot_every: int = 20):
@@ -27,6 +28,7 @@ class UpsertTable:
         self.schema = schema
         self.snapshot_every = snapshot_every
         self._columns = StructType.fromDDL(schema).names
+        self._made: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "UpsertTable":
@@ -38,19 +40,37 @@ class UpsertTable:
         if batch_id == 0:
             description = json.dumps({"key": self.key, "schema": self.schema})
             files.write_text(self.spark, f"{self.path}/table.json", description)
-        files.replace_table(rows.selectExpr(*self._columns), f"{self.path}/changes/batch={batch_id}")
+        self._write(rows.selectExpr(*self._columns), f"{self.path}/changes/batch={batch_id}")
         if (batch_id + 1) % self.snapshot_every == 0:
             current = self._merge(last_snapshot=batch_id - 1, last_change=batch_id)
-            files.replace_table(current, f"{self.path}/snapshots/batch={batch_id}")
+            self._write(current, f"{self.path}/snapshots/batch={batch_id}")
+            for folder in self._made.intersection(self.superseded()):
+                system, location = files.resolve(self.spark, folder)
+                system.delete(location, True)
+                self._made.remove(folder)
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The current rows, or the rows as they stood `before` a given micro-batch."""
-        return self._merge(last_snapshot=before - 1, last_change=before - 1)
+    def read(self, before: float = float("inf"), keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood `before` a given micro-batch; all, or those of some `keys`."""
+        return self._merge(last_snapshot=before - 1, last_change=before - 1, keys=keys)
 
-    def _merge(self, last_snapshot: float, last_change: float) -> DataFrame:
+    def superseded(self) -> list[str]:
+        """The folders that neither a reader nor a replay of the latest batch needs any more."""
+        snapshots = self._complete("snapshots", float("inf"))
+        changes = self._complete("changes", snapshots[-2]) if len(snapshots) > 1 else []
+        unused = {"snapshots": snapshots[:-2], "changes": changes}
+        return [f"{self.path}/{kind}/batch={batch}" for kind, batches in unused.items() for batch in batches]
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if not files.exists(self.spark, folder):
+            self._made.add(folder)
+        files.replace_table(rows, folder)
+
+    def _merge(self, last_snapshot: float, last_change: float, keys: DataFrame | None = None) -> DataFrame:
         snapshots = self._complete("snapshots", last_snapshot)[-1:]
         changes = [batch for batch in self._complete("changes", last_change) if batch > max(snapshots, default=-1)]
         versions = self._scan("snapshots", snapshots).unionByName(self._scan("changes", changes))
+        if keys is not None:
+            versions = versions.join(keys, self.key, "left_semi").select(versions.columns)
         if len(snapshots) + len(changes) <= 1:
             return versions.drop("batch")
         values = ", ".join(name for name in self._columns if name not in self.key)

@@ -109,3 +109,14 @@ def test_snapshots_bound_what_a_reader_merges(spark, tmp_path):
     assert_same_rows(table.read(before=5), [(0, 4), (1, 1), (2, 2), (3, 3), (9, None)])
     folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
     assert folders == {"snapshots/batch=5", "changes/batch=6"}
+
+
+def test_a_stream_expires_only_the_folders_that_it_made_itself(spark, tmp_path):
+    for batch_ids in (range(2), range(1, 6)):
+        table = UpsertTable(spark, str(tmp_path), ["key"], "key int, value int", snapshot_every=2)
+        for batch_id in batch_ids:
+            table.upsert(small_frame(spark, [(batch_id % 3, batch_id)], table.schema), batch_id)
+    assert sorted(folder.name for folder in tmp_path.glob("changes/*")) == [f"batch={n}" for n in (0, 1, 4, 5)]
+    assert len(table.superseded()) == 3
+    assert_same_rows(table.read(before=5), [(0, 3), (1, 4), (2, 2)])
+    assert_same_rows(table.read(keys=small_frame(spark, [(2,), (7,)], "key int")), [(2, 5)])
