@@ -155,7 +155,7 @@ def predict_past_seasons(
 
     answers = requests.select("id").distinct().join(in_seasons(table.read(), seasons), "id", "left")
     answers = scored_or_prior(answers.fillna({"pred": EVEN_CHANCE}))
-    write_predictions(answers, f"{output_dir}/predictions")
+    write_predictions(answers, f"{output_dir}/{file_name}")
     return answers
 
 
