@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from courtcast.llm.arrays import PORTION_BYTES
 from courtcast.llm.chat_template import PART_SCHEMA, Flattener, Text, TokenCosts, read_turns, typed_part, unescape
-from courtcast.llm.tokens import ID_BYTES, load_encoder, ship_tokenizer
+from courtcast.llm.tokens import ID_BYTES, Encoder, load_encoder, ship_tokenizer
 
 _SEGMENT = """conv_id bigint, block bigint, segment int, n_turns bigint, formatted string, formatted_chars bigint,
               n_tokens bigint, loss_spans array<struct<start bigint, end bigint>>,
@@ -53,7 +53,7 @@ def format_conversations(turns: DataFrame, tokenizer: str, settings: ChatSetting
     def segments(rows: Iterator[dict]) -> Iterator[dict]:
         encode = load_encoder(definition.value)
         for (conv_id, block), own in groupby(rows, itemgetter("conv_id", "block")):
-            for segment, flat in enumerate(_flatten(own, lambda text: len(encode(text.encode())) // ID_BYTES, settings)):
+            for segment, flat in enumerate(_flatten(own, encode, settings)):
                 place = {"conv_id": conv_id, "block": block, "segment": segment}
                 yield place | vars(flat) | {"formatted": "".join(flat.pieces), "formatted_chars": flat.n_chars}
 
@@ -88,7 +88,10 @@ def _has_parts(turns: DataFrame) -> bool:
     return dict(turns.dtypes).get("parts", "").startswith("array<struct<")
 
 
-def _flatten(turns: Iterable[dict], count_tokens, settings: ChatSettings) -> Iterator[Flattener]:
+def _flatten(turns: Iterable[dict], encode: Encoder, settings: ChatSettings) -> Iterator[Flattener]:
+    def count_tokens(text: str) -> int:
+        return len(encode(text.encode())) // ID_BYTES
+
     flat = Flattener(count_tokens, settings.costs)
     for turn in turns:
         if flat.n_chars >= settings.segment_chars:

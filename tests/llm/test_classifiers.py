@@ -79,7 +79,8 @@ def test_quality_on_held_out_documents(spark, sample_dir):
 def test_held_out_labels_never_reach_the_quality_model(spark, small_dir, tmp_path):
     read_corpus(spark, small_dir).write.parquet(f"{tmp_path}/documents.parquet")
     labels = read_corpus(spark, small_dir, "labels")
-    labels.selectExpr("doc_id", f"if({HELD_OUT}, 1 - quality, quality) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = labels.selectExpr("doc_id", f"if({HELD_OUT}, 1 - quality, quality) AS quality")
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
     assert_same_rows(quality_scores(spark, str(tmp_path)), quality_scores(spark, small_dir), tolerance=0)
 
 

@@ -26,7 +26,8 @@ def test_odd_rows(odd_docs):
 
 
 def test_a_hot_text_through_four_binomial_rounds(spark, many_tasks):
-    docs = spark.range(0, 900, numPartitions=11).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id % 200)) AS text")
+    ids = spark.range(0, 900, numPartitions=11)
+    docs = ids.selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id % 200)) AS text")
     assert_same_rows(exact_groups(docs, "largest", fan_in=2), by_sql(docs.toArrow()))
 
 
