@@ -40,12 +40,17 @@ def test_saved_settings_reach_the_jobs_that_write_named_files(spark, tmp_path):
     cli.main(["train", folder, models, "--settings", json.dumps(asdict(SHORT_FITS))])
     assert saved_settings(spark, models) == SHORT_FITS
 
-    cli.main(["predict", folder, str(tmp_path / "blend.csv"), "--tuned", models, "--settings", '{"logistic": {"c": 2}}'])
-    report = {model: json.loads(params) for model, params, *_ in brute_force.read_csv_parts(tmp_path / "blend_report")[1]}
+    cli.main(
+        ["predict", folder, str(tmp_path / "blend.csv"), "--tuned", models, "--settings", '{"logistic": {"c": 2}}']
+    )
+    report = {
+        model: json.loads(params) for model, params, *_ in brute_force.read_csv_parts(tmp_path / "blend_report")[1]
+    }
     assert report["forest"] == asdict(SHORT_FITS.forest) and report["logistic"]["c"] == 2
 
     cli.main(["predict-past", folder, str(tmp_path), "--seasons", "2018", "--tuned", models, "--file", "past.csv"])
-    assert json.loads((tmp_path / "seasons/season=2018/_DEFINITION").read_text())["boosted"] == asdict(SHORT_FITS.boosted)
+    definition = json.loads((tmp_path / "seasons/season=2018/_DEFINITION").read_text())
+    assert definition["boosted"] == asdict(SHORT_FITS.boosted)
 
     cli.main(["baseline", folder, str(tmp_path / "seeds.csv")])
     lines = {name: (tmp_path / f"{name}.csv").read_text().splitlines() for name in ("blend", "past", "seeds")}

@@ -163,7 +163,9 @@ def test_a_rerun_with_other_rules_or_settings_answers_anew(spark, tmp_path):
     folder = worlds.write_tables(tmp_path / "in", worlds.micro_world() | {"past_matchups": [{"id": "2018_1101_1104"}]})
 
     def answer(settings, rules):
-        return predict_past_seasons(spark, folder, str(tmp_path), seasons=[2018], settings=settings, rules=rules).first()
+        return predict_past_seasons(
+            spark, folder, str(tmp_path), seasons=[2018], settings=settings, rules=rules
+        ).first()
 
     one_sided, looser = FeatureRules(require_both=False), SHORT_FITS.changed({"logistic": {"c": 1.0}})
     assert answer(SHORT_FITS, FeatureRules()).status == "prior"
