@@ -101,7 +101,7 @@ def score_requests(
 def _answer(ensemble: Ensemble, requests: DataFrame, profiles: DataFrame, options: ScoringOptions) -> DataFrame:
     if not options.scale_logistic:
         ensemble = replace(ensemble, logistic=ensemble.logistic.without_scaling())
-    return ensemble.answer(request_predictors(requests, profiles), options.blend)
+    return ensemble.answer(request_predictors(requests, profiles, ensemble.predictors), options.blend)
 
 
 def _publish(answers: DataFrame, output_path: str, options: ScoringOptions) -> None:

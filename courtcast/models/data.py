@@ -1,7 +1,7 @@
 """The training games, laid out once for the many passes that fitting makes over them."""
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from threading import Lock
@@ -23,14 +23,13 @@ MAX_PARTITION_GAMES = 500_000
 # Partitions grow beyond the least size only once there are this many.
 SMALL_PARTITIONS = 64
 
-# Declaring the vector's length and the two classes saves MLlib the passes that would count them.
-_VECTOR_METADATA = {"ml_attr": {"num_attrs": len(PREDICTORS)}}
+# Declaring the two classes saves MLlib the pass that would count them.
 _LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """Checkpointed `training_games`, with the number of games in each fold and the predictors' scales.
+    """Checkpointed `training_games`, with the number of games in each fold and the scales of the `predictors`.
 
     Games are placed and ordered by their key. The tree learners draw their samples partition by
     partition, so this makes every fit independent of the order of the inputs and repeatable after a
@@ -40,15 +39,19 @@ class TrainingData:
     games: DataFrame
     fold_games: dict[int, int]
     scales: tuple[float, ...]
+    predictors: tuple[str, ...] = PREDICTORS
     _lock: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     @classmethod
-    def prepare(cls, games: DataFrame, *, folds: bool = False) -> "TrainingData":
+    def prepare(
+        cls, games: DataFrame, *, folds: bool = False, predictors: Sequence[str] = PREDICTORS
+    ) -> "TrainingData":
         """Lay out the output of `training_games`; `folds` asks for the folds of cross-validation."""
         games = with_folds(games) if folds else pin(games).selectExpr("*", "0 AS fold")
-        count, scales = count_and_scales(games)
-        spread = games.selectExpr(*GAME_KEY, "fold", *PREDICTORS).repartition(_partition_count(count), *GAME_KEY)
-        return cls(pin(spread.sortWithinPartitions(*GAME_KEY)), fold_sizes(count, FOLDS if folds else 1), scales)
+        count, scales = count_and_scales(games, predictors)
+        spread = games.selectExpr(*GAME_KEY, "fold", *predictors).repartition(_partition_count(count), *GAME_KEY)
+        sizes = fold_sizes(count, FOLDS if folds else 1)
+        return cls(pin(spread.sortWithinPartitions(*GAME_KEY)), sizes, scales, tuple(predictors))
 
     @classmethod
     def from_history(
@@ -58,10 +61,18 @@ class TrainingData:
         rules: FeatureRules = FeatureRules(),
         *,
         folds: bool = False,
+        predictors: Sequence[str] = PREDICTORS,
     ) -> "TrainingData":
         """Build the features of `seasons` and prepare their tournament games."""
         profiles = team_profiles(history, seasons, rules)
-        return cls.prepare(training_games(history.tourney_games, profiles, seasons), folds=folds)
+        games = training_games(history.tourney_games, profiles, seasons, predictors)
+        return cls.prepare(games, folds=folds, predictors=predictors)
+
+    def narrowed(self, predictors: Sequence[str]) -> "TrainingData":
+        """The same games and folds with only some of the predictors."""
+        scales = tuple(self.scales[self.predictors.index(name)] for name in predictors)
+        games = self.games.select(*GAME_KEY, "fold", *predictors)
+        return TrainingData(games, self.fold_games, scales, tuple(predictors))
 
     @property
     def spark(self) -> SparkSession:
@@ -74,6 +85,10 @@ class TrainingData:
         partitions = _partition_count(self.row_count() // 2)
         return max(2, min(16, 2 * self.spark.sparkContext.defaultParallelism // partitions))
 
+    def mirrored(self) -> DataFrame:
+        """Every game from both sides, with its `fold` and `result`."""
+        return mirror(self.games, "fold", predictors=self.predictors)
+
     def labelled(self) -> DataFrame:
         """The mirrored rows as `fold`, `features` and `result`, which the first tree fit builds for all others."""
         with self._lock:
@@ -81,7 +96,7 @@ class TrainingData:
 
     @cached_property
     def _labelled(self) -> DataFrame:
-        rows = with_vector(mirror(self.games, "fold")).withMetadata("result", _LABEL_METADATA)
+        rows = with_vector(self.mirrored(), self.predictors).withMetadata("result", _LABEL_METADATA)
         return pin(rows.select("fold", "features", "result"))
 
     def row_count(self, held_out: int | None = None) -> int:
@@ -89,10 +104,10 @@ class TrainingData:
         return 2 * sum(size for fold, size in self.fold_games.items() if fold != held_out)
 
 
-def with_vector(rows: DataFrame) -> DataFrame:
-    """Add `features`: the predictors, in order, as the vector that MLlib expects."""
-    vector = array_to_vector(F.expr(f"array({', '.join(PREDICTORS)})"))
-    return rows.select("*", vector.alias("features", metadata=_VECTOR_METADATA))
+def with_vector(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
+    """Add `features`: the predictors, in order, as a vector whose declared length spares MLlib a pass."""
+    vector = array_to_vector(F.expr(f"array({', '.join(predictors)})"))
+    return rows.select("*", vector.alias("features", metadata={"ml_attr": {"num_attrs": len(predictors)}}))
 
 
 def _partition_count(games: int) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from courtcast.frames import small_frame
 from courtcast.functions.probability import double
 from courtcast.models.data import TrainingData
-from courtcast.models.logistic import LogisticSettings, fit_together, fold_losses, held_out_losses
+from courtcast.models.logistic import Fit, LogisticSettings, fit_together, fold_losses, held_out_losses
 from courtcast.models.validation import mean_loss
 from courtcast.operators.features import FeatureRules, career_records, history_for, profiles_from
 from courtcast.operators.team_stats import box_totals
@@ -48,7 +48,7 @@ def unscaled_scoring_loss(data: TrainingData) -> DataFrame:
     Fitting on standardised predictors but scoring raw ones is an easy slip that raises no error.
     """
     folds = list(data.fold_games)
-    models = fit_together(data, [(LogisticSettings(), fold) for fold in folds])
+    models = fit_together(data, [Fit(held_out=fold) for fold in folds])
     scaled = held_out_losses(data, list(zip(models, folds)))
     unscaled = held_out_losses(data, [(model.without_scaling(), fold) for model, fold in zip(models, folds)])
     return small_frame(data.spark, zip(folds, scaled, unscaled), "fold int, log_loss double, unscaled_log_loss double")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from courtcast.functions.probability import CLIP_BOUND, clip, double, or_even
 from courtcast.models.data import TrainingData
-from courtcast.models.logistic import LogisticModel, LogisticSettings, fit_together
+from courtcast.models.logistic import Fit, LogisticModel, LogisticSettings, fit_together
 from courtcast.models.trees import BoostedSettings, ForestSettings, TreeModel, fit_trees
-from courtcast.schemas import PREDICTORS, ddl
+from courtcast.schemas import ddl
 from courtcast.session import concurrently
 
 MODELS = ("logistic", "forest", "boosted")
@@ -59,12 +59,17 @@ class Blend:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Three models that were fitted on the same rows."""
+    """Three models that were fitted on the same rows and predictors."""
 
     logistic: LogisticModel
     forest: TreeModel
     boosted: TreeModel
 
+    @property
+    def predictors(self) -> tuple[str, ...]:
+        """The columns that the models need for scoring."""
+        return self.logistic.predictors
+
     def score(self, rows: DataFrame, blend: Blend = Blend()) -> DataFrame:
         """Add each member's chance that the first team wins, their `blend` and the clipped `pred`."""
         for name, output in zip(MODELS, CHANCES):
@@ -78,7 +83,7 @@ class Ensemble:
         is cheaper than splitting the requests, which would look up their features twice.
         """
         complete = requests.selectExpr(
-            "id", "season", "status", *[f"coalesce({name}, 0) AS {name}" for name in PREDICTORS]
+            "id", "season", "status", *[f"coalesce({name}, 0) AS {name}" for name in self.predictors]
         )
         kept = {name: f"if(status = 'scored', {name}, NULL)" for name in (*CHANCES, "blend", "pred")}
         kept["pred"] = or_even(kept["pred"])
@@ -103,7 +108,7 @@ def fit_ensembles(
     """Fit one ensemble without each fold in `held_out`, side by side. None holds nothing out."""
     boosted = [partial(fit_trees, data, settings.boosted, fold) for fold in held_out]
     forests = [partial(fit_trees, data, settings.forest, fold) for fold in held_out]
-    logistic = partial(fit_together, data, [(settings.logistic, fold) for fold in held_out])
+    logistic = partial(fit_together, data, [Fit(settings.logistic, fold) for fold in held_out])
     *trees, logistics = concurrently(data.spark, [*boosted, *forests, logistic], data.parallel_fits)
     members = zip(logistics, trees[len(held_out) :], trees[: len(held_out)])
     return {fold: Ensemble(*models) for fold, models in zip(held_out, members)}

@@ -16,7 +16,7 @@ from courtcast import settings
 from courtcast.models import newton
 from courtcast.models.logistic import LogisticSettings
 from courtcast.operators.skew import oversized_groups
-from courtcast.operators.training import SCALES
+from courtcast.operators.training import scale_of
 from courtcast.schemas import PREDICTORS
 from courtcast.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def league_models(games: DataFrame, c: float = LogisticSettings.c) -> DataFrame:
     is_large = F.col("league_id").isin(large)
 
     def fit_league(league: pa.Table) -> pa.Table:
-        predictors = newton.predictor_matrix(league)
+        predictors = newton.predictor_matrix(league, PREDICTORS)
         deviations = np.sqrt(np.mean(predictors**2, axis=0, keepdims=True))
         scales = np.where(deviations > 0, deviations, 1.0)
         league_id = league["league_id"][0].as_py()
@@ -43,10 +43,11 @@ def league_models(games: DataFrame, c: float = LogisticSettings.c) -> DataFrame:
 
 
 def _fit_across_tasks(games: DataFrame, c: float) -> DataFrame:
-    summaries = games.groupBy("league_id").agg(F.expr("count(*)"), F.expr(f"array({', '.join(SCALES)})"))
+    deviations = F.array(*[F.expr(scale_of(name)) for name in PREDICTORS])
+    summaries = games.groupBy("league_id").agg(F.expr("count(*)"), deviations)
     leagues, sizes, scales = zip(*summaries.collect())
     models_of = {league: [index] for index, league in enumerate(leagues)}
-    sums_at = partial(newton.distributed_sums, games, "league_id", models_of)
+    sums_at = partial(newton.distributed_sums, games, PREDICTORS, "league_id", models_of)
     return games.sparkSession.createDataFrame(_fit(leagues, sizes, np.array(scales), sums_at, c), _SCHEMA)
 
 
@@ -57,9 +58,9 @@ def _fit(
     weights = newton.minimize(sums_at, 1 / scales, np.full(count, c), is_l1=np.zeros(count, dtype=bool))
     return pa.table(
         {
-            "league_id": np.repeat(leagues, newton.WIDTH),
+            "league_id": np.repeat(leagues, len(PREDICTORS)),
             "predictor": list(PREDICTORS) * count,
-            "train_rows": 2 * np.repeat(sizes, newton.WIDTH),
+            "train_rows": 2 * np.repeat(sizes, len(PREDICTORS)),
             "scale": scales.ravel(),
             "odds_ratio": np.exp(weights).ravel(),
         }

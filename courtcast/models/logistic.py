@@ -1,8 +1,9 @@
 """Logistic regression on standardised predictors."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -32,59 +33,77 @@ class LogisticModel:
 
     weights: tuple[float, ...]
     scales: tuple[float, ...]
+    predictors: tuple[str, ...] = PREDICTORS
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the chance that the first team wins, as column `output`."""
-        return rows.selectExpr("*", f"{sigmoid(self._weighted_sum(PREDICTORS))} AS {output}")
+        return rows.selectExpr("*", f"{sigmoid(self._weighted_sum(self.predictors))} AS {output}")
 
     def without_scaling(self) -> "LogisticModel":
         """The same weights applied to raw predictors: what scoring gives if it skips standardisation."""
-        return LogisticModel(self.weights, (1.0,) * len(self.scales))
+        return replace(self, scales=(1.0,) * len(self.scales))
 
     def strength(self) -> str:
         """SQL for a figure per team profile, such that a pairing's log odds are the difference of two."""
-        return self._weighted_sum([DIFFERENCES[name] for name in PREDICTORS])
+        return self._weighted_sum([DIFFERENCES[name] for name in self.predictors])
 
     def effects(self) -> list[tuple[str, float, float]]:
         """Each predictor with its scale and the factor on the odds per unit of that scale."""
-        return list(zip(PREDICTORS, self.scales, map(math.exp, self.weights)))
+        return list(zip(self.predictors, self.scales, map(math.exp, self.weights)))
 
     def _weighted_sum(self, columns: Sequence[str]) -> str:
         terms = zip(columns, self.weights, self.scales, strict=True)
         return " + ".join(f"{column} * {double(weight / scale)}" for column, weight, scale in terms)
 
 
+@dataclass(frozen=True)
+class Fit:
+    """A model to fit without the fold `held_out`, on all predictors or `only` some; the others get weight 0.
+
+    A similar model as `start` shortens the way to the same optimum.
+    """
+
+    settings: LogisticSettings = LogisticSettings()
+    held_out: int | None = None
+    only: Collection[str] | None = None
+    start: LogisticModel | None = None
+
+    def uses(self, predictor: str) -> bool:
+        """Whether the predictor may get a weight."""
+        return predictor != self.settings.left_out and (self.only is None or predictor in self.only)
+
+
 def fit_logistic(data: TrainingData, settings: LogisticSettings = LogisticSettings()) -> LogisticModel:
     """Fit one model on all training rows."""
-    return fit_together(data, [(settings, None)])[0]
+    return fit_together(data, [Fit(settings)])[0]
 
 
-def fit_together(data: TrainingData, fits: Sequence[tuple[LogisticSettings, int | None]]) -> list[LogisticModel]:
-    """Fit a model for each pair of settings and held-out fold, all in the same passes over the games."""
-    models_of = {
-        fold: [index for index, (_, held_out) in enumerate(fits) if held_out != fold] for fold in data.fold_games
-    }
-    used = np.array([[name != settings.left_out for name in PREDICTORS] for settings, _ in fits])
+def fit_together(data: TrainingData, fits: Sequence[Fit]) -> list[LogisticModel]:
+    """The model of each fit, all from the same passes over the games."""
+    width = len(data.predictors)
+    models_of = {fold: [index for index, fit in enumerate(fits) if fit.held_out != fold] for fold in data.fold_games}
+    used = np.reshape([[fit.uses(name) for name in data.predictors] for fit in fits], (-1, width))
     weights = newton.minimize(
-        lambda raw_weights: newton.distributed_sums(data.games, "fold", models_of, raw_weights),
-        factors=used.reshape(-1, newton.WIDTH) / np.array(data.scales),
-        c=np.array([settings.c for settings, _ in fits]),
-        is_l1=np.array([settings.penalty == "l1" for settings, _ in fits], dtype=bool),
+        partial(newton.distributed_sums, data.games, data.predictors, "fold", models_of),
+        factors=used / np.array(data.scales),
+        c=np.array([fit.settings.c for fit in fits]),
+        is_l1=np.array([fit.settings.penalty == "l1" for fit in fits], dtype=bool),
+        start=np.reshape([fit.start.weights if fit.start else np.zeros(width) for fit in fits], (-1, width)),
     )
-    return [LogisticModel(tuple(row), data.scales) for row in weights.tolist()]
+    return [LogisticModel(tuple(row), data.scales, data.predictors) for row in weights.tolist()]
 
 
 def held_out_losses(data: TrainingData, trials: Sequence[tuple[LogisticModel, int]]) -> list[float]:
     """The log loss of each model on the fold that it is paired with, all in one pass over the games."""
     models_of = {fold: [index for index, (_, own) in enumerate(trials) if own == fold] for fold in data.fold_games}
-    weights = np.array([np.divide(model.weights, model.scales) for model, _ in trials]).reshape(-1, newton.WIDTH)
-    sums = newton.distributed_sums(data.games, "fold", models_of, weights, max_loss=-math.log(CHANCE_FLOOR))
+    weights = np.reshape([np.divide(model.weights, model.scales) for model, _ in trials], (-1, len(data.predictors)))
+    sums = newton.distributed_sums(data.games, data.predictors, "fold", models_of, weights, -math.log(CHANCE_FLOOR))
     return [loss / data.fold_games[fold] for loss, (_, fold) in zip(sums[:, 0].tolist(), trials)]
 
 
 def fold_losses(data: TrainingData, candidates: Sequence[LogisticSettings]) -> list[dict[int, float]]:
     """For each candidate, the log loss on each fold of the model that was fitted on the other folds."""
-    fits = [(settings, fold) for settings in candidates for fold in data.fold_games]
-    trials = [(model, fold) for model, (_, fold) in zip(fit_together(data, fits), fits)]
+    fits = [Fit(settings, fold) for settings in candidates for fold in data.fold_games]
+    trials = [(model, fit.held_out) for model, fit in zip(fit_together(data, fits), fits)]
     loss_of = dict(zip(fits, held_out_losses(data, trials)))
-    return [{fold: loss_of[settings, fold] for fold in data.fold_games} for settings in candidates]
+    return [{fold: loss_of[Fit(settings, fold)] for fold in data.fold_games} for settings in candidates]

@@ -14,12 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from courtcast.schemas import PREDICTORS
-
-WIDTH = len(PREDICTORS)
-_UPPER = np.triu_indices(WIDTH)
-# A model's sums: its loss, its gradient, and the upper triangle of its curvature.
-SUMS = 1 + WIDTH + len(_UPPER[0])
+# Maps each model's weights to its sums: its loss, its gradient, and the upper triangle of its curvature.
 SumsAt = Callable[[np.ndarray], np.ndarray]
 
 # Convergence is quadratic, so after a step this small the weights are exact to about its square.
@@ -29,27 +24,29 @@ _MAX_PASSES = 200
 _CHUNK_GAMES = 1024
 
 
-def predictor_matrix(games: pa.Table | pa.RecordBatch) -> np.ndarray:
+def predictor_matrix(games: pa.Table | pa.RecordBatch, predictors: Sequence[str]) -> np.ndarray:
     """The predictors of some games as a matrix with one row per game."""
-    return np.column_stack([games[name].to_numpy() for name in PREDICTORS]).astype(float, copy=False)
+    return np.column_stack([games[name].to_numpy() for name in predictors]).astype(float, copy=False)
 
 
 def local_sums(predictors: np.ndarray, weights: np.ndarray, max_loss: float = np.inf) -> np.ndarray:
     """The sums over some games for each row of `weights`."""
-    sums = np.zeros((len(weights), SUMS))
+    sums, width = _no_sums(weights), weights.shape[1]
+    rows, columns = np.triu_indices(width)
     for start in range(0, len(predictors), _CHUNK_GAMES):
         chunk = predictors[start : start + _CHUNK_GAMES]
         margins = weights @ chunk.T
         losses = np.logaddexp(0.0, -margins)
         miss = np.exp(-margins - losses)
         sums[:, 0] += np.minimum(losses, max_loss).sum(axis=1)
-        sums[:, 1 : 1 + WIDTH] -= miss @ chunk
-        sums[:, 1 + WIDTH :] += (miss * (1 - miss)) @ (chunk[:, _UPPER[0]] * chunk[:, _UPPER[1]])
+        sums[:, 1 : 1 + width] -= miss @ chunk
+        sums[:, 1 + width :] += (miss * (1 - miss)) @ (chunk[:, rows] * chunk[:, columns])
     return sums
 
 
 def distributed_sums(
     games: DataFrame,
+    predictors: Sequence[str],
     block: str,
     models_of: Mapping[int, Sequence[int]],
     weights: np.ndarray,
@@ -58,30 +55,32 @@ def distributed_sums(
     """`local_sums` over a table in one pass. A game counts for `models_of` its value in column `block`."""
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(weights), SUMS))
+        totals = _no_sums(weights)
         for batch in batches:
-            predictors, blocks = predictor_matrix(batch), batch[block].to_numpy()
+            matrix, blocks = predictor_matrix(batch, predictors), batch[block].to_numpy()
             for value in np.unique(blocks):
                 models = list(models_of.get(value, ()))
-                totals[models] += local_sums(predictors[blocks == value], weights[models], max_loss)
+                totals[models] += local_sums(matrix[blocks == value], weights[models], max_loss)
         slots = np.flatnonzero(totals)
         yield pa.record_batch({"slot": slots, "total": totals.ravel()[slots]})
 
-    partials = games.selectExpr(block, *PREDICTORS).mapInArrow(partition_sums, "slot bigint, total double")
-    totals = np.zeros(len(weights) * SUMS)
+    partials = games.selectExpr(block, *predictors).mapInArrow(partition_sums, "slot bigint, total double")
+    totals = _no_sums(weights)
     for slot, total in partials.groupBy("slot").sum("total").collect():
-        totals[slot] = total
-    return totals.reshape(-1, SUMS)
+        totals.flat[slot] = total
+    return totals
 
 
-def minimize(sums_at: SumsAt, factors: np.ndarray, c: np.ndarray, is_l1: np.ndarray) -> np.ndarray:
+def minimize(
+    sums_at: SumsAt, factors: np.ndarray, c: np.ndarray, is_l1: np.ndarray, start: np.ndarray | float = 0.0
+) -> np.ndarray:
     """For each model, the weights that minimise its penalty plus `c` times its loss over mirrored rows.
 
     A model sees each predictor multiplied by its row of `factors`: the inverse scale, or 0 to leave the
     predictor out. `sums_at` gives the sums for weights on the raw predictors. A step that fails to lower
-    a model's objective is halved in the next pass.
+    a model's objective is halved in the next pass. A `start` near the optimum saves passes.
     """
-    best = np.zeros_like(factors)
+    best = np.full_like(factors, start)
     lowest = np.full(len(factors), np.inf)
     step = np.zeros_like(factors)
     for _ in range(_MAX_PASSES):
@@ -100,14 +99,21 @@ def minimize(sums_at: SumsAt, factors: np.ndarray, c: np.ndarray, is_l1: np.ndar
     raise ArithmeticError("logistic regression did not converge")
 
 
+def _no_sums(weights: np.ndarray) -> np.ndarray:
+    models, width = weights.shape
+    return np.zeros((models, 1 + width + width * (width + 1) // 2))
+
+
 def _unpack(sums: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    curvature = np.zeros((len(sums), WIDTH, WIDTH))
-    curvature[:, _UPPER[0], _UPPER[1]] = curvature[:, _UPPER[1], _UPPER[0]] = sums[:, 1 + WIDTH :]
-    return sums[:, 0], sums[:, 1 : 1 + WIDTH] * factors, curvature * factors[:, :, None] * factors[:, None, :]
+    width = factors.shape[1]
+    rows, columns = np.triu_indices(width)
+    curvature = np.zeros((len(sums), width, width))
+    curvature[:, rows, columns] = curvature[:, columns, rows] = sums[:, 1 + width :]
+    return sums[:, 0], sums[:, 1 : 1 + width] * factors, curvature * factors[:, :, None] * factors[:, None, :]
 
 
 def _ridge_step(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    return -np.linalg.solve(curvature + np.eye(WIDTH), (gradient + weights)[:, :, None])[:, :, 0]
+    return -np.linalg.solve(curvature + np.eye(weights.shape[1]), (gradient + weights)[:, :, None])[:, :, 0]
 
 
 def _lasso_step(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
@@ -115,7 +121,7 @@ def _lasso_step(weights: np.ndarray, gradient: np.ndarray, curvature: np.ndarray
     target = weights.copy()
     for _ in range(1000):
         before = target.copy()
-        for j in range(WIDTH):
+        for j in range(weights.shape[1]):
             own = np.maximum(curvature[:, j, j], 1e-12)
             pull = own * target[:, j] - gradient[:, j] - (curvature[:, j] * (target - weights)).sum(axis=1)
             target[:, j] = np.sign(pull) * np.maximum(np.abs(pull) - 1, 0) / own

@@ -18,7 +18,7 @@ from courtcast.models.ensemble import MODELS, Ensemble, EnsembleSettings, Model,
 from courtcast.models.logistic import LogisticModel
 from courtcast.models.trees import TreeModel
 from courtcast.operators.features import FeatureRules
-from courtcast.schemas import PREDICTORS
+from courtcast.schemas import DIFFERENCES
 from courtcast.session import concurrently
 from courtcast.sources import files
 
@@ -47,19 +47,20 @@ def save_models(
     settings: Mapping[str, Settings],
     rules: FeatureRules,
 ) -> str:
-    """Save the named models as a new version under `model_dir` and return that version's path."""
+    """Save the named models, which share their predictors, as a new version under `model_dir`; return its path."""
+    (predictors,) = {model.predictors for model in models.values()}
     version = f"{model_dir}/v{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
     def save(name: str, model: Model) -> dict:
         if isinstance(model, LogisticModel):
-            return asdict(model)
+            return {"weights": model.weights, "scales": model.scales}
         if model.fitted is not None:
             model.fitted.save(f"{version}/{name}")
         return {"has_trees": model.fitted is not None}
 
     entries = concurrently(spark, [partial(save, name, model) for name, model in models.items()])
     manifest = {
-        "predictors": PREDICTORS,
+        "predictors": predictors,
         "feature_rules": asdict(rules),
         "settings": {name: asdict(settings[name]) for name in models},
         "models": dict(zip(models, entries)),
@@ -86,13 +87,14 @@ def saved_settings(spark: SparkSession, path: str) -> EnsembleSettings:
 def load_models(spark: SparkSession, version: str) -> SavedModels:
     """Load the version at a path that `save_models` or `latest_version` returned."""
     manifest = json.loads(files.read_text(spark, f"{version}/manifest.json"))
-    if tuple(manifest["predictors"]) != PREDICTORS:
-        raise ValueError(f"{version} was trained on other predictors: {manifest['predictors']}")
+    predictors = tuple(manifest["predictors"])
+    if unknown := set(predictors) - DIFFERENCES.keys():
+        raise ValueError(f"{version} was trained on unknown predictors: {sorted(unknown)}")
 
     def load(name: str, entry: dict) -> Model:
         if name not in _TREE_CLASSES:
-            return LogisticModel(tuple(entry["weights"]), tuple(entry["scales"]))
-        return TreeModel(_TREE_CLASSES[name].load(f"{version}/{name}") if entry["has_trees"] else None)
+            return LogisticModel(tuple(entry["weights"]), tuple(entry["scales"]), predictors)
+        return TreeModel(_TREE_CLASSES[name].load(f"{version}/{name}") if entry["has_trees"] else None, predictors)
 
     models = concurrently(spark, [partial(load, name, entry) for name, entry in manifest["models"].items()])
     return SavedModels(dict(zip(manifest["models"], models)), FeatureRules(**manifest["feature_rules"]))

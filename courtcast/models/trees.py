@@ -84,10 +84,11 @@ class TreeModel:
     """A fitted MLlib ensemble. Without training rows there is none, and every chance is even."""
 
     fitted: RandomForestClassificationModel | GBTClassificationModel | None
+    predictors: tuple[str, ...] = PREDICTORS
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the chance that the first team wins, as column `output`. No predictor may be null."""
-        return self.score_vectors(with_vector(rows), output).selectExpr(*rows.columns, output)
+        return self.score_vectors(with_vector(rows, self.predictors), output).selectExpr(*rows.columns, output)
 
     def score_vectors(self, rows: DataFrame, output: str) -> DataFrame:
         """`score` for rows that have their `features` already."""
@@ -98,15 +99,15 @@ class TreeModel:
     def importances(self) -> dict[str, float]:
         """Each predictor's share of the improvement that the splits achieve on the training rows."""
         if self.fitted is None:
-            return dict.fromkeys(PREDICTORS, 0.0)
-        return dict(zip(PREDICTORS, self.fitted.featureImportances.toArray().tolist(), strict=True))
+            return dict.fromkeys(self.predictors, 0.0)
+        return dict(zip(self.predictors, self.fitted.featureImportances.toArray().tolist(), strict=True))
 
 
 def fit_trees(data: TrainingData, settings: TreeSettings, held_out: int | None = None) -> TreeModel:
     """Fit on the mirrored rows of all games outside the fold `held_out`."""
     if data.row_count(held_out) == 0:
         _LOG.warning("No training rows for %s; it will predict even chances.", settings)
-        return TreeModel(None)
+        return TreeModel(None, data.predictors)
     rows = data.labelled() if held_out is None else data.labelled().where(f"fold <> {held_out}")
     with _RUNNING_FITS.below(data.parallel_fits):
         fitted = settings.estimator().fit(rows)
@@ -114,7 +115,7 @@ def fit_trees(data: TrainingData, settings: TreeSettings, held_out: int | None =
         # The training summary refers to the session and would travel with every scoring task, which
         # fails once anything in the session has used an `Observation`.
         fitted._java_obj.setSummary(data.spark._jvm.scala.Option.empty())
-    return TreeModel(fitted)
+    return TreeModel(fitted, data.predictors)
 
 
 def fold_losses(data: TrainingData, candidates: Sequence[TreeSettings]) -> list[dict[int, float]]:

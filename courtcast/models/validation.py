@@ -12,7 +12,6 @@ from courtcast.functions.text import matchup_id
 from courtcast.models.data import TrainingData
 from courtcast.models.ensemble import CHANCES, MODELS, Ensemble, EnsembleSettings, fit_ensembles
 from courtcast.operators.games import distinct_games, with_ordered_teams
-from courtcast.operators.training import mirror
 from courtcast.schemas import GAME_KEY
 
 CLIP_PERCENTS = (1, 2, 5, 10, 15, 20)
@@ -35,9 +34,7 @@ def out_of_fold(data: TrainingData, settings: EnsembleSettings = EnsembleSetting
 
 def score_held_out(data: TrainingData, ensembles: Mapping[int, Ensemble]) -> DataFrame:
     """Score the mirrored rows of each fold with the ensemble that is given for it."""
-    scored = (
-        ensemble.score(mirror(data.games.where(f"fold = {fold}"), "fold")) for fold, ensemble in ensembles.items()
-    )
+    scored = (ensemble.score(data.mirrored().where(f"fold = {fold}")) for fold, ensemble in ensembles.items())
     return union_all(scored).selectExpr(*GAME_KEY, "result", "fold", *CHANCES, "blend", "pred")
 
 

@@ -1,42 +1,47 @@
 """Looking up both teams of a pairing, and comparing them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
 from courtcast.operators.skew import HotKeys, will_broadcast
-from courtcast.schemas import BY_TEAM, DIFFERENCES, PREDICTORS, TEAM_KEY
+from courtcast.schemas import DIFFERENCES
 
 WINNER_AND_LOSER = ("w_team_id", "l_team_id")
 FIRST_AND_SECOND = ("t1", "t2")
 
-ALL_PREDICTORS_KNOWN = " AND ".join(f"{name} IS NOT NULL" for name in PREDICTORS)
 
-
-def hot_teams(pairs: DataFrame, team_columns: tuple[str, str]) -> HotKeys:
-    """The team seasons that take part in a large share of `pairs`, on either side."""
-    teams = pairs.selectExpr("season", f"stack(2, {', '.join(team_columns)}) AS team_id")
-    return HotKeys.find(teams, BY_TEAM)
+def hot_teams(pairs: DataFrame, team_columns: tuple[str, str], period: Sequence[str] = ("season",)) -> HotKeys:
+    """The teams that take part in a large share of `pairs` within one `period`, on either side."""
+    teams = pairs.selectExpr(*period, f"stack(2, {', '.join(team_columns)}) AS team_id")
+    return HotKeys.find(teams, ["team_id", *period])
 
 
 def with_both_teams(
-    pairs: DataFrame, teams: DataFrame, team_columns: tuple[str, str], hot: HotKeys | None = None
+    pairs: DataFrame,
+    teams: DataFrame,
+    team_columns: tuple[str, str],
+    hot: HotKeys | None = None,
+    period: Sequence[str] = ("season",),
 ) -> DataFrame:
-    """Add the columns of `teams`, which has one row per season and team, for both sides of each pair.
+    """Add the columns of `teams`, which has one row per `period` and team, for both sides of each pair.
 
     They are prefixed with `t1_` and `t2_`, and null for a team that `teams` lacks.
     """
     if hot is None:
-        hot = HotKeys() if will_broadcast(teams) else hot_teams(pairs, team_columns)
-    values = [name for name in teams.columns if name not in TEAM_KEY]
+        hot = HotKeys() if will_broadcast(teams) else hot_teams(pairs, team_columns, period)
+    values = [name for name in teams.columns if name not in ("team_id", *period)]
     for prefix, column in zip(FIRST_AND_SECOND, team_columns):
-        side = teams.selectExpr(
-            "season", f"team_id AS {column}", *[f"{name} AS {prefix}_{name}" for name in values]
-        )
-        pairs = hot.join(pairs, side, [column, "season"], "left")
+        side = teams.selectExpr(*period, f"team_id AS {column}", *[f"{name} AS {prefix}_{name}" for name in values])
+        pairs = hot.join(pairs, side, [column, *period], "left")
     return pairs
 
 
 def differences(names: Iterable[str]) -> list[str]:
     """SQL for the named differences, first team minus second, over the output of `with_both_teams`."""
     return [f"t1_{DIFFERENCES[name]} - t2_{DIFFERENCES[name]} AS {name}" for name in names]
+
+
+def all_known(names: Iterable[str]) -> str:
+    """SQL condition: none of the named columns is null."""
+    return " AND ".join(f"{name} IS NOT NULL" for name in names)

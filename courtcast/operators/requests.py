@@ -1,6 +1,7 @@
 """Requests for predictions: decoding their ids and giving them predictors."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from courtcast import settings
 from courtcast.functions.text import MATCHUP_ID_PARTS, is_matchup_id, matchup_id, matchup_id_parts
 from courtcast.operators.entrants import seeded_field
 from courtcast.operators.games import in_seasons
-from courtcast.operators.pairs import ALL_PREDICTORS_KNOWN, FIRST_AND_SECOND, differences, with_both_teams
+from courtcast.operators.pairs import FIRST_AND_SECOND, all_known, differences, with_both_teams
 from courtcast.operators.skew import skew_join, will_broadcast
 from courtcast.schemas import PREDICTORS
 
-_UNSEEDABLE = "WHEN NOT is_valid THEN 'bad_id' WHEN seed_diff IS NULL THEN 'unseeded'"
+_BAD_ID = "WHEN NOT is_valid THEN 'bad_id'"
+_UNSEEDED = "WHEN seed_diff IS NULL THEN 'unseeded'"
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -40,27 +42,29 @@ def seed_gaps(requests: DataFrame, entrants: DataFrame) -> DataFrame:
     pairs = with_both_teams(decode_requests(requests), seeded_field(entrants), FIRST_AND_SECOND)
     return pairs.selectExpr("*", *differences(["seed_diff"])).selectExpr(
         "id",
-        f"CASE {_UNSEEDABLE} ELSE 'ok' END AS status",
+        f"CASE {_BAD_ID} {_UNSEEDED} ELSE 'ok' END AS status",
         "t1_seed_int AS t1_seed",
         "t2_seed_int AS t2_seed",
         "seed_diff",
     )
 
 
-def request_predictors(requests: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each distinct request with its predictors, first team minus second, in the id's own season.
+def request_predictors(requests: DataFrame, profiles: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
+    """Each distinct request with its `predictors`, first team minus second, in the id's own season.
 
-    `status` is the first that applies of 'bad_id', 'unseeded', 'no_features' and 'scored'. `has_features`
-    says whether both teams are in the feature table; single predictors may be null even then.
+    `status` is the first that applies of 'bad_id', 'unseeded', 'no_features' and 'scored'; seeds are needed
+    only if they are a predictor. `has_features` says whether both teams are in the feature table; single
+    predictors may be null even then.
     """
     pairs = with_both_teams(decode_requests(requests), profiles, FIRST_AND_SECOND).selectExpr(
         "id",
         "is_valid",
         *MATCHUP_ID_PARTS,
         "t1_has_features AND t2_has_features AS has_features",
-        *differences(PREDICTORS),
+        *differences(predictors),
     )
-    status = f"CASE {_UNSEEDABLE} WHEN {ALL_PREDICTORS_KNOWN} THEN 'scored' ELSE 'no_features' END"
+    unseeded = _UNSEEDED if "seed_diff" in predictors else ""
+    status = f"CASE {_BAD_ID} {unseeded} WHEN {all_known(predictors)} THEN 'scored' ELSE 'no_features' END"
     return pairs.selectExpr("* EXCEPT (is_valid)", f"{status} AS status")
 
 

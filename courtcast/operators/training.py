@@ -9,16 +9,12 @@ from courtcast.functions.probability import double
 from courtcast.operators.entrants import seeded_field
 from courtcast.operators.games import distinct_games, in_seasons
 from courtcast.operators.ordering import with_position
-from courtcast.operators.pairs import ALL_PREDICTORS_KNOWN, WINNER_AND_LOSER, differences, with_both_teams
+from courtcast.operators.pairs import WINNER_AND_LOSER, all_known, differences, with_both_teams
 from courtcast.schemas import DIFFERENCES, GAME_KEY, PREDICTORS
 from courtcast.settings import TRAINING_SEASONS
 
 FOLDS = 5
 
-# Each predictor's scale as an aggregate over games: its population deviation, or 1 if it is constant.
-# Mirroring makes every mean zero, so the deviation is the root mean square.
-SCALES = tuple(f"coalesce(nullif(sqrt(avg(double({name}) * {name})), 0D), 1D)" for name in PREDICTORS)
-
 Seasons = Iterable[int] | None
 
 
@@ -44,24 +40,37 @@ def game_differences(
     )
 
 
-def training_games(tourney_games: DataFrame, profiles: DataFrame, seasons: Seasons = TRAINING_SEASONS) -> DataFrame:
-    """The games whose twelve predictors are all known, one row each, seen from the winner's side."""
+def training_games(
+    tourney_games: DataFrame,
+    profiles: DataFrame,
+    seasons: Seasons = TRAINING_SEASONS,
+    predictors: Sequence[str] = PREDICTORS,
+) -> DataFrame:
+    """The games whose `predictors` are all known, one row each, seen from the winner's side."""
     games = game_differences(tourney_games, profiles, seasons)
-    return games.where(ALL_PREDICTORS_KNOWN).selectExpr(*GAME_KEY, "day_num", "league_id", *PREDICTORS)
+    return games.where(all_known(predictors)).selectExpr(*GAME_KEY, "day_num", "league_id", *predictors)
 
 
-def mirror(games: DataFrame, *carried: str) -> DataFrame:
+def mirror(games: DataFrame, *carried: str, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
     """Two rows per game: `result` 1 with its predictors, and `result` 0 with them negated.
 
     Adding to and subtracting from zero, unlike negating, never gives a negative zero.
     """
-    signed = [f"if(result = 1, 0 + {name}, 0 - {name}) AS {name}" for name in PREDICTORS]
+    signed = [f"if(result = 1, 0 + {name}, 0 - {name}) AS {name}" for name in predictors]
     return games.selectExpr("*", "explode(array(1, 0)) AS result").selectExpr(*GAME_KEY, "result", *carried, *signed)
 
 
-def count_and_scales(games: DataFrame) -> tuple[int, tuple[float, ...]]:
-    """The number of games, and the `SCALES` of their predictors."""
-    count, *scales = games.selectExpr("count(*)", *SCALES).collect()[0]
+def scale_of(predictor: str) -> str:
+    """SQL aggregate over games for a predictor's population deviation, or 1 if it is constant.
+
+    Mirroring makes every mean zero, so the deviation is the root mean square.
+    """
+    return f"coalesce(nullif(sqrt(avg(double({predictor}) * {predictor})), 0D), 1D)"
+
+
+def count_and_scales(games: DataFrame, predictors: Sequence[str] = PREDICTORS) -> tuple[int, tuple[float, ...]]:
+    """The number of games, and the `scale_of` each of their predictors."""
+    count, *scales = games.selectExpr("count(*)", *map(scale_of, predictors)).collect()[0]
     return count, tuple(scales)
 
 
@@ -99,7 +108,7 @@ def feature_coverage(
         "no_coach": "NOT (t1_has_coach AND t2_has_coach)",
         "no_coach_rate": "coach_reg_win_rate_diff IS NULL",
         "no_stats": "NOT (t1_has_features AND t2_has_features)",
-        "null_predictor": f"NOT ({ALL_PREDICTORS_KNOWN})",
+        "null_predictor": f"NOT ({all_known(PREDICTORS)})",
         "used": "true",
     }
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in reasons.items())

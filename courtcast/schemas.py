@@ -1,6 +1,6 @@
 """Names and types of the input tables, and the column families that are derived from them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 # Box-score counts: field goals, threes and free throws (made, attempted), offensive and defensive
 # rebounds, assists, turnovers, steals, blocks and fouls.
@@ -12,9 +12,10 @@ SHOOTING_RATIOS = {"fgr": ("fgm", "fga"), "fgr3": ("fgm3", "fga3"), "ftr": ("ftm
 # Each per-game rate with the count it averages.
 PER_GAME_RATES = {f"{stat}r": stat for stat in ("or", "dr", "ast", "to", "stl", "blk", "pf")}
 COACH_RATES = ("coach_reg_win_rate", "coach_tour_win_rate")
-RATES = (*COACH_RATES, *SHOOTING_RATIOS, *PER_GAME_RATES)
+BOX_RATES = (*SHOOTING_RATIOS, *PER_GAME_RATES)
+RATES = (*COACH_RATES, *BOX_RATES)
 
-# Each pairwise difference with the team column it compares. The models use all but free throws.
+# Each pairwise difference with the team column it compares. By default the models use all but free throws.
 DIFFERENCES = {"seed_diff": "seed_int", **{f"{rate}_diff": rate for rate in RATES}}
 PREDICTORS = tuple(name for name in DIFFERENCES if name != "ftr_diff")
 
@@ -67,3 +68,11 @@ RUN_INPUTS = ("entrants", "coach_stints", "regular_games", "box_scores", "tourne
 def ddl(columns: Mapping[str, str]) -> str:
     """Render a mapping of column name to type as a Spark schema string."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def predictor_list(names: Iterable[str]) -> tuple[str, ...]:
+    """The named `DIFFERENCES`, each once and in column order. Raises for an unknown name or for none at all."""
+    chosen = set(names)
+    if not chosen or chosen - DIFFERENCES.keys():
+        raise ValueError(f"need one or more of the predictors {list(DIFFERENCES)}, not {sorted(chosen)}")
+    return tuple(name for name in DIFFERENCES if name in chosen)

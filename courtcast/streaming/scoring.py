@@ -38,7 +38,8 @@ def follow_requests(
     @scratch_scope()
     def answer_batch(new_ids: DataFrame, batch_id: int) -> None:
         # Looking for hot teams reads the ids a second time, which must not run the deduplication again.
-        table.upsert(saved.ensemble.answer(request_predictors(materialize(new_ids), profiles)), batch_id)
+        pairs = request_predictors(materialize(new_ids), profiles, saved.ensemble.predictors)
+        table.upsert(saved.ensemble.answer(pairs), batch_id)
 
     first_seen = first_arrivals(requests.select("id"), "id")
     return Follower([start_query(first_seen, answer_batch, f"{folder}/checkpoint", interval)], table)

@@ -129,7 +129,7 @@ def test_league_models_within_a_task_and_across_tasks(spark, odd_dir, rows, max_
 @pytest.mark.parametrize("seed", range(5))
 def test_solver_reaches_the_optimum_on_separable_collinear_and_outlying_rows(games, seed):
     rng = np.random.default_rng(seed)
-    predictors = rng.standard_cauchy((games, newton.WIDTH))
+    predictors = rng.standard_cauchy((games, len(PREDICTORS)))
     predictors[:, 0] = np.abs(predictors[:, 0])
     predictors[:, 1] = predictors[:, 2]
     predictors[:, 3] = 0
