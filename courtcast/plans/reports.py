@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators import adjusted_scoring as adjustment
-from courtcast.operators import coach_reports, elo, opponents, quality, seed_baseline, sketches
+from courtcast.operators import coach_names, coach_reports, elo, opponents, quality, seed_baseline, sketches
 from courtcast.operators.coaches import coach_records
 from courtcast.operators.entrants import prior_entries, rank_entries, summarize_entries
 from courtcast.operators.games import in_seasons
@@ -42,6 +42,11 @@ def coach_underperformers(spark: SparkSession, data_dir: str) -> DataFrame:
     return coach_reports.underperformers(_coach_records(spark, data_dir))
 
 
+def reconcile_coach_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coach name with its other spellings, their pooled win rate, and the seasons that betray namesakes."""
+    return coach_names.reconcile_names(*read_tables(spark, data_dir, "coach_stints", "regular_games"))
+
+
 def seed_pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each seed has upset each better seed, over all past tournaments."""
     tables = read_tables(spark, data_dir, "entrants", "tourney_games")

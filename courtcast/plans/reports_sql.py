@@ -6,7 +6,9 @@ from courtcast.plans.features_sql import (
     COACH_TOURNEY_RATE_SQL,
     ENTRANT_COACHES_SQL,
     FIELD_SQL,
+    REGULAR_CREDITS_SQL,
     SEED_NUMBERS_SQL,
+    STINTS_SQL,
     TOURNEY_GAMES_SQL,
 )
 
@@ -53,6 +55,24 @@ WHERE proven AND gap > 0
 QUALIFY place <= 10
 """
 
+RECONCILE_COACH_NAMES_SQL = f"""
+WITH named AS (
+    SELECT *, nfc_normalize(lower(trim(coach_name, ' '))) AS plain FROM ({STINTS_SQL}) WHERE coach_name IS NOT NULL
+), records AS (
+    SELECT coach_name, count(*) FILTER (won) AS won, count(*) FILTER (NOT won) AS lost
+    FROM ({REGULAR_CREDITS_SQL}) GROUP BY coach_name
+), shared AS (
+    SELECT plain, season FROM named WHERE last_day_num = 154 GROUP BY ALL HAVING count(DISTINCT team_id) > 1
+)
+SELECT coach_name, stints, count(*) OVER alike AS spellings,
+       first(coach_name) OVER (PARTITION BY plain ORDER BY stints DESC, coach_name) AS main_name,
+       coalesce(won, 0) AS wins, coalesce(lost, 0) AS losses,
+       sum(won) OVER alike / sum(won + lost) OVER alike AS merged_win_rate,
+       (SELECT count(*) FROM shared WHERE shared.plain = exact.plain) AS shared_seasons
+FROM (SELECT coach_name, plain, count(*) AS stints FROM named GROUP BY ALL) exact LEFT JOIN records USING (coach_name)
+WINDOW alike AS (PARTITION BY plain)
+"""
+
 SEED_PAIR_HISTORY_SQL = f"""
 WITH seeds AS ({SEED_NUMBERS_SQL})
 SELECT least(winner.seed_int, loser.seed_int) AS better_seed,

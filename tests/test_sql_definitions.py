@@ -51,6 +51,7 @@ DEFINITIONS = {
     reports.coach_rate_comparison: reports_sql.COACH_RATE_COMPARISON_SQL,
     reports.coach_rate_correlation: reports_sql.COACH_RATE_CORRELATION_SQL,
     reports.coach_underperformers: reports_sql.COACH_UNDERPERFORMERS_SQL,
+    reports.reconcile_coach_names: reports_sql.RECONCILE_COACH_NAMES_SQL,
     reports.seed_pair_history: reports_sql.SEED_PAIR_HISTORY_SQL,
     reports.seed_baseline_log_loss: reports_sql.SEED_BASELINE_LOG_LOSS_SQL,
     reports.matchup_history: reports_sql.MATCHUP_HISTORY_SQL,
