@@ -25,6 +25,11 @@ def shooting_ratios() -> list[str]:
     ]
 
 
+def per_game_rates() -> list[str]:
+    """SQL for the seven per-game rates of the `total_` columns, null without games."""
+    return [f"try_divide(total_{stat}, game_played) AS {rate}" for rate, stat in PER_GAME_RATES.items()]
+
+
 def box_totals(entrants: DataFrame, box_scores: DataFrame) -> DataFrame:
     """Each entrant with its seed, its sums over wins (`w_`) and losses (`l_`), and `field_losses`.
 
@@ -69,11 +74,7 @@ def entrant_stats(totals: DataFrame, losses: LossRule = "vs_field") -> DataFrame
         *[f"coalesce(w_{stat}, 0) + if({lost} > 0, coalesce(l_{stat}, 0), 0) AS total_{stat}" for stat in STATS],
         f"coalesce(w_games, 0) + {lost} AS game_played",
     )
-    return summed.selectExpr(
-        "*",
-        *shooting_ratios(),
-        *[f"try_divide(total_{stat}, game_played) AS {rate}" for rate, stat in PER_GAME_RATES.items()],
-    )
+    return summed.selectExpr("*", *shooting_ratios(), *per_game_rates())
 
 
 def team_season_stats(entrants: DataFrame, box_scores: DataFrame, losses: LossRule = "vs_field") -> DataFrame:

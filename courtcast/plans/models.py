@@ -9,6 +9,7 @@ from courtcast.models import diagnostics
 from courtcast.models.data import TrainingData
 from courtcast.models.leagues import league_models
 from courtcast.models.logistic import fit_logistic
+from courtcast.models.regular_season import forecast_games
 from courtcast.models.trees import BoostedSettings, ForestSettings, TreeSettings, fit_trees
 from courtcast.operators import bracket
 from courtcast.operators.features import team_profiles
@@ -97,3 +98,8 @@ def bracket_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_logistic(TrainingData.prepare(training_games(history.tourney_games, profiles)))
     teams = in_seasons(profiles, [TARGET_SEASON]).selectExpr("*", f"{model.strength()} AS strength")
     return bracket.bracket_odds(teams).drop("season")
+
+
+def forecast_regular_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each regular game's winner had beforehand, by both teams' rates up to the day before."""
+    return forecast_games(read_table(spark, data_dir, "box_scores"))
