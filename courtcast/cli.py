@@ -9,11 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast import settings
-from courtcast.jobs import exploration, ingestion, maintenance, prediction, training
+from courtcast.jobs import exploration, ingestion, maintenance, prediction, training, tuning
 from courtcast.models.ensemble import MODELS, Blend, EnsembleSettings
 from courtcast.models.registry import saved_settings
 from courtcast.operators.features import FeatureRules
 from courtcast.plans import datasets, evaluation, features, models, reports, streams, workflows
+from courtcast.schemas import DIFFERENCES, PREDICTORS
 from courtcast.session import build_session
 from courtcast.sources.files import replace_table
 from courtcast.sources.inputs import read_history, read_table
@@ -51,6 +52,9 @@ _ARGUMENTS = {
     "--season": {"type": int, "default": settings.TARGET_SEASON},
     "--seasons": {"type": season_list, "required": True, "help": "for example 2003-2010,2014"},
     "--train-on": {"type": season_list, "default": settings.TRAINING_SEASONS, "metavar": "SEASONS"},
+    "--backtest-on": {"type": season_list, "default": settings.BACKTEST_SEASONS, "metavar": "SEASONS"},
+    "--predictors": {"nargs": "+", "choices": DIFFERENCES, "metavar": "NAME", "help": "use just these: %(choices)s"},
+    "--candidates": {"nargs": "+", "choices": DIFFERENCES, "default": tuple(DIFFERENCES), "metavar": "NAME"},
     "--redo": {"action": "store_true", "help": "rebuild the seasons even if they are finished"},
     "--interval": {"help": "keep running with a batch every so often, for example '5 minutes'"},
     "--batch-files": {"type": int, "help": "most files in a micro-batch, in place of --batch-bytes"},
@@ -125,10 +129,18 @@ def _predict(spark, args):
     ).report
 
 
-@_command(f"train input models --train-on {_SETTINGS} {_RULES}")
+@_command(f"train input models --train-on --predictors {_SETTINGS} {_RULES}")
 def _train(spark, args):
     """cross-validate, refit and save the three models"""
-    return training.train_models(spark, args.input, args.models, seasons=args.train_on, **_fitting(spark, args))
+    options = _fitting(spark, args) | {"predictors": args.predictors or PREDICTORS}
+    return training.train_models(spark, args.input, args.models, seasons=args.train_on, **options)
+
+
+@_command(f"select input models --train-on --candidates --predictors {_SETTINGS} {_RULES}")
+def _select(spark, args):
+    """choose predictors by cross-validated log loss, and save the three models trained on them"""
+    options = _fitting(spark, args) | {"candidates": args.candidates, "fixed": args.predictors}
+    return training.select_predictors(spark, args.input, args.models, seasons=args.train_on, **options)
 
 
 @_command(f"search model input models --train-on --grids {_RULES}")
@@ -143,6 +155,15 @@ def _tune(spark, args):
     return training.tune_models(spark, args.input, args.models, **_searching(args))
 
 
+@_command(f"tune-predict input output --train-on --backtest-on --grids --tuned {_RULES}")
+def _tune_predict(spark, args):
+    """search settings, backtest them against the defaults and write one prediction file with the better ones"""
+    tuned = saved_settings(spark, args.tuned) if args.tuned else None
+    return tuning.tune_and_predict(
+        spark, args.input, args.output, tuned=tuned, backtest_seasons=args.backtest_on, **_searching(args)
+    )
+
+
 @_command(f"score requests input models output {_SCORING}")
 def _score(spark, args):
     """answer a request file with the newest saved models"""

@@ -15,6 +15,8 @@ from courtcast.operators.games import distinct_games, with_ordered_teams
 from courtcast.schemas import GAME_KEY
 
 CLIP_PERCENTS = (1, 2, 5, 10, 15, 20)
+# Each loss of a backtest with the chance that it judges.
+BACKTEST_LOSSES = {f"{name}_log_loss": chance for name, chance in zip([*MODELS, "blend"], [*CHANCES, "pred"])}
 
 
 def mean_loss(fold_losses: Mapping[int, float]) -> float | None:
@@ -88,19 +90,22 @@ def calibration_table(held_out: DataFrame) -> DataFrame:
     )
 
 
-def backtest_log_loss(predictions: DataFrame, tourney_games: DataFrame) -> DataFrame:
-    """Per season, the log losses of the scored `predictions` whose games were actually played."""
+def with_results(requests: DataFrame, tourney_games: DataFrame) -> DataFrame:
+    """The scored `requests` once for each game that they name, with its `season` and the first team's `result`."""
     played = with_ordered_teams(distinct_games(tourney_games)).selectExpr(
         f"{matchup_id('season', 'low_team_id', 'high_team_id')} AS id",
         "season",
-        "w_team_id = low_team_id AS first_won",
-    )
-    judged = dict(zip(MODELS, CHANCES)) | {"blend": "pred"}
-    return (
-        played.join(predictions.where("status = 'scored'").select("id", *judged.values()), "id")
-        .groupBy("season")
-        .agg(
-            F.expr("count(*) AS games"),
-            *[F.expr(f"avg({log_loss(chance, 'first_won')}) AS {name}_log_loss") for name, chance in judged.items()],
-        )
+        "int(w_team_id = low_team_id) AS result",
     )
+    return played.join(requests.where("status = 'scored'").drop("season"), "id")
+
+
+def backtest_losses(answers: DataFrame, *by: str) -> DataFrame:
+    """The number of `games` and the `BACKTEST_LOSSES` of answers that have their `result`."""
+    losses = [F.expr(f"avg({log_loss(chance)}) AS {name}") for name, chance in BACKTEST_LOSSES.items()]
+    return answers.groupBy(*by).agg(F.expr("count(*) AS games"), *losses)
+
+
+def backtest_log_loss(predictions: DataFrame, tourney_games: DataFrame) -> DataFrame:
+    """Per season, the log losses of the scored `predictions` whose games were actually played."""
+    return backtest_losses(with_results(predictions, tourney_games), "season")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.jobs import exploration, ingestion, maintenance, prediction, training
+from courtcast.jobs import exploration, ingestion, maintenance, prediction, training, tuning
 from courtcast.models import validation
 from courtcast.models.ensemble import scored_or_prior
 from courtcast.operators.games import in_seasons
@@ -23,6 +23,16 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_models(spark, data_dir, scratch_path(spark, "models"))
 
 
+def select_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose among all thirteen differences by five-fold log loss, train on the choice and report each step."""
+    return training.select_predictors(spark, data_dir, scratch_path(spark, "models"))
+
+
+def tune_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backtests of the default and the searched settings, of which the better wrote the prediction file."""
+    return tuning.tune_and_predict(spark, data_dir, scratch_path(spark, "predictions.csv")).drop(*tuning.CV_LOSSES)
+
+
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the three models, then answer the current and the past requests from the saved copy."""
     model_dir, output_path = scratch_path(spark, "models"), scratch_path(spark, "predictions")

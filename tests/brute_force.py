@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 
-from courtcast.plans.datasets_sql import CV_FOLDS_SQL, TRAINING_SET_SQL
+from courtcast.plans.datasets_sql import CV_FOLDS_SQL, GAME_FEATURE_DIFFS_SQL, TRAINING_SET_SQL
 from courtcast.schemas import PREDICTORS
 from tests.support import run_sql
 
@@ -26,6 +26,19 @@ def training_rows(folder: str, swaps: dict[str, str] | None = None) -> pd.DataFr
     return run_sql(folder, sql).to_pandas()
 
 
+def folded_differences(folder: str, names, before: float = math.inf) -> pd.DataFrame:
+    """The mirrored games before some season whose named differences are all known, in five folds of their own."""
+    sql = f"""SELECT * FROM ({GAME_FEATURE_DIFFS_SQL})
+              JOIN (SELECT DISTINCT season, day_num, w_team_id, l_team_id FROM tourney_games)
+                   USING (season, w_team_id, l_team_id)
+              ORDER BY season, day_num, w_team_id, l_team_id"""
+    games = run_sql(folder, sql).to_pandas().dropna(subset=list(names))
+    games = games[games["season"] < before]
+    sizes = [len(part) for part in np.array_split(np.arange(len(games)), 5)]
+    games = games.assign(fold=np.repeat(range(5), sizes), result=1)
+    return pd.concat([games, games.assign(result=0, **{name: -games[name] for name in names})], ignore_index=True)
+
+
 def scales(rows: pd.DataFrame) -> np.ndarray:
     return rows[COLUMNS].std(ddof=0).replace(0.0, 1.0).to_numpy()
 
