@@ -15,11 +15,12 @@ from courtcast.llm.arrays import PORTION_BYTES
 from courtcast.llm.chat_template import PART_SCHEMA, Flattener, Text, TokenCosts, read_turns, typed_part, unescape
 from courtcast.llm.tokens import ID_BYTES, Encoder, load_encoder, ship_tokenizer
 
-_SEGMENT = """conv_id bigint, block bigint, segment int, n_turns bigint, formatted string, formatted_chars bigint,
-              n_tokens bigint, loss_spans array<struct<start bigint, end bigint>>,
+_SEGMENT = """conv_id bigint, block bigint, segment int, is_whole boolean, n_turns bigint, formatted string,
+              formatted_chars bigint, n_tokens bigint, loss_spans array<struct<start bigint, end bigint>>,
               attachments array<struct<kind string, uri string, start bigint, first_token bigint, tokens bigint>>"""
 _DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
               formatted_chars bigint, n_tokens bigint, n_attachments bigint"""
+_SEGMENT_OR_DIGESTS = f"{_SEGMENT}, turns_sha256 string, loss_chars bigint, loss_sha256 string"
 _ROWS_AT_ONCE = 256
 
 
@@ -41,8 +42,8 @@ def format_conversations(turns: DataFrame, tokenizer: str, settings: ChatSetting
     """Format rows of `conv_id`, `turn`, `role` and `text`, `parts` (an array of `PART_SCHEMA`) or both.
 
     Returns `formatted`, its `loss_spans`, its `attachments` in order, and `n_tokens` by the `tokenizer` file with
-    all placeholders expanded. An ordinary conversation is one row. A huge one is the concatenation of its
-    rows by `block` (null last) and `segment`.
+    all placeholders expanded. An ordinary conversation is one row, which `is_whole`. Any other is the
+    concatenation of its rows by `block` (null last) and `segment`.
 
     Turns are ordered by number, null last, and ties by role and content. Repeated rows are repeated turns.
     A null role or text is empty, a null part is skipped, and rows without a `conv_id` are one conversation.
@@ -52,9 +53,10 @@ def format_conversations(turns: DataFrame, tokenizer: str, settings: ChatSetting
 
     def segments(rows: Iterator[dict]) -> Iterator[dict]:
         encode = load_encoder(definition.value)
-        for (conv_id, block), own in groupby(rows, itemgetter("conv_id", "block")):
-            for segment, flat in enumerate(_flatten(own, encode, settings)):
-                place = {"conv_id": conv_id, "block": block, "segment": segment}
+        for (conv_id, block, is_only_block), own in groupby(rows, itemgetter("conv_id", "block", "is_only_block")):
+            for segment, (flat, is_last) in enumerate(_flatten(own, encode, settings)):
+                is_whole = is_only_block and is_last and segment == 0
+                place = {"conv_id": conv_id, "block": block, "segment": segment, "is_whole": is_whole}
                 yield place | vars(flat) | {"formatted": "".join(flat.pieces), "formatted_chars": flat.n_chars}
 
     rows = turns.selectExpr(
@@ -66,40 +68,58 @@ def format_conversations(turns: DataFrame, tokenizer: str, settings: ChatSetting
         "parts" if _has_parts(turns) else f"CAST(NULL AS array<{PART_SCHEMA}>) AS parts",
     )
     order = [rows[name].asc_nulls_last() for name in rows.columns]
-    return _stream(rows.repartition("conv_id", "block").sortWithinPartitions(*order), segments, _SEGMENT)
+    return _stream(_by_block(rows).sortWithinPartitions(*order), segments, _SEGMENT)
 
 
 def digest_conversations(segments: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give digests of their turns and of the text under the loss mask.
 
-    Compared with digests of the input, these prove that formatting lost nothing. A digest is sequential, so
-    the segments of a conversation pass through one task, but only one of them is in memory at a time.
+    Compared with digests of the input, these prove that formatting lost nothing. A whole conversation is read
+    where it lies, so its text is not shuffled. A digest is sequential, so the segments of any other pass through
+    one task, but only one of them is in memory at a time.
     """
 
-    def digests(rows: Iterator[dict]) -> Iterator[dict]:
-        for conv_id, own in groupby(rows, itemgetter("conv_id")):
-            yield {"conv_id": conv_id} | _digest(own)
+    def read_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield {"conv_id": row["conv_id"], "is_whole": True, **_digest([row])} if row["is_whole"] else row
 
-    order = [segments[name].asc_nulls_last() for name in ("conv_id", "block", "segment")]
-    return _stream(segments.repartition("conv_id").sortWithinPartitions(*order), digests, _DIGESTS)
+    def read_others(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, is_whole), own in groupby(rows, itemgetter("conv_id", "is_whole")):
+            yield from own if is_whole else [{"conv_id": conv_id, **_digest(own)}]
+
+    partly_read = _stream(segments, read_whole, _SEGMENT_OR_DIGESTS)
+    order = [partly_read[name].asc_nulls_last() for name in ("conv_id", "block", "segment")]
+    return _stream(partly_read.repartition("conv_id").sortWithinPartitions(*order), read_others, _DIGESTS)
+
+
+def _by_block(rows: DataFrame) -> DataFrame:
+    """Gather each block in one partition, and tell a first block whether it is its conversation's only one."""
+    later = rows.where("block IS DISTINCT FROM 0").select("conv_id").distinct()
+    # As the output of a generator, the 0 stays a join key, so the join needs no second shuffle of the turns.
+    continued = later.selectExpr("conv_id", "stack(1, 0L) AS block", "true AS continues")
+    marked = rows.repartition("conv_id", "block").join(continued, ["conv_id", "block"], "left")
+    is_only_block = "block <=> 0 AND conv_id IS NOT NULL AND continues IS NULL"
+    return marked.selectExpr(*rows.columns, f"{is_only_block} AS is_only_block")
 
 
 def _has_parts(turns: DataFrame) -> bool:
     return dict(turns.dtypes).get("parts", "").startswith("array<struct<")
 
 
-def _flatten(turns: Iterable[dict], encode: Encoder, settings: ChatSettings) -> Iterator[Flattener]:
+def _flatten(turns: Iterable[dict], encode: Encoder, settings: ChatSettings) -> Iterator[tuple[Flattener, bool]]:
+    """The segments of one block, each with whether it is the last."""
+
     def count_tokens(text: str) -> int:
         return len(encode(text.encode())) // ID_BYTES
 
     flat = Flattener(count_tokens, settings.costs)
     for turn in turns:
         if flat.n_chars >= settings.segment_chars:
-            yield flat
+            yield flat, False
             flat = Flattener(count_tokens, settings.costs)
         parts = [Text(turn["text"]), *[typed_part(fields) for fields in turn["parts"] or [] if fields]]
         flat.add_turn(turn["role"], parts, turn["role"] in settings.learnt_roles)
-    yield flat
+    yield flat, True
 
 
 def _digest(segments: Iterable[dict]) -> dict:
