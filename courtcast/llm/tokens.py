@@ -18,6 +18,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 Encoder = Callable[[bytes], bytes]
 
 _MAX_REMEMBERED_WORDS = 600_000
+# Longer words, such as whole paragraphs of a script without spaces, would fill the memory and seldom recur.
+_MAX_REMEMBERED_BYTES = 64
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _LETTERS_THEN_MARKS = re.compile(f"({_LETTER}+)([!-@]*)")
 # Made-up text on which a tokenizer must prove that it treats words separately.
@@ -86,5 +88,6 @@ class _WordIds(dict):
             ids = self[match[1].encode()] + self[match[2].encode()]
         else:
             ids = pack_ids([token.id for token in self._model.tokenize(match[1].translate(self._spelling))])
-        self[word] = ids
+        if len(word) <= _MAX_REMEMBERED_BYTES:
+            self[word] = ids
         return ids

@@ -101,3 +101,11 @@ def test_impossible_lengths_get_no_place_and_other_columns_survive(spark):
 
 def test_no_documents(no_docs, tokenizer):
     assert rows_of(pack_pieces(cut_pieces(no_docs, tokenizer, 1))) == []
+
+
+def test_text_without_spaces_is_encoded_but_not_remembered(tokenizer):
+    plain = Tokenizer.from_file(tokenizer)
+    encode, text = load_encoder(plain.to_str()), f"short {'日本語' * 400}"
+    assert encode(text.encode()) == pack_ids(plain.encode(text, add_special_tokens=False).ids)
+    remembered = encode.__self__
+    assert b"short" in remembered and max(map(len, remembered)) <= tokens._MAX_REMEMBERED_BYTES
