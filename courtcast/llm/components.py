@@ -8,16 +8,16 @@ from courtcast.operators.skew import skew_join
 from courtcast.sources.scratch import materialize
 
 
-def local_roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each of `count` nodes, the smallest node that the links from `first` to `second` connect it with."""
-    roots = np.arange(count)
-    while len(first):
+def connect(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+    """Add the links from `first` to `second` to `roots`, which gives each node the smallest that it is connected with.
+
+    Nodes are positions in `roots`, which starts as `arange`. Links need not be kept once they are added.
+    """
+    while (apart := roots[first] != roots[second]).any():
+        first, second = roots[first[apart]], roots[second[apart]]
         np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
         while not np.array_equal(roots, higher := roots[roots]):
-            roots = higher
-        apart = roots[first] != roots[second]
-        first, second = roots[first[apart]], roots[second[apart]]
-    return roots
+            roots[:] = higher
 
 
 def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:

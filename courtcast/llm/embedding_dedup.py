@@ -5,7 +5,7 @@ a cover tree. Spark pairs the tiles whose covering balls are within reach, and a
 time. It reports a link count and one connecting link per point, never the pairs themselves.
 """
 
-from collections.abc import Iterator
+import hashlib
 from functools import partial
 
 import numpy as np
@@ -14,18 +14,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.llm.components import local_roots, with_leaders
+from courtcast.llm.components import connect, with_leaders
 from courtcast.llm.corpus import workspace
 from courtcast.llm.cover_tree import SLACK, CoverTree, distance, linked_nodes
 from courtcast.llm.prefix_sums import with_prefix_sum
-from courtcast.llm.tiles import near_tile_pairs
+from courtcast.llm.tiles import compare_tiles, near_tile_pairs
 from courtcast.operators.skew import skew_join
 from courtcast.sources.scratch import materialize
 
 _HYPERPLANES = 32
-_TILE = """tile bigint, bound struct<centre array<double>, radius double>,
-           content struct<nodes array<bigint>, copies array<bigint>, points array<double>, start array<bigint>,
+# With 64 dimensions, two bundles of full tiles take 32 MB in a task.
+_MAX_BUNDLE = 16
+_POINT = ["label", "digest"]
+_TILE = """family {family}, tile bigint, bound struct<centre array<double>, radius double>,
+           content struct<nodes array<bigint>, copies array<bigint>, points {vector}, start array<bigint>,
                           size array<bigint>, radius array<double>, child array<bigint>, fan array<bigint>>"""
+_FOUND = "node bigint, other bigint, within_reach bigint"
 
 
 def embedding_groups(embeddings: DataFrame, threshold: float = 0.93, tile_size: int = 2048) -> DataFrame:
@@ -38,62 +42,73 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.93, tile_size:
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine threshold lies between -1 and 1, unlike {threshold}")
-    direction = F.arrow_udf(_directions, "unit binary, cell bigint")(F.col("embedding").cast("array<double>"))
+    vectors = _with_directions(embeddings)
     with workspace(embeddings.sparkSession) as keep:
-        rows = materialize(
-            embeddings.select("vec_id", "label", direction.alias("direction"))
-            .selectExpr("vec_id", "label", "direction.*")
-            .withColumn("digest", F.unhex(F.sha2("unit", 256)))
-        )
+        rows = materialize(vectors.drop("vector"))
         points = materialize(
-            rows.dropna(subset=["label", "unit"])
-            .groupBy("label", "digest", "unit", "cell")
+            rows.dropna(subset=_POINT)
+            .groupBy(*_POINT, "width", "cell")
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        pairs = near_tile_pairs(_tiles(points, tile_size), _enclose, partial(_in_reach, threshold=threshold))
-        traverse = partial(_traverse, threshold=threshold)
-        found = materialize(pairs.mapInArrow(traverse, "node bigint, other bigint, within_reach bigint"))
+        tiles = _tiles(points, vectors, tile_size)
+        pairs = near_tile_pairs(tiles, _enclose, partial(_in_reach, threshold=threshold))
+        found = materialize(compare_tiles(tiles, pairs, _MAX_BUNDLE, partial(_traverse, threshold=threshold), _FOUND))
 
-        nodes = points.selectExpr("node", "label", "digest", "struct(isnull(first_id) AS lacks_id, first_id) AS member")
+        nodes = points.selectExpr("node", *_POINT, "struct(isnull(first_id) AS lacks_id, first_id) AS member")
         counts = found.groupBy("node").agg(F.expr("sum(within_reach) - 1 AS n_links"))
         groups = with_leaders(nodes.join(counts, "node"), found)
-        answered = skew_join(rows.select("vec_id", "label", "digest"), groups, ["label", "digest"], "left")
+        answered = skew_join(rows.select("vec_id", *_POINT), groups, _POINT, "left")
         component = "coalesce(leader.first_id, vec_id) AS component_id"
         result = answered.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", component)
         return keep(result.selectExpr("*", "vec_id <=> component_id AS kept"))
 
 
+def _with_directions(embeddings: DataFrame) -> DataFrame:
+    """Each row's `vector`, its `width` and its `_directions`. Single precision stays so, which halves the traffic."""
+    precision = "float" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "double"
+    rows = embeddings.selectExpr("vec_id", "label", f"CAST(embedding AS array<{precision}>) AS vector")
+    directed = rows.withColumn("direction", F.arrow_udf(_directions, "digest binary, cell bigint")("vector"))
+    return directed.selectExpr(*rows.columns, "array_size(vector) AS width", "direction.*")
+
+
 def _directions(vectors: pa.Array) -> pa.Array:
-    """Each usable vector at unit length, and its sides of fixed random hyperplanes, which near vectors share."""
-    units, cells = np.full(len(vectors), None), np.zeros(len(vectors), np.int64)
+    """A digest of each usable vector's direction, and its sides of fixed hyperplanes, which near vectors share."""
+    digests, cells = np.full(len(vectors), None), np.zeros(len(vectors), np.int64)
     lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
     for length in np.unique(lengths[lengths > 0]):
         rows = np.flatnonzero(lengths == length)
         matrix = vectors.take(rows).flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
-        largest = np.abs(matrix).max(axis=1)
-        usable = np.isfinite(largest) & (largest > 0)
-        matrix = matrix[usable] / largest[usable, None]
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        sides = matrix @ np.random.default_rng(0).standard_normal((length, _HYPERPLANES)) > 0
+        usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
+        units = _unit_length(matrix[usable])
+        sides = units @ np.random.default_rng(0).standard_normal((length, _HYPERPLANES)) > 0
         cells[rows[usable]] = sides @ 2 ** np.arange(_HYPERPLANES)
-        for row, unit in zip(rows[usable], matrix):
-            units[row] = unit.tobytes()
-    return pa.StructArray.from_arrays([pa.array(units, pa.binary()), cells], ["unit", "cell"])
+        for row, unit in zip(rows[usable], units):
+            digests[row] = hashlib.sha256(unit).digest()
+    return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), cells], ["digest", "cell"])
+
+
+def _unit_length(vectors: np.ndarray) -> np.ndarray:
+    """Normalise in double precision. Dividing by the largest component first keeps the squares in range."""
+    scaled = vectors.astype(float) / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _tiles(points: DataFrame, tile_size: int) -> DataFrame:
-    points = points.selectExpr("struct(label, length(unit) AS width) AS family", "cell", "node", "copies", "unit")
+def _tiles(points: DataFrame, vectors: DataFrame, tile_size: int) -> DataFrame:
+    """Points are ordered and cut into tiles by their keys alone; a vector only joins them on its way to its tree."""
+    points = points.selectExpr("struct(label, width) AS family", *_POINT, "cell", "node", "copies")
     tiled = with_prefix_sum(points, "1", ["cell", "node"], within=["family"])
     tiled = tiled.withColumn("tile", F.expr(f"before DIV {int(tile_size)}"))
-    schema = f"family {points.schema['family'].dataType.simpleString()}, {_TILE}"
-    return materialize(tiled.groupBy("family", "tile").applyInArrow(_plant_tree, schema))
+    loaded = tiled.join(vectors.select(*_POINT, "vector").dropDuplicates(_POINT), _POINT).drop(*_POINT)
+    schema = _TILE.format_map(dict(loaded.dtypes))
+    return materialize(loaded.groupBy("family", "tile").applyInArrow(_plant_tree, schema))
 
 
 def _plant_tree(tile: pa.Table) -> pa.Table:
-    tree, order = CoverTree.build(np.frombuffer(b"".join(tile["unit"].to_pylist())).reshape(len(tile), -1))
+    vectors = pc.list_flatten(tile["vector"]).to_numpy().reshape(len(tile), -1)
+    tree, order = CoverTree.build(_unit_length(vectors))
     content = {"nodes": tile["node"].to_numpy()[order], "copies": tile["copies"].to_numpy()[order]}
-    content |= {name: values.ravel() for name, values in vars(tree).items()}
+    content |= vars(tree) | {"points": vectors[order].ravel()}
     bound = _one_struct({"centre": tree.points[0], "radius": tree.radius[0]})
     key = tile.select(["family", "tile"])[:1]
     return key.append_column("bound", bound).append_column("content", _one_struct(content))
@@ -104,26 +119,25 @@ def _one_struct(fields: dict) -> pa.StructArray:
 
 
 def _read_tile(content: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, CoverTree]:
-    nodes, copies, points, *shape = (field.values.to_numpy() for field in content.values())
-    return nodes, copies, CoverTree(points.reshape(len(nodes), -1), *shape)
-
-
-def _traverse(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """For each linked point of a tile pair: how many rows of the other tile it reaches, and a point it connects to."""
-    for batch in batches:
-        for left, right, same in zip(batch["left"], batch["right"], batch["same"].to_pylist()):
-            my_nodes, my_copies, my_tree = mine = _read_tile(left)
-            their_nodes, their_copies, their_tree = mine if same else _read_tile(right)
-            here, there = np.hstack(list(linked_nodes(my_tree, their_tree, threshold)))
-
-            nodes, counts, shift = my_nodes, my_tree.hand_down(here, their_tree.totals(their_copies)[there]), 0
-            if not same:
-                nodes, shift = np.concatenate([my_nodes, their_nodes]), len(my_nodes)
-                counts = np.concatenate([counts, their_tree.hand_down(there, my_tree.totals(my_copies)[here])])
-            centres = np.stack([my_tree.start[here], their_tree.start[there] + shift])
-            links = np.hstack([centres, my_tree.spokes(here), their_tree.spokes(there) + shift])
-            others = nodes[local_roots(len(nodes), *links)]
-            yield pa.record_batch({"node": nodes, "other": others, "within_reach": counts}).filter(counts > 0)
+    nodes, copies, vectors, *shape = (field.values.to_numpy() for field in content.values())
+    return nodes, copies, CoverTree(_unit_length(vectors.reshape(len(nodes), -1)), *shape)
+
+
+def _traverse(tiles: pa.ChunkedArray, pairs: list[tuple[int, int]], threshold: float) -> pa.Table:
+    """For each linked point: how many rows it reaches in the tiles paired with its own, and a point it connects to."""
+    nodes, copies, trees = zip(*map(_read_tile, tiles))
+    starts = np.cumsum([0, *map(len, nodes)])
+    roots, reached = np.arange(starts[-1]), [np.zeros(len(own), np.int64) for own in nodes]
+    for left, right in pairs:
+        mine, theirs = trees[left], trees[right]
+        here, there = np.hstack(list(linked_nodes(mine, theirs, threshold)))
+        reached[left] += mine.hand_down(here, theirs.totals(copies[right])[there])
+        if left != right:
+            reached[right] += theirs.hand_down(there, mine.totals(copies[left])[here])
+        centres = np.stack([starts[left] + mine.start[here], starts[right] + theirs.start[there]])
+        connect(roots, *np.hstack([centres, starts[left] + mine.spokes(here), starts[right] + theirs.spokes(there)]))
+    nodes, counts = np.concatenate(nodes), np.concatenate(reached)
+    return pa.table({"node": nodes, "other": nodes[roots], "within_reach": counts}).filter(counts > 0)
 
 
 def _gap(first: Column, second: Column) -> Column:

@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.llm.arrays import word_lists
-from courtcast.llm.components import local_roots, with_leaders
+from courtcast.llm.components import connect, with_leaders
 from courtcast.llm.corpus import IDENTITY, from_texts, identity, take_documents, workspace
 from courtcast.llm.prefix_sums import with_prefix_sum
-from courtcast.llm.tiles import near_tile_pairs
+from courtcast.llm.tiles import compare_tiles, near_tile_pairs
 from courtcast.operators.skew import skew_join
 from courtcast.sources.scratch import materialize
 
@@ -34,6 +34,8 @@ _COUNTS = [
 ]
 # So many rows of a tile meet the other tile at once, which keeps their differences in the processor's cache.
 _STRIP_ROWS = 16
+# Two bundles of full tiles are 4 MB, and a few minutes of comparing at most.
+_MAX_BUNDLE = 64
 
 
 @dataclass(frozen=True)
@@ -97,8 +99,9 @@ def _fingerprints(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
 def _group(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Each distinct fingerprint with its first document as `member`, and its component's as `leader`."""
     nodes = materialize(prints.groupBy("node").agg(F.min(F.struct(*IDENTITY, "doc_id")).alias("member")))
-    pairs = near_tile_pairs(_tiles(nodes, settings.tile_size), _enclose, partial(_in_reach, radius=settings.radius))
-    links = pairs.mapInArrow(partial(_compare_tiles, radius=settings.radius), "node bigint, other bigint")
+    tiles = _tiles(nodes, settings.tile_size)
+    pairs = near_tile_pairs(tiles, _enclose, partial(_in_reach, radius=settings.radius))
+    links = compare_tiles(tiles, pairs, _MAX_BUNDLE, partial(_link, radius=settings.radius), "node bigint, other bigint")
     return with_leaders(nodes, links)
 
 
@@ -128,16 +131,21 @@ def _in_reach(first: Column, second: Column, radius: int) -> Column:
     return F.array_max(F.zip_with(first, second, least_distance)) <= radius
 
 
-def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """For each tile pair, at most one link per fingerprint that together connect all that is within the radius."""
-    for batch in batches:
-        for left, right in zip(batch["left"], batch["right"]):
-            left, right = left.values.to_numpy(), right.values.to_numpy()
-            hits = []
-            for start in range(0, len(left), _STRIP_ROWS):
-                differences = (left[start : start + _STRIP_ROWS, None] ^ right).view(np.uint64)
-                hits.append(np.flatnonzero(np.bitwise_count(differences) <= radius) + start * len(right))
-            rows, columns = np.divmod(np.concatenate(hits), len(right))
-            nodes = np.concatenate([left, right])
-            others = nodes[local_roots(len(nodes), rows, len(left) + columns)]
-            yield pa.record_batch({"node": nodes, "other": others}).filter(nodes != others)
+def _link(tiles: pa.ChunkedArray, pairs: list[tuple[int, int]], radius: int) -> pa.Table:
+    """At most one link per fingerprint, which together connect all that the tile pairs hold within the radius."""
+    contents = [tile.values.to_numpy() for tile in tiles]
+    nodes, starts = np.concatenate(contents), np.cumsum([0, *map(len, contents)])
+    roots = np.arange(len(nodes))
+    for left, right in pairs:
+        rows, columns = _within_radius(contents[left], contents[right], radius)
+        connect(roots, starts[left] + rows, starts[right] + columns)
+    return pa.table({"node": nodes, "other": nodes[roots]}).filter(nodes != nodes[roots])
+
+
+def _within_radius(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in two tiles of all fingerprints that differ in at most `radius` bits."""
+    hits = []
+    for start in range(0, len(left), _STRIP_ROWS):
+        differences = (left[start : start + _STRIP_ROWS, None] ^ right).view(np.uint64)
+        hits.append(np.flatnonzero(np.bitwise_count(differences) <= radius) + start * len(right))
+    return np.divmod(np.concatenate(hits), len(right))

@@ -1,19 +1,29 @@
-"""Pairing the bounded tiles of a similarity search without listing all pairs of tiles."""
+"""Pairing the bounded tiles of a similarity search without listing all pairs of tiles, and comparing them."""
 
+import math
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast import settings
+from courtcast.sources.scratch import materialize
 
 FAN_OUT = 32
+# Bundles stay small enough to give each partition about so many meetings, which evens out their work.
+MEETINGS_PER_PARTITION = 4
+
+# Takes the contents of some tiles and the pairs to compare, as positions among those contents.
+Comparison = Callable[[pa.ChunkedArray, list[tuple[int, int]]], pa.Table]
+
+_MEETING = ["family", "left_bundle", "right_bundle"]
 
 
 def near_tile_pairs(
     tiles: DataFrame, enclose: Callable[[Column], Column], in_reach: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """The `left` and `right` contents of each two tiles whose bounds are in reach, and whether they are the `same`.
+    """`family`, `left_tile` and `right_tile` of each two tiles whose bounds are in reach, a tile with itself too.
 
     `tiles` has a `family`, a `tile` counted from 0 within it, a `bound` and a `content`. Only tiles of one
     family are paired, each pair once. Consecutive tiles are nested `FAN_OUT` at a time under the bound that
@@ -31,11 +41,33 @@ def near_tile_pairs(
     pairs = levels.pop().selectExpr("family", "content AS left", "content AS right")
     for level in reversed(levels):
         pairs = _with_content(_with_content(_child_pairs(pairs, in_reach), level, "left"), level, "right")
+    return _child_pairs(pairs, in_reach)
+
+
+def compare_tiles(tiles: DataFrame, pairs: DataFrame, max_bundle: int, compare: Comparison, schema: str) -> DataFrame:
+    """The rows that `compare` makes of all the `near_tile_pairs`.
+
+    Up to `max_bundle` consecutive tiles form a bundle, and all pairs between two bundles meet in one call. A tile
+    thus travels once per bundle of its partners rather than once per partner, and no call holds more than two
+    bundles. The size of a bundle only shapes the work: every pair is compared exactly once.
+    """
+    pairs, tasks = materialize(pairs), settings.shuffle_partitions(tiles.sparkSession)
+    bundle = min(max_bundle, 1 + math.isqrt(pairs.count() // (MEETINGS_PER_PARTITION * tasks)))
+    invitations = pairs.selectExpr(
+        "family",
+        *[f"{side}_tile DIV {bundle} AS {side}_bundle" for side in ("left", "right")],
+        "stack(2, left_tile, right_tile, right_tile, NULL) AS (tile, partner)",
+    )
+    guests = invitations.groupBy(*_MEETING, "tile").agg(F.collect_list("partner").alias("partners"))
+
+    def meet(present: pa.Table) -> pa.Table:
+        position = {tile: index for index, tile in enumerate(present["tile"].to_pylist())}
+        partners = enumerate(present["partners"].to_pylist())
+        return compare(present["content"], [(left, position[right]) for left, own in partners for right in own])
 
-    # A pair is far more work than its bytes suggest, so Spark must not merge these partitions.
-    tasks = settings.shuffle_partitions(tiles.sparkSession)
-    pairs = _with_content(_child_pairs(pairs, in_reach), tiles, "left").repartition(tasks, "family", "right_tile")
-    return _with_content(pairs, tiles, "right").selectExpr("left", "right", "left_tile = right_tile AS same")
+    # A meeting is far more work than its bytes suggest, so Spark must not merge these partitions.
+    loaded = guests.join(tiles.drop("bound"), ["family", "tile"]).repartition(tasks, *_MEETING)
+    return loaded.groupBy(*_MEETING).applyInArrow(meet, schema)
 
 
 def _child_pairs(pairs: DataFrame, in_reach: Callable[[Column, Column], Column]) -> DataFrame:
