@@ -30,7 +30,7 @@ def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.where("node <> other").selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
     edges = materialize(edges.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     rooted = materialize(nodes.join(edges, "node", "left").withColumn("root", F.coalesce("root", "node")))
     leaders = rooted.groupBy("root").agg(F.min("member").alias("leader"))
     return skew_join(rooted, leaders, ["root"]).drop("root")
@@ -45,11 +45,15 @@ def _only_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its root on to that root's smallest neighbour."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")
+    lowest = _lowest_roots(edges).withColumnRenamed("node", "root")
     return skew_join(edges, lowest, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node, and all its other roots, to its smallest root."""
-    ranked = edges.selectExpr("*", "min(root) OVER (PARTITION BY node) AS lowest")
+    """Attach each node, and all its other roots, to its smallest root. A node may have any number of roots."""
+    ranked = skew_join(edges, _lowest_roots(edges), ["node"])
     return ranked.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
+
+
+def _lowest_roots(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
