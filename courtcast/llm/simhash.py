@@ -101,7 +101,8 @@ def _group(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
     nodes = materialize(prints.groupBy("node").agg(F.min(F.struct(*IDENTITY, "doc_id")).alias("member")))
     tiles = _tiles(nodes, settings.tile_size)
     pairs = near_tile_pairs(tiles, _enclose, partial(_in_reach, radius=settings.radius))
-    links = compare_tiles(tiles, pairs, _MAX_BUNDLE, partial(_link, radius=settings.radius), "node bigint, other bigint")
+    link = partial(_link, radius=settings.radius)
+    links = compare_tiles(tiles, pairs, _MAX_BUNDLE, link, "node bigint, other bigint")
     return with_leaders(nodes, links)
 
 
