@@ -56,10 +56,17 @@ def elo_ratings(regular_games: DataFrame) -> DataFrame:
 
 
 def _cut_into_blocks(games: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct games with their `copies` and `block`, and the number of blocks."""
-    count = max(settings.shuffle_partitions(games.sparkSession), math.ceil(games.count() / MAX_BLOCK_GAMES))
+    """The distinct games with their `copies` and `block`, and the number of blocks.
+
+    Cutting a season costs further passes, so only seasons above one task's fair share of the games are cut.
+    """
+    sizes = dict(games.groupBy("season").count().collect())
+    total = sum(sizes.values())
+    count = max(settings.shuffle_partitions(games.sparkSession), math.ceil(total / MAX_BLOCK_GAMES))
+    is_cut = F.col("season").isin([season for season, size in sizes.items() if size > total / count])
+    teams = [F.when(is_cut, side(*WINNER_AND_LOSER)) for side in (F.greatest, F.least)]
     counted = games.groupBy("season", "day_num", *WINNER_AND_LOSER).agg(F.expr("count(*) AS copies"))
-    ranged = counted.repartitionByRange(count, "season", F.greatest(*WINNER_AND_LOSER), F.least(*WINNER_AND_LOSER))
+    ranged = counted.repartitionByRange(count, "season", *teams)
     return materialize(ranged.withColumn("block", F.spark_partition_id())), count
 
 

@@ -52,6 +52,20 @@ def test_elo_spreads_a_team_that_plays_every_game(spark, monkeypatch):
     assert count == 20 and max(size for _, size in rows_of(blocks.groupBy("block").count())) < 200
 
 
+def test_elo_cuts_a_large_season_and_leaves_small_ones_whole(spark):
+    sizes = dict.fromkeys(range(2000, 2018), 50) | {2018: 600}
+    games = [game(season, n % 4, n + 10, n % 7) for season, size in sizes.items() for n in range(size)]
+    frame = table_frame(spark, "regular_games", games)
+    pieces = elo._cut_into_blocks(frame)[0].select("season", "block").distinct().groupBy("season").count()
+    assert [season for season, count in rows_of(pieces) if count > 1] == [2018]
+    assert_same_rows(elo_ratings(frame), brute_force.elo(games))
+
+
+def test_elo_of_sample_seasons_that_span_several_blocks(spark, sample_dir):
+    games = [row for row in games_in(sample_dir) if row["season"] >= 2017]
+    assert_same_rows(elo_ratings(table_frame(spark, "regular_games", games)), brute_force.elo(games))
+
+
 def test_elo_averages_the_games_of_one_day(spark):
     games = table_frame(spark, "regular_games", [game(2018, 1, 1, 2), game(2018, 1, 1, 3), game(2018, 1, 4, 4)])
     assert_same_rows(elo_ratings(games), [(2018, 1, 2, 1510.0), (2018, 2, 1, 1490.0), (2018, 3, 1, 1490.0)])
