@@ -63,10 +63,11 @@ def matchup_history(requests: DataFrame, regular_games: DataFrame) -> DataFrame:
     """
     asked = materialize(decode_requests(requests).where("t1 <> t2").select("id", *_PAIR))
     first, last = asked.selectExpr("min(season)", "max(season)").first()
-    season_series = materialize(series(regular_games.where(F.col("season") <= last)))
-    edges = meetings(season_series.where(F.col("season") >= first))
+    # Earlier seasons are read just once, for the head-to-head records, so they need not be stored.
+    requested = materialize(series(regular_games.where(F.col("season").between(first, last))))
+    history = requested.unionByName(series(regular_games.where(F.col("season") < first)))
 
-    counts = union_all([_head_to_head(asked, season_series), _against_common_opponents(asked, edges)])
+    counts = union_all([_head_to_head(asked, history), _against_common_opponents(asked, meetings(requested))])
     return counts.groupBy("id").agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _HISTORY_COUNTS])
 
 
