@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.operators.updates import FIXTURE_KEY, latest_updates, unusable_updates, usable_updates
-from courtcast.streaming.runner import Follower, first_arrivals, follow_by_key
+from courtcast.streaming.runner import Follower, first_arrivals, follow_by_key, follow_first_arrivals
 
 LATE_AFTER_SECONDS = 3600
 
@@ -21,9 +21,8 @@ def follow_game_states(updates: DataFrame, folder: str, interval: str | None = N
     states = latest_updates(first_arrivals(usable_updates(updates), "update_id")).select(
         *FIXTURE_KEY, "update_id", "kind", "w_team_id", "w_score", "l_score", "versions"
     )
-    unusable = first_arrivals(unusable_updates(updates), "update_id")
     games = follow_by_key(states, FIXTURE_KEY, folder, interval)
-    quarantine = follow_by_key(unusable, ["update_id"], f"{folder}/quarantine", interval)
+    quarantine = follow_first_arrivals(unusable_updates(updates), "update_id", f"{folder}/quarantine", interval)
     return Follower(games.queries + quarantine.queries, games.table)
 
 

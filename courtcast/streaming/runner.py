@@ -105,3 +105,19 @@ def follow_by_key(rows: DataFrame, key: list[str], folder: str, interval: str |
     """Keep `<folder>/table` equal to a streaming result that has one row per `key`, such as an aggregate."""
     table = UpsertTable(rows.sparkSession, f"{folder}/table", key, ddl(dict(rows.dtypes)))
     return Follower([start_query(rows, table.upsert, f"{folder}/checkpoint", interval)], table)
+
+
+def follow_first_arrivals(rows: DataFrame, key: str, folder: str, interval: str | None) -> Follower:
+    """Keep `<folder>/table` equal to the `first_arrivals` of `rows`, however wide those are.
+
+    The table itself tells which keys have been seen, so this needs neither streaming state nor Python workers,
+    and copies are combined before the shuffle. A replayed batch sees only the batches before it.
+    """
+    table = UpsertTable(rows.sparkSession, f"{folder}/table", [key], ddl(dict(rows.dtypes)))
+
+    def add_unseen(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.dropDuplicates([key])
+        seen = table.read(before=batch_id, keys=arrived.select(key))
+        table.upsert(arrived.join(seen.select(key), key, "left_anti"), batch_id)
+
+    return Follower([start_query(rows, add_unseen, f"{folder}/checkpoint", interval)], table)
