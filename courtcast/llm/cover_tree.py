@@ -10,8 +10,14 @@ from courtcast.llm.arrays import ranges
 
 # More than the rounding error of a distance that is derived from a cosine. Bounds are widened by this much.
 SLACK = 1e-6
-# So many nodes of one tree meet their candidates in the other at once.
-_STRIP_ROWS = 256
+# A node that opens into more pairs than this does so by matrix products, `_STRIP_ROWS` children at a time.
+_WIDE_PAIRS = 512
+_STRIP_ROWS = 64
+# All other nodes are opened together, in batches of about so many pairs of children.
+_BATCH_PAIRS = 2048
+
+# Nodes of one tree, as many nodes of the other, and the cosine between the centres of each pair.
+_NodePairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def distance(cosines: np.ndarray | float) -> np.ndarray:
@@ -54,6 +60,10 @@ class CoverTree:
                 start += len(group)
         return cls(points[order], *map(np.array, zip(*spans)), *map(np.array, zip(*details))), order
 
+    def centres(self, nodes: np.ndarray) -> np.ndarray:
+        """The centre of each of the given nodes."""
+        return self.points.take(self.start[nodes], axis=0)
+
     def children(self, nodes: np.ndarray) -> np.ndarray:
         """The children of all the given nodes."""
         return ranges(self.child[nodes], self.fan[nodes])
@@ -99,19 +109,51 @@ def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterato
     radii put all its points too far apart, yielded whole if they put all within reach, and opened otherwise.
     """
     reach = distance(threshold)
-    pending = [(np.zeros(1, int), np.zeros(1, int))]
-    while pending:
-        mine, theirs = pending.pop()
-        cosines = left.points[left.start[mine]] @ right.points[right.start[theirs]].T
+
+    def descend(mine: np.ndarray, theirs: np.ndarray, cosines: np.ndarray) -> Iterator[np.ndarray]:
         if left is right:
-            cosines[left.start[mine, None] == right.start[theirs]] = 1
-        gaps, radii = distance(cosines), left.radius[mine, None] + right.radius[theirs] + SLACK
-        two_points = (left.size[mine, None] == 1) & (right.size[theirs] == 1)
+            cosines[left.start[mine] == right.start[theirs]] = 1
+        gaps, radii = distance(cosines), left.radius[mine] + right.radius[theirs] + SLACK
+        two_points = (left.size[mine] == 1) & (right.size[theirs] == 1)
         linked = np.where(two_points, cosines >= threshold, gaps + radii <= reach)
-        rows, columns = np.nonzero(linked)
-        yield np.stack([mine[rows], theirs[columns]])
+        yield np.stack([mine[linked], theirs[linked]])
 
         undecided = (gaps - radii <= reach) & ~linked & ~two_points
-        for row in np.flatnonzero(undecided.any(axis=1)):
-            below, candidates = left.children(mine[row : row + 1]), right.children(theirs[undecided[row]])
-            pending += [(below[first : first + _STRIP_ROWS], candidates) for first in range(0, len(below), _STRIP_ROWS)]
+        mine, theirs = mine[undecided], theirs[undecided]
+        is_wide = np.bincount(mine, left.fan[mine] * right.fan[theirs]) > _WIDE_PAIRS
+        for node in np.argwhere(is_wide):
+            for pairs in _pairs_in_reach(left, right, left.children(node), right.children(theirs[mine == node]), reach):
+                yield from descend(*pairs)
+        narrow = ~is_wide[mine]
+        for pairs in _child_pairs(left, right, mine[narrow], theirs[narrow]):
+            yield from descend(*pairs)
+
+    root = np.zeros(1, int)
+    return descend(root, root, np.vecdot(left.centres(root), right.centres(root)))
+
+
+def _pairs_in_reach(
+    left: CoverTree, right: CoverTree, mine: np.ndarray, theirs: np.ndarray, reach: float
+) -> Iterator[_NodePairs]:
+    """Each of `mine` with those of `theirs` that the covering radii do not put out of its reach."""
+    centres, margins = right.centres(theirs), right.radius[theirs] + reach + 2 * SLACK
+    for first in range(0, len(mine), _STRIP_ROWS):
+        strip = mine[first : first + _STRIP_ROWS]
+        cosines = left.centres(strip) @ centres.T
+        radii, radius_of = np.unique(left.radius[strip], return_inverse=True)
+        least_cosines = 1 - (radii[:, None] + margins) ** 2 / 2
+        near = np.flatnonzero(cosines >= least_cosines[radius_of])
+        rows, columns = np.divmod(near, len(theirs))
+        yield strip[rows], theirs[columns], cosines.take(near)
+
+
+def _child_pairs(left: CoverTree, right: CoverTree, mine: np.ndarray, theirs: np.ndarray) -> Iterator[_NodePairs]:
+    """For each pair of nodes, the children of the one with the children of the other."""
+    if len(mine) == 0:
+        return
+    counts = left.fan[mine] * right.fan[theirs]
+    for batch in np.split(np.arange(len(mine)), 1 + np.flatnonzero(np.diff(counts.cumsum() // _BATCH_PAIRS))):
+        parents, others = np.repeat(mine[batch], counts[batch]), np.repeat(theirs[batch], counts[batch])
+        rows, columns = np.divmod(ranges(np.zeros_like(batch), counts[batch]), right.fan[others])
+        here, there = left.child[parents] + rows, right.child[others] + columns
+        yield here, there, np.vecdot(left.centres(here), right.centres(there))
