@@ -138,15 +138,20 @@ def _link(tiles: pa.ChunkedArray, pairs: list[tuple[int, int]], radius: int) ->
     nodes, starts = np.concatenate(contents), np.cumsum([0, *map(len, contents)])
     roots = np.arange(len(nodes))
     for left, right in pairs:
-        rows, columns = _within_radius(contents[left], contents[right], radius)
-        connect(roots, starts[left] + rows, starts[right] + columns)
+        both = np.r_[starts[left] : starts[left + 1], starts[right] : starts[right + 1]]
+        connect(roots, both, both[_roots_within_radius(contents[left], contents[right], radius)])
     return pa.table({"node": nodes, "other": nodes[roots]}).filter(nodes != nodes[roots])
 
 
-def _within_radius(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions in two tiles of all fingerprints that differ in at most `radius` bits."""
-    hits = []
+def _roots_within_radius(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:
+    """For two tiles laid end to end, the first position that each fingerprint reaches by links between the tiles.
+
+    A strip's links are folded in before the next is compared, so a tile of near copies needs no more memory.
+    """
+    roots = np.arange(len(left) + len(right))
     for start in range(0, len(left), _STRIP_ROWS):
-        differences = (left[start : start + _STRIP_ROWS, None] ^ right).view(np.uint64)
-        hits.append(np.flatnonzero(np.bitwise_count(differences) <= radius) + start * len(right))
-    return np.divmod(np.concatenate(hits), len(right))
+        distances = np.bitwise_count((left[start : start + _STRIP_ROWS, None] ^ right).view(np.uint64))
+        if distances.min() <= radius:
+            rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(right))
+            connect(roots, start + rows, len(left) + columns)
+    return roots

@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import xxhash
@@ -62,6 +64,18 @@ def test_tiles_with_distant_population_counts_are_skipped(spark):
     assert pairs.count() == 10 + 9
 
 
+def test_a_full_tile_of_near_copies_is_linked_in_little_memory():
+    near_copies = pa.chunked_array([pa.array([np.arange(4096)])])
+    tracemalloc.start()
+    try:
+        links = simhash._link(near_copies, [(0, 0)], radius=4)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows_of(links) == [(node, 0) for node in range(1, 4096)]
+    assert peak < 8 << 20
+
+
 def test_dropping_leaves_one_whole_row_per_group(odd_docs):
     kept = drop_near_copies(odd_docs)
     assert kept.dtypes == odd_docs.dtypes
