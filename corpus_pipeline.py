@@ -5,18 +5,23 @@ return rows with the columns that they were given, whatever those are called. In
 empty, rows with null ids or sources take part like any other, and no documents give an empty result.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.llm.corpus import read_corpus, workspace
 from courtcast.llm.exact_dedup import drop_exact_copies
 from courtcast.llm.mixing import mix_sources
-from courtcast.llm.packing import cut_pieces, pack_pieces
+from courtcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from courtcast.llm.queries import END_OF_DOCUMENT, TRAINING_MIXTURE
 from courtcast.llm.simhash import drop_near_copies
 from courtcast.llm.tokens import tokenizer_path
 from courtcast.llm.toxicity import ToxicityModel
-from courtcast.sources.scratch import Scratch
+from courtcast.session import build_session
+from courtcast.sources import files
+from courtcast.sources.scratch import Scratch, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +75,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             superseded.remove()
         superseded = output
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence. A taken output path is refused before any work."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    args = parser.parse_args(argv)
+    spark = build_session(args.master)
+    if files.exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
+    with scratch_scope():
+        assemble_sequences(run(spark, args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
