@@ -7,7 +7,7 @@ from contextvars import copy_context
 from threading import Condition
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from courtcast.settings import SHUFFLE_PARTITIONS
@@ -63,6 +63,19 @@ def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]
                 spark.conf.set(key, value)
 
 
+def ship(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size together with its classes, so that executors need no copy of the package."""
+    return spark.sparkContext.broadcast(_ByValue(value))
+
+
+class _ByValue:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return cloudpickle.loads, (self._pickled,)
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]], width: int = 8) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
