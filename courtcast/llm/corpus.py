@@ -19,10 +19,9 @@ from courtcast.sources.scratch import scratch_scope
 
 TEXT = "coalesce(text, '')"
 TEXT_BYTES = f"binary({TEXT})"
+ID_ORDER = f"coalesce(bigint(doc_id), {2**63 - 1}L) AS id_order"
 IDENTITY = ["id_order", "row_key"]
 
-_LAST_ID = 2**63 - 1
-
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """Open `<table>.parquet` in `folder`."""
@@ -32,7 +31,7 @@ def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> D
 def identity(*also: str) -> list[Column]:
     """The `IDENTITY` columns, which are never null and order documents by id. `also` names further parts."""
     return [
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("id_order"),
+        F.expr(ID_ORDER),
         F.xxhash64(F.isnull("doc_id"), F.col("doc_id").cast("bigint"), F.expr(TEXT), *also).alias("row_key"),
     ]
 

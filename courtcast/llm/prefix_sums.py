@@ -1,35 +1,41 @@
-"""Running totals over groups of any size."""
+"""Ranks and running totals over groups of any size, in Spark SQL alone.
 
-from collections.abc import Iterator, Sequence
+A window would sort each group in one task. Here the order is cut into ranges that are numbered or summed side by
+side, and each is shifted by the totals of the ranges before it. The `within` columns must not be null.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.sources.scratch import materialize
 
 
+def with_rank(rows: DataFrame, order_by: Sequence[str | Column], within: Sequence[str] = ()) -> DataFrame:
+    """Add `rank`, counted from 0 in each group, and `total`, the group's number of rows."""
+    sliced, key = _sliced(rows, [*within, *order_by]), [*within, "slice"]
+    slices = sliced.groupBy(*key).agg(F.count("*").alias("subtotal"), F.min("serial").alias("base"))
+    shifted = sliced.join(_with_shifts(slices, within), key)
+    return shifted.selectExpr(*rows.columns, "serial - base + shift AS rank", "total")
+
+
 def with_prefix_sum(rows: DataFrame, amount: str, order_by: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Add `before`: the sum of the integer SQL expression `amount` over the earlier rows of the same group.
-
-    A window would sort each group in one task. Here ranges of the order are summed side by side, and each
-    is shifted by the totals of the ranges before it. The `within` columns must not be null.
-    """
-    order = [*within, *order_by]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered = ordered.selectExpr("*", "spark_partition_id() AS slice", f"bigint({amount}) AS before")
-    sliced = materialize(ordered.mapInArrow(_accumulate, ordered.schema))
-
-    slices = sliced.groupBy(*within, "slice").agg(F.expr(f"sum({amount}) AS total"), F.min("before").alias("base"))
-    through = F.sum("total").over(Window.partitionBy(*within).orderBy("slice"))
-    shifts = slices.select(*within, "slice", (through - F.col("total") - F.col("base")).alias("shift"))
-    return sliced.join(shifts, [*within, "slice"]).selectExpr(*rows.columns, "before + shift AS before")
-
-
-def _accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the amounts in the last column by the sum of all earlier ones in the partition."""
-    carried = 0
-    for batch in batches:
-        amounts = batch["before"].to_numpy()
-        yield batch.set_column(batch.num_columns - 1, "before", pa.array(carried + amounts.cumsum() - amounts))
-        carried += amounts.sum()
+    """Add `before`: the sum of the integer column `amount` over the earlier rows of the same group."""
+    sliced, key = _sliced(rows, [*within, *order_by]), [*within, "slice"]
+    slices = sliced.groupBy(*key).agg(F.sum(amount).alias("subtotal"))
+    summed = sliced.withColumn("through", F.sum(amount).over(Window.partitionBy(*key).orderBy("serial")))
+    shifted = summed.join(_with_shifts(slices, within), key)
+    return shifted.selectExpr(*rows.columns, f"through - {amount} + shift AS before")
+
+
+def _sliced(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranges.withColumns({"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}))
+
+
+def _with_shifts(slices: DataFrame, within: Sequence[str]) -> DataFrame:
+    """A group has at most one slice per partition, so these windows are small."""
+    group, subtotals = Window.partitionBy(*within), F.sum("subtotal")
+    shift = subtotals.over(group.orderBy("slice")) - F.col("subtotal")
+    return slices.withColumns({"shift": shift, "total": subtotals.over(group)})
