@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from courtcast.llm.components import connect, with_leaders
 from courtcast.llm.corpus import workspace
 from courtcast.llm.cover_tree import SLACK, CoverTree, distance, linked_nodes
-from courtcast.llm.prefix_sums import with_prefix_sum
+from courtcast.llm.prefix_sums import with_rank
 from courtcast.llm.tiles import compare_tiles, near_tile_pairs
 from courtcast.operators.skew import skew_join
 from courtcast.sources.scratch import materialize
@@ -97,8 +97,8 @@ def _unit_length(vectors: np.ndarray) -> np.ndarray:
 def _tiles(points: DataFrame, vectors: DataFrame, tile_size: int) -> DataFrame:
     """Points are ordered and cut into tiles by their keys alone; a vector only joins them on its way to its tree."""
     points = points.selectExpr("struct(label, width) AS family", *_POINT, "cell", "node", "copies")
-    tiled = with_prefix_sum(points, "1", ["cell", "node"], within=["family"])
-    tiled = tiled.withColumn("tile", F.expr(f"before DIV {int(tile_size)}"))
+    tiled = with_rank(points, ["cell", "node"], within=["family"])
+    tiled = tiled.withColumn("tile", F.expr(f"rank DIV {int(tile_size)}"))
     loaded = tiled.join(vectors.select(*_POINT, "vector").dropDuplicates(_POINT), _POINT).drop(*_POINT)
     schema = _TILE.format_map(dict(loaded.dtypes))
     return materialize(loaded.groupBy("family", "tile").applyInArrow(_plant_tree, schema))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtcast.frames import small_frame
 from courtcast.llm.corpus import IDENTITY, from_texts, identity, take_documents, workspace
-from courtcast.llm.prefix_sums import with_prefix_sum
+from courtcast.llm.prefix_sums import with_prefix_sum, with_rank
 from courtcast.operators.skew import skew_join
 from courtcast.sources.scratch import materialize
 
@@ -119,4 +119,4 @@ def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence
         named = small_frame(sources.sparkSession, weights.items(), "source string, weight double")
         return sources.join(named.selectExpr(_ORIGIN, "weight"), "origin", "left").fillna({"weight": 0.0})
     cycle = F.array(*[F.lit(float(weight)) for weight in weights])
-    return with_prefix_sum(sources, "1", ["origin"]).withColumn("weight", cycle[F.col("before") % len(weights)])
+    return with_rank(sources, ["origin"]).withColumn("weight", cycle[F.col("rank") % len(weights)])

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from courtcast.llm.arrays import word_lists
 from courtcast.llm.components import connect, with_leaders
 from courtcast.llm.corpus import IDENTITY, from_texts, identity, take_documents, workspace
-from courtcast.llm.prefix_sums import with_prefix_sum
+from courtcast.llm.prefix_sums import with_rank
 from courtcast.llm.tiles import compare_tiles, near_tile_pairs
 from courtcast.operators.skew import skew_join
 from courtcast.sources.scratch import materialize
@@ -109,9 +109,9 @@ def _group(prints: DataFrame, settings: SimHashSettings) -> DataFrame:
 def _tiles(nodes: DataFrame, tile_size: int) -> DataFrame:
     """Tiles of fingerprints, each bounded by the lowest and highest value of every population count."""
     order = f"array({', '.join(count for level in _COUNTS for count in level)})"
-    ranked = with_prefix_sum(nodes.selectExpr("node", f"CAST({order} AS array<byte>) AS key"), "1", ["key", "node"])
+    ranked = with_rank(nodes.selectExpr("node", f"CAST({order} AS array<byte>) AS key"), ["key", "node"])
     spans = [[F.expr(f"struct(min({count}) AS low, max({count}) AS high)") for count in level] for level in _COUNTS]
-    tiles = ranked.groupBy(F.expr(f"before DIV {int(tile_size)} AS tile")).agg(
+    tiles = ranked.groupBy(F.expr(f"rank DIV {int(tile_size)} AS tile")).agg(
         F.array(*map(F.array, spans)).alias("bound"), F.collect_list("node").alias("content")
     )
     return materialize(tiles.withColumn("family", F.lit(0)))
