@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtcast.llm.alignment import align_tokens, link_agreement
 from courtcast.llm.corpus import read_corpus
 from courtcast.llm.embedding_dedup import embedding_groups
 from courtcast.llm.exact_dedup import exact_groups
@@ -11,14 +12,17 @@ from courtcast.llm.mixing import Mixture, plan_mixture
 from courtcast.llm.packing import cut_pieces, pack_pieces
 from courtcast.llm.quality import QualityModel
 from courtcast.llm.secret_scan import BASE_RULES, scan_secrets
+from courtcast.llm.sharding import plan_shards
 from courtcast.llm.simhash import simhash_groups
 from courtcast.llm.substring_dedup import remove_repeats
 from courtcast.llm.tokens import tokenizer_path
 from courtcast.llm.toxicity import ToxicityModel
+from courtcast.llm.vocabularies import BYTE_TOKENIZER, PIECE_TOKENIZER
 
 TRAINING_MIXTURE = Mixture(weights=(5, 2, 1), share=1.5, max_epochs=2)
 END_OF_DOCUMENT = 1
 QUALITY_THRESHOLD = 0.3
+SHARDS = 40
 
 # `exact_duplicates` in plain DuckDB SQL.
 EXACT_DUPLICATES_SQL = """
@@ -98,3 +102,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequence and offset of every piece of every document, with a checksum of its token ids."""
     pieces = cut_pieces(read_corpus(spark, data_dir), tokenizer_path(), END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot. Shards are balanced by bytes, so none is promised for a grown count."""
+    plan = plan_shards(read_corpus(spark, data_dir), SHARDS)
+    return plan.selectExpr("* EXCEPT (shard, slot)", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens align with its SentencePiece tokens, and how usual those links are."""
+    aligned = align_tokens(read_corpus(spark, data_dir), *map(tokenizer_path, (BYTE_TOKENIZER, PIECE_TOKENIZER)))
+    digested = aligned.selectExpr("* EXCEPT (groups)", "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256")
+    return link_agreement(digested).selectExpr("* EXCEPT (groups_sha256)", "groups_sha256")
