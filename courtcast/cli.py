@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast import settings
-from courtcast.jobs import exploration, ingestion, maintenance, prediction, training, tuning
+from courtcast.jobs import exploration, ingestion, maintenance, prediction, refresh, training, tuning
 from courtcast.models.ensemble import MODELS, Blend, EnsembleSettings
 from courtcast.models.registry import saved_settings
 from courtcast.operators.features import FeatureRules
@@ -17,7 +17,7 @@ from courtcast.plans import datasets, evaluation, features, models, reports, str
 from courtcast.schemas import DIFFERENCES, PREDICTORS
 from courtcast.session import build_session
 from courtcast.sources.files import replace_table
-from courtcast.sources.inputs import read_history, read_table
+from courtcast.sources.inputs import read_history, read_table, read_tables
 from courtcast.sources.predictions import read_predictions
 from courtcast.streaming.feed import follow_daily_updates, follow_game_states
 from courtcast.streaming.results import follow_coach_records, follow_team_totals
@@ -46,15 +46,19 @@ _ARGUMENTS = {
     "models": {"help": "folder of saved model versions"},
     "model": {"choices": MODELS},
     "requests": {"help": "CSV file of match-up ids"},
+    "csv": {"help": "CSV file with a header, or a folder of such parts"},
+    "deliveries": {"help": "folder with the tables result_lines and result_updates"},
     "arrivals": {"help": "folder in which Parquet files arrive"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "--save": {"metavar": "PATH", "help": "also write the result as a Parquet table"},
+    "--trees": {"type": int, "required": True, "help": "the size that the forest is to have"},
     "--season": {"type": int, "default": settings.TARGET_SEASON},
     "--seasons": {"type": season_list, "required": True, "help": "for example 2003-2010,2014"},
     "--train-on": {"type": season_list, "default": settings.TRAINING_SEASONS, "metavar": "SEASONS"},
     "--backtest-on": {"type": season_list, "default": settings.BACKTEST_SEASONS, "metavar": "SEASONS"},
     "--predictors": {"nargs": "+", "choices": DIFFERENCES, "metavar": "NAME", "help": "use just these: %(choices)s"},
     "--candidates": {"nargs": "+", "choices": DIFFERENCES, "default": tuple(DIFFERENCES), "metavar": "NAME"},
+    "--multiline": {"action": "store_true", "help": "let quoted fields hold line breaks"},
     "--redo": {"action": "store_true", "help": "rebuild the seasons even if they are finished"},
     "--interval": {"help": "keep running with a batch every so often, for example '5 minutes'"},
     "--batch-files": {"type": int, "help": "most files in a micro-batch, in place of --batch-bytes"},
@@ -136,6 +140,18 @@ def _train(spark, args):
     return training.train_models(spark, args.input, args.models, seasons=args.train_on, **options)
 
 
+@_command(f"boost input models --train-on {_SETTINGS} {_RULES}")
+def _boost(spark, args):
+    """save the three models and list every node of the boosted trees"""
+    return training.train_boosted(spark, args.input, args.models, seasons=args.train_on, **_fitting(spark, args))
+
+
+@_command("extend-forest input models --trees --train-on")
+def _extend_forest(spark, args):
+    """add trees to the newest saved forest, and judge both sizes on the games that the trees left out"""
+    return training.extend_forest(spark, args.input, args.models, args.trees, seasons=args.train_on).report
+
+
 @_command(f"select input models --train-on --candidates --predictors {_SETTINGS} {_RULES}")
 def _select(spark, args):
     """choose predictors by cross-validated log loss, and save the three models trained on them"""
@@ -171,6 +187,13 @@ def _score(spark, args):
     return prediction.score_requests(requests, args.input, args.models, args.output, options=_scoring(args))
 
 
+@_command("refresh input deliveries models output")
+def _refresh(spark, args):
+    """take in delivered results and corrections, and replace one prediction file without refitting"""
+    lines, updates = read_tables(spark, args.deliveries, "result_lines", "result_updates")
+    return refresh.refresh_predictions(args.input, lines, updates, args.models, args.output).where("affected")
+
+
 @_command(f"predict-past input output --seasons --file {_SETTINGS} {_RULES}")
 def _predict_past(spark, args):
     """answer past requests, each season with models that saw only earlier ones"""
@@ -197,6 +220,18 @@ def _load(spark, args):
     return ingestion.load_csv_inputs(spark, args.input, args.output)
 
 
+@_command("load-untyped csv output --multiline")
+def _load_untyped(spark, args):
+    """convert any CSV file into a Parquet table of inferred types, and quarantine its bad lines"""
+    return ingestion.load_untyped_csv(spark, args.csv, args.output, multiline=args.multiline)
+
+
+@_command("infer-types input output")
+def _infer_types(spark, args):
+    """find the columns and types of every delivered result file"""
+    return ingestion.infer_column_types(read_table(spark, args.input, "result_lines"), args.output)
+
+
 @_command("validate input output")
 def _validate(spark, args):
     """check the six inputs and write the failing rows"""

@@ -5,8 +5,7 @@ MATCHUP_ID_PARTS = {"season": "int", "t1": "bigint", "t2": "bigint"}
 _MATCHUP_ID = r"\A *[0-9]+ *_ *[0-9]+ *_ *[0-9]+ *\z"
 
 # Possessive quantifiers keep the matching linear, and off the stack, on lines of any length.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
+_QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 
 
 def seed_number(code: str) -> str:
@@ -38,16 +37,26 @@ def strip_line(line: str) -> str:
     return rf"regexp_replace({line}, r'\A\x{{FEFF}}|\r\z', '')"
 
 
-def csv_fields(line: str) -> str:
-    """The unquoted fields of a CSV line, or null if a quote is unclosed or misplaced."""
-    raw_fields = f"regexp_extract_all(concat(',', {line}), r',({_CSV_FIELD})', 1)"
+def csv_fields(line: str, bare_quotes: bool = False) -> str:
+    """The unquoted fields of a CSV line, or null if a quote is unclosed or misplaced.
+
+    With `bare_quotes`, a field that does not start with a quote may hold any, as in `O"Brien`.
+    """
+    bare = '(?!")[^,]*+' if bare_quotes else '[^",]*+'
+    field = f"(?:{_QUOTED_FIELD}|{bare})"
+    raw_fields = f"regexp_extract_all(concat(',', {line}), r',({field})', 1)"
     unquoted = """if(startswith(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
-    return f"""CASE
+    return rf"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE r'{_CSV_LINE}' THEN transform({raw_fields}, raw -> {unquoted})
+        WHEN {line} RLIKE r'\A{field}(?:,{field})*+\z' THEN transform({raw_fields}, raw -> {unquoted})
     END"""
 
 
+def csv_value(field: str) -> str:
+    """A field without its padding; null if that is empty or 'NA'."""
+    return f"nullif(nullif(trim({field}), ''), 'NA')"
+
+
 def whole_number(text: str, kind: str) -> str:
     """Text of ASCII digits as an integer of type `kind`; null if it holds more or does not fit."""
     return f"if(btrim({text}, '0123456789') = '', try_cast({text} AS {kind}), NULL)"

@@ -5,11 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.frames import small_frame
+from courtcast.operators.column_types import column_types, rejected_lines, split_lines, typed_rows
 from courtcast.operators.quality import check_summary, control_totals, failing_rows
 from courtcast.operators.result_lines import LINE_KEY, parse_result_lines
 from courtcast.schemas import GAME_COLUMNS, RUN_INPUTS, ddl
 from courtcast.session import concurrently
 from courtcast.sources import files
+from courtcast.sources.csv_records import join_quoted_lines, number_lines, read_lines
 from courtcast.sources.inputs import check_columns, parquet_path, read_csv_table, read_tables
 from courtcast.sources.scratch import materialize, scratch_scope
 
@@ -33,6 +35,32 @@ def load_csv_inputs(spark: SparkSession, csv_dir: str, output_dir: str) -> DataF
     return control_totals(dict(zip(RUN_INPUTS, read_tables(spark, output_dir, *RUN_INPUTS))))
 
 
+@scratch_scope()
+def infer_column_types(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Find the columns and types of every delivered file, keep them in `<output_dir>/columns` and return them.
+
+    Rejected lines, and all lines of files without a readable header, go to `<output_dir>/quarantine`.
+    """
+    return _survey(materialize(split_lines(lines)), output_dir)
+
+
+@scratch_scope()
+def load_untyped_csv(spark: SparkSession, path: str, output_dir: str, *, multiline: bool = False) -> DataFrame:
+    """Load all columns of a CSV file, or of parts with one header, into `<output_dir>/table` and return that.
+
+    Each gets the narrowest type that holds all its values, as by `infer_column_types`, whose tables are written
+    too. Every line is a record, unless `multiline` lets quoted fields hold line breaks; a faulty quote then raises.
+    """
+    lines = read_lines(spark, path)
+    split = materialize(split_lines(number_lines(join_quoted_lines(lines) if multiline else lines)))
+    return files.replace_table(typed_rows(split, _survey(split, output_dir)), f"{output_dir}/table")
+
+
+def _survey(split: DataFrame, output_dir: str) -> DataFrame:
+    files.replace_table(rejected_lines(split), f"{output_dir}/quarantine")
+    return files.replace_table(column_types(split), f"{output_dir}/columns")
+
+
 def validate_inputs(spark: SparkSession, input_dir: str, output_path: str) -> DataFrame:
     """Check the six inputs, write the failing rows to `output_path` and return a count for each check.
 

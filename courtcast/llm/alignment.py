@@ -17,7 +17,7 @@ from courtcast import settings
 from courtcast.llm.arrays import portions, run_starts
 from courtcast.llm.corpus import TEXT_BYTES, workspace
 from courtcast.llm.fragments import Fragment
-from courtcast.llm.vocabularies import WORD_START, Misspelt, Vocabulary
+from courtcast.llm.vocabularies import WORD_START, Vocabulary
 from courtcast.session import ship
 from courtcast.sources.scratch import materialize
 
@@ -184,11 +184,8 @@ def _in_portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tup
 
 
 def _fragment(vocabularies: Broadcast, context: bytes, start: int, stop: int) -> Fragment:
-    words = WORD_START.split(context) if context else []
-    try:
-        return Fragment.of(*[vocabulary.tokenize(words) for vocabulary in vocabularies.value], start, stop)
-    except Misspelt:
-        return Fragment(faithful=False)
+    a, b = (vocabulary.tokenize(context) for vocabulary in vocabularies.value)
+    return Fragment.of(a, b, start, stop) if context and a and b else Fragment(faithful=False)
 
 
 def _described(doc_ids: pa.Array, fragments: list[Fragment]) -> pa.RecordBatch:

@@ -1,13 +1,13 @@
 """A classifier chain of logistic models over sparse features (Read et al., 2011)."""
 
 from collections import deque
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from courtcast.llm.arrays import sigmoid
 
-_MAX_ITERATIONS = 200
+_MAX_ITERATIONS = 5000
 _MIN_RELATIVE_GAIN = 1e-5
 _REMEMBERED_STEPS = 10
 
@@ -87,11 +87,25 @@ def fit_logistic(inputs: SparseRows, target: np.ndarray, used: np.ndarray, ridge
             step, moved = step / 2, moved / 2
         weights, margins = weights + step, margins + moved
         if loss - new_loss <= _MIN_RELATIVE_GAIN * loss:
-            break
+            return weights
         new_gradient = gradient_at(weights, margins)
         history.append((step, new_gradient - gradient))
         loss, gradient = new_loss, new_gradient
-    return weights
+    raise ArithmeticError("a link of the chain did not converge")
+
+
+def cluster(features: SparseRows, weights: np.ndarray, count: int) -> np.ndarray:
+    """For each row with a weight, the one of `count` clusters whose direction is closest, by spherical k-means."""
+    used = weights[features.rows] > 0
+    rows, columns, values = features.rows[used], features.columns[used], features.values[used]
+    units = replace(features, rows=rows, columns=columns, values=values / np.sqrt(np.bincount(rows, values**2))[rows])
+    chosen, closeness = np.arange(features.height) % count, -1.0
+    while True:
+        centres = [units.transposed_times(weights * (chosen == own)) for own in range(count)]
+        cosines = np.stack([units.times(centre / (np.linalg.norm(centre) or 1)) for centre in centres])
+        if weights @ cosines.max(axis=0) <= closeness:
+            return chosen
+        chosen, closeness = cosines.argmax(axis=0), weights @ cosines.max(axis=0)
 
 
 def _inverse_curvature_times(vector: np.ndarray, history: deque, scales: np.ndarray) -> np.ndarray:

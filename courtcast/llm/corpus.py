@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtcast.llm.arrays import portions
+from courtcast.operators.membership import KeyFilter
 from courtcast.session import session_conf
 from courtcast.sources.inputs import parquet_path
-from courtcast.sources.scratch import scratch_scope
+from courtcast.sources.scratch import materialize, scratch_scope
 
 TEXT = "coalesce(text, '')"
 TEXT_BYTES = f"binary({TEXT})"
@@ -36,17 +37,26 @@ def identity(*also: str) -> list[Column]:
     ]
 
 
-def take_documents(docs: DataFrame, chosen: DataFrame, *also: str) -> DataFrame:
-    """The documents that `chosen` lists by `IDENTITY`, each as often as its `copies` says.
+def take_documents(docs: DataFrame, identities: DataFrame, chosen: DataFrame, *also: str) -> DataFrame:
+    """The documents that `chosen` lists by `IDENTITY`, each as often as its `copies` add up to.
 
-    Of repeated rows only one is used, which already happens before the shuffle. If they differ in other
+    `identities` has the `IDENTITY` of every row. Most rows share one fate and stay where they are; a Bloom filter
+    picks out the others, and only those are shuffled. Of repeated rows only one is used. If they differ in other
     columns, those decide, so that reruns agree.
     """
+    tallies = identities.selectExpr(*IDENTITY, "0 AS copies", "1 AS rows")
+    tallies = tallies.union(chosen.selectExpr(*IDENTITY, "copies", "0")).groupBy(*IDENTITY)
+    fates = materialize(tallies.agg(F.expr("int(sum(copies)) AS copies"), F.sum("rows").alias("rows")))
+    usual = fates.agg(F.mode("copies", deterministic=True)).first()[0] or 0
+    special = fates.where(f"copies <> {usual} OR rows > 1").drop("rows")
+    key_filter = KeyFilter.of(special, IDENTITY)
+
     rows = docs.select(*identity(*also), F.struct("*").alias("row"))
     repeats = Window.partitionBy(*IDENTITY).orderBy(F.to_json(F.col("row").withField("text", F.isnull("row.text"))))
-    once = rows.withColumn("nth", F.row_number().over(repeats)).where("nth = 1")
-    taken = once.join(chosen.where("copies > 0"), IDENTITY)
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    once = key_filter.passing(rows, IDENTITY).withColumn("nth", F.row_number().over(repeats)).where("nth = 1")
+    looked_up = once.join(special, IDENTITY, "left").selectExpr("row", f"coalesce(copies, {usual}) AS copies")
+    taken = looked_up.union(key_filter.failing(rows, IDENTITY).select("row", F.lit(usual)))
+    return taken.selectExpr("row", "explode(array_repeat(0, copies))").select("row.*")
 
 
 def from_texts(kernel: Callable[[list[bytes]], pa.Array], returns: str) -> Column:

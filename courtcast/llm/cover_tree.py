@@ -68,6 +68,15 @@ class CoverTree:
         """The children of all the given nodes."""
         return ranges(self.child[nodes], self.fan[nodes])
 
+    def outline(self, most_nodes: int) -> np.ndarray:
+        """Nodes that cover all points, found by opening the widest for as long as there are `most_nodes` at most."""
+        nodes = np.zeros(1, int)
+        while True:
+            widest = nodes[self.radius[nodes].argmax()]
+            if self.size[widest] == 1 or len(nodes) - 1 + self.fan[widest] > most_nodes:
+                return nodes
+            nodes = np.append(nodes[nodes != widest], self.children(widest[None]))
+
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum of the values of its points."""
         sums = np.concatenate([[0], np.cumsum(values)])

@@ -1,11 +1,13 @@
 """Near-duplicate embeddings by dual traversal of cover trees, with exactly the pairs above a threshold.
 
-Copies of a vector become one weighted point. The points of a label are cut into tiles, each of which becomes
-a cover tree. Spark pairs the tiles whose covering balls are within reach, and a task descends two trees at a
-time. It reports a link count and one connecting link per point, never the pairs themselves.
+Copies of a vector become one weighted point. A cover tree of some landmarks puts the points of a label in order,
+so that a cluster stays together, and that order is cut into tiles, each of which becomes a cover tree. Spark pairs
+the tiles whose upper nodes are within reach, and a task descends two trees at a time. It reports a link count and
+one connecting link per point, never the pairs themselves. Landmarks only shape the work, never the result.
 """
 
 import hashlib
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,11 +24,14 @@ from courtcast.llm.tiles import compare_tiles, near_tile_pairs
 from courtcast.operators.skew import skew_join
 from courtcast.sources.scratch import materialize
 
+LANDMARKS = 2048
 _HYPERPLANES = 32
+# A tile is bounded by the balls of at most this many nodes of its tree.
+_OUTLINE_BALLS = 32
 # With 64 dimensions, two bundles of full tiles take 32 MB in a task.
 _MAX_BUNDLE = 16
 _POINT = ["label", "digest"]
-_TILE = """family {family}, tile bigint, bound struct<centre array<double>, radius double>,
+_TILE = """family {family}, tile bigint, bound array<struct<centre array<double>, radius double>>,
            content struct<nodes array<bigint>, copies array<bigint>, points {vector}, start array<bigint>,
                           size array<bigint>, radius array<double>, child array<bigint>, fan array<bigint>>"""
 _FOUND = "node bigint, other bigint, within_reach bigint"
@@ -38,7 +43,8 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.93, tile_size:
     Two rows link if their labels and lengths are equal and their cosine, in double precision, is `threshold`
     or more. The component id is the smallest id that links lead to; a null id ranks last. A row links with
     nothing if its label is null, or its vector is null, empty, zero or holds a null or non-finite number.
-    Repeated rows link with each other and get the same answer. An empty table gives an empty result.
+    Repeated rows link with each other and get the same answer. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine threshold lies between -1 and 1, unlike {threshold}")
@@ -47,8 +53,8 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.93, tile_size:
         rows = materialize(vectors.drop("vector"))
         points = materialize(
             rows.dropna(subset=_POINT)
-            .groupBy(*_POINT, "width", "cell")
-            .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+            .groupBy(*_POINT, "width")
+            .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), F.min("cell").alias("cell"))
             .withColumn("node", F.monotonically_increasing_id())
         )
         tiles = _tiles(points, vectors, tile_size)
@@ -68,24 +74,44 @@ def _with_directions(embeddings: DataFrame) -> DataFrame:
     """Each row's `vector`, its `width` and its `_directions`. Single precision stays so, which halves the traffic."""
     precision = "float" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "double"
     rows = embeddings.selectExpr("vec_id", "label", f"CAST(embedding AS array<{precision}>) AS vector")
-    directed = rows.withColumn("direction", F.arrow_udf(_directions, "digest binary, cell bigint")("vector"))
+    landmarks = _landmarks(rows)
+
+    def directions(vectors: pa.Array) -> pa.Array:
+        return _directions(vectors, landmarks)
+
+    directed = rows.withColumn("direction", F.arrow_udf(directions, "digest binary, cell bigint")("vector"))
     return directed.selectExpr(*rows.columns, "array_size(vector) AS width", "direction.*")
 
 
-def _directions(vectors: pa.Array) -> pa.Array:
-    """A digest of each usable vector's direction, and its sides of fixed hyperplanes, which near vectors share."""
+def _landmarks(rows: DataFrame) -> dict[int, np.ndarray]:
+    """At most `LANDMARKS` of the vectors, by their length, in the depth-first order of their cover tree."""
+    drawn = rows.where(F.xxhash64("vec_id", "vector") % (1 + rows.count() // LANDMARKS) == 0).limit(LANDMARKS)
+    sample = drawn.select("vector").toArrow()["vector"].combine_chunks()
+    return {units.shape[1]: np.float32(CoverTree.build(units)[0].points) for _, units in _usable(sample)}
+
+
+def _directions(vectors: pa.Array, landmarks: dict[int, np.ndarray]) -> pa.Array:
+    """A digest of each usable vector's direction, and its cell: its nearest landmark and its sides of hyperplanes."""
     digests, cells = np.full(len(vectors), None), np.zeros(len(vectors), np.int64)
+    for rows, units in _usable(vectors):
+        sides = units @ np.random.default_rng(0).standard_normal((units.shape[1], _HYPERPLANES)) > 0
+        cells[rows] = sides @ 2 ** np.arange(_HYPERPLANES)
+        if (marks := landmarks.get(units.shape[1])) is not None:
+            strips = np.array_split(np.float32(units), 1 + len(units) // LANDMARKS)
+            cells[rows] += np.concatenate([(strip @ marks.T).argmax(axis=1) for strip in strips]) << _HYPERPLANES
+        for row, unit in zip(rows, units):
+            digests[row] = hashlib.sha256(unit).digest()
+    return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), cells], ["digest", "cell"])
+
+
+def _usable(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vector, the positions of those that have a direction, and their unit vectors."""
     lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
     for length in np.unique(lengths[lengths > 0]):
         rows = np.flatnonzero(lengths == length)
         matrix = vectors.take(rows).flatten().to_numpy(zero_copy_only=False).reshape(-1, length)
-        usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
-        units = _unit_length(matrix[usable])
-        sides = units @ np.random.default_rng(0).standard_normal((length, _HYPERPLANES)) > 0
-        cells[rows[usable]] = sides @ 2 ** np.arange(_HYPERPLANES)
-        for row, unit in zip(rows[usable], units):
-            digests[row] = hashlib.sha256(unit).digest()
-    return pa.StructArray.from_arrays([pa.array(digests, pa.binary()), cells], ["digest", "cell"])
+        if (usable := np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)).any():
+            yield rows[usable], _unit_length(matrix[usable])
 
 
 def _unit_length(vectors: np.ndarray) -> np.ndarray:
@@ -109,7 +135,8 @@ def _plant_tree(tile: pa.Table) -> pa.Table:
     tree, order = CoverTree.build(_unit_length(vectors))
     content = {"nodes": tile["node"].to_numpy()[order], "copies": tile["copies"].to_numpy()[order]}
     content |= vars(tree) | {"points": vectors[order].ravel()}
-    bound = _one_struct({"centre": tree.points[0], "radius": tree.radius[0]})
+    outline = tree.outline(_OUTLINE_BALLS)
+    bound = pa.array([[{"centre": tree.centres(node), "radius": tree.radius[node]} for node in outline]])
     key = tile.select(["family", "tile"])[:1]
     return key.append_column("bound", bound).append_column("content", _one_struct(content))
 
@@ -145,10 +172,12 @@ def _gap(first: Column, second: Column) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
-def _enclose(balls: Column) -> Column:
-    radius = F.array_max(F.transform(balls, lambda ball: _gap(balls[0], ball) + ball.radius))
-    return F.struct(balls[0].centre.alias("centre"), radius.alias("radius"))
+def _enclose(bounds: Column) -> Column:
+    first = bounds[0][0]
+    radius = F.array_max(F.transform(F.flatten(bounds), lambda ball: _gap(first, ball) + ball.radius))
+    return F.array(F.struct(first.centre.alias("centre"), radius.alias("radius")))
 
 
 def _in_reach(first: Column, second: Column, threshold: float) -> Column:
-    return _gap(first, second) - first.radius - second.radius <= float(distance(threshold)) + SLACK
+    reach = float(distance(threshold)) + SLACK
+    return F.exists(first, lambda a: F.exists(second, lambda b: _gap(a, b) - a.radius - b.radius <= reach))

@@ -1,8 +1,8 @@
 """Exact deduplication by merging sorted runs of digests up a binomial tree, in Spark SQL alone.
 
-Every input partition starts as one run. In each round, `fan_in` neighbouring runs are merged into one, which
-keeps a single entry per text: its best id and its count. A run is striped over all tasks by digest, so even
-the last merge is parallel, and a text with any number of copies has one entry in each run.
+Every input partition starts as one run, with a single entry per text: its best id and its count. In each round,
+`fan_in` neighbouring runs are exchanged and merged into one by a multiway sort-merge join. A run is striped over
+all tasks by digest and sorted within each stripe, so even the last merge is parallel.
 
 Entries merge only if their SHA-256 digest is confirmed by the text's length and by an independent checksum.
 The texts of the groups that result are then compared byte by byte.
@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.llm.corpus import IDENTITY, TEXT_BYTES, identity, take_documents, workspace
+from courtcast.operators.membership import KeyFilter
 from courtcast.operators.skew import skew_join
 from courtcast.sources.scratch import materialize
 
 Keep = Literal["smallest", "largest"]
 
-FAN_IN = 16
+FAN_IN = 8
 SIGNATURE = {"digest": "unhex(sha2(content, 256))", "n_bytes": "length(content)", "checksum": "xxhash64(content)"}
 
 # A merge always retains the smallest rank; complementing the id makes that the largest id.
@@ -31,7 +32,7 @@ def exact_groups(docs: DataFrame, keep: Keep = "smallest", fan_in: int = FAN_IN)
 
     Of identical texts, the one with the smallest or largest id is kept; a null id only if there is no other.
     A null text equals the empty one. Repeated rows each count and get the same answer, so all repeats of
-    the kept row are marked `kept`. An empty table gives an empty result.
+    the kept row are marked `kept`. Texts of any length are compared whole. An empty table gives an empty result.
     """
     entries = _entries(docs)
     with workspace(docs.sparkSession) as lasting:
@@ -48,10 +49,11 @@ def exact_groups(docs: DataFrame, keep: Keep = "smallest", fan_in: int = FAN_IN)
 
 def drop_exact_copies(docs: DataFrame, keep: Keep = "smallest", fan_in: int = FAN_IN) -> DataFrame:
     """Exactly one row, with all its columns, for each distinct text: the one that `exact_groups` keeps."""
+    entries = _entries(docs)
     with workspace(docs.sparkSession) as lasting:
-        keepers = lasting(_merge_runs(_entries(docs), keep, fan_in))
+        keepers = lasting(_merge_runs(entries, keep, fan_in))
         _compare_texts(docs, keepers)
-    return take_documents(docs, keepers.select("best.*").selectExpr(*IDENTITY, "1 AS copies"))
+    return take_documents(docs, entries, keepers.select("best.*").selectExpr(*IDENTITY, "1 AS copies"))
 
 
 def _signed(docs: DataFrame) -> DataFrame:
@@ -67,24 +69,37 @@ def _merge_runs(entries: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
     """One row per signature, with its `best` document and `group_size`."""
     if keep not in _RANKS or fan_in < 2:
         raise ValueError(f"need keep 'smallest' or 'largest' and a fan-in of 2 or more, not {keep!r} and {fan_in}")
-    best = f"struct(isnull(doc_id) AS lacks_id, {_RANKS[keep]} AS rank, doc_id, {', '.join(IDENTITY)}) AS best"
-    runs = entries.selectExpr("run", *SIGNATURE, best, "1L AS group_size")
-    last_run = entries.agg(F.max("run")).first()[0] or 1
+    best = f"min(struct(isnull(doc_id) AS lacks_id, {_RANKS[keep]} AS rank, doc_id, {', '.join(IDENTITY)})) AS best"
+    runs = entries.groupBy(*SIGNATURE, "run").agg(F.expr(best), F.count("*").alias("group_size"))
+    last_run = entries.agg(F.max("run")).first()[0]
     while last_run:
-        # Spark takes the minimum of a struct by sorting, so each sender orders its run by digest and each
-        # receiver folds equal neighbours in one pass; neither keeps a hash table.
-        merged = runs.groupBy(*SIGNATURE, F.expr(f"run DIV {int(fan_in)} AS run"))
-        runs = merged.agg(F.min("best").alias("best"), F.sum("group_size").alias("group_size"))
+        runs = _merge_round(materialize(runs), min(fan_in, last_run + 1))
         last_run //= fan_in
     return runs.drop("run")
 
 
+def _merge_round(runs: DataFrame, fan_in: int) -> DataFrame:
+    """Merge every `fan_in` neighbouring runs. A task walks its sorted stripes of all of them side by side."""
+    key, members = [*SIGNATURE, "run"], range(fan_in)
+    joining = runs.withColumns({"member": F.col("run") % fan_in, "run": F.expr(f"run DIV {int(fan_in)}")})
+    merged = joining.select(key).distinct()
+    for member in members:
+        own = joining.where(f"member = {member}").selectExpr(*key, f"struct(best, group_size) AS entry_{member}")
+        merged = merged.join(own.hint("merge"), key, "left")
+    return merged.select(
+        *key,
+        F.least(*[f"entry_{member}.best" for member in members]).alias("best"),
+        sum(F.coalesce(f"entry_{member}.group_size", F.lit(0)) for member in members).alias("group_size"),
+    )
+
+
 def _compare_texts(docs: DataFrame, keepers: DataFrame) -> None:
     """Raise rather than lose a document, should two different texts agree in their whole signature.
 
-    Copies within a partition are compared and folded there, so a hot text is shuffled once per partition.
+    A Bloom filter leaves the texts without copies where they lie. Copies within a partition are compared and
+    folded there, so a hot text is shuffled once per partition.
     """
-    texts = _signed(docs).select(*SIGNATURE, "content").distinct()
-    variants = texts.join(keepers.where("group_size > 1"), list(SIGNATURE), "left_semi")
+    has_copies = KeyFilter.of(keepers.where("group_size > 1"), ["checksum"])
+    variants = has_copies.passing(_signed(docs), ["checksum"]).select(*SIGNATURE, "content").distinct()
     if collisions := variants.groupBy(*SIGNATURE).count().where("count > 1").count():
         raise ArithmeticError(f"{collisions} signatures are each shared by different texts")

@@ -15,6 +15,7 @@ from courtcast.llm.arrays import ranges
 _NO_IDS = np.zeros(0, np.int32)
 _ID_BITS = 32
 _ID_MASK = (1 << _ID_BITS) - 1
+_MOST_LISTED_LINKS_PER_TOKEN = 8
 _NUMERALS: dict[int, np.ndarray] = {}
 
 # Token ids, and the offset at which each token ends.
@@ -47,16 +48,18 @@ class Groups:
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct pairs of ids that share a group, and how many pairs of tokens each stands for.
 
-        Repeats of an id within a group are counted before pairing, so a long run of one letter stays cheap.
+        Where groups are huge, as in a long run of one letter, their repeated ids are counted before pairing.
         """
-        a_group, a_ids, a_times = _counted(self.a_ids, self.a_sizes)
-        b_group, b_ids, b_times = _counted(self.b_ids, self.b_sizes)
-        widths = np.bincount(b_group)
-        a_at = np.repeat(np.arange(len(a_group)), widths[a_group])
-        b_at = ranges((widths.cumsum() - widths)[a_group], widths[a_group])
-        pairs, pair_of = np.unique(a_ids[a_at] << _ID_BITS | b_ids[b_at], return_inverse=True)
-        times = np.zeros(len(pairs), np.int64)
-        np.add.at(times, pair_of, a_times[a_at] * b_times[b_at])
+        if self.a_sizes.astype(np.int64) @ self.b_sizes <= _MOST_LISTED_LINKS_PER_TOKEN * len(self.a_ids):
+            a_at, b_at = _meetings(self.a_sizes, self.b_sizes)
+            pairs, times = np.unique(_paired(self.a_ids.take(a_at), self.b_ids.take(b_at)), return_counts=True)
+        else:
+            a_ids, a_sizes, a_times = _counted(self.a_ids, self.a_sizes)
+            b_ids, b_sizes, b_times = _counted(self.b_ids, self.b_sizes)
+            a_at, b_at = _meetings(a_sizes, b_sizes)
+            pairs, pair_of = np.unique(_paired(a_ids[a_at], b_ids[b_at]), return_inverse=True)
+            times = np.zeros(len(pairs), np.int64)
+            np.add.at(times, pair_of, a_times[a_at] * b_times[b_at])
         return (pairs >> _ID_BITS).astype(np.int32), (pairs & _ID_MASK).astype(np.int32), times
 
 
@@ -136,8 +139,19 @@ def _ending_within(tokens: Tokens, start: int, stop: int) -> Tokens:
 
 
 def _counted(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys, times = np.unique(np.repeat(np.arange(len(sizes)), sizes) << _ID_BITS | ids, return_counts=True)
-    return keys >> _ID_BITS, keys & _ID_MASK, times
+    """The distinct ids of each group, how many of them each group has, and how often each occurs there."""
+    keys, times = np.unique(_paired(np.arange(len(sizes)).repeat(sizes), ids), return_counts=True)
+    return keys & _ID_MASK, np.bincount(keys >> _ID_BITS), times
+
+
+def _meetings(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions on either side of all pairs within groups of the given sizes."""
+    partners = b_sizes.repeat(a_sizes)
+    return np.arange(len(partners)).repeat(partners), ranges((b_sizes.cumsum() - b_sizes).repeat(a_sizes), partners)
+
+
+def _paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    return high.astype(np.int64) << _ID_BITS | low
 
 
 def _numerals(bits: int) -> np.ndarray:

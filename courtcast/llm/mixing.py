@@ -51,10 +51,10 @@ class Mixture:
 def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """`doc_id`, `size`, `source_size`, `target`, `taken` and `copies` for every row; `docs` needs a `source`.
 
-    Sizes are words between ASCII white space. Documents are taken whole, so a source misses its target by half
-    a document at most. Those without words, null ones included, are never taken. A null source is one source.
-    A quality that is null, not a number or not positive is drawn last. Repeated rows each count. Keys are
-    hashes of the documents, so reruns agree. An empty table gives an empty result.
+    Sizes are words between ASCII white space. Documents are taken whole, however long, so a source misses its
+    target by half a document at most. Those without words, null ones included, are never taken. A null source is
+    one source. A quality that is null, not a number or not positive is drawn last. Repeated rows each count. Keys
+    are hashes of the documents, so reruns agree. An empty table gives an empty result.
     """
     return _plan(docs, mixture).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
@@ -63,8 +63,8 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The mix itself: each row, with all its columns, as often as `plan_mixture` takes it."""
-    chosen = _plan(docs, mixture).groupBy(*IDENTITY).agg(F.sum("copies").alias("copies"))
-    return take_documents(docs, chosen, "source")
+    plan = _plan(docs, mixture)
+    return take_documents(docs, plan, plan, "source")
 
 
 def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:

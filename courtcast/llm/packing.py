@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast import settings
 from courtcast.llm.arrays import portions
 from courtcast.llm.bin_packing import pack_lengths
 from courtcast.llm.corpus import TEXT_BYTES
@@ -29,7 +31,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQ
     definition = ship_tokenizer(docs.sparkSession, tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, step = load_encoder(definition.value), capacity * ID_BYTES
+        # The copies of a document follow each other in a mix, and are tokenised once.
+        encode, step = lru_cache(maxsize=1)(load_encoder(definition.value)), capacity * ID_BYTES
         for batch in batches:
             for portion in portions(batch["content"]):
                 pieces = []
@@ -67,16 +70,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
         return pa.table({"serial": shard["serial"], "sequence_id": numbers, "offset": offsets[slots]})
 
     lengths = stored.selectExpr("serial", "row.length AS length", f"pmod(xxhash64(serial), {shards}) AS shard")
-    placeable = lengths.where(F.col("length").between(1, capacity))
+    # A shard is far more work than its bytes suggest, so Spark must not merge these partitions.
+    tasks = min(shards, settings.shuffle_partitions(pieces.sparkSession))
+    placeable = lengths.where(F.col("length").between(1, capacity)).repartition(tasks, "shard")
     places = placeable.groupBy("shard").applyInArrow(place, "serial bigint, sequence_id bigint, offset bigint")
     placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return stored.join(places, "serial", "left").select(placed.alias("row")).select("row.*")
+    return stored.join(materialize(places), "serial", "left").select(placed.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its `ids`, and the `doc_ids` and `offsets` for an attention mask."""
+    """One row per sequence of packed pieces: its `ids`, and the `doc_ids` and `offsets` for an attention mask.
+
+    Pieces that could not be placed belong to no sequence. An empty table gives an empty result.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    return packed.groupBy("sequence_id").agg(pieces).selectExpr(
+    return packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(pieces).selectExpr(
         "sequence_id",
         "aggregate(pieces.ids, binary(''), (all, ids) -> concat(all, ids)) AS ids",
         "pieces.doc_id AS doc_ids",

@@ -52,7 +52,7 @@ def simhash_groups(docs: DataFrame, settings: SimHashSettings = SimHashSettings(
 
     The component id is the smallest id that links lead to, and null only if all those ids are. Texts without
     words, null ones included, have fingerprint 0 and link like any other. Repeated rows each get the same
-    answer. An empty table gives an empty result.
+    answer. A very long text is hashed a portion at a time, to its end. An empty table gives an empty result.
     """
     prints = _fingerprints(docs, settings)
     with workspace(docs.sparkSession) as keep:
@@ -62,9 +62,10 @@ def simhash_groups(docs: DataFrame, settings: SimHashSettings = SimHashSettings(
 
 def drop_near_copies(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Exactly one row, with all its columns, for each component of `simhash_groups`: that of the smallest id."""
+    prints = _fingerprints(docs, settings)
     with workspace(docs.sparkSession) as keep:
-        leaders = keep(_group(_fingerprints(docs, settings), settings).where("member = leader").select("leader.*"))
-    return take_documents(docs, leaders.selectExpr(*IDENTITY, "1 AS copies"))
+        leaders = keep(_group(prints, settings).where("member = leader").select("leader.*"))
+    return take_documents(docs, prints, leaders.selectExpr(*IDENTITY, "1 AS copies"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

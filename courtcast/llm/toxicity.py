@@ -1,11 +1,12 @@
 """Scoring documents for toxicity with a chain of linear models, one per category.
 
-A term is a hashed word or the beginning of one. Spark counts the terms of the labelled sample and keeps those
-that lean most towards toxic documents. The chain is fitted on their densities, and scoring is one pass.
+A term is a hashed word, the beginning of one, or any six bytes of a word so long that it may be a clause of a script
+without spaces. Spark counts the terms of the labelled sample and keeps all that lean towards toxic documents. The
+chain is fitted on their densities, and scoring is one pass.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,19 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.llm.arrays import GOLDEN, eight_bytes_at, scramble, true_runs
-from courtcast.llm.chains import Chain, SparseRows
+from courtcast.llm.arrays import GOLDEN, eight_bytes_at, ranges, scramble, true_runs
+from courtcast.llm.chains import Chain, SparseRows, cluster
 from courtcast.llm.corpus import from_texts, workspace
 from courtcast.llm.labels import training_sample
 
-# Words that mock a person's abilities, and words that deny their worth. They never flag a document: they only
-# sort documents that are labelled toxic into categories where the labels name none.
-CATEGORY_WORDS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "vile", "worthless"),
-}
-
 _STEM_BYTES = (4, 6)
+_LONG_WORD_BYTES = 16
 _MIN_LIFT = 2
 # Counts are taken per this many words, and every document is treated as that much longer than it is.
 _DENSITY_WORDS = 100
@@ -38,10 +33,9 @@ _ENTRIES = "array<struct<column bigint, value double>>"
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The chain learns from at most `max_training_rows` labelled documents and `max_terms` terms."""
+    """The chain learns from at most `max_training_rows` labelled documents, which also bound its terms."""
 
     max_training_rows: int = 40_000
-    max_terms: int = 8192
     folds: int = 3
     ridge: float = 0.03
 
@@ -59,33 +53,36 @@ class ToxicityModel:
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        categories: Sequence[str] | Mapping[str, Sequence[str]] = CATEGORY_WORDS,
+        categories: Sequence[str] | int = 3,
         settings: ToxicitySettings = ToxicitySettings(),
     ) -> "ToxicityModel":
         """Learn the `categories` in order, and after them the 0/1 column `toxic` of `labels`.
 
-        Categories are further 0/1 columns of `labels`. Given as word lists instead, each marks the toxic
-        documents that use one of its words, and a further category `veiled` marks those that use none.
-        Null labels are ignored, and those of one id or one text are averaged. Without any, nothing is toxic.
+        Categories are further 0/1 columns of `labels`. Given a number instead, the toxic documents are clustered
+        by their terms into that many, called `theme_1` and so on. Null labels are ignored, and those of one id or
+        one text are averaged. Without any, nothing is toxic.
         """
-        word_lists = categories if isinstance(categories, Mapping) else {}
-        labelled = ["toxic"] if word_lists else [*categories, "toxic"]
+        themes, labelled = (categories, ["toxic"]) if isinstance(categories, int) else (0, [*categories, "toxic"])
         with workspace(docs.sparkSession):
             sample = training_sample(docs, labels, labelled, settings.max_training_rows)
-            terms = _telling_terms(sample, settings.max_terms)
-            targets = _sorted_by_words(word_lists) | {name: F.col(name) for name in labelled}
+            terms = _telling_terms(sample)
             described = from_texts(lambda texts: _as_lists(_densities(texts, terms)), _ENTRIES)
-            table = sample.select("draw", described.alias("entries"), F.array(*targets.values()).alias("targets"))
+            table = sample.select("draw", described.alias("entries"), F.array(*labelled).alias("targets"))
             table = table.toArrow().sort_by("draw")
-        matrix = table["targets"].combine_chunks().flatten().to_numpy().reshape(-1, len(targets))
+        targets = table["targets"].combine_chunks().flatten().to_numpy().reshape(-1, len(labelled))
         features = _from_lists(table["entries"].combine_chunks(), len(terms))
-        return cls(tuple(targets), terms, Chain.fit(features, matrix, settings.folds, settings.ridge))
+        if themes:
+            theme_of = cluster(features, targets[:, -1], themes)
+            targets = np.hstack([targets * (theme_of[:, None] == np.arange(themes)), targets])
+        names = *[f"theme_{number + 1}" for number in range(themes)], *labelled
+        return cls(names, terms, Chain.fit(features, targets, settings.folds, settings.ridge))
 
     def score(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Add each category's chance as `p_<category>`, and `toxic`: whether `p_toxic` exceeds `threshold`.
 
         Columns of those names are replaced. Every row is scored on its own and nothing is shuffled, so null
-        ids, repeated rows and empty tables pass through. A null text scores like the empty one.
+        ids, repeated rows and empty tables pass through. A null text scores like the empty one, and a very long
+        one is read whole, with arrays of many times its size.
         """
         chances = self._chances()
         scored = docs.withColumns({f"p_{name}": chances[name] for name in self.categories})
@@ -104,42 +101,41 @@ class ToxicityModel:
         return from_texts(kernel, ", ".join(f"`{name}` double" for name in categories))
 
 
-def _sorted_by_words(word_lists: Mapping[str, Sequence[str]]) -> dict[str, Column]:
-    """The label `toxic` split into one label per word list, and `veiled` for the documents that match none."""
-    if not word_lists:
-        return {}
-    hashed = [_terms([" ".join(words).encode()])[1][0] for words in word_lists.values()]
-
-    def kernel(texts: list[bytes]) -> pa.Array:
-        owners, (words, *_) = _terms(texts)
-        uses = [np.bincount(owners[np.isin(words, listed)], minlength=len(texts)) > 0 for listed in hashed]
-        return pa.array(np.stack([*uses, ~np.any(uses, axis=0)], axis=1).astype(float).tolist())
-
-    matches = from_texts(kernel, "array<double>")
-    return {name: F.col("toxic") * matches[index] for index, name in enumerate([*word_lists, "veiled"])}
-
-
-def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The text of each lower-cased word, and one row of hashes for the words and one for each length of stem."""
+def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the hash of each use of a term in the lower-cased texts, and each text's length in words."""
     plain = [_WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").lower()).encode() for text in texts]
     joined = b" ".join(plain)
     starts, ends = true_runs(_IS_WORD_BYTE[np.frombuffer(joined, np.uint8)])
-    words_before = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in plain]))
-    owners = np.repeat(np.arange(len(texts)), np.diff(words_before, prepend=0))
+    sizes = np.diff(np.searchsorted(starts, np.cumsum([len(text) + 1 for text in plain])), prepend=0)
+    owners, eight, lengths = np.repeat(np.arange(len(texts)), sizes), eight_bytes_at(joined), ends - starts
+
+    def read(positions: np.ndarray, available: np.ndarray | int, size: int) -> np.ndarray:
+        unused_bits = np.uint64(64 - 8 * np.minimum(available, size))
+        return eight[positions] << unused_bits >> unused_bits
+
+    def stems(positions: np.ndarray, available: np.ndarray | int, size: int) -> np.ndarray:
+        return read(positions, available, size) | np.uint64(size << 56)
+
+    further = (lengths - 1) // 8
+    word, offset = np.repeat(np.arange(len(starts)), further), 8 * ranges(np.ones_like(further), further)
+    words, rests = scramble(read(starts, lengths, 8)), read(starts[word] + offset, lengths[word] - offset, 8)
+    np.add.at(words, word, scramble(rests + np.uint64(offset) * GOLDEN))
 
-    eight, lengths = eight_bytes_at(joined), (ends - starts).astype(np.uint64)
-    unused_bits = 64 - 8 * np.minimum(lengths, 8)
-    heads, tails = (eight[at] << unused_bits >> unused_bits for at in (starts, np.maximum(starts, ends - 8)))
-    stems = [heads & np.uint64(256**size - 1) | np.uint64(size << 56) for size in _STEM_BYTES]
-    return owners, scramble(np.stack([scramble(heads) + tails * GOLDEN + lengths, *stems]))
+    gram = _STEM_BYTES[-1]
+    inner = np.where(lengths > _LONG_WORD_BYTES, lengths - gram, 0)
+    per_word = [words, *[stems(starts, lengths, size) for size in _STEM_BYTES]]
+    terms = np.concatenate([*per_word, stems(ranges(starts + 1, inner), gram, gram)])
+    users = np.concatenate([*[owners] * len(per_word), np.repeat(owners, inner)])
+    return users, scramble(terms), sizes + np.bincount(owners, inner, len(texts)) / gram
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """Of the terms that toxic documents use `_MIN_LIFT` times as often as clean ones, those with the most evidence."""
+def _telling_terms(sample: DataFrame) -> np.ndarray:
+    """All terms that two or more toxic documents use, and `_MIN_LIFT` times as readily as clean ones."""
 
     def kernel(texts: list[bytes]) -> pa.Array:
-        owners, terms = _terms(texts)
-        per_text = np.split(terms.view(np.int64), np.searchsorted(owners, np.arange(1, len(texts))), axis=1)
+        users, terms, _ = _terms(texts)
+        ends = np.bincount(users, minlength=len(texts)).cumsum()
+        per_text = np.split(terms.view(np.int64)[users.argsort(kind="stable")], ends[:-1])
         return pa.array([np.unique(own) for own in per_text], pa.list_(pa.int64()))
 
     share = sample.agg(F.avg("toxic")).first()[0] or 0.0
@@ -147,22 +143,20 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     counts = uses.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("users")).dropna()
     toxic, users = F.col("toxic"), F.col("users")
     telling = counts.where((toxic >= 2) & (toxic * (1 - share) > _MIN_LIFT * (users - toxic) * share))
-    best = telling.orderBy((users * share + 2) / toxic, "term").limit(max_terms)
-    return np.sort(best.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _densities(texts: list[bytes], known: np.ndarray) -> SparseRows:
     """How often each text uses each of the `known` terms, relative to its length."""
-    owners, terms = _terms(texts)
+    users, terms, sizes = _terms(texts)
     maybe_known = np.zeros(2**_FILTER_BITS, bool)
     maybe_known[known >> (64 - _FILTER_BITS)] = True
-    kinds, words = np.nonzero(maybe_known[terms >> (64 - _FILTER_BITS)])
-    columns = np.minimum(np.searchsorted(known, terms[kinds, words]), len(known) - 1)
-    found = known[columns] == terms[kinds, words]
-    cells, counts = np.unique(owners[words[found]] * len(known) + columns[found], return_counts=True)
+    uses = np.flatnonzero(maybe_known[terms >> (64 - _FILTER_BITS)])
+    columns = np.minimum(np.searchsorted(known, terms[uses]), len(known) - 1)
+    found = known[columns] == terms[uses]
+    cells, counts = np.unique(users[uses[found]] * len(known) + columns[found], return_counts=True)
     rows, columns = np.divmod(cells, max(len(known), 1))
-    scales = _DENSITY_WORDS / (_DENSITY_WORDS + np.bincount(owners, minlength=len(texts)))
-    return SparseRows(len(texts), len(known), rows, columns, counts * scales[rows])
+    return SparseRows(len(texts), len(known), rows, columns, counts * _DENSITY_WORDS / (_DENSITY_WORDS + sizes[rows]))
 
 
 def _as_lists(matrix: SparseRows) -> pa.Array:

@@ -10,11 +10,10 @@ from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from courtcast.llm.tokens import pack_ids
-
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
@@ -22,28 +21,25 @@ _WHITE_SPACE = b"|".join(re.escape(chr(point).encode()) for point in range(0x300
 # The space at which a word starts: it follows no other space, and something other than white space follows it.
 WORD_START = re.compile(rb" (?<=[^ ] )(?!%b|\Z)" % _WHITE_SPACE)
 
-_MAX_REMEMBERED_WORDS = 400_000
-_MAX_REMEMBERED_BYTES = 64
+# The pieces into which a byte-level tokenizer splits a text before it merges bytes.
+_BYTE_LEVEL_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Merging by rank is several times faster, but its matcher gives up on endless pieces, so it gets no longer texts.
+_MOST_CHARS_BY_RANK = 1 << 16
 
 # Gives the ids of a space followed by a text, and the bytes that each id stands for.
 _Codec = tuple[Callable[[str], list[int]], list[bytes]]
 
 
-class Misspelt(ValueError):
-    """The tokens of a text do not add up to its bytes."""
-
-
 class Vocabulary:
     """A byte-level `.json` file of the `tokenizers` library, or else a SentencePiece model.
 
-    It travels as its definition, so executors need no copy of the file, and remembers the ids of recent words.
+    It travels as its definition, so executors need no copy of the file.
     """
 
     def __init__(self, definition: bytes, is_json: bool):
         self._source = definition, is_json
-        encode, spellings = _byte_level(definition) if is_json else _sentence_pieces(definition)
-        self._words = _WordIds(encode, spellings)
-        self._lengths = np.array([len(spelling) for spelling in spellings])
+        self._encode, self._spellings = _byte_level(definition) if is_json else _sentence_pieces(definition)
+        self._lengths = np.array([len(spelling) for spelling in self._spellings])
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
@@ -53,27 +49,13 @@ class Vocabulary:
     def __reduce__(self):
         return Vocabulary, self._source
 
-    def tokenize(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a text that was split at each `WORD_START`, and where each ends. May raise `Misspelt`."""
-        ids = np.frombuffer(b"".join(map(self._words.__getitem__, words)), "<i4")
-        return ids, self._lengths[ids].cumsum()
-
-
-class _WordIds(dict):
-    def __init__(self, encode: Callable[[str], list[int]], spellings: list[bytes]):
-        super().__init__()
-        self._encode, self._spellings = encode, spellings
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word.decode(errors="replace"))
-        if b"".join(map(self._spellings.__getitem__, ids)) != b" " + word:
-            raise Misspelt
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        packed = pack_ids(ids)
-        if len(word) <= _MAX_REMEMBERED_BYTES:
-            self[word] = packed
-        return packed
+    def tokenize(self, text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids of a space and a text, and the offset at which each ends; None unless they spell just that."""
+        tokens = self._encode(text.decode(errors="replace"))
+        if b"".join(map(self._spellings.__getitem__, tokens)) != b" " + text:
+            return None
+        ids = np.fromiter(tokens, np.int32, len(tokens))
+        return ids, self._lengths.take(ids).cumsum()
 
 
 def _byte_level(definition: bytes) -> _Codec:
@@ -92,7 +74,18 @@ def _byte_level(definition: bytes) -> _Codec:
     as_latin = dict(enumerate(sorted(set(range(256)) - visible), start=256))
     entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
     spellings = [entry.translate(as_latin).encode("latin-1", errors="replace") for entry in entries]
-    return lambda text: tokenizer.encode(" " + text, add_special_tokens=False).ids, spellings
+
+    merged = [tokenizer.token_to_id("".join(pair).replace(" ", "")) for pair in declared["model"].get("merges", ())]
+    ids_are_ranks = bool(merged) and merged == list(range(256, 256 + len(merged)))
+    ranks = {spelling: token for token, spelling in enumerate(spellings[: 256 + len(merged)])}
+    by_rank = tiktoken.Encoding("byte level", pat_str=_BYTE_LEVEL_PIECE, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        if ids_are_ranks and len(text) <= _MOST_CHARS_BY_RANK:
+            return by_rank.encode_ordinary(" " + text)
+        return tokenizer.encode(" " + text, add_special_tokens=False).ids
+
+    return encode, spellings
 
 
 def _sentence_pieces(definition: bytes) -> _Codec:

@@ -6,40 +6,34 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from threading import Lock
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courtcast.operators.features import FeatureRules, team_profiles
 from courtcast.operators.training import FOLDS, count_and_scales, fold_sizes, mirror, training_games, with_folds
 from courtcast.schemas import GAME_KEY, PREDICTORS
-from courtcast.settings import TRAINING_SEASONS
+from courtcast.settings import TRAINING_SEASONS, partition_games
 from courtcast.sources.inputs import History
 from courtcast.sources.scratch import pin
+from courtcast.trees.bins import BinnedRows
 
-# A task on fewer games costs more to schedule than to run; a task on more holds too much in its cache.
-MIN_PARTITION_GAMES = 50_000
-MAX_PARTITION_GAMES = 500_000
-# Partitions grow beyond the least size only once there are this many.
+# Partitions grow beyond their least size only once there are this many, and then by this factor at most.
 SMALL_PARTITIONS = 64
-
-# Declaring the two classes saves MLlib the pass that would count them.
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+MAX_GROWTH = 10
 
 
 @dataclass(frozen=True)
 class TrainingData:
     """Checkpointed `training_games`, with the number of games in each fold and the scales of the `predictors`.
 
-    Games are placed and ordered by their key. The tree learners draw their samples partition by
-    partition, so this makes every fit independent of the order of the inputs and repeatable after a
-    failure. Data prepared without folds is one single fold.
+    Games are placed and ordered by their key, so that every task sums the same games in the same order however
+    the inputs were laid out. Data prepared without folds is one single fold.
     """
 
     games: DataFrame
     fold_games: dict[int, int]
     scales: tuple[float, ...]
     predictors: tuple[str, ...] = PREDICTORS
+    partitions: int = 1
     _lock: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     @classmethod
@@ -49,9 +43,10 @@ class TrainingData:
         """Lay out the output of `training_games`; `folds` asks for the folds of cross-validation."""
         games = with_folds(games) if folds else pin(games).selectExpr("*", "0 AS fold")
         count, scales = count_and_scales(games, predictors)
-        spread = games.selectExpr(*GAME_KEY, "fold", *predictors).repartition(_partition_count(count), *GAME_KEY)
+        partitions = _partition_count(games.sparkSession, count)
+        spread = games.selectExpr(*GAME_KEY, "fold", *predictors).repartition(partitions, *GAME_KEY)
         sizes = fold_sizes(count, FOLDS if folds else 1)
-        return cls(pin(spread.sortWithinPartitions(*GAME_KEY)), sizes, scales, tuple(predictors))
+        return cls(pin(spread.sortWithinPartitions(*GAME_KEY)), sizes, scales, tuple(predictors), partitions)
 
     @classmethod
     def from_history(
@@ -72,44 +67,32 @@ class TrainingData:
         """The same games and folds with only some of the predictors."""
         scales = tuple(self.scales[self.predictors.index(name)] for name in predictors)
         games = self.games.select(*GAME_KEY, "fold", *predictors)
-        return TrainingData(games, self.fold_games, scales, tuple(predictors))
+        return TrainingData(games, self.fold_games, scales, tuple(predictors), self.partitions)
 
     @property
     def spark(self) -> SparkSession:
         """The session that the games belong to."""
         return self.games.sparkSession
 
-    @property
-    def parallel_fits(self) -> int:
-        """How many fits to run at once: enough to fill the cluster, as each caches a copy of the rows."""
-        partitions = _partition_count(self.row_count() // 2)
-        return max(2, min(16, 2 * self.spark.sparkContext.defaultParallelism // partitions))
-
     def mirrored(self) -> DataFrame:
         """Every game from both sides, with its `fold` and `result`."""
         return mirror(self.games, "fold", predictors=self.predictors)
 
-    def labelled(self) -> DataFrame:
-        """The mirrored rows as `fold`, `features` and `result`, which the first tree fit builds for all others."""
+    def binned(self) -> BinnedRows:
+        """The rows that trees grow on, which the first tree fit prepares for all others. There must be a game."""
         with self._lock:
-            return self._labelled
+            return self._binned
 
     @cached_property
-    def _labelled(self) -> DataFrame:
-        rows = with_vector(self.mirrored(), self.predictors).withMetadata("result", _LABEL_METADATA)
-        return pin(rows.select("fold", "features", "result"))
+    def _binned(self) -> BinnedRows:
+        count = sum(self.fold_games.values())
+        return BinnedRows.prepare(self.games, self.predictors, count, self.partitions)
 
     def row_count(self, held_out: int | None = None) -> int:
         """The number of mirrored rows outside the fold `held_out`."""
         return 2 * sum(size for fold, size in self.fold_games.items() if fold != held_out)
 
 
-def with_vector(rows: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
-    """Add `features`: the predictors, in order, as a vector whose declared length spares MLlib a pass."""
-    vector = array_to_vector(F.expr(f"array({', '.join(predictors)})"))
-    return rows.select("*", vector.alias("features", metadata={"ml_attr": {"num_attrs": len(predictors)}}))
-
-
-def _partition_count(games: int) -> int:
-    """This depends on the games alone, so that a seed gives the same trees on every cluster."""
-    return max(1, min(games // MIN_PARTITION_GAMES, SMALL_PARTITIONS), math.ceil(games / MAX_PARTITION_GAMES))
+def _partition_count(spark: SparkSession, games: int) -> int:
+    least = partition_games(spark)
+    return max(1, min(games // least, SMALL_PARTITIONS), math.ceil(games / (MAX_GROWTH * least)))

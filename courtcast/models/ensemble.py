@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from courtcast.functions.probability import CLIP_BOUND, clip, double, or_even
+from courtcast.models import logistic, trees
 from courtcast.models.data import TrainingData
-from courtcast.models.logistic import Fit, LogisticModel, LogisticSettings, fit_together
-from courtcast.models.trees import BoostedSettings, ForestSettings, TreeModel, fit_trees
+from courtcast.models.logistic import Fit, LogisticModel, LogisticSettings
+from courtcast.models.trees import BoostedSettings, ForestSettings, TreeModel
 from courtcast.schemas import ddl
 from courtcast.session import concurrently
 
@@ -106,9 +107,8 @@ def fit_ensembles(
     data: TrainingData, held_out: Sequence[int | None], settings: EnsembleSettings = EnsembleSettings()
 ) -> dict[int | None, Ensemble]:
     """Fit one ensemble without each fold in `held_out`, side by side. None holds nothing out."""
-    boosted = [partial(fit_trees, data, settings.boosted, fold) for fold in held_out]
-    forests = [partial(fit_trees, data, settings.forest, fold) for fold in held_out]
-    logistic = partial(fit_together, data, [Fit(settings.logistic, fold) for fold in held_out])
-    *trees, logistics = concurrently(data.spark, [*boosted, *forests, logistic], data.parallel_fits)
-    members = zip(logistics, trees[len(held_out) :], trees[: len(held_out)])
-    return {fold: Ensemble(*models) for fold, models in zip(held_out, members)}
+    logistic_fits = [Fit(settings.logistic, fold) for fold in held_out]
+    tree_fits = [(own, fold) for fold in held_out for own in (settings.forest, settings.boosted)]
+    fitting = [partial(logistic.fit_together, data, logistic_fits), partial(trees.fit_together, data, tree_fits)]
+    logistics, grown = concurrently(data.spark, fitting)
+    return {fold: Ensemble(*models) for fold, *models in zip(held_out, logistics, grown[::2], grown[1::2])}

@@ -9,9 +9,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from functools import partial
 
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 from courtcast.models.ensemble import MODELS, Ensemble, EnsembleSettings, Model, Settings
@@ -19,10 +17,8 @@ from courtcast.models.logistic import LogisticModel
 from courtcast.models.trees import TreeModel
 from courtcast.operators.features import FeatureRules
 from courtcast.schemas import DIFFERENCES
-from courtcast.session import concurrently
 from courtcast.sources import files
-
-_TREE_CLASSES = {"forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
+from courtcast.trees import nodes
 
 
 @dataclass(frozen=True)
@@ -54,16 +50,14 @@ def save_models(
     def save(name: str, model: Model) -> dict:
         if isinstance(model, LogisticModel):
             return {"weights": model.weights, "scales": model.scales}
-        if model.fitted is not None:
-            model.fitted.save(f"{version}/{name}")
-        return {"has_trees": model.fitted is not None}
+        files.write_text(spark, f"{version}/{name}.json", json.dumps([nodes.as_lists(tree) for tree in model.trees]))
+        return {"trees": len(model.trees), "boosted": model.boosted}
 
-    entries = concurrently(spark, [partial(save, name, model) for name, model in models.items()])
     manifest = {
         "predictors": predictors,
         "feature_rules": asdict(rules),
         "settings": {name: asdict(settings[name]) for name in models},
-        "models": dict(zip(models, entries)),
+        "models": {name: save(name, model) for name, model in models.items()},
     }
     files.write_text(spark, f"{version}/manifest.json", json.dumps(manifest, indent=2))
     files.write_text(spark, f"{version}/_SUCCESS")
@@ -92,9 +86,12 @@ def load_models(spark: SparkSession, version: str) -> SavedModels:
         raise ValueError(f"{version} was trained on unknown predictors: {sorted(unknown)}")
 
     def load(name: str, entry: dict) -> Model:
-        if name not in _TREE_CLASSES:
+        if "weights" in entry:
             return LogisticModel(tuple(entry["weights"]), tuple(entry["scales"]), predictors)
-        return TreeModel(_TREE_CLASSES[name].load(f"{version}/{name}") if entry["has_trees"] else None, predictors)
+        if "trees" not in entry:
+            raise ValueError(f"{version} holds trees in the format of release 0.2; train them anew")
+        trees = [nodes.from_lists(tree) for tree in json.loads(files.read_text(spark, f"{version}/{name}.json"))]
+        return TreeModel(trees, entry["boosted"], predictors)
 
-    models = concurrently(spark, [partial(load, name, entry) for name, entry in manifest["models"].items()])
-    return SavedModels(dict(zip(manifest["models"], models)), FeatureRules(**manifest["feature_rules"]))
+    models = {name: load(name, entry) for name, entry in manifest["models"].items()}
+    return SavedModels(models, FeatureRules(**manifest["feature_rules"]))

@@ -1,152 +1,189 @@
-"""The random forest and the gradient-boosted trees, fitted by MLlib on unscaled predictors."""
+"""The random forest and the boosted trees, fitted on unscaled predictors in passes that all fits share."""
 
 import logging
-import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.probability import EVEN_CHANCE, log_loss
-from courtcast.models.data import TrainingData, with_vector
+from courtcast.functions.probability import CHANCE_FLOOR, EVEN_CHANCE
+from courtcast.models.data import TrainingData
 from courtcast.schemas import PREDICTORS
-from courtcast.session import Throttle, concurrently
+from courtcast.session import concurrently, ship
+from courtcast.trees import draws, nodes
+from courtcast.trees.bins import Block
+from courtcast.trees.boosting import BoostedSettings, boost, sigmoid
+from courtcast.trees.forest import ForestSettings, grow_forests
+from courtcast.trees.nodes import Cut, Tree
 
-RANDOM_SEED = 888
-
-_LOG = logging.getLogger(__name__)
-# Every running fit caches a copy of its rows, so nested searches and backtests share this one limit.
-_RUNNING_FITS = Throttle()
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """A forest on bootstrap samples, with `max_features` predictors on offer at each split."""
-
-    trees: int = 26
-    max_depth: int = 5
-    criterion: str = "entropy"
-    max_features: int = 8
-    min_split_rows: int = 12
-
-    def estimator(self) -> RandomForestClassifier:
-        """MLlib bounds the children of a split rather than its parent, so each gets half the rows."""
-        return RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.max_depth,
-            impurity=self.criterion,
-            featureSubsetStrategy=str(self.max_features),
-            minInstancesPerNode=math.ceil(self.min_split_rows / 2),
-            seed=RANDOM_SEED,
-            labelCol="result",
-        )
-
-
-@dataclass(frozen=True)
-class BoostedSettings:
-    """Boosting for log loss, with a share of the rows per tree and a share of the predictors per split."""
-
-    rounds: int = 25
-    max_depth: int = 2
-    min_leaf_rows: int = 28
-    row_share: float = 1.0
-    column_share: float = 0.5
-    learning_rate: float = 0.25
-
-    def estimator(self) -> GBTClassifier:
-        """MLlib reads a whole number of predictors as a count, so the share is always given as a float."""
-        return GBTClassifier(
-            maxIter=self.rounds,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.column_share)),
-            stepSize=self.learning_rate,
-            seed=RANDOM_SEED,
-            labelCol="result",
-        )
+TreeSettings = ForestSettings | BoostedSettings
+# Settings, and the fold that their fit holds out, if any.
+TreeFit = tuple[TreeSettings, int | None]
 
+NODE_COLUMNS = """tree int, node int, parent int, offered string, predictor string, threshold double,
+                  train_rows bigint, weight double, value double"""
 
-TreeSettings = ForestSettings | BoostedSettings
+_LOG = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TreeModel:
-    """A fitted MLlib ensemble. Without training rows there is none, and every chance is even."""
+    """Trees whose leaves are averaged as chances or, if `boosted`, summed as log odds. None give even chances."""
 
-    fitted: RandomForestClassificationModel | GBTClassificationModel | None
+    trees: Sequence[Tree]
+    boosted: bool
     predictors: tuple[str, ...] = PREDICTORS
 
+    @classmethod
+    def read_off(cls, covering: Sequence[Tree], settings: TreeSettings, predictors: tuple[str, ...]) -> "TreeModel":
+        """The model of `settings`, from the trees of settings that cover them."""
+        return cls(settings.read_off(covering), isinstance(settings, BoostedSettings), predictors)
+
+    def chances(self, columns: np.ndarray, cut: Cut = "threshold") -> np.ndarray:
+        """The chance of result 1 for rows that are given as one line of values, or of bins, per predictor."""
+        if not self.trees:
+            return np.full(columns.shape[1], EVEN_CHANCE)
+        total = sum(nodes.predict(tree, columns, cut) for tree in self.trees)
+        return sigmoid(total) if self.boosted else total / len(self.trees)
+
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the chance that the first team wins, as column `output`. No predictor may be null."""
-        return self.score_vectors(with_vector(rows, self.predictors), output).selectExpr(*rows.columns, output)
 
-    def score_vectors(self, rows: DataFrame, output: str) -> DataFrame:
-        """`score` for rows that have their `features` already."""
-        if self.fitted is None:
-            return rows.withColumn(output, F.lit(EVEN_CHANCE))
-        return self.fitted.transform(rows).withColumn(output, vector_to_array("probability")[1])
+        def chances(values: pa.Array) -> pa.Array:
+            return pa.array(self.chances(_as_columns(values)))
+
+        return rows.withColumn(output, F.arrow_udf(chances, "double")(_values(self.predictors)))
 
     def importances(self) -> dict[str, float]:
         """Each predictor's share of the improvement that the splits achieve on the training rows."""
-        if self.fitted is None:
-            return dict.fromkeys(self.predictors, 0.0)
-        return dict(zip(self.predictors, self.fitted.featureImportances.toArray().tolist(), strict=True))
+        gains = np.zeros(len(self.predictors))
+        for tree in self.trees:
+            np.add.at(gains, tree["predictor"], tree["gain"])
+        return dict(zip(self.predictors, (gains / (gains.sum() or 1)).tolist()))
 
 
 def fit_trees(data: TrainingData, settings: TreeSettings, held_out: int | None = None) -> TreeModel:
     """Fit on the mirrored rows of all games outside the fold `held_out`."""
-    if data.row_count(held_out) == 0:
-        _LOG.warning("No training rows for %s; it will predict even chances.", settings)
-        return TreeModel(None, data.predictors)
-    rows = data.labelled() if held_out is None else data.labelled().where(f"fold <> {held_out}")
-    with _RUNNING_FITS.below(data.parallel_fits):
-        fitted = settings.estimator().fit(rows)
-    if isinstance(fitted, RandomForestClassificationModel):
-        # The training summary refers to the session and would travel with every scoring task, which
-        # fails once anything in the session has used an `Observation`.
-        fitted._java_obj.setSummary(data.spark._jvm.scala.Option.empty())
-    return TreeModel(fitted, data.predictors)
+    return fit_together(data, [(settings, held_out)])[0]
+
+
+def fit_together(data: TrainingData, fits: Sequence[TreeFit]) -> list[TreeModel]:
+    """The model of each fit. All forests share their passes over the games, and so do all boosted fits."""
+    grown = _grow_covering(data, fits)
+    return [TreeModel.read_off(trees, settings, data.predictors) for trees, (settings, _) in zip(grown, fits)]
 
 
 def fold_losses(data: TrainingData, candidates: Sequence[TreeSettings]) -> list[dict[int, float]]:
-    """For each candidate, the log loss on each fold of the model that was fitted on the other folds.
+    """For each candidate, the log loss on each fold of the model that was fitted on the other folds."""
+    fits = [(settings, fold) for settings in candidates for fold in data.fold_games]
+    loss_of = dict(zip(fits, _held_out_losses(data, fits, _grow_covering(data, fits)))) if fits else {}
+    return [{fold: loss_of[settings, fold] for fold in data.fold_games} for settings in candidates]
+
+
+def extend_forest(data: TrainingData, forest: TreeModel, settings: ForestSettings) -> TreeModel:
+    """Add to a forest the trees that it lacks of `settings`, which gives the forest of one fit at that size.
+
+    Its first tree is grown again to make sure that the games and the other settings are still the same.
+    """
+    if settings.trees < len(forest.trees):
+        raise ValueError(f"a forest of {len(forest.trees)} trees cannot be extended to {settings.trees}")
+    if not forest.trees:
+        return fit_trees(data, settings)
+    numbers = [0, *range(len(forest.trees), settings.trees)]
+    grown = grow_forests(data.binned(), [(settings, None, numbers)])[0] if data.row_count() else []
+    if not grown or not np.array_equal(grown[0], forest.trees[0]):
+        raise ValueError("the forest was fitted on other games or with other settings; train it anew")
+    return replace(forest, trees=[*forest.trees, *grown[1:]])
+
 
-    A boosted candidate that merely stops earlier than another is read off that one's fit.
+def left_out_chances(rows: DataFrame, forest: TreeModel, sizes: Sequence[int]) -> DataFrame:
+    """Judge training rows by the trees whose sample lacks their game, once for each of the `sizes`.
+
+    Adds `trees`, the size, `unseen_trees` among that many first trees, and `p`, their mean chance or null.
     """
-    served_by: dict[TreeSettings, list[TreeSettings]] = {}
-    for candidate in candidates:
-        served_by.setdefault(_longest_run(candidate, candidates), []).append(candidate)
-
-    def judge(settings: TreeSettings, fold: int) -> dict[tuple[TreeSettings, int], float]:
-        model = fit_trees(data, settings, fold)
-        rows = data.labelled().where(f"fold = {fold}")
-        served = served_by[settings]
-        if model.fitted is not None and any(candidate != settings for candidate in served):
-            # MLlib's boosting loss is the deviance, which is twice the log loss.
-            deviances = model.fitted.evaluateEachIteration(rows)
-            return {(candidate, fold): deviances[candidate.rounds - 1] / 2 for candidate in served}
-        loss = model.score_vectors(rows, "p").selectExpr(f"avg({log_loss('p')})").collect()[0][0]
-        return {(candidate, fold): loss for candidate in served}
-
-    fits = [partial(judge, settings, fold) for settings in served_by for fold in data.fold_games]
-    loss_of = {}
-    for losses in concurrently(data.spark, fits, data.parallel_fits):
-        loss_of |= losses
-    return [{fold: loss_of[candidate, fold] for fold in data.fold_games} for candidate in candidates]
-
-
-def _longest_run(candidate: TreeSettings, candidates: Sequence[TreeSettings]) -> TreeSettings:
-    if isinstance(candidate, ForestSettings):
-        return candidate
-    alike = [other for other in candidates if replace(other, rounds=candidate.rounds) == candidate]
-    return max(alike, key=lambda other: other.rounds)
+
+    def judge(games: pa.Array, values: pa.Array) -> pa.Array:
+        columns, unseen, totals = _as_columns(values), *np.zeros((2, len(games), len(sizes)))
+        for number, tree in enumerate(forest.trees):
+            counts = (draws.bootstrap_counts(games.to_numpy(), number) == 0)[:, None] & (number < np.array(sizes))
+            unseen += counts
+            totals += counts * nodes.predict(tree, columns, "threshold")[:, None]
+        fields = np.tile(np.int32(sizes), len(games)), np.int32(unseen.ravel()), totals.ravel()
+        entries = pa.StructArray.from_arrays(fields, ["trees", "unseen_trees", "total"])
+        return pa.ListArray.from_arrays(np.arange(len(games) + 1) * len(sizes), entries)
+
+    judged = F.arrow_udf(judge, "array<struct<trees int, unseen_trees int, total double>>")
+    by_size = rows.select("*", F.inline(judged(F.expr(draws.GAME_HASH), _values(forest.predictors))))
+    return by_size.selectExpr("* EXCEPT (total)", "try_divide(total, unseen_trees) AS p")
+
+
+def boosted_nodes(model: TreeModel, settings: BoostedSettings) -> Iterator[tuple]:
+    """Every node of a boosted model as a row of `NODE_COLUMNS`. Trees count from 1, and only leaves have a value."""
+    for number, tree in enumerate(model.trees):
+        offered = ",".join(model.predictors[index] for index in settings.offered(number, len(model.predictors)))
+        described = tree[["parent", "left", "predictor", "threshold", *nodes.STATISTICS]].tolist()
+        for node, (parent, left, predictor, threshold, rows, weight, value) in enumerate(described):
+            split, value = ((None, None), value) if left == node else ((model.predictors[predictor], threshold), None)
+            yield number + 1, node, parent if node else None, offered, *split, int(rows), weight, value
+
+
+def _grow_covering(data: TrainingData, fits: Sequence[TreeFit]) -> list[list[Tree]]:
+    """For each fit, trees that it can be read off. Kindred settings on the same rows are grown just once."""
+    families = [(type(settings), settings.kin(len(data.predictors)), held_out) for settings, held_out in fits]
+    covering = {ForestSettings: {}, BoostedSettings: {}}
+    for family, (settings, held_out) in zip(families, fits):
+        if data.row_count(held_out) == 0:
+            _LOG.warning("No training rows for %s; it will predict even chances.", settings)
+            continue
+        so_far, _ = covering[type(settings)].get(family, (settings, held_out))
+        covering[type(settings)][family] = settings.covering(so_far), held_out
+
+    def grow(kind: type) -> dict:
+        orders = list(covering[kind].values())
+        if kind is BoostedSettings:
+            return dict(zip(covering[kind], boost(data.binned(), orders)))
+        whole_forests = [(settings, held_out, range(settings.trees)) for settings, held_out in orders]
+        return dict(zip(covering[kind], grow_forests(data.binned(), whole_forests)))
+
+    grown = {}
+    for trees_of in concurrently(data.spark, [partial(grow, kind) for kind, orders in covering.items() if orders]):
+        grown |= trees_of
+    return [grown.get(family, []) for family in families]
+
+
+def _held_out_losses(data: TrainingData, fits: Sequence[TreeFit], grown: Sequence[list[Tree]]) -> list[float]:
+    """The log loss of each fit on the fold that it holds out, all in one pass."""
+    rows, predictors = data.binned(), data.predictors
+    shipped, lanes = ship(data.spark, list(enumerate(zip(fits, grown)))), rows.lanes
+
+    def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models, totals = {}, defaultdict(float)
+        for block in map(Block.of, batches):
+            for index, ((settings, fold), trees) in shipped.value[block.lane :: lanes]:
+                if index not in models:
+                    models[index] = TreeModel.read_off(trees, settings, predictors)
+                held_out = np.flatnonzero(block.folds == fold)
+                chances = models[index].chances(block.bins.take(held_out, axis=1), "bin")
+                given = np.where(block.results[held_out] == 1, chances, 1 - chances)
+                totals[index] -= np.log(np.maximum(given, CHANCE_FLOOR)).sum()
+        if totals:
+            yield pa.record_batch({"fit": list(totals), "loss": list(totals.values())})
+
+    partials = rows.table.mapInArrow(sum_losses, "fit bigint, loss double")
+    # Decimals add up alike in any order, so that equal models tie exactly.
+    totals = dict(partials.groupBy("fit").agg(F.expr("double(sum(CAST(loss AS decimal(28, 12))))")).collect())
+    shipped.destroy()
+    return [totals[index] / (2 * data.fold_games[fold]) for index, (_, fold) in enumerate(fits)]
+
+
+def _values(predictors: Sequence[str]) -> Column:
+    return F.struct(*[F.col(name).cast("double").alias(name) for name in predictors])
+
+
+def _as_columns(values: pa.StructArray) -> np.ndarray:
+    return np.stack([column.to_numpy() for column in values.flatten()])

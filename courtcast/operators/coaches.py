@@ -138,10 +138,11 @@ def with_win_rates(records: DataFrame, require_both: bool = True) -> DataFrame:
     )
 
 
-def regular_rates(records: DataFrame) -> DataFrame:
-    """The regular-season record and rate of each entrant whose coach has both won and lost."""
-    return records.where(has_both("reg")).selectExpr(
-        *TEAM_KEY, "reg_wins AS wins", "reg_losses AS losses", f"{_win_rate('reg')} AS coach_reg_win_rate"
+def regular_rates(records: DataFrame, require_both: bool = True) -> DataFrame:
+    """The regular-season record and rate of each entrant whose coach has both won and lost, or else has played."""
+    rate = _win_rate("reg", require_both)
+    return records.where(f"{rate} IS NOT NULL").selectExpr(
+        *TEAM_KEY, "reg_wins AS wins", "reg_losses AS losses", f"{rate} AS coach_reg_win_rate"
     )
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 from courtcast.operators.coaches import Attribution, coach_records, with_win_rates
 from courtcast.operators.games import in_seasons
+from courtcast.operators.skew import will_broadcast
 from courtcast.operators.team_stats import STAT_COLUMNS, LossRule, box_totals, entrant_stats
 from courtcast.schemas import BY_TEAM, COACH_RATES, RATES, TEAM_KEY
 from courtcast.settings import LAST_DAY
 from courtcast.sources.inputs import History
-from courtcast.sources.scratch import materialize
+from courtcast.sources.scratch import bucketed, materialize
 
 _HAS_FEATURES = "coach_reg_win_rate IS NOT NULL AND game_played > 0"
 
@@ -30,8 +31,12 @@ def team_features(
     history: History, seasons: Collection[int] | None = None, rules: FeatureRules = FeatureRules()
 ) -> DataFrame:
     """Both coach rates and the box-score statistics of each entrant that has them all."""
-    combined = _combine(*_ingredients(history, seasons, rules), rules)
-    return combined.where(_HAS_FEATURES).selectExpr(*TEAM_KEY, *COACH_RATES, *STAT_COLUMNS)
+    return features_from(*_ingredients(history, seasons, rules), rules)
+
+
+def features_from(totals: DataFrame, records: DataFrame, rules: FeatureRules) -> DataFrame:
+    """Build `team_features` from `box_totals` and `coach_records`."""
+    return _combine(totals, records, rules).where(_HAS_FEATURES).selectExpr(*TEAM_KEY, *COACH_RATES, *STAT_COLUMNS)
 
 
 def team_profiles(
@@ -44,9 +49,10 @@ def team_profiles(
 def profiles_from(totals: DataFrame, records: DataFrame, rules: FeatureRules) -> DataFrame:
     """Build `team_profiles` from `box_totals` and `coach_records`.
 
-    The result is stored, because every pairing looks up two profiles and most jobs have several pairings.
+    The result is stored, because every pairing looks up two profiles and most jobs have several pairings. If it
+    is too large to broadcast, it is stored in buckets by team and season, so that only the pairings move.
     """
-    return materialize(
+    profiles = materialize(
         _combine(totals, records, rules).selectExpr(
             *TEAM_KEY,
             "league_id",
@@ -56,6 +62,7 @@ def profiles_from(totals: DataFrame, records: DataFrame, rules: FeatureRules) ->
             *RATES,
         )
     )
+    return profiles if will_broadcast(profiles) else bucketed(profiles, BY_TEAM)
 
 
 def _combine(totals: DataFrame, records: DataFrame, rules: FeatureRules) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from courtcast.functions.text import csv_fields, strip_line, whole_number
+from courtcast.functions.text import csv_fields, csv_value, strip_line, whole_number
 from courtcast.operators.skew import skew_join
 from courtcast.schemas import GAME_COLUMNS, GAME_KEY
 
@@ -46,7 +46,7 @@ def parse_result_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("*", f"{csv_fields('text')} AS fields")
     )
     values = split.selectExpr(
-        "*", *[f"nullif(nullif(trim(get(fields, {name}_at)), ''), 'NA') AS {name}_text" for name in GAME_COLUMNS]
+        "*", *[f"{csv_value(f'get(fields, {name}_at)')} AS {name}_text" for name in GAME_COLUMNS]
     ).selectExpr(
         "*",
         "w_loc_text AS w_loc",

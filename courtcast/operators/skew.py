@@ -130,7 +130,11 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return joined.drop("_row", SALT)
 
 
-def _bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> str:
-    """SQL for a key's bucket. Integers are widened, so that keys which join also hash alike."""
+def key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a key's 64-bit hash. Integers are widened, so that keys which join also hash alike."""
     widened = [f"bigint({key})" if isinstance(rows.schema[key].dataType, IntegralType) else key for key in keys]
-    return f"pmod(xxhash64({', '.join(widened)}), {buckets})"
+    return f"xxhash64({', '.join(widened)})"
+
+
+def _bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> str:
+    return f"pmod({key_hash(rows, keys)}, {buckets})"

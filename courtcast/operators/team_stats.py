@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.operators.entrants import field, seeded_field
+from courtcast.operators.membership import thinned
 from courtcast.operators.skew import skew_join
 from courtcast.schemas import BY_TEAM, PER_GAME_RATES, SHOOTING_RATIOS, STATS, TEAM_KEY, TOTALS
 
@@ -34,8 +35,11 @@ def box_totals(entrants: DataFrame, box_scores: DataFrame) -> DataFrame:
     """Each entrant with its seed, its sums over wins (`w_`) and losses (`l_`), and `field_losses`.
 
     The two sides are summed apart: they read different columns, and each shuffles only partial sums of
-    its own. All pieces end up partitioned by season and team, so joining them moves no data.
+    its own. Teams outside the field are dropped before that. All pieces end up partitioned by season and
+    team, so joining them moves no data.
     """
+    sides = [box_scores.withColumnRenamed(f"{side}_team_id", "team_id") for side in "wl"]
+    wins, losses = thinned(sides, entrants, BY_TEAM)
     pairings = box_scores.selectExpr("season", "w_team_id AS team_id", "l_team_id")
     losses_to_field = (
         skew_join(pairings, field(entrants), BY_TEAM, "left_semi")
@@ -45,13 +49,13 @@ def box_totals(entrants: DataFrame, box_scores: DataFrame) -> DataFrame:
     return (
         seeded_field(entrants)
         .join(losses_to_field, BY_TEAM, "left")
-        .join(_side_totals(box_scores, "w"), BY_TEAM, "left")
-        .join(_side_totals(box_scores, "l"), BY_TEAM, "left")
+        .join(_side_totals(wins, "w"), BY_TEAM, "left")
+        .join(_side_totals(losses, "l"), BY_TEAM, "left")
     )
 
 
 def _side_totals(box_scores: DataFrame, side: str) -> DataFrame:
-    return box_scores.groupBy(F.expr(f"{side}_team_id AS team_id"), "season").agg(
+    return box_scores.groupBy(*BY_TEAM).agg(
         F.expr(f"count(*) AS {side}_games"),
         *[F.expr(f"sum({side}_{stat}) AS {side}_{stat}") for stat in STATS],
     )

@@ -1,7 +1,5 @@
 """Queries that fit single models and look into them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.frames import small_frame
@@ -10,13 +8,12 @@ from courtcast.models.data import TrainingData
 from courtcast.models.leagues import league_models
 from courtcast.models.logistic import fit_logistic
 from courtcast.models.regular_season import forecast_games
-from courtcast.models.trees import BoostedSettings, ForestSettings, TreeSettings, fit_trees
+from courtcast.models.trees import BoostedSettings, ForestSettings, TreeSettings, fit_together, fit_trees
 from courtcast.operators import bracket
 from courtcast.operators.features import team_profiles
 from courtcast.operators.games import in_seasons
 from courtcast.operators.requests import request_predictors, requested_seasons, scoring_features
 from courtcast.operators.training import training_games
-from courtcast.session import concurrently
 from courtcast.settings import TARGET_SEASON, TRAINING_SEASONS
 from courtcast.sources.inputs import read_history, read_table
 
@@ -75,7 +72,7 @@ def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the forest and the boosted trees rely on each predictor."""
     data = TrainingData.prepare(_training_games(spark, data_dir))
     settings = {"forest": ForestSettings(), "boosted": BoostedSettings()}
-    models = concurrently(spark, [partial(fit_trees, data, each) for each in settings.values()])
+    models = fit_together(data, [(each, None) for each in settings.values()])
     rows = [(name, *share) for name, model in zip(settings, models) for share in model.importances().items()]
     return small_frame(spark, rows, "model string, predictor string, importance double")
 

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.jobs import exploration, ingestion, maintenance, prediction, training, tuning
+from courtcast.jobs import exploration, ingestion, maintenance, prediction, refresh, training, tuning
 from courtcast.models import validation
 from courtcast.models.ensemble import scored_or_prior
+from courtcast.models.trees import BoostedSettings, ForestSettings
 from courtcast.operators.games import in_seasons
 from courtcast.schemas import RATES, TEAM_KEY
 from courtcast.settings import BACKTEST_SEASONS, BOX_SCORE_SEASONS, TARGET_SEASON
-from courtcast.sources.inputs import read_all_requests, read_table
+from courtcast.sources.inputs import read_all_requests, read_table, read_tables
 from courtcast.sources.scratch import scratch_path
 
 
@@ -23,6 +24,19 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_models(spark, data_dir, scratch_path(spark, "models"))
 
 
+def leafwise_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of the default boosted trees, which are saved, and of a rival with heavier leaves at any depth."""
+    rivals = {"deep": BoostedSettings(max_depth=None, min_leaf_weight=5.0)}
+    return training.train_boosted(spark, data_dir, scratch_path(spark, "models"), name="reference", rivals=rivals)
+
+
+def extend_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the forest and double it; each training row's chance, at both sizes, by the trees that never saw it."""
+    model_dir = scratch_path(spark, "models")
+    training.refit_models(spark, data_dir, model_dir)
+    return training.extend_forest(spark, data_dir, model_dir, 2 * ForestSettings.trees).chances
+
+
 def select_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose among all thirteen differences by five-fold log loss, train on the choice and report each step."""
     return training.select_predictors(spark, data_dir, scratch_path(spark, "models"))
@@ -41,6 +55,14 @@ def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.drop("season")
 
 
+def refresh_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the models, then take in the deliveries and corrections; each request's answer before and after."""
+    model_dir, output_file = scratch_path(spark, "models"), scratch_path(spark, "predictions.csv")
+    training.refit_models(spark, data_dir, model_dir)
+    lines, updates = read_tables(spark, data_dir, "result_lines", "result_updates")
+    return refresh.refresh_predictions(data_dir, lines, updates, model_dir, output_file)
+
+
 def predict_past_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the past requests, each season with models that saw only earlier tournaments."""
     return prediction.predict_past_seasons(spark, data_dir, scratch_path(spark, "backtest"))
@@ -73,6 +95,11 @@ def ingest_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.ingest_result_files(lines, scratch_path(spark, "results"))
 
 
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of every delivered file, with the narrowest type that holds all its values."""
+    return ingestion.infer_column_types(read_table(spark, data_dir, "result_lines"), scratch_path(spark, "columns"))
+
+
 def backfill_team_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table after a partial run, a run that completes it and a redo of the last season."""
     path = scratch_path(spark, "features")

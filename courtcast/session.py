@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from threading import Condition
 from typing import TypeVar
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
@@ -87,24 +86,3 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]], width:
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
-
-
-class Throttle:
-    """Counts the threads that are inside a block, and makes further ones wait."""
-
-    def __init__(self):
-        self._inside = 0
-        self._changed = Condition()
-
-    @contextmanager
-    def below(self, limit: int) -> Iterator[None]:
-        """Enter as soon as fewer than `limit` threads are inside."""
-        with self._changed:
-            self._changed.wait_for(lambda: self._inside < limit)
-            self._inside += 1
-        try:
-            yield
-        finally:
-            with self._changed:
-                self._inside -= 1
-                self._changed.notify_all()

@@ -11,7 +11,8 @@ LAST_DAY = 154
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 HOT_KEY_ROWS = "spark.courtcast.hotKeyRows"
 MAX_GROUP_ROWS = "spark.courtcast.maxGroupRows"
-MAX_FILE_ROWS = "spark.courtcast.maxFileRows"
+PARTITION_GAMES = "spark.courtcast.partitionGames"
+MAX_FILTER_WORDS = "spark.courtcast.maxFilterWords"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -29,6 +30,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "4000000"))
 
 
-def max_file_rows(spark: SparkSession) -> int:
-    """Predictions that may be asked for as a single file, which one task has to sort and write."""
-    return int(spark.conf.get(MAX_FILE_ROWS, "50000000"))
+def partition_games(spark: SparkSession) -> int:
+    """Training games below which a task costs more to schedule than to run."""
+    return int(spark.conf.get(PARTITION_GAMES, "50000"))
+
+
+def max_filter_words(spark: SparkSession) -> int:
+    """The most 64-bit words of a Bloom filter, which are broadcast as one row each."""
+    return int(spark.conf.get(MAX_FILTER_WORDS, "1000000"))

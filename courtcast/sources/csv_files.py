@@ -2,7 +2,8 @@
 
 Spark's own reader has two modes that disagree on blank records and on line endings, and only the one without
 quoted line breaks can split a file. So files are read as lines here, by one rule at every size: a record ends
-at a line feed outside quotes, a carriage return before that is dropped, and only empty lines are skipped.
+at a line feed outside quotes, a carriage return before that is dropped, and only empty lines are skipped. A quote
+has a meaning only in a field that starts with one.
 """
 
 import csv
@@ -13,17 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.sources import files
+from courtcast.sources.csv_records import FIELD, join_quoted_lines, leaves_quote_open, read_lines
 
 # RFC 4180 quoting, with padding kept as part of the value.
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# The next field and its comma. A field is quoted, bare or empty.
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^",\r\n][^,\r\n]*+|),'
+_NEXT_FIELD = rf"\G({FIELD}),"
+_RECORD = r"if(endswith(value, '\r'), left(value, length(value) - 1), value)"
 
 # Header spellings that differ from the column name by more than case and punctuation.
 _HEADER_ALIASES = {"seed_code": "seed"}
@@ -31,7 +32,23 @@ _HEADER_ALIASES = {"seed_code": "seed"}
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV parts in place of earlier output. Null is an empty field, '' is `""`."""
-    files.replacing(rows, path).options(**_DIALECT).csv(path)
+    files.replacing(rows, path).options(**_DIALECT).csv(path, header=True)
+
+
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Write rows with plain column names, in their order, as the one CSV file `path`, in place of any file there.
+
+    Tasks write their parts side by side into a hidden folder next to it. The parts are joined there, and the
+    result takes its name only when it is complete, so a write that fails leaves the earlier file whole.
+    """
+    spark = rows.sparkSession
+    with files.staging_folder(spark, path) as staging:
+        rows.write.options(**_DIALECT).csv(staging, mode="append", compression="none")
+        files.write_text(spark, f"{staging}/header", ",".join(rows.columns) + "\n")
+        # Part numbers are padded to five digits only, so a longer name is a later part.
+        parts = sorted(files.list_folder(spark, staging, "part-"), key=lambda part: (len(part), part))
+        files.join_files(spark, [f"{staging}/header", *parts], f"{staging}/whole")
+        files.replace_file(spark, f"{staging}/whole", path)
 
 
 def read_csv(
@@ -48,10 +65,8 @@ def read_csv(
     left out if `optional`; otherwise it is an error. So are a record with unclosed quotes or another number
     of fields and, in Spark's default ANSI mode, a value that does not fit its type.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value", f"{_chomp('value')} AS record"
-    )
-    first = lines.where("split = 0 AND record <> ''").first()
+    lines = read_lines(spark, path)
+    first = lines.selectExpr("split", f"{_RECORD} AS record").where("split = 0 AND record <> ''").first()
     header = next(csv.reader(first.record.splitlines())) if first else []
 
     by_header = {}
@@ -74,46 +89,28 @@ def _records(lines: DataFrame, header: str, path: str) -> DataFrame:
     """All records but the headers. Lines need to be put in order only if a scan shows that it matters."""
     if "\r" in header:
         raise ValueError(f"{path} must end its lines with line feeds, not with carriage returns alone")
-    is_odd = F.expr("""(length(value) - length(replace(value, '"'))) % 2""")
-    lines = lines.withColumns({"odd": is_odd, "like_header": F.col("record") == header})
-    numbered = lines.withColumn("serial", F.monotonically_increasing_id())
-    per_file = numbered.where("record <> ''").groupBy("file").agg(
-        F.expr("min_by(like_header, if(split = 0, serial, NULL)) AS has_header"),
-        F.expr("sum(odd) = 0 AND count_if(like_header) = 1 AS is_plain"),
+    record = F.expr(_RECORD)
+    first_serial = F.when(F.col("split") == 0, F.col("serial"))
+    per_file = lines.where(record != "").groupBy("file").agg(
+        F.min_by(record == header, first_serial).alias("has_header"),
+        (~F.bool_or(F.expr(leaves_quote_open("value"))) & (F.count_if(record == header) == 1)).alias("is_plain"),
     )
     same_headers, all_plain = per_file.selectExpr("every(has_header)", "every(is_plain)").first()
     if not same_headers:
         raise ValueError(f"the parts of {path} have different headers")
-    records = lines.where("NOT like_header") if all_plain else _join_quoted_lines(numbered)
-    return records.select("record").where("record <> ''")
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Drop each file's first record, and join the lines from one with an odd number of quotes to the next such.
-
-    Each split counts its own odd lines and is told those of the splits before it, so a file is still shared
-    among tasks.
-    """
-    in_split = "OVER (PARTITION BY file, split ORDER BY serial)"
-    splits = lines.groupBy("file", "split").agg(F.expr("sum(odd) AS total"))
-    splits = splits.selectExpr("file", "split", "sum(total) OVER (PARTITION BY file ORDER BY split) - total AS carried")
-    counted = lines.join(splits, ["file", "split"]).selectExpr(
-        "*",
-        f"carried + sum(odd) {in_split} - odd AS odd_before",
-        f"split = 0 AND like_header AND count_if(like_header) {in_split} = 1 AS is_header",
-    )
-    return (
-        counted.where("NOT is_header")
-        .groupBy("file", F.expr("if(odd = 1 OR odd_before % 2 = 1, -1 - odd_before DIV 2, serial)"))
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(split, serial, value))).value, '\n') AS value"))
-        .selectExpr(f"{_chomp('value')} AS record")
-    )
+    if all_plain:
+        body = lines.where(record != header)
+    else:
+        joined = join_quoted_lines(lines)
+        headers = joined.where(record == header).groupBy("file").agg(F.min(first_serial).alias("serial"))
+        body = joined.join(headers.drop("file"), "serial", "left_anti")
+    return body.select(record.alias("record")).where("record <> ''")
 
 
 def _split_fields(records: DataFrame, count: int, path: str) -> DataFrame:
     record = F.col("record")
     is_simple = ~record.contains('"') & ~record.contains("\r")
-    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD))
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD))
     split = records.withColumn("fields", F.when(is_simple, F.split(record, ",")).otherwise(matched))
     is_sound = (F.size("fields") == count) & (is_simple | (F.array_join("fields", ",") == record))
     problem = F.concat(F.lit(f"{path} has a record that is not {count} well-formed fields: "), record.substr(1, 200))
@@ -122,10 +119,6 @@ def _split_fields(records: DataFrame, count: int, path: str) -> DataFrame:
     return split.select(F.stack(F.lit(1), checked).alias("fields"))
 
 
-def _chomp(line: str) -> str:
-    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
-
-
 def _unquoted(field: str) -> str:
     inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
     return f"""if(startswith({field}, '"'), {inside}, nullif({field}, ''))"""

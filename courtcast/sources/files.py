@@ -1,5 +1,9 @@
 """Small operations on paths, through the session's Hadoop file systems."""
 
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Name prefixes of what a job leaves in an output folder, finished or not.
@@ -30,10 +34,57 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Stream one file to `target`, in place of any file there."""
-    arguments = *resolve(spark, source), *resolve(spark, target), False, spark._jsc.hadoopConfiguration()
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*arguments)
+def list_folder(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The paths of a folder's non-empty files whose names start with `prefix`."""
+    system, location = resolve(spark, folder)
+    names = [entry.getPath().getName() for entry in system.listStatus(location) if entry.getLen()]
+    return [f"{folder}/{name}" for name in names if name.startswith(prefix)]
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, target: str) -> Iterator[str]:
+    """Make a hidden folder next to `target`, and so on its file system, for the length of a block."""
+    system, location = resolve(spark, target)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(system.makeQualified(location).getParent(), f".{uuid.uuid4().hex}")
+    system.mkdirs(folder)
+    try:
+        yield folder.toString()
+    finally:
+        system.delete(folder, True)
+
+
+def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
+    """Make the new file `target` of non-empty `parts` from the same folder, which may be used up.
+
+    A file system such as HDFS just relinks their blocks. On others the bytes are copied through a fixed buffer.
+    """
+    system, location = resolve(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop
+    if system.hasPathCapability(location, "fs.capability.paths.concat"):
+        sources = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts))
+        for index, part in enumerate(parts):
+            sources[index] = hadoop.fs.Path(part)
+        system.create(location).close()
+        system.concat(location, sources)
+        return
+    with closing(system.create(location)) as joined:
+        for part in parts:
+            with closing(system.open(hadoop.fs.Path(part))) as source:
+                hadoop.io.IOUtils.copyBytes(source, joined, 1 << 20)
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file to `target`, in place of any file there; in one step where the file system can."""
+    (system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    if system.getUri().getScheme() == "file" or not system.exists(new):
+        if not system.rename(old, new):
+            raise OSError(f"could not rename {source} to {target}")
+        return
+    # Elsewhere a plain rename refuses a name that is taken.
+    hadoop_fs = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop_fs.Options.Rename, 1)
+    options[0] = hadoop_fs.Options.Rename.OVERWRITE
+    hadoop_fs.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration()).rename(old, new, options)
 
 
 def read_text(spark: SparkSession, path: str, max_bytes: int = 2**31 - 1) -> str:

@@ -6,13 +6,14 @@ the stage that was running.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.session import is_local
+from courtcast.settings import shuffle_partitions
 from courtcast.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -85,6 +86,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession, "table").write(rows)
 
 
+def bucketed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store `rows` with one file for each shuffle partition of `keys`. Joins on those keys then leave them in place.
+
+    Only a catalog entry can describe buckets. The result keeps that description, so the entry is dropped at once.
+    """
+    spark, name = rows.sparkSession, f"courtcast_{uuid.uuid4().hex}"
+    buckets = shuffle_partitions(spark)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def pin(rows: DataFrame, eager: bool = True) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, which keeps their partitions and order.
 

@@ -140,6 +140,11 @@ def test_no_rows(no_docs, paths):
     assert rows_of(link_agreement(align_tokens(no_docs, *paths))) == []
 
 
+def test_an_endless_run_of_white_space_is_spelt_out(paths):
+    _, ends = Vocabulary.load(paths[0]).tokenize(b"\t" * 1_100_000 + b"x")
+    assert ends[-1] == 1_100_002
+
+
 def test_a_tokenizer_that_rewrites_its_text_is_refused(tokenizer):
     with pytest.raises(ValueError, match="byte-level word pattern"):
         Vocabulary.load(tokenizer)

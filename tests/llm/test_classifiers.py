@@ -1,19 +1,22 @@
 """The quality and toxicity models, judged on documents whose labels they never saw. Insults are made up."""
 
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from courtcast.frames import small_frame
+from courtcast.llm import chains, toxicity
 from courtcast.llm.arrays import sigmoid
 from courtcast.llm.boosting import BoostedTrees, BoostingSettings
 from courtcast.llm.chains import Chain, SparseRows, fit_logistic
 from courtcast.llm.corpus import read_corpus
 from courtcast.llm.labels import HELD_OUT, training_sample
 from courtcast.llm.quality import QualityModel
-from courtcast.llm.queries import quality_scores
+from courtcast.llm.queries import quality_scores, toxicity_scores
 from courtcast.llm.toxicity import ToxicityModel
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, rows_of
@@ -87,7 +90,7 @@ def test_held_out_labels_never_reach_the_quality_model(spark, small_dir, tmp_pat
 def test_toxicity_on_held_out_documents(spark, large_dir):
     docs, labels = read_corpus(spark, large_dir), read_corpus(spark, large_dir, "labels")
     model = ToxicityModel.fit(docs, labels.where(f"NOT {HELD_OUT}"))
-    assert model.categories == ("insult", "contempt", "veiled", "toxic")
+    assert model.categories == ("theme_1", "theme_2", "theme_3", "toxic")
     judged = model.score(docs.join(labels.where(HELD_OUT).selectExpr("doc_id", "toxic AS truth"), "doc_id")).toPandas()
     flagged = judged.groupby("truth")["toxic"].mean()
     assert flagged[1] > 0.9 and flagged[0] < 0.01
@@ -104,6 +107,66 @@ def test_labelled_categories_are_told_apart(spark):
     assert_same_rows(scored.selectExpr("doc_id", "p_threat > 0.5", "p_mockery > 0.5", "toxic"), expected)
 
 
+def test_unlabelled_categories_are_learnt_even_without_spaces(spark):
+    extras = {1: "吠える吠える", 2: "hisshiss"}
+    texts = [prose(n, 8) + extras.get(n % 4, "") + prose(-n - 1, 8) for n in range(400)]
+    docs = documents(spark, [(n, text.replace(" ", "")) for n, text in enumerate(texts)])
+    labels = spark.range(300).selectExpr("id AS doc_id", "id % 4 IN (1, 2) AS toxic")
+    scored = ToxicityModel.fit(docs, labels, 2).score(docs.where("doc_id >= 300"))
+    verdicts = set(rows_of(scored.selectExpr("doc_id % 4", "p_theme_1 > 0.5", "p_theme_2 > 0.5", "toxic")))
+    assert len(verdicts) == 4 and {kind for kind, *_, toxic in verdicts if toxic} == {1, 2}
+    assert {verdict[1:3] for verdict in verdicts} == {(False, False), (True, False), (False, True)}
+
+
+def plain_terms(text: str) -> tuple[Counter, float]:
+    """How often a text uses each term, and its length in words."""
+    spaced = re.sub("[\xa0-\xbf\u2000-\u206f\u3000-\u3003]", " ", text.lower())
+    words = re.findall(rb"[a-z0-9\x80-\xff]+", spaced.encode())
+    grams = [(6, word[at : at + 6]) for word in words if len(word) > 16 for at in range(1, len(word) - 5)]
+    beginnings = [(size, word[:size]) for size in (None, 4, 6) for word in words]
+    return Counter(beginnings + grams), len(words) + len(grams) / 6
+
+
+def test_every_byte_of_a_word_counts():
+    texts = ["abcdefghXXXXijklmnop abcdefghYYYYijklmnop", "", "abcdefgh12345678 12345678abcdefgh É, é…", prose(1, 500)]
+    users, terms, sizes = toxicity._terms([text.encode() for text in texts])
+    for index, (uses, size) in enumerate(map(plain_terms, texts)):
+        assert (sorted(Counter(terms[users == index]).values()), sizes[index]) == (sorted(uses.values()), size)
+
+
+def test_the_toxicity_query_matches_a_chain_over_plainly_counted_terms(spark, sample_dir):
+    docs, labels = read_corpus(spark, sample_dir), read_corpus(spark, sample_dir, "labels")
+    model, texts = ToxicityModel.fit(docs, labels), dict(rows_of(docs.select("doc_id", "text")))
+    hash_of = {}
+    for text in texts.values():
+        hash_of.update(zip(plain_terms(text)[0], dict.fromkeys(toxicity._terms([text.encode()])[1].tolist())))
+
+    sample = rows_of(training_sample(docs, labels, ["toxic"], len(texts)).select("text", "toxic"))
+    toxic, clean = Counter(), Counter()
+    for text, label in sample:
+        toxic.update(dict.fromkeys(plain_terms(text)[0], label))
+        clean.update(dict.fromkeys(plain_terms(text)[0], 1 - label))
+    share = sum(label for _, label in sample) / len(sample)
+    telling = [term for term, uses in toxic.items() if uses >= 2 and uses / share > 2 * clean[term] / (1 - share)]
+    assert model.terms.tolist() == sorted(map(hash_of.get, telling))
+
+    column_of, expected = {term: column for column, term in enumerate(sorted(telling, key=hash_of.get))}, []
+    for doc_id, (uses, size) in zip(texts, map(plain_terms, texts.values())):
+        densities = {column_of[term]: 100 * uses[term] / (100 + size) for term in uses if term in column_of}
+        chances = []
+        for weights in model.chain.links:
+            margin = sum(weights[column] * value for column, value in densities.items())
+            chances.append(float(sigmoid(margin + weights[len(telling) :] @ [1, *chances])))
+        expected.append((doc_id, *chances, chances[-1] > 0.5))
+    assert_same_rows(toxicity_scores(spark, sample_dir), expected)
+
+
+def test_a_link_that_does_not_converge_raises(monkeypatch):
+    monkeypatch.setattr(chains, "_MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_logistic(sparse(np.eye(4)), np.array([1.0, 0, 1, 0]), np.ones(4), 0.1)
+
+
 @pytest.mark.parametrize(("kind", "output"), [(QualityModel, "score"), (ToxicityModel, "p_toxic")])
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs, kind, output):
     model = kind.fit(odd_docs, small_frame(spark, ODD_LABELS, LABELS))

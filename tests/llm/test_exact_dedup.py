@@ -31,6 +31,19 @@ def test_a_hot_text_through_four_binomial_rounds(spark, many_tasks):
     assert_same_rows(exact_groups(docs, "largest", fan_in=2), by_sql(docs.toArrow()))
 
 
+def test_every_round_gives_sorted_stripes_with_the_smallest_ids_so_far(spark, many_tasks, monkeypatch):
+    rounds, merge_round = [], exact_dedup._merge_round
+    monkeypatch.setattr(exact_dedup, "_merge_round", lambda *given: rounds.append(merge_round(*given)) or rounds[-1])
+    docs = spark.range(0, 700, numPartitions=7).selectExpr("id AS doc_id", "string(id * id % 331) AS text")
+    exact_dedup._merge_runs(exact_dedup._entries(docs), "smallest", 3)
+    for covered, merged in zip((300, 900), rounds, strict=True):
+        stripes = rows_of(merged.selectExpr("spark_partition_id()", "digest"))
+        assert stripes == sorted(stripes) and stripes[0][0] < stripes[-1][0]
+        groups = docs.toPandas().groupby([lambda row: row // covered, "text"])["doc_id"]
+        expected = [(run, int(ids.min()), len(ids)) for (run, _), ids in groups]
+        assert sorted(rows_of(merged.select("run", "best.doc_id", "group_size"))) == sorted(expected)
+
+
 def test_dropping_leaves_one_whole_row_per_text(odd_docs):
     kept = drop_exact_copies(odd_docs)
     assert kept.dtypes == odd_docs.dtypes

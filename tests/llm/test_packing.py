@@ -100,7 +100,13 @@ def test_impossible_lengths_get_no_place_and_other_columns_survive(spark):
 
 
 def test_no_documents(no_docs, tokenizer):
-    assert rows_of(pack_pieces(cut_pieces(no_docs, tokenizer, 1))) == []
+    packed = pack_pieces(cut_pieces(no_docs, tokenizer, 1))
+    assert rows_of(packed) == rows_of(assemble_sequences(packed)) == []
+
+
+def test_unplaced_pieces_form_no_sequence(spark):
+    pieces = small_frame(spark, [(1, 1, b"abcd"), (2, 3, b"x" * 12)], "doc_id bigint, length int, ids binary")
+    assert rows_of(assemble_sequences(pack_pieces(pieces, 2))) == [(0, b"abcd", [1], [0])]
 
 
 def test_text_without_spaces_is_encoded_but_not_remembered(tokenizer):

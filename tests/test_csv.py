@@ -2,12 +2,13 @@
 
 import csv
 import itertools
+import random
 
 import pytest
 
-from courtcast import settings
 from courtcast.session import session_conf
-from courtcast.sources.csv_files import read_csv, write_csv
+from courtcast.sources import files
+from courtcast.sources.csv_files import read_csv, write_csv, write_csv_file
 from courtcast.sources.inputs import read_csv_table
 from courtcast.sources.predictions import check_complete, read_predictions, write_predictions
 from tests import brute_force
@@ -57,25 +58,48 @@ def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path):
         ("a,b\n", "1,ada\r\n2,ada\n", [("1", "ada"), ("2", "ada")]),
         ("a,b\r\n", "1,ada\r\n\r\n2,\n", [("1", "ada"), ("2", None)]),
         ("a,b\n", '1,"x\r\n\na,b\n"\r\n2,Al "Red" Bo\n', [("1", "x\r\n\na,b\n"), ("2", 'Al "Red" Bo')]),
-        ("a,b\n", "1,ada\n   \n", None),
-        ("a,b\n", '1,"open\n2,ada\n', None),
+        ("a,b\n", '2,O"Brien\n3,y\n4,"z\n"\n5,6\'1"', [("2", 'O"Brien'), ("3", "y"), ("4", "z\n"), ("5", "6'1\"")]),
+        ("a,b\n", "1,ada\n   \n", "not 2 well-formed fields"),
+        ("a,b\n", '1,"open\n2,ada\n', 'not closed at its end, in the record: 1,"open$'),
     ],
-    ids=["spaces", "like the header", "one CRLF", "LF after CRLF", "quoted breaks", "short", "unclosed"],
+    ids=["spaces", "like the header", "one CRLF", "LF after CRLF", "quoted breaks", "lone quotes", "short", "unclosed"],
 )
 def test_records_mean_the_same_in_small_and_large_files(spark, tmp_path, header, body, expected, filler):
     names = header.strip().split(",")
     padding = ",".join(["#" * (1000 // len(names))] * len(names)) + header.lstrip("a,b")
     (tmp_path / "in.csv").write_bytes((header + padding * filler + body).encode())
-    loaded = read_csv(spark, str(tmp_path / "in.csv"), dict.fromkeys(names, "string"))
-    if expected is None:
-        with pytest.raises(Exception, match="not 2 well-formed fields"):
-            rows_of(loaded)
+    arguments = spark, str(tmp_path / "in.csv"), dict.fromkeys(names, "string")
+    if isinstance(expected, str):
+        with pytest.raises(Exception, match=expected):
+            rows_of(read_csv(*arguments))
     else:
-        rows = rows_of(loaded)
+        rows = rows_of(read_csv(*arguments))
         assert len(rows) == filler + len(expected)
         assert_same_rows([row for row in rows if not row[0].startswith("#")], expected)
 
 
+def test_records_are_found_however_a_file_is_split(spark, tmp_path):
+    rng = random.Random(0)
+
+    def field() -> tuple[str, str]:
+        if rng.random() < 0.5:
+            return ("x" + "".join(rng.choices('"y ', k=rng.randint(0, 4))),) * 2
+        value = "".join(rng.choices(['"', ",", "\n", "\n", "z", "no quote here\n" * 12], k=rng.randint(0, 6)))
+        return value, '"' + value.replace('"', '""') + '"'
+
+    records = [tuple(zip(field(), field())) for _ in range(120)]
+    (tmp_path / "in.csv").write_text("a,b\n" + "".join(",".join(written) + "\n" for _, written in records))
+    with session_conf(spark, ONE_SPLIT_PER_KILOBYTE | {"spark.sql.files.maxPartitionBytes": "150"}):
+        loaded = read_csv(spark, str(tmp_path / "in.csv"), {"a": "string", "b": "string"})
+    assert_same_rows(loaded, [values for values, _ in records])
+
+
+def test_a_stray_quote_is_reported_before_any_lines_are_gathered(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b\n1,"stray\n' + "2,y\n" * 1000 + '3,"z"\n')
+    with session_conf(spark, ONE_SPLIT_PER_KILOBYTE), pytest.raises(ValueError, match='in the record: 1,"stray$'):
+        read_csv(spark, str(tmp_path / "in.csv"), {"a": "string", "b": "string"})
+
+
 def test_columns_are_bound_by_header_in_a_spreadsheet_export(spark, tmp_path):
     with (tmp_path / "LeagueTourneySeeds.csv").open("w", newline="", encoding="utf-8-sig") as handle:
         rows = [["TeamID", "", "Seed", "Season"], [" 1101", "0", "W01", "2018"], [2**40, "1", "", ""]]
@@ -108,8 +132,32 @@ def test_a_single_sorted_file_replaces_earlier_output(spark, tmp_path):
     write_predictions(requests(spark, ["c", "a", "b"]), path, single_file=True)
     assert len(list((tmp_path / "out").glob("part-*"))) == 1
     assert [text for text, _ in brute_force.read_csv_parts(tmp_path / "out")[1]] == ["a", "b", "c"]
-    with session_conf(spark, {settings.MAX_FILE_ROWS: "2"}), pytest.raises(ValueError, match="too many"):
-        write_predictions(requests(spark, ["c", "a", "b"]), path, single_file=True)
+
+
+@pytest.mark.parametrize("relinking", [False, True])
+def test_one_file_is_joined_from_parts_that_were_sorted_side_by_side(spark, tmp_path, monkeypatch, relinking):
+    joined, join_files, resolve = [], files.join_files, files.resolve
+    monkeypatch.setattr(files, "join_files", lambda *given: joined.extend(given[1]) or join_files(*given))
+    if relinking:
+        # Without its checksums, the local file system joins files by itself, as HDFS does.
+        monkeypatch.setattr(files, "resolve", lambda *given: (resolve(*given)[0].getRaw(), resolve(*given)[1]))
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_predictions(requests(spark, STRINGS), str(tmp_path / "out.csv"))
+    with (tmp_path / "out.csv").open(newline="", encoding="utf-8") as handle:
+        assert list(csv.reader(handle)) == [["ID", "Pred"], *[[text, str(1 / 3)] for text in sorted(STRINGS)]]
+    assert len(joined) == 1 + 8 and not any(path.is_dir() for path in tmp_path.iterdir())
+
+
+def test_a_failed_write_leaves_the_earlier_file_whole(spark, tmp_path, monkeypatch):
+    path, failing = tmp_path / "out.csv", spark.range(99).selectExpr("if(id < 90, id, raise_error('lost')) AS n")
+    write_csv_file(spark.range(0), str(path))
+    with pytest.raises(Exception, match="lost"):
+        write_csv_file(failing, str(path))
+    list_folder = files.list_folder
+    monkeypatch.setattr(files, "list_folder", lambda *given: [*list_folder(*given), f"{given[1]}/{'vanished' * 20}"])
+    with pytest.raises(Exception, match="vanished"):
+        write_csv_file(spark.range(99), str(path))
+    assert path.read_text() == "id\n" and not any(entry.is_dir() for entry in tmp_path.iterdir())
 
 
 def test_a_named_file_replaces_only_earlier_predictions(spark, tmp_path):

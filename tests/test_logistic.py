@@ -3,12 +3,12 @@
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from courtcast import settings
 from courtcast.models import newton
 from courtcast.models.data import TrainingData
 from courtcast.models.logistic import LogisticSettings, fit_logistic
-from courtcast.models.trees import with_vector
 from courtcast.operators.training import mirror, standardize
 from courtcast.plans import datasets_sql, evaluation, features_sql, models
 from courtcast.schemas import PREDICTORS
@@ -50,7 +50,8 @@ def test_weights_equal_those_of_mllib(spark, small_dir, penalty):
         fitIntercept=False,
         tol=1e-12,
     )
-    expected = estimator.fit(with_vector(mirror(standardize(data.games, data.scales)))).coefficients
+    vectors = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features")
+    expected = estimator.fit(vectors.transform(mirror(standardize(data.games, data.scales)))).coefficients
     assert fit_logistic(data, LogisticSettings(penalty, 0.1)).weights == pytest.approx(list(expected), abs=1e-5)
 
 

@@ -69,5 +69,20 @@ def test_the_stints_are_shuffled_once_on_their_way_to_the_records(spark, small_d
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_large_profiles_stay_in_their_buckets_for_both_teams(spark, small_dir, plan_of):
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = plan_of(datasets.game_feature_diffs(spark, small_dir)).splitlines()
+    profile_scans = [index for index, step in enumerate(steps) if "Bucketed: true" in step]
+    assert len(profile_scans) == 2 and spark.catalog.listTables() == []
+    for scan in profile_scans:
+        next_step = next(step for step in reversed(steps[:scan]) if not re.search("- (Project|Filter)", step))
+        assert "- Sort " in next_step
+
+
+def test_a_large_field_filters_the_box_scores_before_they_are_summed(spark, small_dir, as_if_huge, plan_of):
+    plan = plan_of(features.team_stats_all_losses(spark, small_dir))
+    assert len(re.findall(r"partial_sum\([wl]_fgm.*\n(?:.*Project.*\n)*.*BroadcastHashJoin.*_word.*LeftSemi", plan)) == 2
+
+
 def test_the_top_ten_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(reports.coach_underperformers(spark, small_dir)))

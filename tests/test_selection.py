@@ -42,7 +42,7 @@ def test_each_step_takes_the_least_loss_and_the_choice_is_saved(spark, odd_dir,
     assert_same_rows(report, expected, 1e-7)
     saved = load_models(spark, latest_version(spark, str(tmp_path)))
     assert {model.predictors for model in saved.models.values()} == {predictor_list(selected)}
-    assert saved.ensemble.forest.fitted.numFeatures == len(selected)
+    assert {index for tree in saved.ensemble.forest.trees for index in tree["predictor"]} == set(range(len(selected)))
 
 
 def test_scoring_follows_a_fixed_list(spark, micro_dir, tmp_path):

@@ -88,7 +88,7 @@ def test_tree_scores_agree_with_logistic_scores(spark, sample_dir):
 
 def test_tree_shapes_and_importances(ensemble):
     for model, count, depth in ((ensemble.forest, 26, 5), (ensemble.boosted, 25, 2)):
-        assert [tree.depth for tree in model.fitted.trees] == [depth] * count
+        assert [tree["depth"].max() for tree in model.trees] == [depth] * count
         shares = model.importances()
         assert sum(shares.values()) == pytest.approx(1)
         assert "seed_diff" in sorted(shares, key=shares.get)[-3:]
