@@ -1,5 +1,6 @@
 """The training games, laid out once for the many passes that fitting makes over them."""
 
+import hashlib
 import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
@@ -88,6 +89,11 @@ class TrainingData:
         count = sum(self.fold_games.values())
         return BinnedRows.prepare(self.games, self.predictors, count, self.partitions)
 
+    def fingerprint(self) -> str:
+        """A name for exactly these games, folds and predictors, whatever their order and layout."""
+        total = self.games.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(38)))").first()
+        return hashlib.sha256(repr((self.predictors, *total)).encode()).hexdigest()[:24]
+
     def row_count(self, held_out: int | None = None) -> int:
         """The number of mirrored rows outside the fold `held_out`."""
         return 2 * sum(size for fold, size in self.fold_games.items() if fold != held_out)
