@@ -51,7 +51,7 @@ _ARGUMENTS = {
     "arrivals": {"help": "folder in which Parquet files arrive"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
     "--save": {"metavar": "PATH", "help": "also write the result as a Parquet table"},
-    "--trees": {"type": int, "required": True, "help": "the size that the forest is to have"},
+    "--trees": {"type": int, "required": True, "help": "the number of trees to grow to"},
     "--season": {"type": int, "default": settings.TARGET_SEASON},
     "--seasons": {"type": season_list, "required": True, "help": "for example 2003-2010,2014"},
     "--train-on": {"type": season_list, "default": settings.TRAINING_SEASONS, "metavar": "SEASONS"},
@@ -159,6 +159,13 @@ def _select(spark, args):
     return training.select_predictors(spark, args.input, args.models, seasons=args.train_on, **options)
 
 
+@_command(f"curves input --trees --train-on {_SETTINGS} {_RULES}")
+def _curves(spark, args):
+    """cross-validate the forest and the boosted model after each tree, and show how many trees suffice"""
+    options = _fitting(spark, args) | {"seasons": args.train_on}
+    return training.trace_learning_curves(spark, args.input, args.trees, **options).where("is_best OR is_enough")
+
+
 @_command(f"search model input models --train-on --grids {_RULES}")
 def _search(spark, args):
     """search one model's settings in stages, and save the refitted winner"""

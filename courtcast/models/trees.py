@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.probability import CHANCE_FLOOR, EVEN_CHANCE
+from courtcast.functions.probability import CHANCE_FLOOR
 from courtcast.models.data import TrainingData
 from courtcast.schemas import PREDICTORS
 from courtcast.session import concurrently, ship
@@ -46,10 +46,15 @@ class TreeModel:
 
     def chances(self, columns: np.ndarray, cut: Cut = "threshold") -> np.ndarray:
         """The chance of result 1 for rows that are given as one line of values, or of bins, per predictor."""
-        if not self.trees:
-            return np.full(columns.shape[1], EVEN_CHANCE)
-        total = sum(nodes.predict(tree, columns, cut) for tree in self.trees)
-        return sigmoid(total) if self.boosted else total / len(self.trees)
+        return next(self.staged_chances(columns, [len(self.trees)], cut))
+
+    def staged_chances(self, columns: np.ndarray, sizes: Iterable[int], cut: Cut) -> Iterator[np.ndarray]:
+        """The `chances` by the first trees alone, for each of the ascending `sizes`. Each tree is walked once."""
+        total, used = np.zeros(columns.shape[1]), 0
+        for size in sizes:
+            for tree in self.trees[used:size]:
+                total, used = total + nodes.predict(tree, columns, cut), used + 1
+            yield sigmoid(total) if self.boosted or not used else total / used
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the chance that the first team wins, as column `output`. No predictor may be null."""
@@ -80,9 +85,15 @@ def fit_together(data: TrainingData, fits: Sequence[TreeFit]) -> list[TreeModel]
 
 def fold_losses(data: TrainingData, candidates: Sequence[TreeSettings]) -> list[dict[int, float]]:
     """For each candidate, the log loss on each fold of the model that was fitted on the other folds."""
-    fits = [(settings, fold) for settings in candidates for fold in data.fold_games]
-    loss_of = dict(zip(fits, _held_out_losses(data, fits, _grow_covering(data, fits)))) if fits else {}
-    return [{fold: loss_of[settings, fold] for fold in data.fold_games} for settings in candidates]
+    loss_of = _held_out_losses(data, {settings: [settings.size] for settings in candidates})
+    return [{fold: loss_of[settings, fold, settings.size] for fold in data.fold_games} for settings in candidates]
+
+
+def staged_fold_losses(data: TrainingData, candidates: Sequence[TreeSettings]) -> list[list[dict[int, float]]]:
+    """For each candidate, the `fold_losses` that it has with one tree, with two and so on, at the price of its last."""
+    sizes = {settings: range(1, settings.size + 1) for settings in candidates}
+    loss_of = _held_out_losses(data, sizes)
+    return [[{fold: loss_of[own, fold, size] for fold in data.fold_games} for size in sizes[own]] for own in candidates]
 
 
 def extend_forest(data: TrainingData, forest: TreeModel, settings: ForestSettings) -> TreeModel:
@@ -156,10 +167,13 @@ def _grow_covering(data: TrainingData, fits: Sequence[TreeFit]) -> list[list[Tre
     return [grown.get(family, []) for family in families]
 
 
-def _held_out_losses(data: TrainingData, fits: Sequence[TreeFit], grown: Sequence[list[Tree]]) -> list[float]:
-    """The log loss of each fit on the fold that it holds out, all in one pass."""
-    rows, predictors = data.binned(), data.predictors
+def _held_out_losses(data: TrainingData, sizes: Mapping[TreeSettings, Sequence[int]]) -> dict[tuple, float]:
+    """The log loss by settings, held-out fold and number of first trees, for the given `sizes`, from one pass."""
+    if not (fits := [(settings, fold) for settings in sizes for fold in data.fold_games]):
+        return {}
+    grown, rows, predictors = _grow_covering(data, fits), data.binned(), data.predictors
     shipped, lanes = ship(data.spark, list(enumerate(zip(fits, grown)))), rows.lanes
+    judged = [sizes[settings] for settings, _ in fits]
 
     def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         models, totals = {}, defaultdict(float)
@@ -168,17 +182,18 @@ def _held_out_losses(data: TrainingData, fits: Sequence[TreeFit], grown: Sequenc
                 if index not in models:
                     models[index] = TreeModel.read_off(trees, settings, predictors)
                 held_out = np.flatnonzero(block.folds == fold)
-                chances = models[index].chances(block.bins.take(held_out, axis=1), "bin")
-                given = np.where(block.results[held_out] == 1, chances, 1 - chances)
-                totals[index] -= np.log(np.maximum(given, CHANCE_FLOOR)).sum()
+                stages = models[index].staged_chances(block.bins.take(held_out, axis=1), judged[index], "bin")
+                for size, chances in zip(judged[index], stages):
+                    given = np.where(block.results[held_out] == 1, chances, 1 - chances)
+                    totals[index, size] -= np.log(np.maximum(given, CHANCE_FLOOR)).sum()
         if totals:
-            yield pa.record_batch({"fit": list(totals), "loss": list(totals.values())})
+            yield pa.record_batch([*zip(*totals), list(totals.values())], ["fit", "size", "loss"])
 
-    partials = rows.table.mapInArrow(sum_losses, "fit bigint, loss double")
+    partials = rows.table.mapInArrow(sum_losses, "fit bigint, size bigint, loss double")
     # Decimals add up alike in any order, so that equal models tie exactly.
-    totals = dict(partials.groupBy("fit").agg(F.expr("double(sum(CAST(loss AS decimal(28, 12))))")).collect())
+    totals = partials.groupBy("fit", "size").agg(F.expr("double(sum(CAST(loss AS decimal(28, 12))))")).collect()
     shipped.destroy()
-    return [totals[index] / (2 * data.fold_games[fold]) for index, (_, fold) in enumerate(fits)]
+    return {(*fits[index], size): total / (2 * data.fold_games[fits[index][1]]) for index, size, total in totals}
 
 
 def _values(predictors: Sequence[str]) -> Column:

@@ -45,6 +45,11 @@ class BoostedSettings:
         if not are_shares or self.learning_rate <= 0 or min(self.rounds, self.depth_limit, self.min_leaf_rows) < 1:
             raise ValueError(f"need shares up to 1, two leaves, and a positive rate, depth and counts: {self}")
 
+    @property
+    def size(self) -> int:
+        """The number of trees."""
+        return self.rounds
+
     @property
     def depth_limit(self) -> int:
         """The greatest depth that both `max_depth` and `max_leaves` allow."""

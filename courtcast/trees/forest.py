@@ -46,6 +46,11 @@ class ForestSettings:
         if self.criterion not in _IMPURITIES or min(self.trees, self.max_depth, self.max_features) < 1:
             raise ValueError(f"need criterion 'entropy' or 'gini', and a tree, a level and a predictor: {self}")
 
+    @property
+    def size(self) -> int:
+        """The number of trees."""
+        return self.trees
+
     def kin(self, predictors: int) -> tuple:
         """What settings must share for one forest to hold all of theirs."""
         return self.criterion, min(self.max_features, predictors)

@@ -2,16 +2,19 @@
 
 import math
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
 
 from courtcast import settings as limits
 from courtcast.frames import small_frame
+from courtcast.functions.probability import CHANCE_FLOOR
 from courtcast.models import trees
 from courtcast.models.data import TrainingData
 from courtcast.models.registry import load_models, save_models
 from courtcast.models.trees import BoostedSettings, ForestSettings
+from courtcast.models.tuning import learning_curves
 from courtcast.operators.features import FeatureRules
 from courtcast.schemas import PREDICTORS
 from courtcast.session import session_conf
@@ -186,6 +189,28 @@ def test_fold_losses_are_those_of_the_held_out_rows(data, rows, models):
         assert losses[2] == pytest.approx(-np.log(np.where(held_out["result"], chances, 1 - chances)).mean())
 
 
+def test_a_learning_curve_lists_the_losses_of_fits_that_stop_at_each_size(data, rows):
+    overfitting = partial(BoostedSettings, max_depth=3, min_leaf_rows=5, learning_rate=1.0)
+    sized = {"forest": partial(ForestSettings, max_depth=2), "boosted": overfitting}
+    curves = learning_curves(data, {name: settings(6) for name, settings in sized.items()}).toPandas()
+
+    def held_out_loss(model: trees.TreeModel, fold: int) -> float:
+        own = rows[rows["fold"] == fold]
+        chances = model.chances(own[list(NAMES)].to_numpy(float).T.copy())
+        return -np.log(np.where(own["result"], chances, 1 - chances).clip(CHANCE_FLOOR)).mean()
+
+    for name, curve in curves.groupby("model"):
+        fits = [(sized[name](size), fold) for size in curve["trees"] for fold in range(5)]
+        fitted = zip(trees.fit_together(data, fits), fits)
+        losses = np.reshape([held_out_loss(model, fold) for model, (_, fold) in fitted], (6, 5))
+        excess = losses - losses[losses.mean(axis=1).argmin()]
+        errors = excess.std(axis=1, ddof=1) / math.sqrt(5)
+        assert curve["mean_log_loss"].tolist() == pytest.approx(losses.mean(axis=1))
+        assert curve["standard_error"].tolist() == pytest.approx(errors)
+        assert np.flatnonzero(curve["is_best"]) == [losses.mean(axis=1).argmin()]
+        assert np.flatnonzero(curve["is_enough"]) == [(excess.mean(axis=1) <= errors).argmax()]
+
+
 def test_a_saved_forest_is_extended_to_the_forest_of_one_fit(spark, data, models, tmp_path):
     own = {"forest": FORESTS[0], "boosted": BOOSTED[1]}
     fitted = {name: models[settings, None] for name, settings in own.items()}

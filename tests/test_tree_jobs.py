@@ -1,4 +1,4 @@
-"""The jobs that list boosted trees and extend a saved forest, with their default settings."""
+"""The jobs that list, extend and size the tree models, with their default settings."""
 
 import math
 
@@ -6,7 +6,7 @@ import pytest
 
 from courtcast import cli
 from courtcast.models.registry import latest_version, load_models, saved_settings
-from courtcast.plans import workflows
+from courtcast.plans import evaluation, workflows
 from courtcast.schemas import GAME_KEY
 from tests import brute_force
 
@@ -50,12 +50,29 @@ def test_a_doubled_forest_is_judged_on_the_games_that_its_trees_left_out(spark,
     assert added.between(0, 26).all() and (sums[52] - sums[26]).between(-1e-9, added + 1e-9).all()
 
 
+def test_leaf_count_and_weight_are_searched_and_agree_with_the_learning_curve(spark, sample_dir):
+    trials = evaluation.leafwise_staged_search(spark, sample_dir).toPandas()
+    stages = dict(list(trials.groupby("stage")))
+    assert [len(own) for own in stages.values()] == [3, 9, 6, 4, 2]
+    assert stages[2][stages[2]["max_depth"].isna()]["mean_log_loss"].nunique() == 3
+    assert stages[3][stages[3]["min_leaf_rows"] == 28]["mean_log_loss"].nunique() == 3
+    assert trials[trials["is_best"]]["mean_log_loss"].is_monotonic_decreasing
+
+    curves = evaluation.tree_learning_curves(spark, sample_dir).toPandas().set_index(["model", "trees"])
+    assert curves.loc["boosted"].loc[stages[1]["rounds"], "mean_log_loss"].tolist() == list(stages[1]["mean_log_loss"])
+    for _, curve in curves.groupby("model"):
+        ((_, best),), ((_, enough),) = curve.index[curve["is_best"]], curve.index[curve["is_enough"]]
+        assert len(curve) == 100 and 1 < enough <= best
+
+
 def test_the_commands_save_versions_that_scoring_can_use(spark, odd_dir, tmp_path, capsys):
     models = str(tmp_path)
     changes = '{"boosted": {"rounds": 3, "max_depth": null, "max_leaves": 3}, "forest": {"trees": 2}}'
     cli.main(["boost", odd_dir, models, "--settings", changes])
     cli.main(["extend-forest", odd_dir, models, "--trees", "5"])
     assert "log_loss" in capsys.readouterr().out
+    cli.main(["curves", odd_dir, "--trees", "3", "--tuned", models])
+    assert "boosted" in capsys.readouterr().out
     version = latest_version(spark, models)
     saved, settings = load_models(spark, version).ensemble, saved_settings(spark, version)
     assert (len(saved.forest.trees), settings.forest.trees, settings.boosted.max_depth) == (5, 5, None)
