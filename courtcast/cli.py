@@ -12,7 +12,7 @@ from courtcast import settings
 from courtcast.jobs import exploration, ingestion, maintenance, prediction, refresh, training, tuning
 from courtcast.models.ensemble import MODELS, Blend, EnsembleSettings
 from courtcast.models.registry import saved_settings
-from courtcast.operators.features import FeatureRules
+from courtcast.operators.features import FeatureRules, store_profiles
 from courtcast.plans import datasets, evaluation, features, models, reports, streams, workflows
 from courtcast.schemas import DIFFERENCES, PREDICTORS
 from courtcast.session import build_session
@@ -59,6 +59,7 @@ _ARGUMENTS = {
     "--predictors": {"nargs": "+", "choices": DIFFERENCES, "metavar": "NAME", "help": "use just these: %(choices)s"},
     "--candidates": {"nargs": "+", "choices": DIFFERENCES, "default": tuple(DIFFERENCES), "metavar": "NAME"},
     "--multiline": {"action": "store_true", "help": "let quoted fields hold line breaks"},
+    "--stored": {"action": "store_true", "help": "the input is a folder that store-profiles wrote"},
     "--redo": {"action": "store_true", "help": "rebuild the seasons even if they are finished"},
     "--interval": {"help": "keep running with a batch every so often, for example '5 minutes'"},
     "--batch-files": {"type": int, "help": "most files in a micro-batch, in place of --batch-bytes"},
@@ -187,11 +188,19 @@ def _tune_predict(spark, args):
     )
 
 
-@_command(f"score requests input models output {_SCORING}")
+@_command(f"store-profiles input output {_RULES}")
+def _store_profiles(spark, args):
+    """store every entrant's seed and rates in buckets, so that scoring neither rebuilds nor shuffles them"""
+    return store_profiles(read_history(spark, args.input), args.output, _rules(args))
+
+
+@_command(f"score requests input models output --stored {_SCORING}")
 def _score(spark, args):
     """answer a request file with the newest saved models"""
     requests = read_predictions(spark, args.requests)
-    return prediction.score_requests(requests, args.input, args.models, args.output, options=_scoring(args))
+    return prediction.score_requests(
+        requests, args.input, args.models, args.output, stored=args.stored, options=_scoring(args)
+    )
 
 
 @_command("refresh input deliveries models output")

@@ -12,7 +12,7 @@ from courtcast.jobs.training import validate_and_refit
 from courtcast.models.data import TrainingData
 from courtcast.models.ensemble import ANSWER_SCHEMA, Blend, Ensemble, EnsembleSettings, fit_ensemble, scored_or_prior
 from courtcast.models.registry import latest_version, load_models
-from courtcast.operators.features import FeatureRules, team_profiles
+from courtcast.operators.features import FeatureRules, stored_profiles, team_profiles
 from courtcast.operators.games import in_seasons, seasons_of
 from courtcast.operators.requests import decode_requests, request_predictors, requested_seasons, seed_gaps
 from courtcast.operators.seed_baseline import baseline_predictions
@@ -80,18 +80,23 @@ def score_requests(
     model_dir: str,
     output_path: str,
     *,
+    stored: bool = False,
     options: ScoringOptions = ScoringOptions(),
 ) -> DataFrame:
     """Answer requests of any season with the newest saved models; nothing is fitted.
 
-    Features are built from `input_dir`, for the requested seasons only and by the rules of training. The
-    ids that could not be scored are set aside with their status in `<output_path>_unscored`.
+    Features are built from `input_dir`, for the requested seasons only and by the rules of training. If they
+    are `stored`, that folder is the one that `store_profiles` wrote, and no game is read at all. The ids that could
+    not be scored are set aside with their status in `<output_path>_unscored`.
     """
     spark = requests.sparkSession
     saved = load_models(spark, latest_version(spark, model_dir))
-    history = read_history(spark, input_dir)
     with scratch_scope() as keep:
-        profiles = team_profiles(history, requested_seasons(requests, history.entrants), saved.rules)
+        if stored:
+            profiles = stored_profiles(spark, input_dir, saved.rules)
+        else:
+            history = read_history(spark, input_dir)
+            profiles = team_profiles(history, requested_seasons(requests, history.entrants), saved.rules)
         answers = keep(_answer(saved.ensemble, requests, profiles, options))
     _publish(answers, output_path, options)
     write_csv(_unscored(answers), beside(output_path, "unscored"))

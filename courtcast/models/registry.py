@@ -5,10 +5,8 @@ model, and earlier versions stay available.
 """
 
 import json
-import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -45,7 +43,7 @@ def save_models(
 ) -> str:
     """Save the named models, which share their predictors, as a new version under `model_dir`; return its path."""
     (predictors,) = {model.predictors for model in models.values()}
-    version = f"{model_dir}/v{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    version = files.new_version(model_dir)
 
     def save(name: str, model: Model) -> dict:
         if isinstance(model, LogisticModel):

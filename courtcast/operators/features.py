@@ -1,9 +1,9 @@
 """The feature table: what is known about each entrant on the eve of its tournament."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators.coaches import Attribution, coach_records, with_win_rates
 from courtcast.operators.games import in_seasons
@@ -11,6 +11,7 @@ from courtcast.operators.skew import will_broadcast
 from courtcast.operators.team_stats import STAT_COLUMNS, LossRule, box_totals, entrant_stats
 from courtcast.schemas import BY_TEAM, COACH_RATES, RATES, TEAM_KEY
 from courtcast.settings import LAST_DAY
+from courtcast.sources.bucket_table import BucketTable
 from courtcast.sources.inputs import History
 from courtcast.sources.scratch import bucketed, materialize
 
@@ -52,19 +53,26 @@ def profiles_from(totals: DataFrame, records: DataFrame, rules: FeatureRules) ->
     The result is stored, because every pairing looks up two profiles and most jobs have several pairings. If it
     is too large to broadcast, it is stored in buckets by team and season, so that only the pairings move.
     """
-    profiles = materialize(
-        _combine(totals, records, rules).selectExpr(
-            *TEAM_KEY,
-            "league_id",
-            "seed_int",
-            "reg_wins IS NOT NULL AS has_coach",
-            f"{_HAS_FEATURES} AS has_features",
-            *RATES,
-        )
-    )
+    profiles = materialize(_profiles(totals, records, rules))
     return profiles if will_broadcast(profiles) else bucketed(profiles, BY_TEAM)
 
 
+def store_profiles(history: History, path: str, rules: FeatureRules = FeatureRules()) -> DataFrame:
+    """Publish the `team_profiles` of all seasons under `path`, in buckets by team and season, and read them back."""
+    profiles = _profiles(*_ingredients(history, None, rules), rules)
+    return BucketTable(profiles.sparkSession, path, asdict(rules)).publish(profiles, BY_TEAM)
+
+
+def stored_profiles(spark: SparkSession, path: str, rules: FeatureRules = FeatureRules()) -> DataFrame:
+    """The newest profiles that any application stored under `path`. Raises unless they follow these `rules`."""
+    return BucketTable(spark, path, asdict(rules)).read()
+
+
+def _profiles(totals: DataFrame, records: DataFrame, rules: FeatureRules) -> DataFrame:
+    flags = "reg_wins IS NOT NULL AS has_coach", f"{_HAS_FEATURES} AS has_features"
+    return _combine(totals, records, rules).selectExpr(*TEAM_KEY, "league_id", "seed_int", *flags, *RATES)
+
+
 def _combine(totals: DataFrame, records: DataFrame, rules: FeatureRules) -> DataFrame:
     rates = with_win_rates(records, rules.require_both)
     return entrant_stats(totals, rules.losses).join(rates, BY_TEAM, "left")

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators import requests, training
-from courtcast.operators.features import team_profiles
+from courtcast.operators.features import store_profiles, stored_profiles, team_profiles
 from courtcast.operators.games import in_seasons
 from courtcast.schemas import GAME_KEY
 from courtcast.settings import BACKTEST_SEASONS, TARGET_SEASON, TRAINING_SEASONS
 from courtcast.sources.inputs import read_all_requests, read_history, read_table, read_tables
-from courtcast.sources.scratch import materialize
+from courtcast.sources.scratch import materialize, scratch_path
 
 
 def _games_and_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -66,6 +66,13 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.scoring_features(matchups, profiles)
 
 
+def stored_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `scoring_features` as a later job finds them: in a store of all seasons' profiles, which stay in place."""
+    path = scratch_path(spark, "profiles")
+    store_profiles(read_history(spark, data_dir), path)
+    return requests.scoring_features(read_table(spark, data_dir, "matchups"), stored_profiles(spark, path))
+
+
 def all_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every possible pairing of the recent tournaments, and whether a request file asks for it."""
     entrants = in_seasons(read_table(spark, data_dir, "entrants"), [*BACKTEST_SEASONS, TARGET_SEASON])

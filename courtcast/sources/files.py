@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -107,6 +108,17 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file that takes its name only once it is whole."""
+    write_text(spark, f"{path}.partial", text)
+    replace_file(spark, f"{path}.partial", path)
+
+
+def new_version(folder: str) -> str:
+    """An unused path in `folder` that sorts after all earlier ones of its kind."""
+    return f"{folder}/v{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces the earlier output at `path`, and nothing else.
 

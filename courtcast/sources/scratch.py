@@ -13,8 +13,8 @@ from contextvars import ContextVar, copy_context
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.session import is_local
-from courtcast.settings import shuffle_partitions
 from courtcast.sources import files
+from courtcast.sources.bucket_table import BucketTable
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -87,18 +87,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def bucketed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Store `rows` with one file for each shuffle partition of `keys`. Joins on those keys then leave them in place.
-
-    Only a catalog entry can describe buckets. The result keeps that description, so the entry is dropped at once.
-    """
-    spark, name = rows.sparkSession, f"courtcast_{uuid.uuid4().hex}"
-    buckets = shuffle_partitions(spark)
-    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "buckets"))
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
+    """Compute `rows` once into a `BucketTable`. Joins on its `keys` then leave them in place."""
+    return BucketTable(rows.sparkSession, scratch_path(rows.sparkSession, "buckets")).publish(rows, keys)
 
 
 def pin(rows: DataFrame, eager: bool = True) -> DataFrame:

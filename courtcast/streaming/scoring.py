@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from courtcast.models.ensemble import ANSWER_SCHEMA
 from courtcast.models.registry import latest_version, load_models
-from courtcast.operators.features import team_profiles
+from courtcast.operators.features import store_profiles, stored_profiles
 from courtcast.operators.requests import request_predictors
 from courtcast.sources import files
 from courtcast.sources.inputs import History
@@ -19,7 +19,8 @@ def follow_requests(
     """Store one answer for each distinct id in a stream of requests.
 
     The first start fixes the newest saved models and the team features in `folder`. A restart goes on with
-    those, even if the models were retrained since, so that all answers of one stream are comparable.
+    those, even if the models were retrained since, so that all answers of one stream are comparable. The
+    features lie in buckets, so a batch moves only its own requests.
     """
     spark = requests.sparkSession
     pinned, features = f"{folder}/model_version", f"{folder}/profiles"
@@ -30,9 +31,9 @@ def follow_requests(
         version = latest_version(spark, model_dir)
         saved = load_models(spark, version)
         with scratch_scope():
-            files.replace_table(team_profiles(history, rules=saved.rules), features)
+            store_profiles(history, features, saved.rules)
         files.write_text(spark, pinned, version)
-    profiles = spark.read.parquet(features)
+    profiles = stored_profiles(spark, features, saved.rules)
     table = UpsertTable(spark, f"{folder}/table", ["id"], ANSWER_SCHEMA)
 
     @scratch_scope()

@@ -43,6 +43,7 @@ DEFINITIONS = {
     datasets.matchup_keys: datasets_sql.MATCHUP_KEYS_SQL,
     datasets.matchup_seed_gap: datasets_sql.MATCHUP_SEED_GAP_SQL,
     datasets.scoring_features: datasets_sql.SCORING_FEATURES_SQL,
+    datasets.stored_scoring_features: datasets_sql.SCORING_FEATURES_SQL,
     datasets.all_matchups: datasets_sql.ALL_MATCHUPS_SQL,
     models.predictor_correlations: models_sql.PREDICTOR_CORRELATIONS_SQL,
     models.predictor_drift: models_sql.PREDICTOR_DRIFT_SQL,
