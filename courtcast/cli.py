@@ -242,6 +242,12 @@ def _load_untyped(spark, args):
     return ingestion.load_untyped_csv(spark, args.csv, args.output, multiline=args.multiline)
 
 
+@_command("check-quotes csv output")
+def _check_quotes(spark, args):
+    """list the records of a CSV file that span several lines or have a faulty quote"""
+    return ingestion.check_quotes(spark, args.csv, args.output)
+
+
 @_command("infer-types input output")
 def _infer_types(spark, args):
     """find the columns and types of every delivered result file"""

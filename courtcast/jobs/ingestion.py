@@ -11,7 +11,7 @@ from courtcast.operators.result_lines import LINE_KEY, parse_result_lines
 from courtcast.schemas import GAME_COLUMNS, RUN_INPUTS, ddl
 from courtcast.session import concurrently
 from courtcast.sources import files
-from courtcast.sources.csv_records import join_quoted_lines, number_lines, read_lines
+from courtcast.sources.csv_records import irregular_records, join_quoted_lines, number_lines, read_lines
 from courtcast.sources.inputs import check_columns, parquet_path, read_csv_table, read_tables
 from courtcast.sources.scratch import materialize, scratch_scope
 
@@ -56,6 +56,14 @@ def load_untyped_csv(spark: SparkSession, path: str, output_dir: str, *, multili
     return files.replace_table(typed_rows(split, _survey(split, output_dir)), f"{output_dir}/table")
 
 
+def check_quotes(spark: SparkSession, path: str, output_path: str) -> DataFrame:
+    """Write the `irregular_records` of a CSV file, or of a folder of them, with lines counted from 0.
+
+    Loading stops at the first faulty quote, whereas this lists them all.
+    """
+    return files.replace_table(irregular_records(number_lines(read_lines(spark, path))), output_path)
+
+
 def _survey(split: DataFrame, output_dir: str) -> DataFrame:
     files.replace_table(rejected_lines(split), f"{output_dir}/quarantine")
     return files.replace_table(column_types(split), f"{output_dir}/columns")

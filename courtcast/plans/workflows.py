@@ -9,6 +9,7 @@ from courtcast.models.trees import BoostedSettings, ForestSettings
 from courtcast.operators.games import in_seasons
 from courtcast.schemas import RATES, TEAM_KEY
 from courtcast.settings import BACKTEST_SEASONS, BOX_SCORE_SEASONS, TARGET_SEASON
+from courtcast.sources.csv_records import irregular_records
 from courtcast.sources.inputs import read_all_requests, read_table, read_tables
 from courtcast.sources.scratch import scratch_path
 
@@ -100,6 +101,11 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.infer_column_types(read_table(spark, data_dir, "result_lines"), scratch_path(spark, "columns"))
 
 
+def audit_csv_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where quotes in the delivered files would join lines, or break a record, if fields may hold line breaks."""
+    return irregular_records(read_table(spark, data_dir, "result_lines"))
+
+
 def backfill_team_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table after a partial run, a run that completes it and a redo of the last season."""
     path = scratch_path(spark, "features")

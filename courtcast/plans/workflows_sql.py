@@ -95,3 +95,59 @@ FROM ({COACH_REGULAR_RATE_SQL}) old
 FULL JOIN ({COACH_REGULAR_RATE_SQL.replace("regular_games", "merged_games")}) new USING (season, team_id)
 WHERE old.wins IS DISTINCT FROM new.wins OR old.losses IS DISTINCT FROM new.losses
 """
+
+_QUOTED_TEXT = '(?:[^"]|"")*'
+_LINE_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",][^,]*|)'
+_RECORD_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n][^,\r\n]*|)'
+
+COLUMN_TYPES_SQL = rf"""
+WITH lines AS (
+    SELECT DISTINCT file_id, line_no, regexp_replace(line_text, '^\x{{FEFF}}|\r$', '', 'g') AS text FROM result_lines
+), split AS (
+    SELECT file_id, line_no, regexp_full_match(text, '{_LINE_FIELD}(,{_LINE_FIELD})*') AS is_readable,
+           [if(starts_with(raw, '"'), replace(raw[2:-2], '""', '"'), raw)
+            FOR raw IN regexp_extract_all(',' || text, ',({_LINE_FIELD})', 1)] AS fields
+    FROM lines WHERE text <> ''
+), headings AS (
+    SELECT file_id, len(fields) AS width, unnest(fields) AS column_name, generate_subscripts(fields, 1) AS nth
+    FROM split WHERE line_no = 0 AND is_readable
+), cells AS (
+    SELECT headings.*, is_readable AND len(fields) <= width AS is_accepted,
+           if(is_accepted, nullif(nullif(trim(fields[nth], ' '), ''), 'NA'), NULL) AS value
+    FROM headings LEFT JOIN (FROM split WHERE line_no > 0) USING (file_id)
+)
+SELECT file_id, (nth - 1)::INTEGER AS position, column_name,
+       CASE WHEN NOT bool_and(regexp_full_match(value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+                THEN 'string'
+            WHEN count(value) = 0 OR NOT bool_and(regexp_full_match(value, '[+-]?[0-9]+')) THEN 'double'
+            WHEN count(TRY_CAST(value AS INTEGER)) = count(value) THEN 'int'
+            WHEN count(TRY_CAST(value AS BIGINT)) = count(value) THEN 'bigint'
+            ELSE 'double' END AS column_type,
+       count(*) FILTER (is_accepted) AS row_count, count(*) FILTER (NOT is_accepted) AS rejected_lines,
+       row_count - count(value) AS null_count
+FROM cells GROUP BY file_id, nth, column_name
+"""
+
+IRREGULAR_RECORDS_SQL = rf"""
+WITH RECURSIVE lines AS (
+    SELECT DISTINCT file_id, line_no, regexp_replace(line_text, '^\x{{FEFF}}', '') AS text FROM result_lines
+), quoting AS (
+    SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_no) AS nth FROM lines WHERE contains(text, '"')
+), walk AS (
+    SELECT file_id, nth - 1 AS nth, line_no, line_no AS first_line_no, 'closed' AS status FROM quoting WHERE nth = 1
+    UNION ALL
+    SELECT file_id, nth, line_no, first_line_no,
+           CASE WHEN regexp_full_match(text, '({_RECORD_FIELD},)*"{_QUOTED_TEXT}') THEN 'unclosed'
+                WHEN regexp_full_match(text, '({_RECORD_FIELD},)*{_RECORD_FIELD}\r?') THEN 'closed'
+                ELSE 'broken' END
+    FROM (SELECT own.* REPLACE (if(status = 'unclosed', '"' || text, text) AS text),
+                 if(status = 'unclosed', walk.first_line_no, own.line_no) AS first_line_no
+          FROM walk JOIN quoting own ON own.file_id = walk.file_id AND own.nth = walk.nth + 1)
+), records AS (
+    SELECT file_id, first_line_no, max(line_no) AS last_quote, arg_max(status, nth) AS status FROM walk GROUP BY ALL
+)
+SELECT file_id, first_line_no, max(line_no) AS last_line_no, count(*) AS line_count, status
+FROM records JOIN lines USING (file_id)
+WHERE line_no >= first_line_no AND (line_no <= last_quote OR status = 'unclosed')
+GROUP BY ALL HAVING line_count > 1 OR status <> 'closed'
+"""

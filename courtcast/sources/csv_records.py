@@ -14,9 +14,12 @@ from courtcast.sources.scratch import pin
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 # A field is quoted, bare or empty. Within a bare field, quotes are ordinary text.
 FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",\r\n][^,\r\n]*+|)'
+# Numbered lines are scanned in stretches of this many, which stand in for the splits of a file.
+STRETCH_LINES = 100_000
 
-# The states between two lines.
+# The states between two lines, and what each says of a record that ends in it.
 _CLOSED, _OPEN, _BROKEN = 0, 1, 2
+_STATUSES = ("closed", "unclosed", "broken")
 _SPLIT = ["file", "split"]
 _IN_SPLIT = "PARTITION BY file, split ORDER BY serial"
 _IN_FILE = "PARTITION BY file ORDER BY split"
@@ -43,7 +46,7 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     Raises, before any lines are gathered, if a quote is never closed or if its field goes on after it.
     """
     lines = pin(lines)
-    spanning = pin(_with_records(_with_states(lines).where(f"before = {_OPEN} OR after <> {_CLOSED}")))
+    spanning = pin(_irregular_lines(lines))
     _check_closed(spanning, lines)
     parts = F.sort_array(F.collect_list(F.struct("split", "serial", "value"))).alias("parts")
     records = lines.join(spanning.select("serial", "opener"), "serial").groupBy("file", "opener").agg(parts)
@@ -51,6 +54,28 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     return lines.join(spanning.select("serial"), "serial", "left_anti").unionByName(merged)
 
 
+def irregular_records(lines: DataFrame) -> DataFrame:
+    """Each record among numbered lines that takes several of them or has a faulty quote; no text is gathered.
+
+    It reaches from `first_line_no` to `last_line_no`, over `line_count` distinct lines. Its `status` is 'closed'
+    if it is sound, 'broken' if a field goes on after its closing quote, and 'unclosed' if the file ends first. The
+    line after a broken record starts afresh. A null line is empty, and a leading byte-order mark is ignored.
+    """
+    stretches = lines.select("file_id", "line_no", "line_text").distinct().selectExpr(
+        "file_id AS file",
+        f"line_no DIV {STRETCH_LINES} AS split",
+        "line_no AS serial",
+        r"regexp_replace(coalesce(line_text, ''), r'\A\x{FEFF}', '') AS value",
+    )
+    records = _irregular_lines(pin(stretches)).groupBy(F.col("file").alias("file_id"), "opener")
+    return records.agg(
+        F.expr("min(serial) AS first_line_no"),
+        F.expr("max(serial) AS last_line_no"),
+        F.expr("count(*) AS line_count"),
+        F.expr(f"array{_STATUSES}[max_by(after, serial)] AS status"),
+    ).drop("opener")
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Lines or records in the shape of delivered ones: their path as `file_id`, `line_no` from 0, and `line_text`."""
     lines = pin(lines)
@@ -60,6 +85,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _irregular_lines(lines: DataFrame) -> DataFrame:
+    """All lines but those that are a sound record by themselves, with their states and their record's `opener`."""
+    return _with_records(_with_states(lines).where(f"before = {_OPEN} OR after <> {_CLOSED}"))
+
+
 def _with_states(lines: DataFrame) -> DataFrame:
     """The place of each line, with the states `before` and `after` it."""
 

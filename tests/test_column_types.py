@@ -39,7 +39,7 @@ def plain_type(values: list[str]) -> str:
 def plain_columns(lines: list[dict]) -> list[tuple]:
     files, columns = {}, []
     for line in lines:
-        if text := (line["line_text"] or "").removeprefix("﻿").removesuffix("\r"):
+        if text := (line["line_text"] or "").removeprefix("\ufeff").removesuffix("\r"):
             files.setdefault(line["file_id"], {})[line["line_no"]] = plain_fields(text)
     for file_id, records in files.items():
         header, body = records.get(0) or [], [fields for number, fields in records.items() if number > 0]
@@ -76,7 +76,7 @@ def test_random_lines_with_one_huge_file(spark, tmp_path, as_if_huge):
     for file_id, size in enumerate([400, *[4] * 80]):
         pools = [rng.sample(fields, 2) for _ in range(4)] if file_id else list(TYPED.values())
         texts = [",".join(rng.choice(pool) for pool in pools[: rng.randint(1, 4)]) for _ in range(size)]
-        marked = [rng.choice(["", "﻿"]) + text + rng.choice(["", "\r"]) for text in texts]
+        marked = [rng.choice(["", "\ufeff"]) + text + rng.choice(["", "\r"]) for text in texts]
         lines += delivered(file_id, *marked, None, first=rng.choice([0, 0, 0, 1, -1]) if file_id else 0)
     inferred = infer_column_types(table_frame(spark, "result_lines", lines + lines[::3]), str(tmp_path))
     assert_same_rows(inferred, plain_columns(lines))
@@ -91,7 +91,7 @@ def test_rejected_lines_and_headless_files_are_quarantined(spark, tmp_path):
 
 
 def test_a_file_loads_with_all_its_columns_in_their_types(spark, tmp_path):
-    text = '﻿id,Id,,a.b,name,none\r\n1,5000000000,+7,1.,O"Brien\r\n\r\n2,3,NA,2E-3,"x, y",\r\n1,2,3,4,5,6,7\r\n'
+    text = '\ufeffid,Id,,a.b,name,none\r\n1,5000000000,+7,1.,O"Brien\r\n\r\n2,3,NA,2E-3,"x, y",\r\n1,2,3,4,5,6,7\r\n'
     (tmp_path / "in.csv").write_bytes(text.encode())
     cli.main(["load-untyped", str(tmp_path / "in.csv"), str(tmp_path / "out")])
     table = spark.read.parquet(str(tmp_path / "out" / "table"))

@@ -22,6 +22,8 @@ DEFINITIONS = {
     workflows.seed_baseline_submission: workflows_sql.SEED_BASELINE_SUBMISSION_SQL,
     workflows.explore_field: workflows_sql.EXPLORE_FIELD_SQL,
     workflows.validate_inputs: workflows_sql.VALIDATE_INPUTS_SQL,
+    workflows.infer_column_types: workflows_sql.COLUMN_TYPES_SQL,
+    workflows.audit_csv_quotes: workflows_sql.IRREGULAR_RECORDS_SQL,
     workflows.backfill_team_features: workflows_sql.BACKFILL_TEAM_FEATURES_SQL,
     workflows.merge_result_updates: workflows_sql.MERGE_RESULT_UPDATES_SQL,
     workflows.refresh_coach_rates: workflows_sql.REFRESH_COACH_RATES_SQL,
