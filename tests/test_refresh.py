@@ -1,5 +1,6 @@
 """The update run against scoring from scratch. The delivered lines and corrections of the small world are made up."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -61,9 +62,10 @@ def test_neither_the_order_of_deliveries_nor_their_repetition_matters(spark, mic
     def added_days(name: str, **delivery) -> list:
         folder = worlds.write_tables(tmp_path / name, delivery)
         cli.main(["refresh", micro_dir, folder, models, str(tmp_path / "blend.csv")])
-        days = pq.read_table(store / "games")["day_num"].to_pylist()
-        assert len(days) >= len(pq.read_table(Path(micro_dir) / "regular_games.parquet"))
-        return sorted(str(day) for day in days if day in (90, 91, None))
+        tables = Path(micro_dir) / "regular_games.parquet", store / "games"
+        given, current = (Counter(pq.read_table(table)["day_num"].to_pylist()) for table in tables)
+        assert given <= current
+        return sorted(map(str, (current - given).elements()))
 
     assert added_days("early", result_lines=lines[2:], result_updates=updates) == []
     assert added_days("late", result_lines=lines * 2, result_updates=updates[1:]) == ["91", "None"]
