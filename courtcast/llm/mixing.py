@@ -7,19 +7,23 @@ quality weight. A source's documents are sorted by key, and their sizes are summ
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.frames import small_frame
-from courtcast.llm.corpus import IDENTITY, from_texts, identity, take_documents, workspace
+from courtcast.llm.corpus import IDENTITY, TEXT, identity, take_documents, workspace
 from courtcast.llm.prefix_sums import with_prefix_sum, with_rank
 from courtcast.operators.skew import skew_join
 from courtcast.sources.scratch import materialize
 
-# The ASCII characters that are neither letters, white space nor the punctuation of plain prose.
-_NOISE = rb"0123456789#$%&*+/<=>@[\]^_`{|}~"
+_WORD = r"[^\x20\x09-\x0D]+"
+# Small or caseless letters, white space and the punctuation of running prose.
+_PROSE = r"""[a-z\s.,;:?'"\-\p{Ll}\p{Lo}\p{Lm}\p{M}\p{Pi}\p{Pf}，。、]+"""
+# A text with a tenth of other characters keeps less than half of its weight.
+_PROSE_POWER = 8
+# Natural text has more distinct words than this power of all its words.
+_VARIETY_POWER = 0.7
+_FULL_WEIGHT_WORDS = 50
 _LEAST_QUALITY = 1e-12
 # Never null, and ordered by code points with a null source last.
 _ORIGIN = "struct(isnull(source) AS unnamed, coalesce(string(source), '') AS name) AS origin"
@@ -33,7 +37,7 @@ class Mixture:
     in the order of their names, null last, and repeats. What a source cannot supply goes to the others by weight.
 
     `quality` is a SQL expression for each document's sampling weight, such as a classifier's score. By default
-    it is the share of the text that is not digits or symbols.
+    it is the text's `prose_quality`.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (1.0,)
@@ -49,7 +53,7 @@ class Mixture:
 
 
 def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """`doc_id`, `size`, `source_size`, `target`, `taken` and `copies` for every row; `docs` needs a `source`.
+    """`doc_id`, `size`, `source_size`, `target`, `taken`, `quality` and `copies` for every row, which has a `source`.
 
     Sizes are words between ASCII white space. Documents are taken whole, however long, so a source misses its
     target by half a document at most. Those without words, null ones included, are never taken. A null source is
@@ -57,7 +61,7 @@ def plan_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     are hashes of the documents, so reruns agree. An empty table gives an empty result.
     """
     return _plan(docs, mixture).selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies"
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "quality", "copies"
     )
 
 
@@ -67,6 +71,19 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return take_documents(docs, plan, plan, "source")
 
 
+def prose_quality(text: Column, words: Column) -> Column:
+    """A weight from 0 to 1 that needs no labels, for a text that is not null and the array of its words.
+
+    It falls with digits, symbols and capitals, with repeated words, with repeated lines and with brevity.
+    """
+    size, lines = F.size(words), F.array_remove(F.split(text, "\n"), "")
+    plainness = 1 - F.try_divide(F.length(F.regexp_replace(text, _PROSE, "")), F.length(text))
+    variety = F.least(F.try_divide(F.size(F.array_distinct(words)), size**_VARIETY_POWER), F.lit(1))
+    novelty = F.try_divide(F.size(F.array_distinct(lines)), F.size(lines))
+    substance = F.least(size / _FULL_WEIGHT_WORDS, F.lit(1))
+    return F.coalesce(plainness**_PROSE_POWER * variety * novelty * substance, F.lit(0))
+
+
 def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     with workspace(docs.sparkSession) as keep:
         keyed = materialize(_keyed(docs, mixture))
@@ -76,27 +93,16 @@ def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
         epochs = "floor(try_divide(target, source_size))"
         is_drawn = f"before + size / 2 <= target - {epochs} * source_size"
         planned = planned.withColumn("copies", F.expr(f"if(size = 0, 0, {epochs} + int({is_drawn}))"))
-        return keep(planned.select("doc_id", *IDENTITY, "size", "source_size", "target", "copies"))
+        return keep(planned.select("doc_id", *IDENTITY, "size", "source_size", "target", "copies", "quality"))
 
 
 def _keyed(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    measures = from_texts(_measure, "size bigint, prose_share double")
-    quality = F.expr(mixture.quality).cast("double") if mixture.quality else measures.prose_share
-    size = measures["size"].alias("size")
+    words = F.regexp_extract_all(F.expr(TEXT), F.lit(_WORD), 0)
+    quality = F.expr(mixture.quality).cast("double") if mixture.quality else prose_quality(F.expr(TEXT), words)
+    size = F.size(words).cast("bigint").alias("size")
     measured = docs.select("doc_id", *identity("source"), F.expr(_ORIGIN), size, quality.alias("quality"))
     uniform = f"(shiftrightunsigned(xxhash64(row_key, {int(mixture.seed)}L), 12) + 0.5D) / pow(2, 52)"
-    key = f"-ln({uniform}) / greatest(nanvl(quality, 0), {_LEAST_QUALITY}D) AS key"
-    return measured.selectExpr("* EXCEPT (quality)", key)
-
-
-def _measure(texts: list[bytes]) -> pa.Array:
-    joined = np.frombuffer(b" ".join([*texts, b" "]), np.uint8)
-    is_space = (joined == 32) | ((joined >= 9) & (joined <= 13))
-    word_ends = np.flatnonzero(is_space[1:] & ~is_space[:-1])
-    text_ends = np.cumsum([len(text) + 1 for text in texts])
-    sizes = np.diff(np.searchsorted(word_ends, text_ends), prepend=0)
-    shares = [len(text.translate(None, _NOISE)) / max(len(text), 1) for text in texts]
-    return pa.StructArray.from_arrays([sizes, shares], ["size", "prose_share"])
+    return measured.selectExpr("*", f"-ln({uniform}) / greatest(nanvl(quality, 0), {_LEAST_QUALITY}D) AS key")
 
 
 def _targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
