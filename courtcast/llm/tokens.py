@@ -1,5 +1,6 @@
 """Turning texts into token ids with a tokenizer file of the `tokenizers` library."""
 
+import json
 import os
 import re
 import struct
@@ -22,8 +23,20 @@ _MAX_REMEMBERED_WORDS = 600_000
 _MAX_REMEMBERED_BYTES = 64
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _LETTERS_THEN_MARKS = re.compile(f"({_LETTER}+)([!-@]*)")
-# Made-up text on which a tokenizer must prove that it treats words separately.
-_PROBE = " Two  words,\tIt's b4\nÉlan über\r\n\r\nstraße... R2D2 (x) 3.14 don't!! é 日本 \n".encode()
+# An added token that could span two words, or hide in one that skips the full route.
+_UNSAFE_ADDED_TOKEN = re.compile(rf"\s|\A(?:{_LETTER}|[!-@])+\Z")
+
+# The steps, as a tokenizer file declares them, under which words do not influence each other.
+_WORDWISE_NORMALIZERS = (
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+)
+_WORD_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDWISE_SPLITTING = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PIECE}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
@@ -44,7 +57,7 @@ def pack_ids(ids: list[int]) -> bytes:
 def load_encoder(definition: str) -> Encoder:
     """The encoder of a tokenizer's definition. It adds no special tokens, and never pads or truncates.
 
-    A tokenizer that marks the ends of words and drops white space encodes each distinct word only once.
+    A tokenizer that splits at white space and drops it encodes each distinct word only once.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
@@ -53,11 +66,23 @@ def load_encoder(definition: str) -> Encoder:
     def encode_whole(text: bytes) -> bytes:
         return pack_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    if getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.normalizer and tokenizer.pre_tokenizer:
-        words = _WordIds(tokenizer, encode_whole)
-        if words.encode(_PROBE) == encode_whole(_PROBE):
-            return words.encode
-    return encode_whole
+    return _WordIds(tokenizer, encode_whole).encode if _treats_words_apart(tokenizer) else encode_whole
+
+
+def _treats_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer declares only steps that are known to give a word the same ids wherever it stands."""
+
+    def steps(part: object, listed_as: str) -> list[dict]:
+        declared = json.loads(part.__getstate__()) if part is not None else {}
+        return declared.get(listed_as, [declared])
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        all(step in _WORDWISE_NORMALIZERS for step in steps(tokenizer.normalizer, "normalizers"))
+        and steps(tokenizer.pre_tokenizer, "pretokenizers") == _WORDWISE_SPLITTING
+        and not getattr(tokenizer.model, "dropout", None)
+        and not any(token.normalized or _UNSAFE_ADDED_TOKEN.search(token.content) for token in added)
+    )
 
 
 class _WordIds(dict):

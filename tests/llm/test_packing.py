@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from courtcast.frames import small_frame
 from courtcast.llm import tokens
@@ -115,3 +115,13 @@ def test_text_without_spaces_is_encoded_but_not_remembered(tokenizer):
     assert encode(text.encode()) == pack_ids(plain.encode(text, add_special_tokens=False).ids)
     remembered = encode.__self__
     assert b"short" in remembered and max(map(len, remembered)) <= tokens._MAX_REMEMBERED_BYTES
+
+
+@pytest.mark.parametrize("change", ["phrase", "inner_word", "normalizer"])
+def test_a_tokenizer_whose_words_influence_each_other_gets_whole_texts(tokenizer, change):
+    plain, text = Tokenizer.from_file(tokenizer), "from New York to new york with kazoos"
+    if change == "normalizer":
+        plain.normalizer = normalizers.Sequence([normalizers.Lowercase(), normalizers.Replace("new york", "nyc")])
+    else:
+        plain.add_special_tokens(["New York" if change == "phrase" else "zoo"])
+    assert load_encoder(plain.to_str())(text.encode()) == pack_ids(plain.encode(text, add_special_tokens=False).ids)
