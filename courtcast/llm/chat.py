@@ -76,7 +76,8 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
 
     Compared with digests of the input, these prove that formatting lost nothing. A whole conversation is read
     where it lies, so its text is not shuffled. A digest is sequential, so the segments of any other pass through
-    one task, but only one of them is in memory at a time.
+    one task, but only one of them is in memory at a time. Segments without a `conv_id` are one conversation, and
+    an empty table gives an empty result.
     """
 
     def read_whole(rows: Iterator[dict]) -> Iterator[dict]:

@@ -86,7 +86,8 @@ class QualityModel:
         """Add `score`, the chance of good quality, and `predicted`, which is 1 from `threshold` up and else 0.
 
         Columns of those names are replaced. Every row is scored on its own and nothing is shuffled, so null
-        ids, repeated rows and empty tables pass through. A null text scores like the empty one.
+        ids, repeated rows and empty tables pass through. A null text scores like the empty one, and a very long
+        one is measured to its end, with arrays of several times its size.
         """
         scored = docs.withColumn("score", from_texts(partial(_scores, self.trees), "double"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

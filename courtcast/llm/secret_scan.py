@@ -53,7 +53,8 @@ def scan_secrets(
     - 'shared': random-looking and held by a few owners.
 
     Null and empty texts have no findings. Null is one owner, and one repository of each owner. Repeated rows
-    and rows without an id are each reported, and add no owners. An empty table gives an empty result.
+    and rows without an id are each reported, and add no owners. A very long text is scanned to its end. An empty
+    table gives an empty result.
     """
     rules = (*BASE_RULES, REUSE)
     rows = docs.select("doc_id", F.expr(f"{TEXT} AS text"), owner.alias("owner"), repository.alias("repository"))

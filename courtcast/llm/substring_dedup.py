@@ -62,7 +62,8 @@ def remove_repeats(docs: DataFrame, settings: SubstringSettings = SubstringSetti
     inside a character leaves U+FFFD in `text`.
 
     A null text is empty and a null id comes last. Different texts with one id are ordered by their hashes.
-    Repeated rows are one document, and each gets the same answer. An empty table gives an empty result.
+    Repeated rows are one document, and each gets the same answer. A very long text is searched to its end, in
+    passages that are dealt to many shards. An empty table gives an empty result.
     """
     texts = docs.select("doc_id", *identity(), F.expr(f"{TEXT_BYTES} AS content"))
     with workspace(docs.sparkSession) as keep:

@@ -15,7 +15,7 @@ from courtcast.llm.boosting import BoostedTrees, BoostingSettings
 from courtcast.llm.chains import Chain, SparseRows, fit_logistic
 from courtcast.llm.corpus import read_corpus
 from courtcast.llm.labels import HELD_OUT, training_sample
-from courtcast.llm.quality import QualityModel
+from courtcast.llm.quality import STATISTICS, QualityModel, text_statistics
 from courtcast.llm.queries import quality_scores, toxicity_scores
 from courtcast.llm.toxicity import ToxicityModel
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -46,6 +46,51 @@ def test_flat_trees_learn_an_interaction_and_match_a_walk_from_the_root():
     assert model.predict(rows[:50]) == pytest.approx(sigmoid(np.array(margins)))
 
 
+def test_every_split_of_a_flat_tree_is_the_best_of_an_exhaustive_search():
+    rng, settings = np.random.default_rng(3), BoostingSettings(trees=4, depth=3, feature_share=1.0)
+    rows = rng.integers(0, 9, (500, 3)).astype(float)
+    targets = (rows[:, 0] * rows[:, 1] + rng.normal(0, 8, 500) > 16).astype(float)
+    model = BoostedTrees.fit(rows, targets, settings)
+    margins = np.full(500, model.base)
+    for features, thresholds, leaves in zip(model.features, model.thresholds, model.leaves):
+        residuals, curvatures = targets - sigmoid(margins), sigmoid(margins) * sigmoid(-margins)
+
+        def step(some: np.ndarray) -> float:
+            return residuals[some].sum() / (curvatures[some].sum() + settings.ridge)
+
+        def gain(inside: np.ndarray, goes_left: np.ndarray) -> float:
+            sides = inside & goes_left, inside & ~goes_left
+            worth = sum(step(side) * residuals[side].sum() for side in sides) - step(inside) * residuals[inside].sum()
+            return worth if min(curvatures[side].sum() for side in sides) >= settings.min_curvature else 0
+
+        members = [np.ones(500, bool)]
+        for inside, feature, threshold in zip(members, features, thresholds):
+            best = max(gain(inside, column <= value) for column in rows.T for value in range(9))
+            goes_left = rows[:, feature] <= threshold
+            assert gain(inside, goes_left) == pytest.approx(best, abs=1e-9)
+            members += [inside & goes_left, inside & ~goes_left]
+        assert leaves == pytest.approx([settings.learning_rate * step(some) for some in members[len(features) :]])
+        margins += leaves @ members[len(features) :]
+
+
+def test_the_statistics_of_a_text_counted_by_hand():
+    measured = dict(zip(STATISTICS, text_statistics("Buy now.\nBuy now.\n\n  café #42 (cheap)!".encode())))
+    assert 0 < measured.pop("compressed_share") < 2
+    by_kind = {"lower": 18, "upper": 2, "digit": 2, "space": 6, "newline": 3, "full_stop": 2, "pause": 0}
+    by_kind |= {"exclamation": 1, "separator": 0, "symbol": 1, "bracket": 2, "non_ascii": 2, "distinct_line_byte": 26}
+    expected = {"bytes": 39, "words": 7, "lines": 3, "word_length": 30 / 7, "line_words": 7 / 3}
+    expected |= {"distinct_word_share": 5 / 7, "top_word_share": 2 / 7, "short_word_share": 3 / 7}
+    expected |= {"distinct_line_share": 2 / 3, "finished_line_share": 2 / 3}
+    assert measured == pytest.approx(expected | {f"{kind}_share": count / 39 for kind, count in by_kind.items()})
+    assert not text_statistics(b"").any()
+
+
+def test_the_words_of_a_very_long_text_are_all_counted():
+    text = ODD_ROWS[-1][1].encode()
+    measured, words = dict(zip(STATISTICS, text_statistics(text))), text.split()
+    assert (measured["words"], measured["distinct_word_share"]) == (len(words), len(set(words)) / len(words))
+
+
 def test_the_logistic_fit_reaches_the_newton_solution():
     rng = np.random.default_rng(1)
     matrix = rng.normal(size=(400, 6)) * (rng.random((400, 6)) < 0.5)
