@@ -54,14 +54,10 @@ def align_tokens(
         for doc_ids, texts in _in_portions(batches, "content"):
             yield _described(doc_ids, [_fragment(shipped, text, 0, len(text) + 1) for text in texts])
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, fragments in _in_portions(batches, "fragment"):
-            yield _described(doc_ids, [Fragment.unpacked(fragment) for fragment in fragments])
-
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS content")
     is_long = F.length("content") >= chunk_bytes
     joined = _join_chunks(materialize(_chunks(texts.where(is_long), chunk_bytes)), shipped, fan_in)
-    return texts.where(~is_long).mapInArrow(align_whole, _ALIGNED).union(joined.mapInArrow(finish, _ALIGNED))
+    return texts.where(~is_long).mapInArrow(align_whole, _ALIGNED).union(joined)
 
 
 def group_ids(groups: Column) -> Column:
@@ -149,7 +145,7 @@ def _byte_ranges(text: bytes, chunk_bytes: int) -> Iterator[tuple[bytes, int, in
 
 
 def _join_chunks(chunks: DataFrame, vocabularies: Broadcast, fan_in: int) -> DataFrame:
-    """One fragment per text. A text enters the rounds only as early as its number of chunks demands."""
+    """The alignment of each text. A text enters the rounds only as early as its number of chunks demands."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,10 +154,15 @@ def _join_chunks(chunks: DataFrame, vocabularies: Broadcast, fan_in: int) -> Dat
                 fragments = pa.array([_fragment(vocabularies, *own).packed() for own in zip(*ranges.values())])
                 yield batch[portion].drop_columns(list(ranges)).append_column("fragment", fragments)
 
+    def composed(neighbours: pa.Table) -> Fragment:
+        return sum(map(Fragment.unpacked, neighbours.sort_by("position")["fragment"].to_pylist()), Fragment())
+
     def join(neighbours: pa.Table) -> pa.Table:
-        whole = sum(map(Fragment.unpacked, neighbours.sort_by("position")["fragment"].to_pylist()), Fragment())
         place = neighbours.select(["doc_id", "serial", "chunks", "parent"])[:1].rename_columns({"parent": "position"})
-        return place.append_column("fragment", pa.array([whole.packed()]))
+        return place.append_column("fragment", pa.array([composed(neighbours).packed()]))
+
+    def finish(neighbours: pa.Table) -> pa.Table:
+        return pa.table(_described(neighbours["doc_id"][:1].combine_chunks(), [composed(neighbours)]))
 
     most, tasks = chunks.agg(F.max("chunks")).first()[0] or 0, settings.shuffle_partitions(chunks.sparkSession)
 
@@ -172,7 +173,7 @@ def _join_chunks(chunks: DataFrame, vocabularies: Broadcast, fan_in: int) -> Dat
         if most > reach:
             fragments = fragments.union(join_round(reach + 1, reach * fan_in))
         neighbours = fragments.withColumn("parent", F.expr(f"position DIV {int(fan_in)}")).groupBy("serial", "parent")
-        return neighbours.applyInArrow(join, _FRAGMENT)
+        return neighbours.applyInArrow(finish, _ALIGNED) if fewest == 1 else neighbours.applyInArrow(join, _FRAGMENT)
 
     return join_round(1, fan_in)
 
