@@ -4,7 +4,7 @@ A text that fits into one chunk is aligned where it lies. A longer one is cut in
 dealt to all tasks. Each range becomes a `Fragment`, and rounds of shuffles join neighbouring fragments up a tree.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -17,7 +17,8 @@ from courtcast import settings
 from courtcast.llm.arrays import portions, run_starts
 from courtcast.llm.corpus import TEXT_BYTES, workspace
 from courtcast.llm.fragments import Fragment
-from courtcast.llm.vocabularies import WORD_START, Vocabulary
+from courtcast.llm.vocabularies import Vocabulary
+from courtcast.llm.words import Words, word_starts
 from courtcast.session import ship
 from courtcast.sources.scratch import materialize
 
@@ -26,6 +27,8 @@ FAN_IN = 16
 # The most pairs of ids whose counts are broadcast; links of all rarer pairs meet their counts in a shuffle.
 COMMON_PAIRS = 500_000
 
+# A task tokenizes each distinct word once within about this much text.
+_LEXICON_SPAN = 1 << 22
 _PAIR = ["a_id", "b_id"]
 _ALIGNED = """doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups string,
               links array<struct<a_id int, b_id int, times bigint>>"""
@@ -51,8 +54,9 @@ def align_tokens(
     shipped = ship(docs.sparkSession, (Vocabulary.load(tokenizer_a), Vocabulary.load(tokenizer_b)))
 
     def align_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in _in_portions(batches, "content"):
-            yield _described(doc_ids, [_fragment(shipped, text, 0, len(text) + 1) for text in texts])
+        for rows in _in_spans(batches, "content"):
+            texts = rows["content"].to_pylist()
+            yield _described(rows["doc_id"], _fragments(shipped, texts, [(0, len(text) + 1) for text in texts]))
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS content")
     is_long = F.length("content") >= chunk_bytes
@@ -137,7 +141,7 @@ def _byte_ranges(text: bytes, chunk_bytes: int) -> Iterator[tuple[bytes, int, in
     without spaces is tokenized at most twice.
     """
     end = len(text) + 1
-    words = np.r_[0, np.fromiter((space.end() for space in WORD_START.finditer(text)), np.int64), end]
+    words = np.r_[0, word_starts(text) + 1, end]
     grid = np.arange(0, end, chunk_bytes)
     for start, stop in pairwise([*grid[run_starts(words.searchsorted(grid, "right"))], end]):
         first, last = words[words.searchsorted(start, "right") - 1], words[words.searchsorted(stop)]
@@ -148,11 +152,10 @@ def _join_chunks(chunks: DataFrame, vocabularies: Broadcast, fan_in: int) -> Dat
     """The alignment of each text. A text enters the rounds only as early as its number of chunks demands."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in portions(batch["context"]):
-                ranges = batch[portion].select(["context", "start", "stop"]).to_pydict()
-                fragments = pa.array([_fragment(vocabularies, *own).packed() for own in zip(*ranges.values())])
-                yield batch[portion].drop_columns(list(ranges)).append_column("fragment", fragments)
+        for rows in _in_spans(batches, "context"):
+            ranges = rows.select(["context", "start", "stop"]).to_pydict()
+            fragments = _fragments(vocabularies, ranges["context"], zip(ranges["start"], ranges["stop"]))
+            yield rows.drop_columns(list(ranges)).append_column("fragment", pa.array(map(Fragment.packed, fragments)))
 
     def composed(neighbours: pa.Table) -> Fragment:
         return sum(map(Fragment.unpacked, neighbours.sort_by("position")["fragment"].to_pylist()), Fragment())
@@ -178,28 +181,31 @@ def _join_chunks(chunks: DataFrame, vocabularies: Broadcast, fan_in: int) -> Dat
     return join_round(1, fan_in)
 
 
-def _in_portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    for batch in batches:
-        for portion in portions(batch[column]):
-            yield batch["doc_id"][portion], batch[column][portion].to_pylist()
+def _in_spans(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    return (batch[portion] for batch in batches for portion in portions(batch[column], _LEXICON_SPAN))
+
 
+def _fragments(vocabularies: Broadcast, contexts: list[bytes], ranges: Iterable[tuple[int, int]]) -> Iterator[Fragment]:
+    words = Words.of(contexts)
+    tokenized = [vocabulary.tokenize(words) for vocabulary in vocabularies.value]
+    for context, (start, stop), a, b in zip(contexts, ranges, *tokenized):
+        yield Fragment.of(a, b, start, stop) if context and a and b else Fragment(faithful=False)
 
-def _fragment(vocabularies: Broadcast, context: bytes, start: int, stop: int) -> Fragment:
-    a, b = (vocabulary.tokenize(context) for vocabulary in vocabularies.value)
-    return Fragment.of(a, b, start, stop) if context and a and b else Fragment(faithful=False)
 
+def _described(doc_ids: pa.Array, fragments: Iterable[Fragment]) -> pa.RecordBatch:
+    def describe(fragment: Fragment) -> tuple:
+        groups = fragment.groups()
+        return len(groups.a_ids), len(groups.b_ids), len(groups.a_sizes), groups.spelt(), *groups.links()
 
-def _described(doc_ids: pa.Array, fragments: list[Fragment]) -> pa.RecordBatch:
-    texts = [fragment.groups() for fragment in fragments]
-    links = [groups.links() for groups in texts]
-    entries = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*links))), [*_PAIR, "times"])
+    n_a, n_b, n_groups, spelt, *links = map(list, zip(*map(describe, fragments)))
+    entries = pa.StructArray.from_arrays(list(map(np.concatenate, links)), [*_PAIR, "times"])
     return pa.record_batch(
         {
             "doc_id": doc_ids,
-            "n_a": [len(groups.a_ids) for groups in texts],
-            "n_b": [len(groups.b_ids) for groups in texts],
-            "n_groups": [len(groups.a_sizes) for groups in texts],
-            "groups": pa.array([groups.spelt() for groups in texts], pa.string()),
-            "links": pa.ListArray.from_arrays(np.cumsum([0, *[len(times) for *_, times in links]]), entries),
+            "n_a": n_a,
+            "n_b": n_b,
+            "n_groups": n_groups,
+            "groups": pa.array(spelt, pa.string()),
+            "links": pa.ListArray.from_arrays(np.cumsum([0, *map(len, links[0])]), entries),
         }
     )

@@ -17,9 +17,9 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def portions(texts: pa.Array) -> list[slice]:
-    """Cut a column of texts into consecutive slices of about `PORTION_BYTES`."""
-    starts = run_starts(np.cumsum(pc.binary_length(texts).to_numpy()) // PORTION_BYTES)
+def portions(texts: pa.Array, size: int | None = None) -> list[slice]:
+    """Cut a column of texts into consecutive slices of about `size` bytes, by default `PORTION_BYTES`."""
+    starts = run_starts(np.cumsum(pc.binary_length(texts).to_numpy()) // (size or PORTION_BYTES))
     return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)])]
 
 

@@ -5,8 +5,9 @@ checked against their definitions. So any run of whole words has the same tokens
 """
 
 import json
-import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,88 +15,118 @@ import tiktoken
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from courtcast.llm.arrays import ranges
+from courtcast.llm.fragments import Tokens
+from courtcast.llm.words import Words
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
-_WHITE_SPACE = b"|".join(re.escape(chr(point).encode()) for point in range(0x3001) if chr(point).isspace())
-# The space at which a word starts: it follows no other space, and something other than white space follows it.
-WORD_START = re.compile(rb" (?<=[^ ] )(?!%b|\Z)" % _WHITE_SPACE)
-
 # The pieces into which a byte-level tokenizer splits a text before it merges bytes.
 _BYTE_LEVEL_PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merging by rank is several times faster, but its matcher gives up on endless pieces, so it gets no longer texts.
 _MOST_CHARS_BY_RANK = 1 << 16
-
-# Gives the ids of a space followed by a text, and the bytes that each id stands for.
-_Codec = tuple[Callable[[str], list[int]], list[bytes]]
+# SentencePiece keeps one queue of merges for all that it is given, and is fastest on about this much.
+_PASSAGE_BYTES = 256
 
 
 class Vocabulary:
     """A byte-level `.json` file of the `tokenizers` library, or else a SentencePiece model.
 
-    It travels as its definition, so executors need no copy of the file.
+    It can be shipped whole, so executors need no copy of the file.
     """
 
-    def __init__(self, definition: bytes, is_json: bool):
-        self._source = definition, is_json
-        self._encode, self._spellings = _byte_level(definition) if is_json else _sentence_pieces(definition)
-        self._lengths = np.array([len(spelling) for spelling in self._spellings])
+    def __init__(self, codec: "_ByteLevel | _SentencePieces"):
+        self._codec = codec
+        self._lengths = np.array([len(spelling) for spelling in codec.spellings])
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
         """Read a tokenizer file. Raises if its tokens could reach across the start of a word."""
-        return cls(Path(path).read_bytes(), path.endswith(".json"))
-
-    def __reduce__(self):
-        return Vocabulary, self._source
-
-    def tokenize(self, text: bytes) -> tuple[np.ndarray, np.ndarray] | None:
-        """The ids of a space and a text, and the offset at which each ends; None unless they spell just that."""
-        tokens = self._encode(text.decode(errors="replace"))
-        if b"".join(map(self._spellings.__getitem__, tokens)) != b" " + text:
-            return None
-        ids = np.fromiter(tokens, np.int32, len(tokens))
-        return ids, self._lengths.take(ids).cumsum()
-
-
-def _byte_level(definition: bytes) -> _Codec:
-    declared = json.loads(definition)
-    splitting = declared["pre_tokenizer"] or {}
-    is_plain = not declared["normalizer"] and all(token["special"] for token in declared["added_tokens"])
-    if not is_plain or splitting.get("type") != "ByteLevel" or not splitting.get("use_regex", True):
-        raise ValueError("need a tokenizer with the byte-level word pattern, no normalizer and no added words")
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    tokenizer.encode_special_tokens = True
-
-    # A visible byte is written as its Latin-1 character, and the others take the code points from 256 on.
-    visible = {byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")}
-    as_latin = dict(enumerate(sorted(set(range(256)) - visible), start=256))
-    entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-    spellings = [entry.translate(as_latin).encode("latin-1", errors="replace") for entry in entries]
-
-    merged = [tokenizer.token_to_id("".join(pair).replace(" ", "")) for pair in declared["model"].get("merges", ())]
-    ids_are_ranks = bool(merged) and merged == list(range(256, 256 + len(merged)))
-    ranks = {spelling: token for token, spelling in enumerate(spellings[: 256 + len(merged)])}
-    by_rank = tiktoken.Encoding("byte level", pat_str=_BYTE_LEVEL_PIECE, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(text: str) -> list[int]:
-        if ids_are_ranks and len(text) <= _MOST_CHARS_BY_RANK:
-            return by_rank.encode_ordinary(" " + text)
-        return tokenizer.encode(" " + text, add_special_tokens=False).ids
-
-    return encode, spellings
-
-
-def _sentence_pieces(definition: bytes) -> _Codec:
-    model = SentencePieceProcessor(model_proto=definition)
-
-    def spelling(token: int) -> bytes:
-        piece = model.id_to_piece(token)
-        return bytes.fromhex(piece[3:5]) if model.is_byte(token) else piece.replace("▁", " ").encode()
-
-    spellings = [spelling(token) for token in range(model.vocab_size())]
-    if any(b" " in piece.lstrip(b" ") for piece in spellings):
-        raise ValueError("need a SentencePiece model whose pieces hold spaces only at their start")
-    return model.encode, spellings
+        return cls((_ByteLevel if path.endswith(".json") else _SentencePieces)(Path(path).read_bytes()))
+
+    def tokenize(self, words: Words) -> Iterator[Tokens | None]:
+        """For each text, its ids and the offset at which each ends; None unless they spell just that text."""
+        ids, is_spelt = self._tokenize_lexicon(words)
+        stops = self._lengths.take(ids).cumsum().searchsorted((np.diff(words.offsets) * is_spelt).cumsum(), "right")
+        counts = np.diff(stops, prepend=0)
+        for first, stop in pairwise(words.text_bounds.tolist()):
+            uses = words.uses[first:stop]
+            sizes = counts.take(uses)
+            own = ids.take(ranges(stops.take(uses) - sizes, sizes))
+            yield (own, self._lengths.take(own).cumsum()) if sizes.all() else None
+
+    def _tokenize_lexicon(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the distinct words that can be spelt, and which those are."""
+        ids, is_spelt = array("i"), np.ones(len(words.offsets) - 1, bool)
+
+        def append(passage: range) -> bool:
+            wanted = words.spelt(passage)
+            tokens = self._codec.encode(wanted[1:].decode(errors="replace"))
+            if is_faithful := b"".join(map(self._codec.spellings.__getitem__, tokens)) == wanted:
+                ids.fromlist(tokens)
+            return is_faithful
+
+        for passage in words.passages(_PASSAGE_BYTES):
+            if not append(passage):
+                is_spelt[passage] = [append(range(word, word + 1)) for word in passage]
+        return np.array(ids, np.int32), is_spelt
+
+
+class _ByteLevel:
+    """The `spellings` of a byte-level vocabulary. A task builds each of its two encoders only if it needs that."""
+
+    def __init__(self, definition: bytes):
+        declared = json.loads(definition)
+        splitting = declared["pre_tokenizer"] or {}
+        is_plain = not declared["normalizer"] and all(token["special"] for token in declared["added_tokens"])
+        if not is_plain or splitting.get("type") != "ByteLevel" or not splitting.get("use_regex", True):
+            raise ValueError("need a tokenizer with the byte-level word pattern, no normalizer and no added words")
+        tokenizer = Tokenizer.from_buffer(definition)
+
+        # A visible byte is written as its Latin-1 character, and the others take the code points from 256 on.
+        visible = {byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")}
+        as_latin = dict(enumerate(sorted(set(range(256)) - visible), start=256))
+        entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        self.spellings = [entry.translate(as_latin).encode("latin-1", errors="replace") for entry in entries]
+
+        merged = [tokenizer.token_to_id("".join(pair).replace(" ", "")) for pair in declared["model"].get("merges", ())]
+        self._ranks = 256 + len(merged) if merged and merged == list(range(256, 256 + len(merged))) else 0
+        self._definition, self._by_rank, self._general = definition, None, None
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a space followed by the text."""
+        if self._ranks and len(text) <= _MOST_CHARS_BY_RANK:
+            self._by_rank = self._by_rank or self._rank_encoder()
+            return self._by_rank.encode_ordinary(" " + text)
+        self._general = self._general or self._general_encoder()
+        return self._general.encode(" " + text, add_special_tokens=False).ids
+
+    def _rank_encoder(self) -> tiktoken.Encoding:
+        ranks = {spelling: token for token, spelling in enumerate(self.spellings[: self._ranks])}
+        return tiktoken.Encoding("byte level", pat_str=_BYTE_LEVEL_PIECE, mergeable_ranks=ranks, special_tokens={})
+
+    def _general_encoder(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+
+class _SentencePieces:
+    """The `spellings` of a SentencePiece model."""
+
+    def __init__(self, definition: bytes):
+        self._model = SentencePieceProcessor(model_proto=definition)
+        self.spellings = [self._spelling(token) for token in range(self._model.vocab_size())]
+        if any(b" " in piece.lstrip(b" ") for piece in self.spellings):
+            raise ValueError("need a SentencePiece model whose pieces hold spaces only at their start")
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a space followed by the text."""
+        return self._model.encode(text)
+
+    def _spelling(self, token: int) -> bytes:
+        piece = self._model.id_to_piece(token)
+        return bytes.fromhex(piece[3:5]) if self._model.is_byte(token) else piece.replace("▁", " ").encode()

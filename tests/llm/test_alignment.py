@@ -18,6 +18,7 @@ from courtcast.llm.corpus import read_corpus
 from courtcast.llm.fragments import Fragment
 from courtcast.llm.tokens import tokenizer_path
 from courtcast.llm.vocabularies import BYTE_TOKENIZER, PIECE_TOKENIZER, Vocabulary
+from courtcast.llm.words import Words, word_starts
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -141,10 +142,24 @@ def test_no_rows(no_docs, paths):
 
 
 def test_an_endless_run_of_white_space_is_spelt_out(paths):
-    _, ends = Vocabulary.load(paths[0]).tokenize(b"\t" * 1_100_000 + b"x")
+    ((_, ends),) = Vocabulary.load(paths[0]).tokenize(Words.of([b"\t" * 1_100_000 + b"x"]))
     assert ends[-1] == 1_100_002
 
 
+def test_words_start_at_a_lone_space_before_something_visible():
+    for text in ["", " ", *AWKWARD]:
+        expected = [len(text[: space.start()].encode()) for space in re.finditer(r"(?<=[^ ]) (?=\S)", text)]
+        assert word_starts(text.encode()).tolist() == expected
+
+
+def test_a_repeated_word_is_tokenized_once_and_a_misspelt_one_spoils_only_its_texts(paths):
+    texts = [b"the cat saw the dog", b"the \xff dog", "the ▁ cat".encode(), b"the dog"]
+    words, pieces = Words.of(texts), SentencePieceProcessor(model_file=paths[1])
+    assert words.lexicon == b" the cat saw dog \xff " + "▁".encode()
+    found = [tokens and tokens[0].tolist() for tokens in Vocabulary.load(paths[1]).tokenize(words)]
+    assert found == [pieces.encode("the cat saw the dog"), None, None, pieces.encode("the dog")]
+
+
 def test_a_tokenizer_that_rewrites_its_text_is_refused(tokenizer):
     with pytest.raises(ValueError, match="byte-level word pattern"):
         Vocabulary.load(tokenizer)
