@@ -29,12 +29,15 @@ class BucketTable:
         self.path = path
         self.definition = dict(definition or {})
 
-    def publish(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Store `rows` as the newest version, with one sorted file for each shuffle partition of `keys`, and read it."""
+    def publish(self, rows: DataFrame, keys: Sequence[str], gather: bool = True) -> DataFrame:
+        """Store `rows` as the newest version, with a bucket for each shuffle partition of `keys`, and read it.
+
+        A shuffle will `gather` each bucket into one file. Rows whose partitions hold few keys each need none.
+        """
         version, buckets = files.new_version(self.path), shuffle_partitions(self.spark)
         with self._catalog_entry() as name:
-            writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-            writer.saveAsTable(name, format="parquet", path=version)
+            writer = (rows.repartition(buckets, *keys) if gather else rows).write
+            writer.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name, format="parquet", path=version)
         layout = {"columns": rows.schema.toNullable().toDDL(), "keys": ", ".join(keys), "buckets": buckets}
         files.publish_text(self.spark, f"{version}/{_LAYOUT}", json.dumps(layout | {"definition": self.definition}))
         return self._open(version)

@@ -86,9 +86,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession, "table").write(rows)
 
 
-def bucketed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def bucketed(rows: DataFrame, keys: Sequence[str], gather: bool = True) -> DataFrame:
     """Compute `rows` once into a `BucketTable`. Joins on its `keys` then leave them in place."""
-    return BucketTable(rows.sparkSession, scratch_path(rows.sparkSession, "buckets")).publish(rows, keys)
+    return BucketTable(rows.sparkSession, scratch_path(rows.sparkSession, "buckets")).publish(rows, keys, gather)
 
 
 def pin(rows: DataFrame, eager: bool = True) -> DataFrame:
