@@ -14,11 +14,13 @@ from courtcast.llm.arrays import portions
 from courtcast.llm.bin_packing import pack_lengths
 from courtcast.llm.corpus import TEXT_BYTES
 from courtcast.llm.tokens import ID_BYTES, load_encoder, pack_ids, ship_tokenizer
-from courtcast.sources.scratch import materialize
+from courtcast.sources.scratch import bucketed
 
 SEQUENCE_TOKENS = 4096
 # A shard leaves about one sequence partly empty, so shards of this many pieces waste next to nothing.
 SHARD_PIECES = 20_000
+# The places of two to this power neighbouring pieces travel to them as one row.
+BLOCK_BITS = 12
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -53,10 +55,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
     """Give every row, by its `length`, a `sequence_id` and an `offset` there, in place of any such columns.
 
     Rows are dealt evenly to shards whatever their contents, so each shard sees the corpus's mix of lengths and
-    none is hot. Only lengths go to the packer. Rows of equal length take their places in the order of the
-    input. A length that is null or outside 1 to `capacity` cannot be placed, and gets nulls.
+    none is hot. Only lengths go to the packer and only places come back, so the rows themselves are never
+    shuffled. Rows of equal length take their places in the order of the input. A length that is null or outside 1
+    to `capacity` cannot be placed, and gets nulls. An empty table gives an empty result.
     """
-    stored = materialize(pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial")))
+    block = F.shiftright("serial", BLOCK_BITS).alias("block")
+    numbered = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("serial"))
+    stored = bucketed(numbered.select("*", block), ["block"], gather=False)
     shards = max(1, math.ceil(stored.count() / shard_pieces))
 
     def place(shard: pa.Table) -> pa.Table:
@@ -72,10 +77,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
     lengths = stored.selectExpr("serial", "row.length AS length", f"pmod(xxhash64(serial), {shards}) AS shard")
     # A shard is far more work than its bytes suggest, so Spark must not merge these partitions.
     tasks = min(shards, settings.shuffle_partitions(pieces.sparkSession))
-    placeable = lengths.where(F.col("length").between(1, capacity)).repartition(tasks, "shard")
+    fits = F.col("length").between(1, capacity).eqNullSafe(True)
+    placeable = lengths.where(fits).repartition(tasks, "shard")
     places = placeable.groupBy("shard").applyInArrow(place, "serial bigint, sequence_id bigint, offset bigint")
-    placed = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
-    return stored.join(materialize(places), "serial", "left").select(placed.alias("row")).select("row.*")
+    places = places.unionByName(lengths.where(~fits).select("serial"), allowMissingColumns=True)
+    by_block = places.groupBy(block).agg(F.sort_array(F.collect_list(F.struct(places.columns))).alias("places"))
+    own = F.get("places", (F.col("serial") % 2**BLOCK_BITS).cast("int"))
+    placed = F.col("row").withField("sequence_id", own.sequence_id).withField("offset", own.offset)
+    return stored.join(by_block, "block").select(placed.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

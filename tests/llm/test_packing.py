@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer, normalizers
 
 from courtcast.frames import small_frame
-from courtcast.llm import tokens
+from courtcast.llm import packing, tokens
 from courtcast.llm.bin_packing import ComplementIndex, pack_lengths
 from courtcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from courtcast.llm.queries import packed_pieces
@@ -125,3 +126,18 @@ def test_a_tokenizer_whose_words_influence_each_other_gets_whole_texts(tokenizer
     else:
         plain.add_special_tokens(["New York" if change == "phrase" else "zoo"])
     assert load_encoder(plain.to_str())(text.encode()) == pack_ids(plain.encode(text, add_special_tokens=False).ids)
+
+
+def test_places_come_to_the_pieces_and_no_ids_are_shuffled(spark, many_tasks, monkeypatch, capsys):
+    monkeypatch.setattr(packing, "BLOCK_BITS", 3)
+    pieces = spark.range(0, 500, 1, 4).selectExpr("nullif(id % 13, 0) AS length", "string(id) AS ids")
+    packed = pack_pieces(pieces, capacity=10, shard_pieces=100)
+    packed.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("row#" in columns or "ids#" in columns for columns in shuffled)
+
+    placed = packed.toPandas().sort_values("offset")
+    assert sorted(map(int, placed["ids"])) == list(range(500))
+    assert (placed["sequence_id"].notna() == placed["length"].between(1, 10)).all()
+    for _, own in placed.groupby("sequence_id"):
+        assert (own["offset"] + own["length"]).tolist() == own["length"].cumsum().tolist() and own["length"].sum() <= 10
