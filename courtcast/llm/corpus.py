@@ -23,6 +23,12 @@ TEXT_BYTES = f"binary({TEXT})"
 ID_ORDER = f"coalesce(bigint(doc_id), {2**63 - 1}L) AS id_order"
 IDENTITY = ["id_order", "row_key"]
 
+_WORKSPACE_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and its worker each keep several copies of the largest batch, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def read_corpus(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """Open `<table>.parquet` in `folder`."""
@@ -70,7 +76,6 @@ def from_texts(kernel: Callable[[list[bytes]], pa.Array], returns: str) -> Colum
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A `scratch_scope` in which Spark also frees the shuffle files of each step when that step ends."""
-    with session_conf(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        with scratch_scope() as keep:
-            yield keep
+    """A `scratch_scope` in which Spark frees each step's shuffle files when it ends, and hands Python small batches."""
+    with session_conf(spark, _WORKSPACE_CONF), scratch_scope() as keep:
+        yield keep
