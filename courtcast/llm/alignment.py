@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast import settings
-from courtcast.llm.arrays import portions, run_starts
+from courtcast.llm.arrays import portions, release_memory, run_starts
 from courtcast.llm.corpus import TEXT_BYTES, workspace
 from courtcast.llm.fragments import Fragment
 from courtcast.llm.vocabularies import Vocabulary
@@ -182,7 +182,10 @@ def _join_chunks(chunks: DataFrame, vocabularies: Broadcast, fan_in: int) -> Dat
 
 
 def _in_spans(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    return (batch[portion] for batch in batches for portion in portions(batch[column], _LEXICON_SPAN))
+    for batch in batches:
+        for portion in portions(batch[column], _LEXICON_SPAN):
+            yield batch[portion]
+            release_memory()
 
 
 def _fragments(vocabularies: Broadcast, contexts: list[bytes], ranges: Iterable[tuple[int, int]]) -> Iterator[Fragment]:

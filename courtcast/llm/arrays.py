@@ -23,6 +23,12 @@ def portions(texts: pa.Array, size: int | None = None) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)])]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker is reused, and would otherwise keep each allocator's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def word_lists(text: bytes) -> Iterator[list[bytes]]:
     """The words between ASCII white space, a portion of the text at a time."""
     start = 0

@@ -49,10 +49,10 @@ def format_conversations(turns: DataFrame, tokenizer: str, settings: ChatSetting
     A null role or text is empty, a null part is skipped, and rows without a `conv_id` are one conversation.
     An empty table gives an empty result.
     """
-    definition = ship_tokenizer(turns.sparkSession, tokenizer)
+    shipped = ship_tokenizer(turns.sparkSession, tokenizer)
 
     def segments(rows: Iterator[dict]) -> Iterator[dict]:
-        encode = load_encoder(definition.value)
+        encode = load_encoder(shipped.value)
         for (conv_id, block, is_only_block), own in groupby(rows, itemgetter("conv_id", "block", "is_only_block")):
             for segment, (flat, is_last) in enumerate(_flatten(own, encode, settings)):
                 is_whole = is_only_block and is_last and segment == 0

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtcast.llm.arrays import portions
+from courtcast.llm.arrays import portions, release_memory
 from courtcast.operators.membership import KeyFilter
 from courtcast.session import session_conf
 from courtcast.sources.inputs import parquet_path
@@ -69,7 +69,9 @@ def from_texts(kernel: Callable[[list[bytes]], pa.Array], returns: str) -> Colum
     """A column that `kernel` computes from the UTF-8 bytes of `text`, for a portion of the rows at a time."""
 
     def in_portions(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[portion].to_pylist()) for portion in portions(texts)])
+        computed = pa.concat_arrays([kernel(texts[portion].to_pylist()) for portion in portions(texts)])
+        release_memory()
+        return computed
 
     return F.arrow_udf(in_portions, returns)(F.expr(TEXT_BYTES))
 

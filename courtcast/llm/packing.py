@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast import settings
-from courtcast.llm.arrays import portions
+from courtcast.llm.arrays import portions, release_memory
 from courtcast.llm.bin_packing import pack_lengths
 from courtcast.llm.corpus import TEXT_BYTES
-from courtcast.llm.tokens import ID_BYTES, load_encoder, pack_ids, ship_tokenizer
+from courtcast.llm.tokens import ID_BYTES, load_column_encoder, pack_ids, ship_tokenizer
 from courtcast.sources.scratch import bucketed
 
 SEQUENCE_TOKENS = 4096
@@ -30,20 +29,20 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQ
     A null or empty text is the end id alone. Repeated rows and rows without an id each give their own pieces.
     An empty table gives an empty result.
     """
-    definition = ship_tokenizer(docs.sparkSession, tokenizer)
+    shipped = ship_tokenizer(docs.sparkSession, tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The copies of a document follow each other in a mix, and are tokenised once.
-        encode, step = lru_cache(maxsize=1)(load_encoder(definition.value)), capacity * ID_BYTES
+        encode, step = load_column_encoder(shipped.value), capacity * ID_BYTES
         for batch in batches:
             for portion in portions(batch["content"]):
                 pieces = []
-                for row, content in enumerate(batch["content"][portion].to_pylist()):
-                    ids = encode(content) + pack_ids([end_id])
+                for row, encoded in enumerate(encode(batch["content"][portion]).to_pylist()):
+                    ids = encoded + pack_ids([end_id])
                     pieces += [(row, start // step, ids[start : start + step]) for start in range(0, len(ids), step)]
                 rows, numbers, ids = map(list, zip(*pieces))
                 doc_ids = batch["doc_id"][portion].take(rows)
                 yield pa.record_batch({"doc_id": doc_ids, "piece": pa.array(numbers, pa.int32()), "ids": ids})
+                release_memory()
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT_BYTES} AS content")
     return texts.mapInArrow(tokenize, "doc_id bigint, piece int, ids binary").selectExpr(

@@ -5,7 +5,11 @@ import os
 import re
 import struct
 from collections.abc import Callable
+from functools import lru_cache, partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -17,7 +21,11 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 
 # Maps UTF-8 text to its ids, packed as little-endian unsigned 32-bit numbers.
 Encoder = Callable[[bytes], bytes]
+# Does the same for a binary column without nulls.
+ColumnEncoder = Callable[[pa.Array], pa.Array]
 
+_LEXICON = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_MAX_LEXICON_BYTES = 20 << 20
 _MAX_REMEMBERED_WORDS = 600_000
 # Longer words, such as whole paragraphs of a script without spaces, would fill the memory and seldom recur.
 _MAX_REMEMBERED_BYTES = 64
@@ -45,8 +53,11 @@ def tokenizer_path(name: str = WORD_TOKENIZER, folder: str | None = None) -> str
 
 
 def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's definition, whose size its vocabulary fixes, to the executors; they need no copy of it."""
-    return spark.sparkContext.broadcast(Tokenizer.from_file(path).to_str())
+    """Broadcast a tokenizer that never pads or truncates. Its vocabulary fixes its size, and a worker loads it once."""
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return spark.sparkContext.broadcast(tokenizer)
 
 
 def pack_ids(ids: list[int]) -> bytes:
@@ -54,19 +65,25 @@ def pack_ids(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def load_encoder(definition: str) -> Encoder:
-    """The encoder of a tokenizer's definition. It adds no special tokens, and never pads or truncates.
+def load_encoder(tokenizer: Tokenizer) -> Encoder:
+    """The encoder of a tokenizer, which adds no special tokens.
 
     A tokenizer that splits at white space and drops it encodes each distinct word only once.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
+    return _WordIds(tokenizer).encode if _treats_words_apart(tokenizer) else partial(_encode_whole, tokenizer)
 
-    def encode_whole(text: bytes) -> bytes:
-        return pack_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
-    return _WordIds(tokenizer, encode_whole).encode if _treats_words_apart(tokenizer) else encode_whole
+def load_column_encoder(tokenizer: Tokenizer) -> ColumnEncoder:
+    """Like `load_encoder`, but for a column of texts at a time, which takes far less memory."""
+    if _treats_words_apart(tokenizer):
+        return _Lexicon(_WordIds(tokenizer).compute).encode
+    # The copies of a document follow each other in a mix.
+    encode = lru_cache(maxsize=1)(partial(_encode_whole, tokenizer))
+    return lambda texts: pa.array(map(encode, texts.to_pylist()), pa.binary())
+
+
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return pack_ids(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
 
 def _treats_words_apart(tokenizer: Tokenizer) -> bool:
@@ -92,9 +109,9 @@ class _WordIds(dict):
     and is normalised letter by letter, so it goes straight to the model. All else takes the full route.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode_whole: Encoder):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._model, self._encode_whole = tokenizer.model, encode_whole
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         self._spelling = {
             ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))[0][0]
             for letter in re.findall(_LETTER, "".join(map(chr, range(256))))
@@ -103,16 +120,48 @@ class _WordIds(dict):
     def encode(self, text: bytes) -> bytes:
         return b"".join(b"".join(map(self.__getitem__, words)) for words in word_lists(text))
 
+    def compute(self, word: bytes) -> bytes:
+        if not (match := _LETTERS_THEN_MARKS.fullmatch(word.decode(errors="replace"))):
+            return _encode_whole(self._tokenizer, word)
+        if match[2]:
+            return self[match[1].encode()] + self[match[2].encode()]
+        return pack_ids([token.id for token in self._model.tokenize(match[1].translate(self._spelling))])
+
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _MAX_REMEMBERED_WORDS:
             self.clear()
-        match = _LETTERS_THEN_MARKS.fullmatch(word.decode(errors="replace"))
-        if not match:
-            ids = self._encode_whole(word)
-        elif match[2]:
-            ids = self[match[1].encode()] + self[match[2].encode()]
-        else:
-            ids = pack_ids([token.id for token in self._model.tokenize(match[1].translate(self._spelling))])
+        ids = self.compute(word)
         if len(word) <= _MAX_REMEMBERED_BYTES:
             self[word] = ids
         return ids
+
+
+class _Lexicon:
+    """The words seen lately and their packed ids as an Arrow table, at a fifth of the size of a dictionary."""
+
+    def __init__(self, compute: Encoder):
+        self._compute, self._known = compute, _LEXICON.empty_table()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        def with_marks_apart(words: pa.Array) -> pa.Array:
+            return _by_words(pc.replace_substring_regex(words, f"^({_LETTER}+)([!-@]+)$", r"\1 \2"), self._look_up)
+
+        return _by_words(texts.view(pa.string()), with_marks_apart)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["word"], words)
+        old = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        ids = list(map(self._compute, words.view(pa.binary()).take(new).to_pylist()))
+        learnt = pa.table([words.take(new), ids], schema=_LEXICON)
+        found = pa.concat_tables([self._known.filter(places.is_valid()), learnt])
+        self._known = pa.concat_tables([self._known, learnt]) if self._known.nbytes < _MAX_LEXICON_BYTES else found
+        return found["ids"].combine_chunks().take(np.argsort(np.r_[old, new]))
+
+
+def _by_words(texts: pa.Array, encode_distinct: ColumnEncoder) -> pa.Array:
+    """Each text's ids, joined from those of its words between ASCII white space."""
+    lists = pc.ascii_split_whitespace(texts)
+    coded = lists.flatten().dictionary_encode()
+    ids = encode_distinct(coded.dictionary).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"")

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer, normalizers
@@ -16,7 +17,7 @@ from courtcast.llm import packing, tokens
 from courtcast.llm.bin_packing import ComplementIndex, pack_lengths
 from courtcast.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from courtcast.llm.queries import packed_pieces
-from courtcast.llm.tokens import load_encoder, pack_ids, tokenizer_path
+from courtcast.llm.tokens import load_column_encoder, load_encoder, pack_ids, tokenizer_path
 from tests.llm.corpora import ODD_ROWS
 from tests.support import assert_same_rows, rows_of
 
@@ -43,12 +44,18 @@ def count_sequences(packed, capacity: int) -> int:
 def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "_MAX_REMEMBERED_WORDS", 50)
     plain = Tokenizer.from_file(tokenizer_path(name))
-    encode, rng = load_encoder(plain.to_str()), random.Random(0)
+    encode, rng = load_encoder(plain), random.Random(0)
     parts = [*map(chr, range(256)), *" \n" * 30, *["the", "'s", "'", "."] * 15, "<|endoftext|>", *"ΣİẞＡ日🏀", chr(0x301)]
-    for _ in range(2000):
-        text = "".join(rng.choices(parts, k=rng.randrange(30)))
+    texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(2000)]
+    for text in texts:
         assert encode(text.encode()) == pack_ids(plain.encode(text, add_special_tokens=False).ids), text
 
+    monkeypatch.setattr(tokens, "_MAX_LEXICON_BYTES", 20_000)
+    column = pa.array([b"", b"not\xff utf8.", *map(str.encode, texts)])
+    encode_column = load_column_encoder(plain)
+    for start, stop in itertools.pairwise([0, 1, *range(2, len(column) + 1, 100)]):
+        assert encode_column(column[start:stop]).to_pylist() == list(map(encode, column[start:stop].to_pylist()))
+
 
 def test_the_index_offers_a_complement_exactly_if_one_is_available():
     rng = random.Random(1)
@@ -112,7 +119,7 @@ def test_unplaced_pieces_form_no_sequence(spark):
 
 def test_text_without_spaces_is_encoded_but_not_remembered(tokenizer):
     plain = Tokenizer.from_file(tokenizer)
-    encode, text = load_encoder(plain.to_str()), f"short {'日本語' * 400}"
+    encode, text = load_encoder(plain), f"short {'日本語' * 400}"
     assert encode(text.encode()) == pack_ids(plain.encode(text, add_special_tokens=False).ids)
     remembered = encode.__self__
     assert b"short" in remembered and max(map(len, remembered)) <= tokens._MAX_REMEMBERED_BYTES
@@ -125,7 +132,7 @@ def test_a_tokenizer_whose_words_influence_each_other_gets_whole_texts(tokenizer
         plain.normalizer = normalizers.Sequence([normalizers.Lowercase(), normalizers.Replace("new york", "nyc")])
     else:
         plain.add_special_tokens(["New York" if change == "phrase" else "zoo"])
-    assert load_encoder(plain.to_str())(text.encode()) == pack_ids(plain.encode(text, add_special_tokens=False).ids)
+    assert load_encoder(plain)(text.encode()) == pack_ids(plain.encode(text, add_special_tokens=False).ids)
 
 
 def test_places_come_to_the_pieces_and_no_ids_are_shuffled(spark, many_tasks, monkeypatch, capsys):
