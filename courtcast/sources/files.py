@@ -77,15 +77,18 @@ def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file to `target`, in place of any file there; in one step where the file system can."""
     (system, old), (_, new) = resolve(spark, source), resolve(spark, target)
-    if system.getUri().getScheme() == "file" or not system.exists(new):
+    hadoop_fs, uri, conf = spark._jvm.org.apache.hadoop.fs, system.getUri(), spark._jsc.hadoopConfiguration()
+    # Only Hadoop's own local file system renames onto a name that is taken; Hive's stand-in for it does not.
+    if is_local := uri.getScheme() == "file":
+        system = hadoop_fs.LocalFileSystem()
+        system.initialize(uri, conf)
+    if is_local or not system.exists(new):
         if not system.rename(old, new):
             raise OSError(f"could not rename {source} to {target}")
         return
-    # Elsewhere a plain rename refuses a name that is taken.
-    hadoop_fs = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop_fs.Options.Rename, 1)
     options[0] = hadoop_fs.Options.Rename.OVERWRITE
-    hadoop_fs.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration()).rename(old, new, options)
+    hadoop_fs.FileContext.getFileContext(uri, conf).rename(old, new, options)
 
 
 def read_text(spark: SparkSession, path: str, max_bytes: int = 2**31 - 1) -> str:
