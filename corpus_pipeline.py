@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before kept and the folder of tables. All but the last
 return rows with the columns that they were given, whatever those are called. In every stage a null text is
-empty, rows with null ids or sources take part like any other, and no documents give an empty result.
+empty, a very long one is read to its end, rows with null ids or sources take part like any other, and no documents
+give an empty result.
 """
 
 import argparse
