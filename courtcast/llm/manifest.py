@@ -96,7 +96,7 @@ def _sibling(step: Column) -> Column:
 
 
 def _with_witnesses(nodes: DataFrame, block_height: int, crown: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add to ranked nodes their `witness` and `tops`, the roots that it passes. `crown` does so for the trees' roots."""
+    """Add to ranked nodes their `witness` and `tops`, the roots it passes. `crown` does so for the trees' roots."""
 
     def stream(block: pa.Table, witnesses: Sequence) -> str:
         accumulator = Accumulator()
