@@ -111,7 +111,7 @@ def _with_states(lines: DataFrame) -> DataFrame:
 
 
 def _composed(steps: DataFrame, window: str) -> DataFrame:
-    """Replace each step by the composition of all up to it. A step `resets` the state or not, and may then `flip` it."""
+    """Replace each step by the composition of all up to it. A step `resets` the state or not, then may `flip` it."""
     counted = steps.selectExpr("*", f"sum(flip) OVER ({window}) AS flips")
     based = counted.selectExpr("*", f"max(if(resets, flips - flip, NULL)) OVER ({window}) AS forgotten")
     composed = {"flip": F.expr("int((flips - coalesce(forgotten, 0)) % 2)"), "resets": F.isnotnull("forgotten")}

@@ -43,7 +43,7 @@ def test_readers_get_the_newest_whole_version_and_keep_it(spark, tmp_path):
     assert table.publish(spark.range(0), ["id"]).isEmpty() and table.read().isEmpty()
 
 
-def test_scoring_from_the_store_equals_scoring_from_the_inputs_but_only_by_equal_rules(spark, odd_dir, tmp_path, capsys):
+def test_the_store_scores_like_the_inputs_but_only_by_equal_rules(spark, odd_dir, tmp_path, capsys):
     models, store, asked, output = (str(tmp_path / name) for name in ("models", "store", "asked.csv", "out.csv"))
     refit_models(spark, odd_dir, models, settings=SHORT_FITS, rules=FeatureRules(losses="all"))
     requests = read_table(spark, odd_dir, "past_matchups")
