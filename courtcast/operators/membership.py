@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast import settings
-from courtcast.operators.skew import key_hash, will_broadcast
+from courtcast.operators.skew import key_hash, skew_join, will_broadcast
 
 # About one row in a hundred passes without a partner.
 KEYS_PER_WORD = 5
@@ -52,13 +52,31 @@ class KeyFilter:
         return rows.join(F.broadcast(self.words), F.expr(f"{word} = _word AND (~_bits & {bits}) = 0"), how)
 
 
-def thinned(tables: Sequence[DataFrame], other: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """Each table without most of the rows whose `keys` are not in `other`; without all if that can be broadcast."""
-    other = other.select(*keys)
-    if will_broadcast(other):
-        return [rows.join(other, list(keys), "left_semi") for rows in tables]
-    members = KeyFilter.of(other, keys)
-    return [members.passing(rows, keys) for rows in tables]
+@dataclass(frozen=True)
+class Members:
+    """The `keys` of a table, and a `key_filter` of them if they are too many to broadcast."""
+
+    keys: DataFrame
+    key_filter: KeyFilter | None
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> "Members":
+        """The members of `table`, for rows that have columns of the same names."""
+        table = table.select(*keys)
+        return cls(table, None if will_broadcast(table) else KeyFilter.of(table, keys))
+
+    def thin(self, rows: DataFrame) -> DataFrame:
+        """All rows of members and few others, without a shuffle."""
+        if self.key_filter is None:
+            return rows.join(self.keys, self.keys.columns, "left_semi")
+        return self.key_filter.passing(rows, self.keys.columns)
+
+    def restrict(self, rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """Exactly the rows of members. Only those that `thin` leaves are shuffled; `like` is as in `skew_join`."""
+        thinned = self.thin(rows)
+        if self.key_filter is None:
+            return thinned
+        return skew_join(thinned, self.keys, self.keys.columns, "left_semi", like)
 
 
 def _address(rows: DataFrame, keys: Sequence[str], size: int) -> tuple[str, str]:

@@ -5,9 +5,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.operators.entrants import field, seeded_field
-from courtcast.operators.membership import thinned
-from courtcast.operators.skew import skew_join
+from courtcast.operators.entrants import seeded_field
+from courtcast.operators.membership import Members
 from courtcast.schemas import BY_TEAM, PER_GAME_RATES, SHOOTING_RATIOS, STATS, TEAM_KEY, TOTALS
 
 LossRule = Literal["vs_field", "all"]
@@ -35,14 +34,16 @@ def box_totals(entrants: DataFrame, box_scores: DataFrame) -> DataFrame:
     """Each entrant with its seed, its sums over wins (`w_`) and losses (`l_`), and `field_losses`.
 
     The two sides are summed apart: they read different columns, and each shuffles only partial sums of
-    its own. Teams outside the field are dropped before that. All pieces end up partitioned by season and
-    team, so joining them moves no data.
+    its own. Teams outside the field are dropped before that, and a game travels to the count of
+    `field_losses` only if both its teams may be entrants. All pieces end up partitioned by season and team, so
+    joining them moves no data.
     """
-    sides = [box_scores.withColumnRenamed(f"{side}_team_id", "team_id") for side in "wl"]
-    wins, losses = thinned(sides, entrants, BY_TEAM)
-    pairings = box_scores.selectExpr("season", "w_team_id AS team_id", "l_team_id")
+    field = Members.of(entrants, BY_TEAM)
+    by_winner, by_loser = (box_scores.withColumn("team_id", F.col(f"{side}_team_id")) for side in "wl")
+    wins, losses = field.thin(by_winner), field.thin(by_loser)
+    pairings = losses.selectExpr("season", "w_team_id AS team_id", "l_team_id")
     losses_to_field = (
-        skew_join(pairings, field(entrants), BY_TEAM, "left_semi")
+        field.restrict(pairings, like=by_winner)
         .groupBy(F.expr("l_team_id AS team_id"), "season")
         .agg(F.expr("count(*) AS field_losses"))
     )

@@ -84,5 +84,13 @@ def test_a_large_field_filters_the_box_scores_before_they_are_summed(spark, smal
     assert len(re.findall(r"partial_sum\([wl]_fgm.*\n(?:.*Project.*\n)*.*BroadcastHashJoin.*_word.*LeftSemi", plan)) == 2
 
 
+def test_a_game_is_filtered_by_both_teams_before_it_meets_a_large_field(spark, small_dir, as_if_huge, plan_of):
+    tests_of = {
+        query: len(re.findall(r"BroadcastHashJoin.*_word.*LeftSemi", plan_of(query(spark, small_dir))))
+        for query in (features.team_stats_all_losses, features.team_season_stats)
+    }
+    assert tests_of[features.team_season_stats] == tests_of[features.team_stats_all_losses] + 2
+
+
 def test_the_top_ten_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(reports.coach_underperformers(spark, small_dir)))
