@@ -7,15 +7,18 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from courtcast.frames import small_frame
 from courtcast.llm.arrays import PORTION_BYTES
 from courtcast.llm.chat_template import PART_SCHEMA, Flattener, Text, TokenCosts, read_turns, typed_part, unescape
 from courtcast.llm.tokens import ID_BYTES, Encoder, load_encoder, ship_tokenizer
+from courtcast.settings import hot_key_rows, shuffle_partitions
 
-_SEGMENT = """conv_id bigint, block bigint, segment int, is_whole boolean, n_turns bigint, formatted string,
+_SEGMENT = """conv_id bigint, block bigint, piece int, segment int, is_whole boolean, n_turns bigint, formatted string,
               formatted_chars bigint, n_tokens bigint, loss_spans array<struct<start bigint, end bigint>>,
               attachments array<struct<kind string, uri string, start bigint, first_token bigint, tokens bigint>>"""
 _DIGESTS = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
@@ -29,7 +32,8 @@ class ChatSettings:
     """The texts of `learnt_roles` are under the loss mask.
 
     A conversation is formatted in blocks of `block_turns` turn numbers, counted from 0, which different tasks
-    take on. A block continues in a further segment once it has `segment_chars`.
+    take on. A block that repeated or null numbers make too large for one task is cut into pieces, and any other
+    is piece 0. A piece continues in a further segment once it has `segment_chars`.
     """
 
     learnt_roles: Collection[str] = ("assistant",)
@@ -43,20 +47,21 @@ def format_conversations(turns: DataFrame, tokenizer: str, settings: ChatSetting
 
     Returns `formatted`, its `loss_spans`, its `attachments` in order, and `n_tokens` by the `tokenizer` file with
     all placeholders expanded. An ordinary conversation is one row, which `is_whole`. Any other is the
-    concatenation of its rows by `block` (null last) and `segment`.
+    concatenation of its rows by `block` (null last), `piece` and `segment`.
 
     Turns are ordered by number, null last, and ties by role and content. Repeated rows are repeated turns.
     A null role or text is empty, a null part is skipped, and rows without a `conv_id` are one conversation.
-    An empty table gives an empty result.
+    A very long turn stays whole in one segment, other columns are ignored, and an empty table gives an empty result.
     """
     shipped = ship_tokenizer(turns.sparkSession, tokenizer)
 
     def segments(rows: Iterator[dict]) -> Iterator[dict]:
         encode = load_encoder(shipped.value)
-        for (conv_id, block, is_only_block), own in groupby(rows, itemgetter("conv_id", "block", "is_only_block")):
+        pieces = groupby(rows, itemgetter("conv_id", "block", "piece", "is_only_block"))
+        for (conv_id, block, piece, is_only_block), own in pieces:
             for segment, (flat, is_last) in enumerate(_flatten(own, encode, settings)):
                 is_whole = is_only_block and is_last and segment == 0
-                place = {"conv_id": conv_id, "block": block, "segment": segment, "is_whole": is_whole}
+                place = {"conv_id": conv_id, "block": block, "piece": piece, "segment": segment, "is_whole": is_whole}
                 yield place | vars(flat) | {"formatted": "".join(flat.pieces), "formatted_chars": flat.n_chars}
 
     rows = turns.selectExpr(
@@ -67,8 +72,7 @@ def format_conversations(turns: DataFrame, tokenizer: str, settings: ChatSetting
         "make_valid_utf8(coalesce(text, '')) AS text" if "text" in turns.columns else "'' AS text",
         "parts" if _has_parts(turns) else f"CAST(NULL AS array<{PART_SCHEMA}>) AS parts",
     )
-    order = [rows[name].asc_nulls_last() for name in rows.columns]
-    return _stream(_by_block(rows).sortWithinPartitions(*order), segments, _SEGMENT)
+    return _stream(_by_piece(rows).sortWithinPartitions(*_ascending(rows.columns)), segments, _SEGMENT)
 
 
 def digest_conversations(segments: DataFrame) -> DataFrame:
@@ -89,18 +93,46 @@ def digest_conversations(segments: DataFrame) -> DataFrame:
             yield from own if is_whole else [{"conv_id": conv_id, **_digest(own)}]
 
     partly_read = _stream(segments, read_whole, _SEGMENT_OR_DIGESTS)
-    order = [partly_read[name].asc_nulls_last() for name in ("conv_id", "block", "segment")]
+    order = _ascending(["conv_id", "block", "piece", "segment"])
     return _stream(partly_read.repartition("conv_id").sortWithinPartitions(*order), read_others, _DIGESTS)
 
 
-def _by_block(rows: DataFrame) -> DataFrame:
+def _by_piece(rows: DataFrame) -> DataFrame:
+    """Gather each piece of a block in one partition.
+
+    A block is crowded if it exceeds an even share of the rows, so there are fewer such blocks than partitions.
+    """
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    most_rows = max(hot_key_rows(spark), rows.count() // partitions)
+    keys = rows.groupBy("conv_id", "block").count().where(f"count > {most_rows}").drop("count").collect()
+    if not keys:
+        return _whole_blocks(rows, rows)
+    crowded = F.broadcast(small_frame(spark, keys, "crowded_id bigint, crowded_block bigint"))
+    is_crowded = F.expr("conv_id <=> crowded_id AND block <=> crowded_block")
+    ordinary, overfull = (rows.join(crowded, is_crowded, how) for how in ("left_anti", "left_semi"))
+    return _whole_blocks(ordinary, rows).unionByName(_cut_blocks(overfull, partitions))
+
+
+def _cut_blocks(rows: DataFrame, pieces: int) -> DataFrame:
+    """Cut the order of the turns into ranges. Exact copies may come in any order, so their origin spreads them."""
+    ranged = rows.withColumn("origin", F.spark_partition_id())
+    ranged = ranged.repartitionByRange(pieces, *_ascending(ranged.columns))
+    return ranged.selectExpr(*rows.columns, "spark_partition_id() AS piece", "false AS is_only_block")
+
+
+def _whole_blocks(rows: DataFrame, all_rows: DataFrame) -> DataFrame:
     """Gather each block in one partition, and tell a first block whether it is its conversation's only one."""
-    later = rows.where("block IS DISTINCT FROM 0").select("conv_id").distinct()
+    later = all_rows.where("block IS DISTINCT FROM 0").select("conv_id").distinct()
     # As the output of a generator, the 0 stays a join key, so the join needs no second shuffle of the turns.
     continued = later.selectExpr("conv_id", "stack(1, 0L) AS block", "true AS continues")
     marked = rows.repartition("conv_id", "block").join(continued, ["conv_id", "block"], "left")
     is_only_block = "block <=> 0 AND conv_id IS NOT NULL AND continues IS NULL"
-    return marked.selectExpr(*rows.columns, f"{is_only_block} AS is_only_block")
+    return marked.selectExpr(*rows.columns, "0 AS piece", f"{is_only_block} AS is_only_block")
+
+
+def _ascending(names: Iterable[str]) -> list[Column]:
+    return [F.asc_nulls_last(name) for name in names]
 
 
 def _has_parts(turns: DataFrame) -> bool:
