@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtcast import settings
 from courtcast.jobs import exploration, ingestion, maintenance, prediction, refresh, training, tuning
 from courtcast.models.ensemble import MODELS, Blend, EnsembleSettings
+from courtcast.models.explanation import summarize_effects
 from courtcast.models.registry import saved_settings
 from courtcast.operators.features import FeatureRules, store_profiles
 from courtcast.plans import datasets, evaluation, features, models, reports, streams, workflows
@@ -203,6 +204,16 @@ def _score(spark, args):
     )
 
 
+@_command("explain requests input models output --stored --weights")
+def _explain(spark, args):
+    """write what each predictor adds to every request's chance, and show which predictors matter most"""
+    requests, blend = read_predictions(spark, args.requests), Blend(tuple(args.weights))
+    effects = prediction.explain_requests(
+        requests, args.input, args.models, args.output, stored=args.stored, blend=blend
+    )
+    return summarize_effects(effects).orderBy("mean_effect", ascending=False)
+
+
 @_command("refresh input deliveries models output")
 def _refresh(spark, args):
     """take in delivered results and corrections, and replace one prediction file without refitting"""

@@ -1,4 +1,4 @@
-"""Jobs that write a prediction file."""
+"""Jobs that write a prediction file, or explain one."""
 
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, replace
@@ -11,6 +11,7 @@ from courtcast.functions.probability import EVEN_CHANCE
 from courtcast.jobs.training import validate_and_refit
 from courtcast.models.data import TrainingData
 from courtcast.models.ensemble import ANSWER_SCHEMA, Blend, Ensemble, EnsembleSettings, fit_ensemble, scored_or_prior
+from courtcast.models.explanation import explain
 from courtcast.models.registry import latest_version, load_models
 from courtcast.operators.features import FeatureRules, stored_profiles, team_profiles
 from courtcast.operators.games import in_seasons, seasons_of
@@ -20,6 +21,7 @@ from courtcast.operators.training import seeded_games, training_games
 from courtcast.session import concurrently
 from courtcast.settings import BACKTEST_SEASONS, TRAINING_SEASONS
 from courtcast.sources.csv_files import write_csv
+from courtcast.sources.files import replace_table
 from courtcast.sources.inputs import read_history, read_table, read_tables
 from courtcast.sources.predictions import beside, check_complete, read_predictions, write_predictions
 from courtcast.sources.scratch import materialize, scratch_scope
@@ -92,17 +94,38 @@ def score_requests(
     spark = requests.sparkSession
     saved = load_models(spark, latest_version(spark, model_dir))
     with scratch_scope() as keep:
-        if stored:
-            profiles = stored_profiles(spark, input_dir, saved.rules)
-        else:
-            history = read_history(spark, input_dir)
-            profiles = team_profiles(history, requested_seasons(requests, history.entrants), saved.rules)
+        profiles = _requested_profiles(requests, input_dir, saved.rules, stored)
         answers = keep(_answer(saved.ensemble, requests, profiles, options))
     _publish(answers, output_path, options)
     write_csv(_unscored(answers), beside(output_path, "unscored"))
     return answers
 
 
+@scratch_scope()
+def explain_requests(
+    requests: DataFrame,
+    input_dir: str,
+    model_dir: str,
+    output_path: str,
+    *,
+    stored: bool = False,
+    blend: Blend = Blend(),
+) -> DataFrame:
+    """Write and return what each predictor adds to the chances that `score_requests` gives for the same arguments."""
+    spark = requests.sparkSession
+    saved = load_models(spark, latest_version(spark, model_dir))
+    profiles = _requested_profiles(requests, input_dir, saved.rules, stored)
+    pairs = request_predictors(requests, profiles, saved.ensemble.predictors)
+    return replace_table(explain(saved.ensemble, pairs, blend), output_path)
+
+
+def _requested_profiles(requests: DataFrame, input_dir: str, rules: FeatureRules, stored: bool) -> DataFrame:
+    if stored:
+        return stored_profiles(requests.sparkSession, input_dir, rules)
+    history = read_history(requests.sparkSession, input_dir)
+    return team_profiles(history, requested_seasons(requests, history.entrants), rules)
+
+
 def _answer(ensemble: Ensemble, requests: DataFrame, profiles: DataFrame, options: ScoringOptions) -> DataFrame:
     if not options.scale_logistic:
         ensemble = replace(ensemble, logistic=ensemble.logistic.without_scaling())

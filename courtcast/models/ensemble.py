@@ -51,10 +51,14 @@ class Blend:
         if min(self.weights) < 0 or sum(self.weights) == 0 or not 0 <= self.bound <= 0.5:
             raise ValueError(f"need weights that are not negative or all zero, and a bound up to 0.5: {self}")
 
+    def mean(self, values: Sequence[str]) -> str:
+        """SQL for the weighted mean of one value for each of the `MODELS`."""
+        terms = [f"{double(weight)} * ({value})" for weight, value in zip(self.weights, values, strict=True)]
+        return f"({' + '.join(terms)}) / {double(sum(self.weights))}"
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add `blend`, the weighted mean of the `CHANCES`, and `pred`, which is clipped after blending."""
-        terms = [f"{double(weight)} * {chance}" for weight, chance in zip(self.weights, CHANCES, strict=True)]
-        blended = rows.selectExpr("*", f"({' + '.join(terms)}) / {double(sum(self.weights))} AS blend")
+        blended = rows.selectExpr("*", f"{self.mean(CHANCES)} AS blend")
         return blended.selectExpr("*", f"{clip('blend', self.bound)} AS pred")
 
 

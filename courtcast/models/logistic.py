@@ -6,7 +6,8 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from courtcast.functions.probability import CHANCE_FLOOR, double, sigmoid
 from courtcast.models import newton
@@ -51,9 +52,25 @@ class LogisticModel:
         """Each predictor with its scale and the factor on the odds per unit of that scale."""
         return list(zip(self.predictors, self.scales, map(math.exp, self.weights)))
 
+    @property
+    def adds_log_odds(self) -> bool:
+        """Whether `expected_value` and `shapley_values` are in log odds rather than in chances."""
+        return True
+
+    def expected_value(self) -> float:
+        """The log odds when no predictor is known. Training rows are mirrored, so every predictor's mean is 0."""
+        return 0.0
+
+    def shapley_values(self) -> Column:
+        """An array of what each predictor adds to the `expected_value` for a row."""
+        return F.array(*map(F.expr, self._terms(self.predictors)))
+
     def _weighted_sum(self, columns: Sequence[str]) -> str:
+        return " + ".join(self._terms(columns))
+
+    def _terms(self, columns: Sequence[str]) -> list[str]:
         terms = zip(columns, self.weights, self.scales, strict=True)
-        return " + ".join(f"{column} * {double(weight / scale)}" for column, weight, scale in terms)
+        return [f"{column} * {double(weight / scale)}" for column, weight, scale in terms]
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from courtcast.functions.probability import CHANCE_FLOOR
 from courtcast.models.data import TrainingData
 from courtcast.schemas import PREDICTORS
 from courtcast.session import concurrently, ship
-from courtcast.trees import draws, nodes
+from courtcast.trees import draws, nodes, shapley
 from courtcast.trees.bins import Block
 from courtcast.trees.boosting import BoostedSettings, boost, sigmoid
 from courtcast.trees.forest import ForestSettings, grow_forests
@@ -64,6 +64,26 @@ class TreeModel:
 
         return rows.withColumn(output, F.arrow_udf(chances, "double")(_values(self.predictors)))
 
+    @property
+    def adds_log_odds(self) -> bool:
+        """Whether `expected_value` and `shapley_values` are in log odds rather than in chances."""
+        return self.boosted or not self.trees
+
+    def expected_value(self) -> float:
+        """What the model predicts when no predictor is known."""
+        return sum(map(shapley.expected_value, self.trees)) * self._tree_weight()
+
+    def shapley_values(self) -> Column:
+        """An array of what each predictor adds to the `expected_value` for a row. No predictor may be null."""
+
+        def attribute(values: pa.Array) -> pa.Array:
+            columns = _as_columns(values)
+            total = sum((shapley.shapley_values(tree, columns) for tree in self.trees), np.zeros(columns.shape))
+            starts = np.arange(len(values) + 1) * len(columns)
+            return pa.ListArray.from_arrays(starts, total.T.ravel() * self._tree_weight())
+
+        return F.arrow_udf(attribute, "array<double>")(_values(self.predictors))
+
     def importances(self) -> dict[str, float]:
         """Each predictor's share of the improvement that the splits achieve on the training rows."""
         gains = np.zeros(len(self.predictors))
@@ -71,6 +91,9 @@ class TreeModel:
             np.add.at(gains, tree["predictor"], tree["gain"])
         return dict(zip(self.predictors, (gains / (gains.sum() or 1)).tolist()))
 
+    def _tree_weight(self) -> float:
+        return 1.0 if self.adds_log_odds else 1 / len(self.trees)
+
 
 def fit_trees(data: TrainingData, settings: TreeSettings, held_out: int | None = None) -> TreeModel:
     """Fit on the mirrored rows of all games outside the fold `held_out`."""

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from courtcast.frames import small_frame
 from courtcast.models import diagnostics
 from courtcast.models.data import TrainingData
+from courtcast.models.ensemble import fit_ensemble
+from courtcast.models.explanation import explain
 from courtcast.models.leagues import league_models
 from courtcast.models.logistic import fit_logistic
 from courtcast.models.regular_season import forecast_games
@@ -77,6 +79,12 @@ def tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, rows, "model string, predictor string, importance double")
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each predictor adds to every model's chance for each requested pair, and to their blend."""
+    data, pairs = _data_and_pairs(spark, data_dir)
+    return explain(fit_ensemble(data), pairs)
+
+
 def predictor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations of the twelve predictors with each other and with the result."""
     return diagnostics.predictor_correlations(_training_games(spark, data_dir))
