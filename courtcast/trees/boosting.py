@@ -134,7 +134,7 @@ def _boost_in_lanes(rows: BinnedRows, runs: Sequence["_Run"]) -> list[list[Tree]
         for index, order in own:
             run, trees = order.restarted(), []
             while run.cells:
-                run.accept(run.choose(run.histograms(block)))
+                run.grow_tree(block)
                 block.margins[run.slot] = run.margins(block)
                 trees += run.hand_over()
             yield pa.record_batch({"run": [index], "trees": [pickle.dumps(trees)]})
@@ -169,20 +169,14 @@ class _Run:
         settled = np.zeros(len(block.games)) if block.margins is None else block.margins[self.slot]
         return sum((nodes.predict(tree, block.bins, "bin") for tree in self.recent), settled)
 
+    def grow_tree(self, block: Block) -> None:
+        """Finish the current tree from a block that holds all rows. Its levels share one sample."""
+        sample, number = self._sample(block), self._number
+        while self._number == number:
+            self.accept(self.choose(self._sum_sample(block, *sample)))
+
     def histograms(self, block: Block) -> np.ndarray:
-        slot_of = np.full(len(self._explored), -1)
-        slot_of[self._open] = np.arange(len(self._open))
-        slots = slot_of.take(nodes.route(self._explored, block.bins, "bin"))
-        is_used = (slots >= 0) & block.outside(self._held_out)
-        if self._settings.row_share < 1:
-            is_used &= draws.in_sample(block.games, self._number, self._settings.row_share)
-        rows = np.flatnonzero(is_used)
-        chances = sigmoid(self.margins(block).take(rows))
-        # On this grid, the finest such, any sum over the rows is exact in double precision.
-        grid = 2.0 ** (52 - self._row_count.bit_length())
-        terms = chances * (1 - chances), block.results.take(rows) - chances
-        amounts = None, *[np.rint(term * grid) / grid for term in terms]
-        return levels.sum_histograms(block.bins, BINS, rows, slots.take(rows), self._offers(), amounts)
+        return self._sum_sample(block, *self._sample(block))
 
     def choose(self, histograms: np.ndarray) -> np.ndarray:
         return levels.best_splits(histograms, self._offers(), self._gain_of, self._statistics_of)
@@ -196,6 +190,26 @@ class _Run:
             self.recent.append(nodes.subtree(tree, made))
             self._plant(self._number + 1)
 
+    def _sample(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The rows that the current tree learns from, and a line each of their weights and pulls."""
+        is_used = block.outside(self._held_out)
+        if self._settings.row_share < 1:
+            is_used &= draws.in_sample(block.games, self._number, self._settings.row_share)
+        rows = np.flatnonzero(is_used)
+        chances = sigmoid(self.margins(block).take(rows))
+        # On this grid, the finest such, any sum over the rows is exact in double precision.
+        grid = 2.0 ** (52 - self._row_count.bit_length())
+        terms = np.stack([chances * (1 - chances), block.results.take(rows) - chances])
+        return rows, np.rint(terms * grid) / grid
+
+    def _sum_sample(self, block: Block, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        slot_of = np.full(len(self._explored), -1)
+        slot_of[self._open] = np.arange(len(self._open))
+        slots = slot_of.take(nodes.route(self._explored, block.bins, "bin").take(rows))
+        if len(used := np.flatnonzero(slots >= 0)) < len(rows):
+            rows, slots, terms = rows.take(used), slots.take(used), terms.take(used, axis=1)
+        return levels.sum_histograms(block.bins, BINS, rows, slots, self._offers(), (None, *terms))
+
     def _plant(self, number: int) -> None:
         self._number, self._offered = number, self._settings.offered(number, self._predictors)
         self._explored, self._open = nodes.seedling(), np.zeros(1, np.int64)

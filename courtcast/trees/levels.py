@@ -88,8 +88,10 @@ def sum_histograms(
     """
     sums = np.empty((len(amounts), *offered.shape, width))
     values, first_cells = bins.ravel(), slots * width
+    is_one_offer = (offered == offered[0]).all()
     for place, starts in enumerate(offered.T * bins.shape[1]):
-        cells = first_cells + values.take(starts.take(slots) + rows)
+        own = bins[offered[0, place]].take(rows) if is_one_offer else values.take(starts.take(slots) + rows)
+        cells = first_cells + own
         for kind, amount in enumerate(amounts):
             sums[kind, :, place] = np.bincount(cells, amount, len(offered) * width).reshape(-1, width)
     return sums
