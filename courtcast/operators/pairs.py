@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from courtcast.operators.skew import HotKeys, will_broadcast
+from courtcast.operators.skew import HotKeys, fits_broadcast
 from courtcast.schemas import DIFFERENCES
 
 WINNER_AND_LOSER = ("w_team_id", "l_team_id")
@@ -28,12 +28,13 @@ def with_both_teams(
 
     They are prefixed with `t1_` and `t2_`, and null for a team that `teams` lacks.
     """
+    is_small = fits_broadcast(teams)
     if hot is None:
-        hot = HotKeys() if will_broadcast(teams) else hot_teams(pairs, team_columns, period)
+        hot = HotKeys() if is_small else hot_teams(pairs, team_columns, period)
     values = [name for name in teams.columns if name not in ("team_id", *period)]
     for prefix, column in zip(FIRST_AND_SECOND, team_columns):
         side = teams.selectExpr(*period, f"team_id AS {column}", *[f"{name} AS {prefix}_{name}" for name in values])
-        pairs = hot.join(pairs, side, [column, *period], "left")
+        pairs = hot.join(pairs, side, [column, *period], "left", may_broadcast=is_small)
     return pairs
 
 
