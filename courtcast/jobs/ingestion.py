@@ -69,6 +69,7 @@ def _survey(split: DataFrame, output_dir: str) -> DataFrame:
     return files.replace_table(column_types(split), f"{output_dir}/columns")
 
 
+@scratch_scope()
 def validate_inputs(spark: SparkSession, input_dir: str, output_path: str) -> DataFrame:
     """Check the six inputs, write the failing rows to `output_path` and return a count for each check.
 

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from courtcast.frames import small_frame, union_all
 from courtcast.functions.text import is_matchup_id, seed_number
 from courtcast.operators.entrants import field
+from courtcast.operators.membership import KeyFilter
 from courtcast.operators.pairs import WINNER_AND_LOSER, with_both_teams
+from courtcast.operators.skew import never_broadcast
 from courtcast.schemas import BY_TEAM, SHOOTING_RATIOS, STATS
 from courtcast.settings import LAST_DAY
+from courtcast.sources.scratch import materialize
 
 _COUNTS = [f"{side}_{stat}" for side in "wl" for stat in STATS]
 _SHOTS = [(f"{side}_{made}", f"{side}_{tried}") for side in "wl" for made, tried in SHOOTING_RATIOS.values()]
@@ -43,10 +46,10 @@ def failing_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _failing_rows_of(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     columns = tables[name].columns
-    rows = tables[name].groupBy(*columns).agg(F.expr("count(*) AS copies"))
+    rows = _with_copies(tables[name])
     if name == "entrants":
         closing = field(tables["coach_stints"].where(f"last_day_num = {LAST_DAY}"))
-        rows = rows.join(closing.selectExpr("*", "true AS has_coach"), BY_TEAM, "left")
+        rows = rows.join(never_broadcast(closing.selectExpr("*", "true AS has_coach")), BY_TEAM, "left")
     elif name == "tourney_games":
         entered = field(tables["entrants"]).selectExpr("*", "true AS entered")
         rows = with_both_teams(rows, entered, WINNER_AND_LOSER)
@@ -62,6 +65,15 @@ def _failing_rows_of(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _with_copies(table: DataFrame) -> DataFrame:
+    """Each distinct row with its `copies`. Only rows whose hash may occur twice are shuffled and compared in full."""
+    key = ["_hash"]
+    hashed = table.withColumn("_hash", F.xxhash64(*table.columns))
+    repeated = KeyFilter.of(materialize(hashed.groupBy(*key).count().where("count > 1").select(*key)), key)
+    compared = repeated.passing(hashed, key).groupBy(*table.columns).agg(F.expr("count(*) AS copies"))
+    return compared.unionByName(repeated.failing(hashed, key).selectExpr(*table.columns, "1L AS copies"))
+
+
 def check_summary(tables: Mapping[str, DataFrame], failing: DataFrame) -> DataFrame:
     """For every check, its table's `row_count` and the `bad_rows` among `failing_rows`, copies included."""
     every_check = union_all(
