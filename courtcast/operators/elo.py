@@ -8,9 +8,13 @@ its own games, plus whatever the mean over all blocks differed from that in the
 Each pass makes at least one more day exact, so the passes end at the day-by-day result. Ratings react so
 weakly to each other that about ten are enough. Only the daily sums of shared teams are exchanged, which also
 spreads a team with a third of all games.
+
+Those passes are dear, so a season that outgrows a task is first divided into periods of whole days. They are
+played in turn, each from the ratings that the one before left, and no game is replayed.
 """
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,7 @@ from courtcast import settings
 from courtcast.frames import union_all
 from courtcast.functions.probability import double
 from courtcast.operators.games import between_two_teams, in_seasons, seasons_of, sides
-from courtcast.operators.pairs import WINNER_AND_LOSER
+from courtcast.operators.pairs import WINNER_AND_LOSER, with_both_teams
 from courtcast.schemas import BY_TEAM, TEAM_KEY
 from courtcast.sources.scratch import materialize, scratch_scope
 
@@ -32,6 +36,8 @@ TENFOLD_LEAD = 400.0
 # A season is settled once no shared team's daily mean differs by more than this from the pass before.
 MAX_DRIFT = 1e-9
 MAX_BLOCK_GAMES = 1_000_000
+# A cut season takes about ten passes, so cutting one with a smaller share of the games would gain nothing.
+MIN_CUT_SHARE = 0.1
 
 _BLOCK = ["season", "block"]
 _MOVES = "season int, block int, team_id bigint, day_num int, games bigint, mean double, drift double"
@@ -44,26 +50,60 @@ def elo_ratings(regular_games: DataFrame) -> DataFrame:
     of the day were worth, so that a team with many games a day stays stable.
     """
     with scratch_scope() as keep:
-        blocks, count = _cut_into_blocks(between_two_teams(regular_games))
+        standings = None
+        for games in _periods(between_two_teams(regular_games)):
+            standings = _play(games, standings)
+        return keep(standings.selectExpr(*TEAM_KEY, "games", f"{double(INITIAL_RATING)} + change AS rating"))
+
+
+def _periods(games: DataFrame) -> list[DataFrame]:
+    """The games in runs of whole days, in order. Only in a run of a single day can a season outgrow a task."""
+    limit = settings.max_group_rows(games.sparkSession)
+    daily = games.groupBy("day_num", "season").count().groupBy("day_num")
+    starts, sizes = [], Counter()
+    for day, added in sorted(daily.agg(F.expr("map_from_entries(collect_list(struct(season, count)))")).collect()):
+        sizes.update(added)
+        if not starts or max(sizes.values()) > limit:
+            starts.append(day)
+            sizes = Counter(added)
+    day = F.col("day_num")
+    closed = [games.where((day >= start) & (day < end)) for start, end in zip(starts, starts[1:])]
+    return [*closed, games.where(day >= starts[-1])] if closed else [games]
+
+
+def _play(games: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Each team's `games` and `change` of rating after a period, given those `before` it, if there were any."""
+    with scratch_scope() as keep:
+        blocks, count = _cut_into_blocks(games)
         shared = materialize(_shared_teams(blocks))
-        games = blocks.repartition(count, *_BLOCK).sortWithinPartitions(*_BLOCK).persist()
+        games = _with_head_start(blocks, before).repartition(count, *_BLOCK).sortWithinPartitions(*_BLOCK).persist()
         try:
             moves = _settle(games, shared)
         finally:
             games.unpersist()
-        rating = F.expr(f"{double(INITIAL_RATING)} + sum(mean) AS rating")
-        return keep(_daily_means(moves).groupBy(*TEAM_KEY).agg(F.expr("sum(games) AS games"), rating))
+        changes = _daily_means(moves).selectExpr(*TEAM_KEY, "games", "mean AS change")
+        so_far = changes if before is None else changes.unionByName(before)
+        return keep(so_far.groupBy(*TEAM_KEY).agg(F.expr("sum(games) AS games"), F.expr("sum(change) AS change")))
+
+
+def _with_head_start(blocks: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Add `head_start`: the winner's rating minus the loser's when the period began."""
+    if before is None:
+        return blocks.selectExpr("*", "0D AS head_start")
+    rated = with_both_teams(blocks, before.drop("games"), WINNER_AND_LOSER)
+    return rated.selectExpr(*blocks.columns, "coalesce(t1_change, 0D) - coalesce(t2_change, 0D) AS head_start")
 
 
 def _cut_into_blocks(games: DataFrame) -> tuple[DataFrame, int]:
     """The distinct games with their `copies` and `block`, and the number of blocks.
 
-    Cutting a season costs further passes, so only seasons above one task's fair share of the games are cut.
+    Cutting a season costs further passes, so a season is cut only if it dominates the games or outgrows a task.
     """
     sizes = dict(games.groupBy("season").count().collect())
     total = sum(sizes.values())
     count = max(settings.shuffle_partitions(games.sparkSession), math.ceil(total / MAX_BLOCK_GAMES))
-    is_cut = F.col("season").isin([season for season, size in sizes.items() if size > total / count])
+    limit = min(max(total / count, MIN_CUT_SHARE * total), settings.max_group_rows(games.sparkSession))
+    is_cut = F.col("season").isin([season for season, size in sizes.items() if size > limit])
     teams = [F.when(is_cut, side(*WINNER_AND_LOSER)) for side in (F.greatest, F.least)]
     counted = games.groupBy("season", "day_num", *WINNER_AND_LOSER).agg(F.expr("count(*) AS copies"))
     ranged = counted.repartitionByRange(count, "season", *teams)
@@ -111,7 +151,7 @@ def _replay(games: pa.Table, news: pa.Table) -> pa.Table:
     visits, visit_of = np.unique(day_of * len(teams) + team_of, return_inverse=True)
     visit_day, visitor = np.divmod(visits, len(teams))
     played_at, told_at = visit_of[: 2 * len(games)].reshape(2, -1), visit_of[2 * len(games) :]
-    copies = games["copies"].to_numpy()
+    copies, head_start = games["copies"].to_numpy(), games["head_start"].to_numpy()
     played = np.bincount(played_at.ravel(), np.tile(copies, 2), len(visits))
     overall, own = (np.bincount(told_at, news[name].to_numpy(), len(visits)) for name in ("overall", "own"))
 
@@ -120,7 +160,7 @@ def _replay(games: pa.Table, news: pa.Table) -> pa.Table:
     daily_games = np.split(by_day, np.searchsorted(played_at[0, by_day], day_starts))
     for rows, today in zip(daily_games, np.split(np.arange(len(visits)), day_starts)):
         winners, losers = played_at[:, rows]
-        lead = changes[visitor[winners]] - changes[visitor[losers]]
+        lead = head_start[rows] + changes[visitor[winners]] - changes[visitor[losers]]
         worth = copies[rows] * K_FACTOR / (1 + 10.0 ** (lead / TENFOLD_LEAD))
         np.add.at(means, winners, worth / played[winners])
         np.subtract.at(means, losers, worth / played[losers])
