@@ -5,7 +5,7 @@ import re
 import pytest
 
 from courtcast import settings
-from courtcast.plans import datasets, reports
+from courtcast.plans import datasets, features, reports
 from courtcast.session import session_conf
 from tests.support import assert_same_rows
 
@@ -21,3 +21,7 @@ def assert_teams_are_shuffled(spark, folder: str, query, capsys) -> None:
 @pytest.mark.parametrize("query", [reports.seed_pair_history, datasets.seeded_games])
 def test_many_seeds_in_a_small_file(spark, small_dir, capsys, query):
     assert_teams_are_shuffled(spark, small_dir, query, capsys)
+
+
+def test_box_scores_meet_a_large_field_in_a_small_file(spark, small_dir, capsys):
+    assert_teams_are_shuffled(spark, small_dir, features.team_season_stats, capsys)
