@@ -94,3 +94,8 @@ def test_a_game_is_filtered_by_both_teams_before_it_meets_a_large_field(spark, s
 
 def test_the_top_ten_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(reports.coach_underperformers(spark, small_dir)))
+
+
+def test_only_teams_that_change_coaches_shuffle_their_days(spark, small_dir, plan_of):
+    plan = plan_of(features.coach_rate_by_stint(spark, small_dir))
+    assert re.search(r"\d+ AS day_num.*\n.*BroadcastHashJoin.*_word.*LeftAnti", plan)
