@@ -20,7 +20,8 @@ def daily_form(box_scores: DataFrame) -> DataFrame:
 
     Every row counts for its winner and its loser, repeats included, and a null count adds nothing. The rates of
     a team's first day are null. Games are summed per team and day before the running totals, so a team with a
-    third of all games still has only one row a day.
+    third of all games still has only one row a day. Only such teams are summed in a shuffle of their own; the games
+    of all others go straight to their team's task.
     """
 
     def side(prefix: str) -> DataFrame:
@@ -28,7 +29,12 @@ def daily_form(box_scores: DataFrame) -> DataFrame:
         return box_scores.selectExpr(*_DAY, f"{prefix}_team_id AS team_id", "1 AS game_played", *counts)
 
     summed = ("game_played", *TOTALS)
-    days = union_all(map(side, "wl")).groupBy(*BY_TEAM, "day_num").agg(*[F.sum(name).alias(name) for name in summed])
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*BY_TEAM, "day_num").agg(*[F.sum(name).alias(name) for name in summed])
+
+    busy, others = hot_teams(box_scores, WINNER_AND_LOSER).split(union_all(map(side, "wl")), BY_TEAM)
+    days = by_day(others.unionByName(by_day(busy)).repartition(*BY_TEAM))
     earlier = Window.partitionBy(*BY_TEAM).orderBy("day_num").rowsBetween(Window.unboundedPreceding, -1)
     so_far = days.withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in summed})
     return so_far.selectExpr(*_DAY, "team_id", "game_played", *shooting_ratios(), *per_game_rates())
