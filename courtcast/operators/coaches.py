@@ -14,7 +14,7 @@ from courtcast.functions.probability import or_even, win_share
 from courtcast.operators.entrants import field
 from courtcast.operators.games import distinct_games, sides, team_records
 from courtcast.operators.membership import KeyFilter
-from courtcast.operators.skew import SALT, HotKeys
+from courtcast.operators.skew import SALT, HotKeys, never_broadcast
 from courtcast.schemas import BY_TEAM, TEAM_KEY
 from courtcast.settings import LAST_DAY
 
@@ -39,7 +39,8 @@ def entrant_coaches(entrants: DataFrame, coach_stints: DataFrame, last_day: int
     """The coach whose stint ends on the season's last day, for each entrant that has one."""
     closing = coach_stints.where(f"last_day_num = {int(last_day)}")
     coaches = closing.groupBy(*BY_TEAM).agg(F.expr("max(coach_name) AS coach_name"))
-    return coaches.join(field(entrants), BY_TEAM, "left_semi").select(*TEAM_KEY, "coach_name")
+    # Both sides are partitioned by team and season already, so a broadcast would only cost memory.
+    return coaches.join(never_broadcast(field(entrants)), BY_TEAM, "left_semi").select(*TEAM_KEY, "coach_name")
 
 
 def coach_records(
@@ -76,7 +77,7 @@ def credit_seasons(coach_stints: DataFrame, **records: DataFrame) -> DataFrame:
     credits = distinct_stints(coach_stints)
     for kind, table in records.items():
         named = table.selectExpr(*TEAM_KEY, f"wins AS {kind}_wins", f"losses AS {kind}_losses")
-        credits = credits.join(named, BY_TEAM, "left")
+        credits = credits.join(never_broadcast(named), BY_TEAM, "left")
     return credits
 
 

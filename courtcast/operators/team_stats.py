@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtcast.operators.entrants import seeded_field
 from courtcast.operators.membership import Members
+from courtcast.operators.skew import never_broadcast
 from courtcast.schemas import BY_TEAM, PER_GAME_RATES, SHOOTING_RATIOS, STATS, TEAM_KEY, TOTALS
 
 LossRule = Literal["vs_field", "all"]
@@ -47,12 +48,10 @@ def box_totals(entrants: DataFrame, box_scores: DataFrame) -> DataFrame:
         .groupBy(F.expr("l_team_id AS team_id"), "season")
         .agg(F.expr("count(*) AS field_losses"))
     )
-    return (
-        seeded_field(entrants)
-        .join(losses_to_field, BY_TEAM, "left")
-        .join(_side_totals(wins, "w"), BY_TEAM, "left")
-        .join(_side_totals(losses, "l"), BY_TEAM, "left")
-    )
+    totals = seeded_field(entrants)
+    for piece in (losses_to_field, _side_totals(wins, "w"), _side_totals(losses, "l")):
+        totals = totals.join(piece if field.key_filter is None else never_broadcast(piece), BY_TEAM, "left")
+    return totals
 
 
 def _side_totals(box_scores: DataFrame, side: str) -> DataFrame:

@@ -25,3 +25,7 @@ def test_many_seeds_in_a_small_file(spark, small_dir, capsys, query):
 
 def test_box_scores_meet_a_large_field_in_a_small_file(spark, small_dir, capsys):
     assert_teams_are_shuffled(spark, small_dir, features.team_season_stats, capsys)
+
+
+def test_coaches_meet_a_large_field_in_a_small_file(spark, small_dir, capsys):
+    assert_teams_are_shuffled(spark, small_dir, features.team_features, capsys)
