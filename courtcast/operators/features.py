@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators.coaches import Attribution, coach_records, with_win_rates
 from courtcast.operators.games import in_seasons
-from courtcast.operators.skew import will_broadcast
+from courtcast.operators.skew import fits_broadcast
 from courtcast.operators.team_stats import STAT_COLUMNS, LossRule, box_totals, entrant_stats
 from courtcast.schemas import BY_TEAM, COACH_RATES, RATES, TEAM_KEY
 from courtcast.settings import LAST_DAY
@@ -54,7 +54,7 @@ def profiles_from(totals: DataFrame, records: DataFrame, rules: FeatureRules) ->
     is too large to broadcast, it is stored in buckets by team and season, so that only the pairings move.
     """
     profiles = materialize(_profiles(totals, records, rules))
-    return profiles if will_broadcast(profiles) else bucketed(profiles, BY_TEAM)
+    return profiles if fits_broadcast(profiles) else bucketed(profiles, BY_TEAM)
 
 
 def store_profiles(history: History, path: str, rules: FeatureRules = FeatureRules()) -> DataFrame:

@@ -29,3 +29,8 @@ def test_box_scores_meet_a_large_field_in_a_small_file(spark, small_dir, capsys)
 
 def test_coaches_meet_a_large_field_in_a_small_file(spark, small_dir, capsys):
     assert_teams_are_shuffled(spark, small_dir, features.team_features, capsys)
+
+
+@pytest.mark.parametrize("query", [datasets.stored_scoring_features, datasets.scoring_features])
+def test_requests_meet_many_profiles_in_small_files(spark, small_dir, capsys, query):
+    assert_teams_are_shuffled(spark, small_dir, query, capsys)
