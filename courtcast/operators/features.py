@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators.coaches import Attribution, coach_records, with_win_rates
 from courtcast.operators.games import in_seasons
-from courtcast.operators.skew import fits_broadcast
+from courtcast.operators.skew import fits_broadcast, never_broadcast
 from courtcast.operators.team_stats import STAT_COLUMNS, LossRule, box_totals, entrant_stats
 from courtcast.schemas import BY_TEAM, COACH_RATES, RATES, TEAM_KEY
 from courtcast.settings import LAST_DAY
@@ -75,7 +75,7 @@ def _profiles(totals: DataFrame, records: DataFrame, rules: FeatureRules) -> Dat
 
 def _combine(totals: DataFrame, records: DataFrame, rules: FeatureRules) -> DataFrame:
     rates = with_win_rates(records, rules.require_both)
-    return entrant_stats(totals, rules.losses).join(rates, BY_TEAM, "left")
+    return entrant_stats(totals, rules.losses).join(never_broadcast(rates), BY_TEAM, "left")
 
 
 def _ingredients(
