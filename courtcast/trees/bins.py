@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +79,8 @@ class BinnedRows:
         dealt = blocks.selectExpr("*", f"int(pmod({turn}, {partitions})) AS part")
         copies = dealt.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
         placed = copies.repartitionById(partitions * lanes, F.expr(f"part * {lanes} + lane"))
-        return cls(pin(placed.drop("part")), thresholds, count, partitions, lanes)
+        placed = placed.drop("part").mapInArrow(partial(_by_fold, BLOCK_ROWS), f"{BLOCK_COLUMNS}, lane int")
+        return cls(pin(placed), thresholds, count, partitions, lanes)
 
 
 @dataclass
@@ -95,7 +96,7 @@ class Block:
     results: np.ndarray
     bins: np.ndarray
     margins: np.ndarray | None
-    shared: dict[str, np.ndarray] = field(default_factory=dict)
+    shared: dict[str, object] = field(default_factory=dict)
 
     @classmethod
     def of(cls, record: pa.RecordBatch) -> "Block":
@@ -105,6 +106,11 @@ class Block:
         margins = _unpack(record["margins"], np.float64).reshape(-1, len(games)) if has_margins else None
         return cls(record["lane"][0].as_py(), games, folds, results, bins.reshape(-1, len(games)), margins)
 
+    @cached_property
+    def held_folds(self) -> set[int]:
+        """The folds that have rows here."""
+        return set(np.flatnonzero(np.bincount(self.folds)).tolist())
+
     def outside(self, held_out: int | None) -> np.ndarray:
         """For each row, whether a fit that holds a fold out may learn from it."""
         return self.folds != (-1 if held_out is None else held_out)
@@ -156,6 +162,24 @@ def _unpack(packed: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(packed[0].as_buffer(), kind)
 
 
+def _by_fold(block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut a task's rows into blocks of one fold each, if they are enough. A fit uses those whole or not at all."""
+    stored = list(records(batches))
+    blocks = list(map(Block.of, stored))
+    folds = sorted(set().union(*(block.held_folds for block in blocks)))
+    if 3 * sum(len(block.games) for block in blocks) < len(folds) * block_rows:
+        yield from stored
+        return
+    for fold in folds:
+        places = [np.flatnonzero(block.folds == fold) for block in blocks]
+        count, pieces = max(1, sum(map(len, places)) // block_rows), []
+        for name in _ARRAYS:
+            own = [getattr(block, name).take(rows, axis=-1) for block, rows in zip(blocks, places)]
+            pieces.append(np.array_split(np.concatenate(own, axis=-1), count, axis=-1))
+        for arrays in zip(*pieces):
+            yield pa.record_batch([*map(pack, arrays), stored[0]["lane"]], [*_ARRAYS, "lane"])
+
+
 def _joined(batches: Iterator[pa.RecordBatch], least_rows: int) -> Iterator[pa.Table]:
     waiting, rows = [], 0
     for batch in batches:

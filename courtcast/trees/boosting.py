@@ -160,7 +160,7 @@ class _Run:
 
     @property
     def cells(self) -> int:
-        return 3 * len(self._open) * len(self._offered) * BINS if self._number < self._settings.rounds else 0
+        return 3 * len(self._summed) * len(self._offered) * BINS if self._number < self._settings.rounds else 0
 
     def restarted(self) -> "_Run":
         """The same fit from its start, on blocks that hold no margins but its own."""
@@ -170,30 +170,35 @@ class _Run:
         trees, self.recent = self.recent, []
         return trees
 
-    def margins(self, block: Block) -> np.ndarray:
-        settled = np.zeros(len(block.games)) if block.margins is None else block.margins[self.slot]
-        return sum((nodes.predict(tree, block.bins, "bin") for tree in self.recent), settled)
+    def margins(self, block: Block, rows: np.ndarray | None = None) -> np.ndarray:
+        """The log odds of all rows of a block, or of some. Those of a block that is held out whole stay 0."""
+        total = np.zeros(len(block.games)) if block.margins is None else block.margins[self.slot]
+        total = total.copy() if rows is None else total.take(rows)
+        for tree in self.recent if self._learns_from(block) else ():
+            leaves = nodes.route(tree, block.bins, "bin")
+            total += tree["value"].take(leaves if rows is None else leaves.take(rows))
+        return total
 
     def grow_tree(self, blocks: Sequence[Block]) -> None:
-        """Finish the current tree from blocks that hold all rows. Its levels share one sample.
-
-        Only the smaller of two children is summed. Sums are exact, so the other's are their parent's minus those.
-        """
-        samples, number = [(block, *self._sample(block)) for block in blocks], self._number
-        sums = {0: sum(self._sum_sample(*sample, self._open) for sample in samples)[:, 0]}
+        """Finish the current tree from blocks that hold all rows. Its levels share one sample."""
+        drawn = [(block, np.flatnonzero(self._is_drawn(block))) for block in blocks if self._learns_from(block)]
+        samples, number = [(block, rows, self._terms(block, rows)) for block, rows in drawn], self._number
         while self._number == number:
-            tree = self._explored
-            if parents := sorted({tree["parent"][node] for node in self._open if node not in sums}):
-                lefts = tree["left"][parents]
-                is_right_smaller = tree["rows"][lefts + 1] < tree["rows"][lefts]
-                smaller, larger = lefts + is_right_smaller, lefts + ~is_right_smaller
-                found = sum(self._sum_sample(*sample, smaller) for sample in samples)
-                for place, parent in enumerate(parents):
-                    sums[smaller[place]], sums[larger[place]] = found[:, place], sums[parent] - found[:, place]
-            self.accept(self.choose(np.stack([sums[node] for node in self._open], axis=1)))
+            self.accept(self.choose(self.completed(sum(self._sum_sample(*sample) for sample in samples))))
 
     def histograms(self, block: Block) -> np.ndarray:
-        return self._sum_sample(block, *self._sample(block), self._open)
+        if not self._learns_from(block):
+            return np.zeros((3, len(self._summed), len(self._offered), BINS))
+        slots = self._slots(block)
+        rows = np.flatnonzero(self._is_drawn(block) & (slots >= 0))
+        return self._sum(block, rows, slots.take(rows), self._terms(block, rows))
+
+    def completed(self, histograms: np.ndarray) -> np.ndarray:
+        """Sums are exact, so those of the larger of two children are their parent's minus the smaller one's."""
+        self._sums |= dict(zip(self._summed.tolist(), histograms.swapaxes(0, 1)))
+        for larger, (parent, smaller) in self._derived.items():
+            self._sums[larger] = self._sums[parent] - self._sums[smaller]
+        return np.stack([self._sums[node] for node in self._open.tolist()], axis=1)
 
     def choose(self, histograms: np.ndarray) -> np.ndarray:
         return levels.best_splits(histograms, self._offers(self._open), self._gain_of, self._statistics_of)
@@ -202,34 +207,70 @@ class _Run:
         tree = self._explored = nodes.with_splits(self._explored, self._open, splits)
         is_final = (tree["depth"] >= self._settings.depth_limit) | (tree["rows"] < 2 * self._settings.min_leaf_rows)
         tree["gain"][is_final] = 0
-        made, self._open = _best_first(tree, self._settings.max_leaves)
-        if len(self._open) == 0:
+        made, unsearched = _best_first(tree, self._settings.max_leaves)
+        if len(unsearched):
+            self._open_up(unsearched)
+        else:
             self.recent.append(nodes.subtree(tree, made))
             self._plant(self._number + 1)
 
-    def _sample(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that the current tree learns from, and a line each of their weights and pulls."""
+    def _learns_from(self, block: Block) -> bool:
+        return block.held_folds != {self._held_out}
+
+    def _is_drawn(self, block: Block) -> np.ndarray:
+        """For each row, whether the current tree learns from it."""
         is_used = block.outside(self._held_out)
         if self._settings.row_share < 1:
             is_used &= draws.in_sample(block.games, self._number, self._settings.row_share)
-        rows = np.flatnonzero(is_used)
-        chances = sigmoid(self.margins(block).take(rows))
+        return is_used
+
+    def _terms(self, block: Block, rows: np.ndarray) -> np.ndarray:
+        """A line each of the weights and pulls of some rows, which ascend."""
+        is_whole = len(rows) == len(block.games)
+        chances, terms = sigmoid(self.margins(block, None if is_whole else rows)), np.empty((2, len(rows)))
+        np.multiply(chances, 1 - chances, out=terms[0])
+        np.subtract(block.results if is_whole else block.results.take(rows), chances, out=terms[1])
         # On this grid, the finest such, any sum over the rows is exact in double precision.
         grid = 2.0 ** (52 - self._row_count.bit_length())
-        terms = np.stack([chances * (1 - chances), block.results.take(rows) - chances])
-        return rows, np.rint(terms * grid) / grid
-
-    def _sum_sample(self, block: Block, rows: np.ndarray, terms: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        terms *= grid
+        np.rint(terms, out=terms)
+        terms *= 1 / grid
+        return terms
+
+    def _slots(self, block: Block) -> np.ndarray:
+        """For each row, the place of its leaf among those that are summed, or -1."""
+        if len(self._explored) == 1:
+            return np.zeros(len(block.games), np.int64)
         slot_of = np.full(len(self._explored), -1)
-        slot_of[leaves] = np.arange(len(leaves))
-        slots = slot_of.take(nodes.route(self._explored, block.bins, "bin").take(rows))
+        slot_of[self._summed] = np.arange(len(self._summed))
+        return slot_of.take(nodes.route(self._explored, block.bins, "bin"))
+
+    def _sum_sample(self, block: Block, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        slots = self._slots(block).take(rows)
         if len(used := np.flatnonzero(slots >= 0)) < len(rows):
             rows, slots, terms = rows.take(used), slots.take(used), terms.take(used, axis=1)
-        return levels.sum_histograms(block.bins, BINS, rows, slots, self._offers(leaves), (None, *terms))
+        return self._sum(block, rows, slots, terms)
+
+    def _sum(self, block: Block, rows: np.ndarray, slots: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        return levels.sum_histograms(block.bins, BINS, rows, slots, self._offers(self._summed), (None, *terms))
 
     def _plant(self, number: int) -> None:
         self._number, self._offered = number, self._settings.offered(number, self._predictors)
-        self._explored, self._open = nodes.seedling(), np.zeros(1, np.int64)
+        self._explored, self._sums = nodes.seedling(), {}
+        self._open_up(np.zeros(1, np.int64))
+
+    def _open_up(self, leaves: np.ndarray) -> None:
+        """Search these leaves next. Of two children whose parent's sums were kept, only the smaller is summed."""
+        tree, summed, self._derived = self._explored, set(), {}
+        for leaf in set(leaves.tolist()) - self._sums.keys():
+            if (parent := int(tree["parent"][leaf])) in self._sums:
+                left = int(tree["left"][parent])
+                smaller, larger = sorted((left, left + 1), key=tree["rows"].__getitem__)
+                self._derived[larger] = parent, smaller
+                summed.add(smaller)
+            else:
+                summed.add(leaf)
+        self._open, self._summed = leaves, np.array(sorted(summed)) if summed else leaves[:1]
 
     def _offers(self, leaves: np.ndarray) -> np.ndarray:
         return self._offered[None].repeat(len(leaves), axis=0)

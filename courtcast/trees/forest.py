@@ -17,6 +17,11 @@ from courtcast.trees.nodes import Tree
 # A forest averages many trees, so it tries only every fifth threshold.
 _COARSENESS = 5
 _WIDTH = BINS // _COARSENESS
+# With so many of a block's rows for each open node, it pays to sum the nodes one by one.
+_ROWS_PER_NODE = 800
+
+# The splits above a node, from the root down: each one's predictor and bin, and whether the node lies to its right.
+Way = tuple[tuple[int, int, bool], ...]
 
 
 def _entropy(rows: np.ndarray, wins: np.ndarray) -> np.ndarray:
@@ -86,38 +91,79 @@ def grow_forests(
         [_Sapling(settings, held_out, number, len(rows.thresholds)) for number in numbers]
         for settings, held_out, numbers in orders
     ]
-    saplings = [sapling for forest in forests for sapling in forest]
+    # Trees of one number follow each other, so a task holds one `_Sample` at a time.
+    saplings = sorted((sapling for forest in forests for sapling in forest), key=lambda sapling: sapling.number)
     while levels.grow_level(rows, saplings):
         saplings = [sapling for sapling in saplings if sapling.cells]
     return [[nodes.with_thresholds(sapling.tree, rows.thresholds) for sapling in forest] for forest in forests]
 
 
+class _Sample:
+    """The rows of a block that the trees of one number draw, with the sums that have been made of them.
+
+    Such trees differ only in their settings or held-out fold and mostly begin with the same splits, so a node is
+    known by its `Way` and summed once for all of them.
+    """
+
+    def __init__(self, block: Block, number: int, held_out: int | None):
+        counts = draws.bootstrap_counts(block.games, number)
+        rows = np.flatnonzero((counts > 0) & block.outside(held_out))
+        self._key = number, held_out
+        self._outcomes, self._counts = _outcomes(block).take(rows, axis=1), counts.take(rows).astype(np.float64)
+        self._members, self._sums = {(): np.ones(len(rows), bool)}, {}
+
+    @classmethod
+    def of(cls, block: Block, number: int, held_out: int | None) -> "_Sample":
+        key = number, held_out if held_out in block.held_folds else None
+        if "sample" not in block.shared or block.shared["sample"]._key != key:
+            block.shared["sample"] = cls(block, *key)
+        return block.shared["sample"]
+
+    def sums(self, way: Way, offered: Sequence[int]) -> list[np.ndarray]:
+        """For each offered predictor, the node's losses and wins in turn, bin by bin."""
+        known = self._sums.setdefault(way, {})
+        if missing := [predictor for predictor in offered if predictor not in known]:
+            rows = self._is_member(way).nonzero()[0]
+            counts = self._counts.take(rows)
+            for predictor in missing:
+                known[predictor] = np.bincount(self._outcomes[predictor].take(rows), counts, 2 * _WIDTH)
+        return [known[predictor] for predictor in offered]
+
+    def _is_member(self, way: Way) -> np.ndarray:
+        if way not in self._members:
+            predictor, cut, goes_right = way[-1]
+            values, last = self._outcomes[predictor], cut // _COARSENESS * 2 + 1
+            self._members[way] = self._is_member(way[:-1]) & (values > last if goes_right else values <= last)
+        return self._members[way]
+
+
 class _Sapling:
     """One tree of a forest as a `levels.Grower`. Its histograms count the sampled rows, and the wins among them."""
 
     def __init__(self, settings: ForestSettings, held_out: int | None, number: int, predictors: int):
-        self.tree = nodes.seedling()
-        self._settings, self._held_out, self._number, self._predictors = settings, held_out, number, predictors
+        self.tree, self.number = nodes.seedling(), number
+        self._settings, self._held_out, self._predictors = settings, held_out, predictors
         self._node_cells = 2 * min(settings.max_features, predictors) * _WIDTH
-        self._open = np.zeros(1, np.int64)
+        self._open_up(np.zeros(1, np.int64))
 
     @property
     def cells(self) -> int:
         return len(self._open) * self._node_cells
 
     def histograms(self, block: Block) -> np.ndarray:
-        slot_of = np.full(len(self.tree), -1)
-        slot_of[self._open] = np.arange(len(self._open))
-        slots = slot_of.take(nodes.route(self.tree, block.bins, "bin"))
-        counts = draws.bootstrap_counts(block.games, self._number)
-        rows = np.flatnonzero((slots >= 0) & (counts > 0) & block.outside(self._held_out))
-        if "outcomes" not in block.shared:
-            # A cell for each bin and result lets one sum count both the rows and the wins.
-            block.shared["outcomes"] = block.bins // _COARSENESS * 2 + block.results
-        offered, amounts = self._offered(), [counts.take(rows).astype(np.float64)]
-        (sums,) = levels.sum_histograms(block.shared["outcomes"], 2 * _WIDTH, rows, slots.take(rows), offered, amounts)
+        if block.held_folds == {self._held_out}:
+            return np.zeros((2, *self._offered.shape, _WIDTH))
+        if len(block.games) >= _ROWS_PER_NODE * len(self._open):
+            sample = _Sample.of(block, self.number, self._held_out)
+            self._ways = self._ways or list(map(self._way_to, self._open.tolist()))
+            sums = np.array(list(map(sample.sums, self._ways, self._offered.tolist())))
+        else:
+            sums = self._sum_at_once(block)
         return np.stack([sums[..., ::2] + sums[..., 1::2], sums[..., 1::2]])
 
+    def completed(self, histograms: np.ndarray) -> np.ndarray:
+        return histograms
+
     def choose(self, histograms: np.ndarray) -> np.ndarray:
         impurity, least_rows = _IMPURITIES[self._settings.criterion], self._settings.min_split_rows
 
@@ -129,15 +175,38 @@ class _Sapling:
             rows, wins = sums
             return [rows, rows, np.divide(wins, rows, out=np.full_like(rows, EVEN_CHANCE), where=rows > 0)]
 
-        splits = levels.best_splits(histograms, self._offered(), gain_of, statistics_of)
+        splits = levels.best_splits(histograms, self._offered, gain_of, statistics_of)
         splits["bin"] = (splits["bin"] + 1) * _COARSENESS - 1
         return splits
 
     def accept(self, splits: np.ndarray) -> None:
         self.tree = nodes.with_splits(self.tree, self._open, splits)
         self.tree["gain"][~self._settings.may_split(self.tree)] = 0
-        self._open = np.flatnonzero(np.isnan(self.tree["gain"]))[: 1 + levels.TASK_CELLS // self._node_cells]
+        self._open_up(np.flatnonzero(np.isnan(self.tree["gain"]))[: 1 + levels.TASK_CELLS // self._node_cells])
+
+    def _open_up(self, leaves: np.ndarray) -> None:
+        self._open, self._ways, paths = leaves, None, self.tree["path"][leaves]
+        self._offered = draws.offered_predictors(self.number, paths, self._predictors, self._settings.max_features)
+
+    def _way_to(self, node: int) -> Way:
+        if node == 0:
+            return ()
+        parent = self.tree["parent"][node]
+        predictor, cut, left = (int(self.tree[name][parent]) for name in ("predictor", "bin", "left"))
+        return *self._way_to(parent), (predictor, cut, bool(node != left))
+
+    def _sum_at_once(self, block: Block) -> np.ndarray:
+        slot_of = np.full(len(self.tree), -1)
+        slot_of[self._open] = np.arange(len(self._open))
+        slots = slot_of.take(nodes.route(self.tree, block.bins, "bin"))
+        counts = draws.bootstrap_counts(block.games, self.number)
+        rows = np.flatnonzero((slots >= 0) & (counts > 0) & block.outside(self._held_out))
+        amounts = [counts.take(rows).astype(np.float64)]
+        return levels.sum_histograms(_outcomes(block), 2 * _WIDTH, rows, slots.take(rows), self._offered, amounts)[0]
+
 
-    def _offered(self) -> np.ndarray:
-        paths = self.tree["path"][self._open]
-        return draws.offered_predictors(self._number, paths, self._predictors, self._settings.max_features)
+def _outcomes(block: Block) -> np.ndarray:
+    """A cell for each bin and result, which lets one sum count both the rows and the wins."""
+    if "outcomes" not in block.shared:
+        block.shared["outcomes"] = block.bins // _COARSENESS * 2 + block.results
+    return block.shared["outcomes"]

@@ -33,14 +33,17 @@ _PARTIAL = "grower int, packed binary"
 
 
 class Grower(Protocol):
-    """A growing tree. It is copied to the tasks, where its methods but `accept` run."""
+    """A growing tree. It is copied to the tasks, where its methods but `accept` may run."""
 
     @property
     def cells(self) -> int:
         """The size of the histograms that it needs next; none once it is finished."""
 
     def histograms(self, block: Block) -> np.ndarray:
-        """The histograms of its open nodes over some rows."""
+        """The histograms of its open nodes over some rows, but for those that follow from earlier ones."""
+
+    def completed(self, histograms: np.ndarray) -> np.ndarray:
+        """The histograms of all open nodes, given its `histograms` over all rows. It may keep them for later levels."""
 
     def choose(self, histograms: np.ndarray) -> np.ndarray:
         """The best `SPLIT` of each open node, given the histograms over all rows."""
@@ -72,12 +75,12 @@ def grow_level(rows: BinnedRows, growers: Sequence[Grower]) -> bool:
     senders = rows.partitions
     try:
         if senders <= FAN_IN and senders * load.total() <= DIRECT_CELLS:
-            chosen = {number: wave[number].choose(sums) for number, sums in _totals(partials.collect()).items()}
+            chosen = {number: _splits(wave[number], sums) for number, sums in _totals(partials.collect()).items()}
         else:
             while senders > FAN_IN:
                 senders = math.ceil(senders / FAN_IN)
                 partials = _add_up(partials, len(wave), senders, lambda number, sums: _narrowed(sums))
-            found = _add_up(partials, len(wave), 1, lambda number, sums: shipped.value[number].choose(sums))
+            found = _add_up(partials, len(wave), 1, lambda number, sums: _splits(shipped.value[number], sums))
             chosen = {number: pickle.loads(splits) for number, splits in found.collect()}
     finally:
         shipped.destroy()
@@ -91,14 +94,15 @@ def sum_histograms(
 ) -> np.ndarray:
     """Sums by amount, node, offered predictor and bin. Each of the `rows` lies in the node that its slot names.
 
-    `offered` has a line of predictors per node, and an amount of None counts the rows.
+    The rows ascend, `offered` has a line of predictors per node, and an amount of None counts the rows.
     """
     sums = np.empty((len(amounts), *offered.shape, width))
-    values, first_cells = bins.ravel(), slots * width
+    values, first_cells = bins.ravel(), slots * width if len(offered) > 1 else None
     is_one_offer = (offered == offered[0]).all()
     for place, starts in enumerate(offered.T * bins.shape[1]):
-        own = bins[offered[0, place]].take(rows) if is_one_offer else values.take(starts.take(slots) + rows)
-        cells = first_cells + own
+        own = bins[offered[0, place]] if is_one_offer else values.take(starts.take(slots) + rows)
+        own = own if len(own) == len(rows) else own.take(rows)
+        cells = own.astype(np.int64) if first_cells is None else first_cells + own
         for kind, amount in enumerate(amounts):
             sums[kind, :, place] = np.bincount(cells, amount, len(offered) * width).reshape(-1, width)
     return sums
@@ -122,6 +126,10 @@ def best_splits(
     return splits
 
 
+def _splits(grower: Grower, sums: np.ndarray) -> np.ndarray:
+    return grower.choose(grower.completed(sums))
+
+
 def _add_up(
     partials: DataFrame, growers: int, receivers: int, finish: Callable[[int, np.ndarray], np.ndarray]
 ) -> DataFrame:
