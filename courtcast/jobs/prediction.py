@@ -173,7 +173,7 @@ def predict_past_seasons(
         predictors = materialize(request_predictors(requests, profiles))
 
         def predict(season: int) -> None:
-            data = TrainingData.prepare(games.where(f"season < {season}"))
+            data = TrainingData.prepare(games.where(f"season < {season}"), stored=True)
             asked = in_seasons(predictors, [season])
             if data.row_count() == 0:
                 asked = asked.replace("scored", "no_training_rows", "status")
