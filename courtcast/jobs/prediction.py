@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtcast.frames import union_all
 from courtcast.functions.probability import EVEN_CHANCE
 from courtcast.jobs.training import validate_and_refit
 from courtcast.models.data import TrainingData
@@ -142,7 +143,6 @@ def _unscored(answers: DataFrame) -> DataFrame:
     return answers.where("status <> 'scored'").select("id", "status")
 
 
-@scratch_scope()
 def predict_past_seasons(
     spark: SparkSession,
     input_dir: str,
@@ -165,23 +165,33 @@ def predict_past_seasons(
     if pending != set(seasons):
         unanswered = in_seasons(decode_requests(requests), seasons).join(table.read(), "id", "left_anti")
         pending.update(seasons_of(unanswered))
+    others = None
     if pending:
         history = read_history(spark, input_dir)
         earlier = range(TRAINING_SEASONS.start, max(pending))
-        profiles = team_profiles(history, {*earlier, *pending}, rules)
-        games = materialize(training_games(history.tourney_games, profiles, earlier))
-        predictors = materialize(request_predictors(requests, profiles))
-
-        def predict(season: int) -> None:
-            data = TrainingData.prepare(games.where(f"season < {season}"), stored=True)
-            asked = in_seasons(predictors, [season])
-            if data.row_count() == 0:
-                asked = asked.replace("scored", "no_training_rows", "status")
-            table.replace(fit_ensemble(data, settings).answer(asked), [season])
-
-        concurrently(spark, [partial(predict, season) for season in sorted(pending)], width=4)
-
-    answers = requests.select("id").distinct().join(in_seasons(table.read(), seasons), "id", "left")
+        with scratch_scope() as keep:
+            profiles = team_profiles(history, {*earlier, *pending}, rules)
+            games = materialize(training_games(history.tourney_games, profiles, earlier))
+            pairs = materialize(decode_requests(requests))
+            requested = set(seasons_of(in_seasons(pairs, pending)))
+
+            def predict(season: int) -> None:
+                data = TrainingData.prepare(games.where(f"season < {season}"), stored=True)
+                asked = request_predictors(in_seasons(pairs, [season]), in_seasons(profiles, [season]), decoded=True)
+                if data.row_count() == 0:
+                    asked = asked.replace("scored", "no_training_rows", "status")
+                table.replace(fit_ensemble(data, settings).answer(asked), [season], requested & {season})
+
+            concurrently(spark, [partial(predict, season) for season in sorted(pending)], width=4)
+            if pending == set(seasons):
+                others = keep(pairs.where(~pairs.is_valid | ~pairs.season.isin(pending)).select("id"))
+
+    stored = in_seasons(table.read(), seasons)
+    if others is None:
+        # A season that an earlier run answered may hold ids that are no longer requested.
+        answers = requests.select("id").distinct().join(stored, "id", "left")
+    else:
+        answers = union_all([stored, others])
     answers = scored_or_prior(answers.fillna({"pred": EVEN_CHANCE}))
     write_predictions(answers, f"{output_dir}/{file_name}")
     return answers

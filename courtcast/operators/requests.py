@@ -49,14 +49,16 @@ def seed_gaps(requests: DataFrame, entrants: DataFrame) -> DataFrame:
     )
 
 
-def request_predictors(requests: DataFrame, profiles: DataFrame, predictors: Sequence[str] = PREDICTORS) -> DataFrame:
+def request_predictors(
+    requests: DataFrame, profiles: DataFrame, predictors: Sequence[str] = PREDICTORS, *, decoded: bool = False
+) -> DataFrame:
     """Each distinct request with its `predictors`, first team minus second, in the id's own season.
 
     `status` is the first that applies of 'bad_id', 'unseeded', 'no_features' and 'scored'; seeds are needed
     only if they are a predictor. `has_features` says whether both teams are in the feature table; single
-    predictors may be null even then.
+    predictors may be null even then. Requests that are `decoded` are rows of `decode_requests` already.
     """
-    pairs = with_both_teams(decode_requests(requests), profiles, FIRST_AND_SECOND).selectExpr(
+    pairs = with_both_teams(requests if decoded else decode_requests(requests), profiles, FIRST_AND_SECOND).selectExpr(
         "id",
         "is_valid",
         *MATCHUP_ID_PARTS,

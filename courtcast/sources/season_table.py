@@ -42,10 +42,15 @@ class SeasonTable:
 
         return {season for season in self.finished() if not is_current(season)}
 
-    def replace(self, rows: DataFrame, seasons: Collection[int] = ()) -> None:
-        """Replace the seasons that occur in `rows`, and empty those of `seasons` that do not."""
-        rows = pin(rows.selectExpr(*self.schema.names).hint("rebalance", "season"))
-        written = {row.season for row in rows.select("season").distinct().collect()}
+    def replace(self, rows: DataFrame, seasons: Collection[int] = (), written: set[int] | None = None) -> None:
+        """Replace the seasons that occur in `rows`, and empty those of `seasons` that do not.
+
+        A caller that knows exactly which seasons are `written` spares the rows a shuffle and a copy.
+        """
+        rows = rows.selectExpr(*self.schema.names)
+        if written is None:
+            rows = pin(rows.hint("rebalance", "season"))
+            written = {row.season for row in rows.select("season").distinct().collect()}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("season").parquet(self.path)
 
