@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.jobs.training import refit_models
+from courtcast.models.data import TrainingData
 from courtcast.models.ensemble import scored_or_prior
+from courtcast.operators.games import in_seasons
+from courtcast.operators.training import training_games
+from courtcast.settings import TRAINING_SEASONS
 from courtcast.sources.inputs import parquet_path, read_history, read_table
 from courtcast.sources.scratch import scratch_path
 from courtcast.streaming.feed import follow_daily_updates, follow_game_states
 from courtcast.streaming.results import follow_coach_records, follow_team_totals
 from courtcast.streaming.runner import read_arrivals
-from courtcast.streaming.scoring import follow_requests
+from courtcast.streaming.scoring import fix_profiles, follow_requests
 
 
 def _arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -42,7 +46,8 @@ def stream_daily_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_matchup_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the three models, then answer the requests with them as they are read from a stream."""
-    model_dir = scratch_path(spark, "models")
-    refit_models(spark, data_dir, model_dir)
-    requests, history = _arrivals(spark, data_dir, "matchups"), read_history(spark, data_dir)
-    return scored_or_prior(follow_requests(requests, history, model_dir, scratch_path(spark, "answers")).wait())
+    model_dir, folder = scratch_path(spark, "models"), scratch_path(spark, "answers")
+    history = read_history(spark, data_dir)
+    profiles = in_seasons(fix_profiles(history, folder), TRAINING_SEASONS)
+    refit_models(spark, data_dir, model_dir, data=TrainingData.prepare(training_games(history.tourney_games, profiles)))
+    return scored_or_prior(follow_requests(_arrivals(spark, data_dir, "matchups"), None, model_dir, folder).wait())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from courtcast.models.ensemble import ANSWER_SCHEMA
 from courtcast.models.registry import latest_version, load_models
-from courtcast.operators.features import store_profiles, stored_profiles
+from courtcast.operators.features import FeatureRules, store_profiles, stored_profiles
 from courtcast.operators.requests import request_predictors
 from courtcast.sources import files
 from courtcast.sources.inputs import History
@@ -13,14 +13,21 @@ from courtcast.streaming.runner import Follower, first_arrivals, start_query
 from courtcast.streaming.upsert_table import UpsertTable
 
 
+@scratch_scope()
+def fix_profiles(history: History, folder: str, rules: FeatureRules = FeatureRules()) -> DataFrame:
+    """Store the team features of the stream in `folder` before its first start. Training may read them too."""
+    return store_profiles(history, f"{folder}/profiles", rules)
+
+
 def follow_requests(
-    requests: DataFrame, history: History, model_dir: str, folder: str, interval: str | None = None
+    requests: DataFrame, history: History | None, model_dir: str, folder: str, interval: str | None = None
 ) -> Follower:
     """Store one answer for each distinct id in a stream of requests.
 
     The first start fixes the newest saved models and the team features in `folder`. A restart goes on with
     those, even if the models were retrained since, so that all answers of one stream are comparable. The
-    features lie in buckets, so a batch moves only its own requests.
+    features lie in buckets, so a batch moves only its own requests. Without a `history`, they are those that
+    `fix_profiles` stored.
     """
     spark = requests.sparkSession
     pinned, features = f"{folder}/model_version", f"{folder}/profiles"
@@ -30,8 +37,11 @@ def follow_requests(
     else:
         version = latest_version(spark, model_dir)
         saved = load_models(spark, version)
-        with scratch_scope():
-            store_profiles(history, features, saved.rules)
+        if history is None:
+            # Raises, before anything is fixed, if the features are missing or follow other rules.
+            stored_profiles(spark, features, saved.rules)
+        else:
+            fix_profiles(history, folder, saved.rules)
         files.write_text(spark, pinned, version)
     profiles = stored_profiles(spark, features, saved.rules)
     table = UpsertTable(spark, f"{folder}/table", ["id"], ANSWER_SCHEMA)
