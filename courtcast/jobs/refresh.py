@@ -6,25 +6,64 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from courtcast.jobs.training import refit_models
+from courtcast.models.data import TrainingData
 from courtcast.models.ensemble import CHANCES, scored_or_prior
 from courtcast.models.registry import SavedModels, latest_version, load_models
 from courtcast.operators.coaches import regular_rates
-from courtcast.operators.features import career_records, features_from, history_for, profiles_from
+from courtcast.operators.features import (
+    FeatureRules,
+    career_records,
+    features_from,
+    history_for,
+    profiles_from,
+    team_profiles,
+)
+from courtcast.operators.games import in_seasons
 from courtcast.operators.pairs import FIRST_AND_SECOND, with_both_teams
 from courtcast.operators.requests import decode_requests, request_predictors, requested_seasons
 from courtcast.operators.result_lines import LINE_KEY, parse_result_lines
 from courtcast.operators.team_stats import box_totals
+from courtcast.operators.training import training_games
 from courtcast.operators.updates import apply_updates, latest_updates, rate_changes, unusable_updates, usable_updates
 from courtcast.schemas import GAME_COLUMNS, TABLES, TEAM_KEY, ddl
 from courtcast.session import concurrently
+from courtcast.settings import TRAINING_SEASONS
 from courtcast.sources import files
 from courtcast.sources.inputs import read_history, read_table
 from courtcast.sources.predictions import beside, check_replaceable, read_predictions, write_prediction_file
-from courtcast.sources.scratch import materialize, scratch_scope
+from courtcast.sources.scratch import Scratch, materialize, scratch_scope
 
 
-def refresh_predictions(
+def train_and_refresh(
     input_dir: str, lines: DataFrame, updates: DataFrame, model_dir: str, output_file: str
+) -> DataFrame:
+    """`refit_models` on the inputs, then `refresh_predictions`. The inputs' careers are summed once for both."""
+    spark, rules = lines.sparkSession, FeatureRules()
+    history = read_history(spark, input_dir)
+    seasons = {*TRAINING_SEASONS, *requested_seasons(read_table(spark, input_dir, "matchups"), history.entrants)}
+    scratch = Scratch(spark, "careers")
+    try:
+        careers = scratch.write(career_records(history_for(history, seasons), rules.attribution, rules.last_day))
+        with scratch_scope():
+            profiles = team_profiles(history, TRAINING_SEASONS, rules, careers)
+            data = TrainingData.prepare(training_games(history.tourney_games, profiles))
+        refit_models(spark, input_dir, model_dir, data=data)
+        # Spark removes the checkpoints of the training games only once nothing refers to them.
+        del data
+        return refresh_predictions(input_dir, lines, updates, model_dir, output_file, careers=careers)
+    finally:
+        scratch.remove()
+
+
+def refresh_predictions(
+    input_dir: str,
+    lines: DataFrame,
+    updates: DataFrame,
+    model_dir: str,
+    output_file: str,
+    *,
+    careers: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the single file `output_file` by answers that take the delivered `lines` and `updates` into account.
 
@@ -34,6 +73,8 @@ def refresh_predictions(
 
     Returns each request's answer from the inputs alone and its new one, as read back from the file, and whether
     it is `affected`: whether the regular-season record of either team's coach has changed.
+
+    `careers` may hold the inputs' `career_records` by the models' rules, for the requested seasons at least.
     """
     spark, store = lines.sparkSession, beside(output_file, "current")
     check_replaceable(spark, output_file)
@@ -50,16 +91,17 @@ def refresh_predictions(
         needed = history_for(history, seasons)
         steps = [
             lambda: materialize(box_totals(needed.entrants, needed.box_scores)),
-            lambda: records_of(history.regular_games),
+            lambda: materialize(decode_requests(requests)),
+            lambda: records_of(history.regular_games) if careers is None else in_seasons(careers, seasons),
             lambda: records_of(_current_games(history.regular_games, lines, updates, store)),
         ]
-        totals, *records = concurrently(spark, steps)
+        totals, decoded, *records = concurrently(spark, steps)
         files.replace_table(features_from(totals, records[1], rules), f"{store}/team_features")
-        old, new = concurrently(spark, [partial(_answers, saved, requests, totals, own) for own in records])
+        old, new = concurrently(spark, [partial(_answers, saved, decoded, totals, own) for own in records])
         write_prediction_file(new, output_file)
 
         changes = rate_changes(*[regular_rates(own, rules.require_both) for own in records])
-        pairs = with_both_teams(decode_requests(requests), changes.select(*TEAM_KEY, "change"), FIRST_AND_SECOND)
+        pairs = with_both_teams(decoded, changes.select(*TEAM_KEY, "change"), FIRST_AND_SECOND)
         return keep(
             old.selectExpr("id", "status AS old_status", "pred AS old_pred")
             .join(pairs.selectExpr("id", "coalesce(t1_change, t2_change) IS NOT NULL AS affected"), "id")
@@ -90,6 +132,7 @@ def _received(rows: DataFrame, store: str, table: str, key: Sequence[str]) -> Da
     return log.parquet(path)
 
 
-def _answers(saved: SavedModels, requests: DataFrame, totals: DataFrame, records: DataFrame) -> DataFrame:
-    pairs = request_predictors(requests, profiles_from(totals, records, saved.rules), saved.ensemble.predictors)
+def _answers(saved: SavedModels, decoded: DataFrame, totals: DataFrame, records: DataFrame) -> DataFrame:
+    profiles = profiles_from(totals, records, saved.rules)
+    pairs = request_predictors(decoded, profiles, saved.ensemble.predictors, decoded=True)
     return materialize(scored_or_prior(saved.ensemble.answer(pairs)))

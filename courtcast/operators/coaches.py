@@ -112,7 +112,8 @@ def career_totals(
     """Give each entrant's coach the running totals of the `credits` that bear their name.
 
     The entrants join the coach's season totals as further rows of one window, so no join is needed. A
-    name that leads very many entrants is salted, with a copy of its season totals in every piece.
+    name that leads very many entrants is salted, with a copy of its season totals in every piece. The seasons
+    before the first entrant's count for all entrants alike, so they travel as one.
     """
     counted_up_to = {
         count: last_season
@@ -120,9 +121,10 @@ def career_totals(
         for count in (f"{kind}_wins", f"{kind}_losses")
         if count in credits.columns
     }
+    first = entrants.agg(F.min("season")).first()[0] or 0
     season_totals = (
         credits.where("coach_name IS NOT NULL")
-        .groupBy("coach_name", "season")
+        .groupBy("coach_name", F.expr(f"if(season < {first}, try_cast({first - 1} AS int), season) AS season"))
         .agg(*[F.expr(f"sum({count}) AS {count}") for count in counted_up_to])
     )
     name = ["coach_name"]

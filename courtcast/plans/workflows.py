@@ -59,9 +59,8 @@ def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the models, then take in the deliveries and corrections; each request's answer before and after."""
     model_dir, output_file = scratch_path(spark, "models"), scratch_path(spark, "predictions.csv")
-    training.refit_models(spark, data_dir, model_dir)
     lines, updates = read_tables(spark, data_dir, "result_lines", "result_updates")
-    return refresh.refresh_predictions(data_dir, lines, updates, model_dir, output_file)
+    return refresh.train_and_refresh(data_dir, lines, updates, model_dir, output_file)
 
 
 def predict_past_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
