@@ -29,10 +29,9 @@ def distinct_stints(coach_stints: DataFrame) -> DataFrame:
     """Each stint once: `season`, `team_id`, `last_day_num` and `coach_name`.
 
     A team's season has at most one stint per day. Gathering those leaves the result partitioned by team and
-    season, so the join or window that follows needs no shuffle of its own.
+    season, so the join or window that follows needs no shuffle of its own. Copies are dropped as they arrive.
     """
-    stints = F.expr("collect_set(struct(last_day_num, coach_name)) AS stints")
-    return coach_stints.groupBy(*BY_TEAM).agg(stints).selectExpr(*TEAM_KEY, "inline(stints)")
+    return coach_stints.select(*TEAM_KEY, "last_day_num", "coach_name").repartition(*BY_TEAM).distinct()
 
 
 def entrant_coaches(entrants: DataFrame, coach_stints: DataFrame, last_day: int = LAST_DAY) -> DataFrame:
