@@ -51,16 +51,10 @@ def blend_weight_search(held_out: DataFrame) -> DataFrame:
     """The log loss of every clipped blend whose weights are sixths, from one pass over `out_of_fold`."""
     triples = [(a, b, 6 - a - b) for a in range(6, -1, -1) for b in range(6 - a, -1, -1)]
     weights = [f"{name}_sixths" for name in MODELS]
-    candidates = ", ".join(str(sixths) for triple in triples for sixths in triple)
-    mix = " + ".join(f"{weight} * {chance}" for weight, chance in zip(weights, CHANCES))
-    judged = (
-        held_out.selectExpr("*", f"stack({len(triples)}, {candidates}) AS ({', '.join(weights)})")
-        .selectExpr(*weights, "result", f"({mix}) / 6 AS mix")
-        .groupBy(*weights)
-        .agg(F.expr("count(*)"), F.expr(f"avg({log_loss(clip('mix'))})"))
-    )
-    found = {row[:3]: row[3:] for row in judged.collect()}
-    rows = [(*triple, *found.get(triple, (0, None))) for triple in triples]
+    mixes = [" + ".join(f"{weight} * {chance}" for weight, chance in zip(triple, CHANCES)) for triple in triples]
+    judged = [f"avg({log_loss(clip(f'({mix}) / 6'))})" for mix in mixes]
+    count, *losses = held_out.selectExpr("count(*)", *judged).collect()[0]
+    rows = [(*triple, count, loss) for triple, loss in zip(triples, losses)]
     best = best_index([row[-1] for row in rows])
     return small_frame(
         held_out.sparkSession,
