@@ -101,7 +101,7 @@ def fit_together(data: TrainingData, fits: Sequence[Fit]) -> list[LogisticModel]
     models_of = {fold: [index for index, fit in enumerate(fits) if fit.held_out != fold] for fold in data.fold_games}
     used = np.reshape([[fit.uses(name) for name in data.predictors] for fit in fits], (-1, width))
     weights = newton.minimize(
-        partial(newton.distributed_sums, data.games, data.predictors, "fold", models_of),
+        partial(newton.distributed_sums, data.packed(), data.predictors, "fold", models_of),
         factors=used / np.array(data.scales),
         c=np.array([fit.settings.c for fit in fits]),
         is_l1=np.array([fit.settings.penalty == "l1" for fit in fits], dtype=bool),
@@ -114,7 +114,7 @@ def held_out_losses(data: TrainingData, trials: Sequence[tuple[LogisticModel, in
     """The log loss of each model on the fold that it is paired with, all in one pass over the games."""
     models_of = {fold: [index for index, (_, own) in enumerate(trials) if own == fold] for fold in data.fold_games}
     weights = np.reshape([np.divide(model.weights, model.scales) for model, _ in trials], (-1, len(data.predictors)))
-    sums = newton.distributed_sums(data.games, data.predictors, "fold", models_of, weights, -math.log(CHANCE_FLOOR))
+    sums = newton.distributed_sums(data.packed(), data.predictors, "fold", models_of, weights, -math.log(CHANCE_FLOOR))
     return [loss / data.fold_games[fold] for loss, (_, fold) in zip(sums[:, 0].tolist(), trials)]
 
 

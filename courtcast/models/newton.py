@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from courtcast.packed import numbers
+
 # Maps each model's weights to its sums: its loss, its gradient, and the upper triangle of its curvature.
 SumsAt = Callable[[np.ndarray], np.ndarray]
 
@@ -25,8 +27,8 @@ _CHUNK_GAMES = 1024
 
 
 def predictor_matrix(games: pa.Table | pa.RecordBatch, predictors: Sequence[str]) -> np.ndarray:
-    """The predictors of some games as a matrix with one row per game."""
-    return np.column_stack([games[name].to_numpy() for name in predictors]).astype(float, copy=False)
+    """The predictors of some games, which may be packed, as a matrix with one row per game."""
+    return np.column_stack([numbers(games[name], np.float64) for name in predictors])
 
 
 def local_sums(predictors: np.ndarray, weights: np.ndarray, max_loss: float = np.inf) -> np.ndarray:
@@ -34,13 +36,14 @@ def local_sums(predictors: np.ndarray, weights: np.ndarray, max_loss: float = np
     sums, width = _no_sums(weights), weights.shape[1]
     rows, columns = np.triu_indices(width)
     for start in range(0, len(predictors), _CHUNK_GAMES):
-        chunk = predictors[start : start + _CHUNK_GAMES]
-        margins = weights @ chunk.T
-        losses = np.logaddexp(0.0, -margins)
+        chunk = np.ascontiguousarray(predictors[start : start + _CHUNK_GAMES].T)
+        margins = weights @ chunk
+        # This equals `logaddexp(0, -margins)`, which NumPy computes one value at a time.
+        losses = np.log1p(np.exp(-np.abs(margins))) - np.minimum(margins, 0)
         miss = np.exp(-margins - losses)
         sums[:, 0] += np.minimum(losses, max_loss).sum(axis=1)
-        sums[:, 1 : 1 + width] -= miss @ chunk
-        sums[:, 1 + width :] += (miss * (1 - miss)) @ (chunk[:, rows] * chunk[:, columns])
+        sums[:, 1 : 1 + width] -= miss @ chunk.T
+        sums[:, 1 + width :] += (miss * (1 - miss)) @ (chunk[rows] * chunk[columns]).T
     return sums
 
 
@@ -52,12 +55,12 @@ def distributed_sums(
     weights: np.ndarray,
     max_loss: float = np.inf,
 ) -> np.ndarray:
-    """`local_sums` over a table in one pass. A game counts for `models_of` its value in column `block`."""
+    """`local_sums` over a plain or packed table in one pass. A game counts for `models_of` its value of `block`."""
 
     def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = _no_sums(weights)
         for batch in batches:
-            matrix, blocks = predictor_matrix(batch, predictors), batch[block].to_numpy()
+            matrix, blocks = predictor_matrix(batch, predictors), numbers(batch[block], np.int64)
             for value in np.unique(blocks):
                 models = list(models_of.get(value, ()))
                 totals[models] += local_sums(matrix[blocks == value], weights[models], max_loss)
